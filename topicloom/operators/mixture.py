@@ -95,7 +95,9 @@ def fit_mixture(vectors: DataFrame, k: int, dim: int, seed: int = SEED) -> Mixtu
         rng = np.random.default_rng(seed)
         trials = (_converge(_start(sample, k, rng), lambda step: step(sample)) for _ in range(STARTS))
         start, _ = max(trials, key=lambda trial: trial[1])
-        return _converge(start, over_all_rows)[0]
+        # The sample only proposes a start: at least one estimate always comes from all rows.
+        *sums, _, _ = over_all_rows(partial(_step, start, None))
+        return _converge(Mixture.from_sums(*sums), over_all_rows)[0]
 
 
 def _start(sample: np.ndarray, k: int, rng: np.random.Generator) -> Mixture:
