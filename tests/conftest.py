@@ -15,7 +15,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help="test the queries on these tables only: 'made_up', a folder in TEST_DATA_DIR or a path",
+        help="test the queries on these tables: 'made_up', a folder in TEST_DATA_DIR or a path",
     )
 
 

@@ -19,12 +19,12 @@ DIMS = {"tfidf_svd_v1": 24, "tfidf_svd_v2": 128, "tfidf_svd_v3": 64}
 BOARDS = ["desk", "Desk", "lab", "éclair"]
 TOPICS = [[f"{stem}{number}" for number in range(14)] for stem in "ab cd ef gh ïj кл μν o_".split()]
 ODD_TEXTS = [
-    "   ",
+    " \u00a0\u2003",
     "🔥 ! a b",
     "THE and OF",
     "unheard words only",
-    "AB0-ab1 ab2's cáfe² ケソ \U0001d4b3\U0001d4b4 ａｂ",
-    "<b>ab0</b> httpd http HTTP://x.example 1 < 2 and\n3 > 2 &amp;\x1c\x85cd1​",
+    "AB0-ab1 ab2's ca\u0301fe² ケソ \U0001d4b3\U0001d4b4 ａｂ",
+    "<b>ab0</b> httpd http HTTP://x.example 1 < 2 and\n3 > 2 &amp;\x1c\x85cd1\u200b",
     " ".join(["ef1 ef2"] * 400),
 ]
 ODD_TIMES = [
@@ -40,13 +40,13 @@ ODD_TIMES = [
 ]
 ODD_ENTRIES = [
     '<div class="thing" data-fullname="t3_"><a class="comments" href="/comments/lost/">1</a></div>',
-    '<div class="thing" data-fullname="t1_x"><a class="comments" href="/r/a/comments/n2/">1</a></div>',
+    '<div class="thing" data-fullname="t1_x"><a class="comments" href="/comments/n2/">1</a></div>',
     '<div class="thing promoted" data-fullname="t3_bare"><img alt="advertisement"></div>',
     "<DIV CLASS='link  thing' DATA-FULLNAME=t3_caps><A HREF=/r/a/ CLASS=title>A&nbsp;B</A></DIV>",
     '<div class="thing" data-fullname="t3_in"><a class="title">State-<i>spons</i>ored</a></div>',
     '<div class="thing" data-fullname="t3_out"><p><a class="title">unclosed</p>by <time>now</time>'
     '<div class="thing" data-fullname="t3_nest"><a class="author">Promoted</a></div></div></b>',
-    '<!-- <div class="thing" data-fullname="t3_no"> --><div class="things something">sponsored</div>',
+    '<!-- <div class="thing" data-fullname="t3_no"> --><div class="something">sponsored</div>',
     '<div class="thing"><a class="title" href="x.PNG">Sponsored advertisement</a></div>',
 ]
 INPUTS = [table for table in vars(tables).values() if isinstance(table, Table)]
@@ -96,7 +96,9 @@ def odd_tables() -> dict[str, list[dict]]:
         "stop_words": [{"word": word} for word in ("the", "and", "of")],
         "documents": [
             {"doc_id": number, "text": text}
-            for number, text in enumerate([None, "", *ODD_TEXTS, *(_text(rng, 40) for _ in range(90))])
+            for number, text in enumerate(
+                [None, "", *ODD_TEXTS, *(_text(rng, 40) for _ in range(90))]
+            )
         ],
         "benchmark": [
             {"item_id": number, "text": text}
@@ -191,14 +193,14 @@ def _models() -> list[dict]:
         loadings |= {"opposite": -np.eye(dim)[-1], "nowhere": np.zeros(dim)}
         loadings |= {"ａｂ": np.eye(dim)[1], "\U0001d4b3\U0001d4b4": np.eye(dim)[2]}
         rows += [
-            {"model_version": version, "term": term, "idf": rng.uniform(1, 5), "loadings": list(row)}
+            dict(model_version=version, term=term, idf=rng.uniform(1, 5), loadings=list(row))
             for term, row in loadings.items()
         ]
     return rows
 
 
 def _keywords() -> list[dict]:
-    stored = [("tfidf_svd_v2", 8, label, terms) for label, terms in enumerate(["ab0, ab1", "", None])]
+    stored = [("tfidf_svd_v2", 8, *named) for named in enumerate(["ab0, ab1", "", None])]
     stored += [("tfidf_svd_v2", 8, 9, "stray"), ("tfidf_svd_v2", 10, 3, "other k")]
     stored += [("tfidf_svd_v3", 8, 4, "other version")]
     return [dict(zip(tables.CLUSTER_TOPICS.columns, (*row, START))) for row in stored]
@@ -207,10 +209,11 @@ def _keywords() -> list[dict]:
 def _labels(rng: random.Random, posts: list[dict]) -> list[dict]:
     ids = [post["id"] for post in posts]
     rows = [(post["id"], "tfidf_svd_v3", 8, post["topic"]) for post in posts[:250]]
-    rows += [(post["id"], "tfidf_svd_v3", 12, post["topic"] + rng.randrange(3)) for post in posts[99:]]
+    rows += [(p["id"], "tfidf_svd_v3", 12, p["topic"] + rng.randrange(3)) for p in posts[99:]]
+    rows += [(post["id"], "tfidf_svd_v2", 10, post["topic"]) for post in posts[::2]]
     rows += [(1, "tfidf_svd_v3", 12, 0), (ids[300], "lonely", 2, 1)]
     rows += [(post_id, version, 1, 0) for post_id in ids[:9] for version in ("Whole", "whole")]
-    rows += [(ids[label], version, 3, label) for label in range(3) for version in ("apart", "apart2")]
+    rows += [(ids[n], version, 3, n) for n in range(3) for version in ("apart", "apart2")]
     return [dict(zip(tables.CLUSTER_LABELS.columns, row)) for row in rows]
 
 
@@ -242,7 +245,7 @@ def _updates(rng: random.Random) -> list[dict]:
 def _runs() -> list[dict]:
     arguments = [
         (1, 1000, "lab,desk,Desk", 200),
-        (2, 20, " desk ,, lab,desk,", 200),
+        (2, 20, "\u00a0desk ,, lab,desk,", 200),
         (3, 1000, "éclair,lab", 2),
         (4, 0, "desk", 200),
         (5, 10, " , ", 200),
@@ -262,7 +265,7 @@ def entry_html(post_id: str, title: str, href: str = "/r/a/", time: str = "2024-
 
 
 def _pages(rng: random.Random) -> list[dict]:
-    links = ["/r/a/b/", "/other", "https://x.example/A.PNG", "https://preview.pics.example/a?b=1&c=2"]
+    links = ["/r/a/b/", "/other", "https://x.example/A.PNG", "//preview.pics.example/a?b=1&c=2"]
     requests = [(1, "desk")] * 25 + [(run, board) for run in range(1, 7) for board in BOARDS] * 2
     rng.shuffle(requests)
     rows = []
@@ -276,7 +279,7 @@ def _pages(rng: random.Random) -> list[dict]:
             )
             for _ in range(rng.randrange(6))
         ]
-        cursor = rng.choice([f"after=t3_{number}%2F&amp;x=1"] * 14 + ["after=same"] * 5 + ["after="])
+        cursor = "after=" + rng.choice([f"t3_{number}%2F&amp;x=1"] * 14 + ["same"] * 5 + [""])
         html = (
             "<html><script>'<div class=\"thing\" data-fullname=\"t3_js\">'</script>"
             f'<a href="?after=decoy"></a>{"".join(rng.sample(entries, len(entries)))}'
@@ -297,8 +300,8 @@ def _pages(rng: random.Random) -> list[dict]:
 
 
 def _questions(rng: random.Random) -> list[dict]:
-    skipped = [None, "", "\t　", ":help", " :PCA ", "Quit\n", "EXIT"]
-    unusual = ["quit now", ":helps", "opposite", "nowhere", "ab1 ab2", " AB1 ab2", "ab2 ab1"]
+    skipped = [None, "", "\t\u3000", ":help", " :PCA\u00a0", "Quit\n", "EXIT"]
+    unusual = ["quit now", ":helps", "opposite", "nowhere", "ab1 ab2", " AB1\u2003ab2", "ab2 ab1"]
     texts = skipped + unusual + ODD_TEXTS + [_text(rng, 3) for _ in range(130)] + ["cd1 cd2"] * 60
     return [
         {"query_id": 2**40 + number, "asked_at": _moment(rng, days=8), "text": text}

@@ -81,7 +81,8 @@ def kmeans_labels(matrix: np.ndarray, k: int, seed: int, spherical: bool = False
         centres = np.vstack([centres, matrix[rng.choice(len(matrix), p=costs / costs.sum())]])
     labels = None
     for _ in range(300):
-        previous, labels = labels, ((centres**2).sum(axis=1) - 2 * matrix @ centres.T).argmin(axis=1)
+        scores = (centres**2).sum(axis=1) - 2 * matrix @ centres.T
+        previous, labels = labels, scores.argmin(axis=1)
         if np.array_equal(previous, labels):
             break
         centres = unit(means(matrix, labels)) if spherical else means(matrix, labels)

@@ -193,7 +193,8 @@ def test_distance_quantiles(spark, data_dir, members):
         own = matrix[labels == row["cluster_id"]]
         distances = 1 - numerics.unit(own) @ numerics.unit(own.mean(axis=0)[None])[0]
         for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
-            low, high = np.quantile(distances, [share - 0.005, share + 0.005], method="inverted_cdf")
+            bounds = [share - 0.005, share + 0.005]
+            low, high = np.quantile(distances, bounds, method="inverted_cdf")
             assert low - 1e-9 <= row[name] <= high + 1e-9
 
 
@@ -223,7 +224,7 @@ def test_topic_classifier_is_as_good_as_naive_bayes(spark, data_dir, posts, coun
 
     def predict(text: Counter) -> int:
         used = [term for term in text.elements() if term in vocabulary]
-        likelihoods = {c: [(seen[c][term] + 1) / masses[c] for term in used] for c in sorted(priors)}
+        likelihoods = {c: [(seen[c][t] + 1) / masses[c] for t in used] for c in sorted(priors)}
         return max(likelihoods, key=lambda c: np.log([priors[c], *likelihoods[c]]).sum())
 
     held_out = np.flatnonzero(roles == "test")
@@ -242,14 +243,14 @@ def test_topic_mixtures_find_the_stored_topics(spark, data_dir, posts):
 
 
 def test_word_vectors_keep_the_stored_topics_apart(spark, data_dir, posts):
-    embedded = vectors.word_vector_embeddings(spark, data_dir).withColumnRenamed("post_row_id", "id")
+    embedded = vectors.word_vector_embeddings(spark, data_dir).selectExpr("post_row_id AS id", "*")
     matrix, known = column(result_for(posts, embedded), "vector"), column(posts, "cluster_id")
     assert set(np.linalg.norm(matrix, axis=1).round(6)) <= {0, 1}
     found = numerics.kmeans_labels(matrix, 12, seed=0)
     assert purity(found, known) >= purity(np.zeros(len(known)), known) + 0.2
 
 
-def assert_close_neighbours(result: list[dict], asked: dict, offered: list[dict], own: bool) -> None:
+def assert_close_neighbours(result: list[dict], asked: dict, offered: list[dict], own: bool):
     """Each query has five well-ranked matches, and nearly all are among its true five best."""
     ids, matrix = column(offered, "id"), numerics.unit(column(offered, "vector"))
     matches, hits = defaultdict(list), []
@@ -269,11 +270,13 @@ def assert_close_neighbours(result: list[dict], asked: dict, offered: list[dict]
 def test_related_posts(spark, data_dir, nonzero):
     result = rows_of(vectors.related_posts_approx(spark, data_dir))
     asked = {row["id"]: row["vector"] for row in nonzero}
-    assert_close_neighbours(only(result, "id", "rank", "related_id", "similarity"), asked, nonzero, True)
+    matches = only(result, "id", "rank", "related_id", "similarity")
+    assert_close_neighbours(matches, asked, nonzero, own=True)
 
 
 def test_search_posts(spark, data_dir, nonzero):
     result = rows_of(questions.search_posts_approx(spark, data_dir))
     embedded = sql_rows(data_dir, EMBED_QUESTIONS)
     asked = {row["query_id"]: row["vector"] for row in embedded if any(row["vector"])}
-    assert_close_neighbours(only(result, "query_id", "rank", "id", "similarity"), asked, nonzero, False)
+    matches = only(result, "query_id", "rank", "id", "similarity")
+    assert_close_neighbours(matches, asked, nonzero, own=False)

@@ -54,7 +54,8 @@ def saved_vectors(store) -> np.ndarray:
 
 
 def test_embed_posts(fresh_store, data_dir):
-    posts, result = numerics.eligible_posts(data_dir), rows_of(embedding.embed_posts(fresh_store).rows)
+    posts = numerics.eligible_posts(data_dir)
+    result = rows_of(embedding.embed_posts(fresh_store).rows)
     idf, weights = weigh(data_dir, [post["clean_text"] for post in posts])
     loadings = saved_loadings(of_version(fresh_store.read(MODEL_TERMS), MODEL_VERSION), idf)
     vectors = column(result, "vector", "post_row_id")
@@ -68,7 +69,8 @@ def test_embed_posts(fresh_store, data_dir):
     numerics.assert_equal_rows_agree(weights.round(12), vectors.round(9))
     for table in (MODEL_TERMS, POST_EMBEDDINGS):
         others = f"model_version <> '{MODEL_VERSION}'"
-        assert_same_rows(fresh_store.read(table).where(others), fresh_store.inputs.read(table).where(others))
+        before, after = fresh_store.inputs.read(table), fresh_store.read(table)
+        assert_same_rows(after.where(others), before.where(others))
 
 
 def test_refresh_topics(fresh_store, data_dir, ingested):
@@ -83,7 +85,8 @@ def test_refresh_topics(fresh_store, data_dir, ingested):
     loadings = saved_loadings(of_version(fresh_store.read(MODEL_TERMS), MODEL_VERSION), idf)
     vectors, labels = saved_vectors(fresh_store), column(result, "cluster_id")
     assert_allclose(vectors, numerics.unit(weights @ loadings), atol=1e-7)
-    assert numerics.assert_settled(vectors, labels, 8).sum() <= 1.1 * numerics.best_inertia(vectors, 8)
+    inertia = numerics.assert_settled(vectors, labels, 8).sum()
+    assert inertia <= 1.1 * numerics.best_inertia(vectors, 8)
     assert_array_equal(column(result, "size"), np.bincount(labels)[labels])
     names = np.array(numerics.keywords(weights, list(idf), labels))
     assert_array_equal(column(result, "top_terms"), names[labels])
@@ -111,7 +114,8 @@ def test_stream_refresh(spark, data_dir, ingested):
     result = rows_of(streams.stream_refresh(spark, data_dir))
     fixed = ("post_id", "board", "title", "clean_text", "created_at", "is_ad")
     assert_same_rows(only(result, *fixed), only(ingested, *fixed))
-    assert {(r["cluster_id"], r["top_terms"]) for r in result if not is_eligible(r)} == {(None, None)}
+    left_out = {(row["cluster_id"], row["top_terms"]) for row in result if not is_eligible(row)}
+    assert left_out == {(None, None)}
 
     fitted = [row for row in result if is_eligible(row)]
     labels = np.array([row["cluster_id"] for row in fitted])
@@ -136,7 +140,7 @@ def test_serve_during_refresh(spark, data_dir):
 
 def test_fit_and_answer_documents(fresh_store, data_dir):
     result = rows_of(documents.fit_and_answer_documents(fresh_store).rows)
-    corpus = sql_rows(data_dir, "SELECT doc_id AS id, text FROM documents WHERE text <> '' ORDER BY 1")
+    corpus = sql_rows(data_dir, "SELECT doc_id id, text FROM documents WHERE text <> '' ORDER BY 1")
     asked = sql_rows(data_dir, "SELECT item_id AS id, text FROM benchmark ORDER BY 1")
     idf, weights = weigh(data_dir, [row["text"] for row in corpus])
     loadings = saved_loadings(fresh_store.read(DOCUMENT_MODELS), idf)
@@ -155,6 +159,7 @@ def test_fit_and_answer_documents(fresh_store, data_dir):
         assert_array_equal(column(rows, "id"), column(texts, "id"))
         assert_array_equal(column(rows, "known_terms"), np.count_nonzero(weighed, axis=1))
         assert_array_equal(column(rows, "cluster_id"), labels)
-        assert_allclose(column(rows, "distance"), distances[np.arange(len(rows)), labels], atol=1e-7)
+        own = distances[np.arange(len(rows)), labels]
+        assert_allclose(column(rows, "distance"), own, atol=1e-7)
         assert_array_equal(column(rows, "size"), np.bincount(members)[labels])
         assert_array_equal(column(rows, "top_terms"), names[labels])

@@ -64,7 +64,8 @@ def test_iso_timestamps_become_utc(check):
         "2024-02-29T24:00:00+01": datetime(2024, 2, 29, 23),
         "2024-02-29": datetime(2024, 2, 29),
     }
-    invalid = [None, "", "yesterday", "now", "2024", "2024-3-1", "2023-02-29", "2024-03-01T", "12:00"]
+    invalid = [None, "", "yesterday", "now", "12:00"]
+    invalid += ["2024", "2024-3-1", "2023-02-29", "2024-03-01T"]
     invalid += ["2024-03-01T24:01", "2024-03-01T10:00:60", "2024-03-01T10:00 CET", "2024-03-01\n"]
     invalid += ["0000-01-01", "9999-12-31T23:00-02:00"]
     check(times.parse_iso_timestamp, valid | dict.fromkeys(invalid))
@@ -72,7 +73,8 @@ def test_iso_timestamps_become_utc(check):
 
 def test_weeks_and_hours_ignore_the_session_time_zone(check):
     skipped_hour, monday = datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 11)
-    check(times.week_start, {skipped_hour: date(2024, 3, 4), monday: monday.date()}, "timestamp_ntz")
+    weeks = {skipped_hour: date(2024, 3, 4), monday: monday.date()}
+    check(times.week_start, weeks, "timestamp_ntz")
     check(times.hour_start, {skipped_hour: datetime(2024, 3, 10, 2)}, "timestamp_ntz")
 
 
@@ -115,7 +117,8 @@ FRAGMENTS = [
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=10, max_size=50).map("".join))
 def test_scanner_agrees_with_a_full_html_parser(html):
     found, next_href = scan_page(html)
-    assert ([dict(zip(ENTRY_FIELDS, entry)) for entry in found], next_href) == brute_force.parse_page(html)
+    named = [dict(zip(ENTRY_FIELDS, entry)) for entry in found]
+    assert (named, next_href) == brute_force.parse_page(html)
 
 
 @pytest.mark.parametrize("ending", ['<a href="x', "<!-- promoted", "<script>promoted", "</di"])
@@ -124,7 +127,9 @@ def test_a_page_may_be_cut_off_inside_markup(ending):
     assert entry[ENTRY_FIELDS.index("title")] == entry[ENTRY_FIELDS.index("entry_text")] == "1 < 2"
 
 
-@pytest.mark.parametrize("junk", ["<", "<a ", '<a b="', "<!--", "<script>", "<script ", "<b>", "<b></i>"])
+@pytest.mark.parametrize(
+    "junk", ["<", "<a ", '<a b="', "<!--", "<script>", "<script ", "<b>", "<b></i>"]
+)
 def test_a_flood_of_broken_markup_is_scanned_in_linear_time(junk):
     started = time.process_time()
     assert len(scan_page('<div class="thing">' + junk * 200_000)[0]) == 1

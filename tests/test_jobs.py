@@ -3,10 +3,11 @@
 import json
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests import brute_force, made_up
+from tests import brute_force, made_up, numerics
 from tests.checks import assert_same_rows, rows_of
 from topicloom.errors import BadTable, UnknownModel
 from topicloom.operators.posts import eligible
@@ -16,6 +17,7 @@ from topicloom.settings import MODEL_VERSION
 from topicloom.sources import results
 from topicloom.sources.store import Store
 from topicloom.sources.tables import (
+    CLUSTER_LABELS,
     CLUSTER_TOPICS,
     MODEL_TERMS,
     POST_EMBEDDINGS,
@@ -68,7 +70,8 @@ def test_backfill_changes_only_texts_and_can_stop_at_the_latest(store):
     before = rows_of(store.read(POSTS))
     pending = [post["id"] for post in before if not post["clean_text"] and not post["is_ad"]]
     limited = ingest.backfill_clean_text(store, latest=3)
-    assert {row.id for row in limited.rows.where("backfilled").collect()} == set(sorted(pending)[-3:])
+    filled = [row.id for row in limited.rows.where("backfilled").collect()]
+    assert sorted(filled) == sorted(pending)[-3:]
     assert limited.report["backfilled"] == 3
     ingest.backfill_clean_text(store)
     assert_same_rows(store.read(POSTS), brute_force.backfilled(before))
@@ -112,7 +115,8 @@ def test_every_vector_is_either_imported_or_quarantined(store):
 def test_models_load_back_exactly_even_when_saved_twice(store):
     imports.import_models(store)
     imports.import_models(store)
-    assert sorted(store.read(MODEL_TERMS).collect()) == sorted(store.inputs.read(MODEL_TERMS).collect())
+    given, loaded = store.inputs.read(MODEL_TERMS), store.read(MODEL_TERMS)
+    assert sorted(loaded.collect()) == sorted(given.collect())
     with pytest.raises(UnknownModel, match="'missing'"):
         imports.read_model(store, "missing")
 
@@ -120,7 +124,10 @@ def test_models_load_back_exactly_even_when_saved_twice(store):
 def test_upserted_vectors_are_stamped_and_all_others_stay_as_stored(store):
     result = rows_of(embedding.upsert_embeddings(store).rows)
     before, after = (
-        {(row["post_row_id"], row["model_version"]): row for row in rows_of(tables.read(POST_EMBEDDINGS))}
+        {
+            (row["post_row_id"], row["model_version"]): row
+            for row in rows_of(tables.read(POST_EMBEDDINGS))
+        }
         for tables in (store.inputs, store)
     )
     assert store.read(POST_EMBEDDINGS).count() == len(result)
@@ -156,6 +163,21 @@ def test_labels_are_written_and_nothing_else_changes(store, job):
     assert_same_rows(store.read(POSTS), [post | labels.get(post["id"], {}) for post in before])
 
 
+def test_a_recorded_run_replaces_only_itself_and_touches_no_post_until_published(store):
+    clustering.record_run(store, MODEL_VERSION, 3)
+    earlier = store.read(CLUSTER_LABELS)
+    clustering.record_run(store, MODEL_VERSION, 9)
+    recorded = clustering.record_run(store, MODEL_VERSION, 9).rows
+    assert_same_rows(store.read(CLUSTER_LABELS), earlier.union(recorded))
+    assert not store.latest().has(POSTS)
+
+    stored = numerics.stored_vectors(store.inputs.folder)
+    clustering.publish_run(store, MODEL_VERSION, 9)
+    published = dict(store.read(POSTS).select("id", "cluster_id").collect())
+    labels = np.array([published[row["id"]] for row in stored])
+    numerics.assert_settled(numerics.column(stored, "vector"), labels, 9)
+
+
 def test_clustering_counts_unusable_vectors_and_lists_representatives(store):
     outcome = clustering.cluster_embeddings(store, k=3, n_representatives=2, latest=150)
     assert outcome.report["unusable_vectors"] == 17
@@ -195,7 +217,7 @@ def test_a_refresh_with_too_little_data_keeps_the_model_but_saves_the_posts(stor
     assert store.latest().tables.keys() == {"posts"}
 
 
-def test_the_saved_classifier_predicts_alike_and_never_saw_the_test_labels(store, store_with, posts):
+def test_the_saved_classifier_predicts_alike_whatever_the_test_labels(store, store_with, posts):
     test_from = date(2024, 3, 18)
     outcome = topics.train_classifier(store, test_from)
     # Textbook naive Bayes gets 65 of the 100 held-out posts right.

@@ -49,13 +49,12 @@ def test_a_hot_key_is_sliced_and_its_windows_stay_exact(spark):
     assert sliced.groupBy(sequences.SLICE).count().agg(F.max("count")).first()[0] < 150
 
     linked = sequences.with_neighbours(sliced, ["time"], ["key"], ["time"])
-    summed = sequences.with_running_sum(linked, "so_far", F.col("n"), ["key"], ["time"], "total")
+    summed = sequences.with_running_sum(linked, "so_far", F.col("n"), ["key"], ["time"])
     expected = []
     for key in "habcz":
         _, times, amounts = zip(*(row for row in rows if row[0] == key))
-        totals = [sum(amounts)] * len(times)
-        expected += zip(times, [None, *times], [*times[1:], None], accumulate(amounts), totals)
-    result = summed.select("time", "previous.time", "next.time", "so_far", "total")
+        expected += zip(times, [None, *times], [*times[1:], None], accumulate(amounts))
+    result = summed.select("time", "previous.time", "next.time", "so_far")
     assert sorted(result.collect()) == sorted(expected)
 
 
@@ -170,7 +169,8 @@ def test_search_keeps_its_recall_with_crowded_cells_and_many_copies(as_vectors,
     found = defaultdict(list)
     for row in rows_of(related_posts(as_vectors(matrix), 5, settings).orderBy("rank")):
         found[row["id"]].append(row["related_id"])
-    assert (found[0], found[6], found[900]) == ([3, 6, 9, 12, 15], [0, 3, 9, 12, 15], [0, 3, 6, 9, 12])
+    assert found[0] == [3, 6, 9, 12, 15] and found[6] == [0, 3, 9, 12, 15]
+    assert found[900] == [0, 3, 6, 9, 12]
 
     cosines = numerics.unit(matrix) @ numerics.unit(matrix).T - 3 * np.eye(len(matrix))
     reached = np.take_along_axis(cosines, np.array([found[i] for i in range(len(matrix))]), axis=1)

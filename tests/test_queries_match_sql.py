@@ -1,12 +1,15 @@
 """Every query that SQL can state returns what DuckDB computes from that SQL."""
 
+import json
 from importlib import import_module
+from operator import itemgetter
 
 import pytest
 
 from tests import made_up
-from tests.checks import assert_same_rows, sql_rows
+from tests.checks import assert_same_rows, rows_of, sql_rows
 from topicloom.queries.catalogue import all_queries
+from topicloom.queries.inputs_sql import PARSED_VECTORS
 
 QUERIES = all_queries()
 SQL = {
@@ -30,6 +33,15 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert not expected or result.columns == list(expected[0])
 
 
+def test_exported_json_holds_exactly_the_stored_numbers(spark, data_dir):
+    exported = rows_of(QUERIES["vector_json"](spark, data_dir))
+    stored = sql_rows(data_dir, f"FROM ({PARSED_VECTORS}) WHERE vector IS NOT NULL")
+    key = itemgetter("post_row_id", "model_version")
+    assert sorted((key(row), row["dim"], json.loads(row["vector_json"])) for row in exported) == (
+        sorted((key(row), len(row["vector"]), row["vector"]) for row in stored)
+    )
+
+
 @pytest.mark.parametrize("name", SQL)
 def test_made_up_tables_exercise_the_query(made_up_dir, name):
     assert sql_rows(made_up_dir, SQL[name])

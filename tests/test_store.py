@@ -105,4 +105,5 @@ def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(TopicloomError, match="spark.checkpoint.dir"):
         shared_folder(session({}, []))
     chosen = []
-    assert [shared_folder(session({"spark.checkpoint.dir": "hdfs:/x"}, chosen))] == chosen == ["hdfs:/x"]
+    assert shared_folder(session({"spark.checkpoint.dir": "hdfs:/x"}, chosen)) == "hdfs:/x"
+    assert chosen == ["hdfs:/x"]

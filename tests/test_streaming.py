@@ -37,7 +37,7 @@ def deliver(tmp_path):
 
 @pytest.fixture
 def run_roughly(store, deliver, monkeypatch):
-    """Stream a table newest first in three runs. Two crash: just before and just after publishing."""
+    """Stream a table newest first in three runs, with a crash on either side of publishing."""
     publish = Files.publish
 
     def crash_before(files, staged, target):
@@ -109,12 +109,14 @@ def test_centroids(store, made_up_dir, run_roughly):
 
 def test_crawl_health(spark, store, made_up_dir, run_roughly):
     run_roughly(crawls.crawl_health, LISTING_PAGES)
-    assert_same_rows(store.read(results.CRAWL_HEALTH), streams.stream_crawl_health(spark, made_up_dir))
+    undisturbed = streams.stream_crawl_health(spark, made_up_dir)
+    assert_same_rows(store.read(results.CRAWL_HEALTH), undisturbed)
 
 
 def sighting(update_seq: int, post_id: str, text: str, days: int = 0, is_ad: bool = False) -> dict:
     seen_at = made_up.START + timedelta(days)
-    return dict(update_seq=update_seq, seen_at=seen_at, post_id=post_id, clean_text=text, is_ad=is_ad)
+    content = {"post_id": post_id, "clean_text": text, "is_ad": is_ad}
+    return {"update_seq": update_seq, "seen_at": seen_at} | content
 
 
 def test_a_label_is_withdrawn_and_no_late_row_brings_it_back(store, deliver):
@@ -135,7 +137,7 @@ def test_centres_follow_new_posts_while_old_ones_fade(spark, store, deliver):
     vector = np.array(router.model.embed(post, "text").first().vector)
     ignored = [sighting(7, "ad", "cd1", is_ad=True), sighting(8, "x", "unheard")]
     first = [sighting(1, "a", "cd1 cd2"), sighting(2, "a", "cd1 cd2"), *ignored]
-    second = [sighting(4, "b", "cd1 cd2", days=14), sighting(3, "late", "cd1 cd2", days=7), first[0]]
+    second = [sighting(4, "b", "cd1 cd2", days=14), sighting(3, "c", "cd1 cd2", days=7), first[0]]
     for rows in (first, second):
         topics.online_clusters(store, deliver(POST_UPDATES, rows)).awaitTermination()
 

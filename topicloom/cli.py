@@ -21,7 +21,6 @@ from topicloom.sources.store import Store
 from topicloom.sources.tables import ParquetTables
 from topicloom.streaming import crawls, posts, questions, serving
 from topicloom.streaming import topics as topic_streams
-from topicloom.streaming.runner import Feed
 
 
 def ask(store: Store, text: str, model_version: str = MODEL_VERSION, k: int = K) -> None:
@@ -47,6 +46,7 @@ COMMANDS: dict[str, Callable] = {
     "cluster-tfidf": clustering.cluster_tfidf,
     "recluster": clustering.recluster,
     "assign": clustering.assign_new_posts,
+    "record-run": clustering.record_run,
     "publish-run": clustering.publish_run,
     "keywords": topics.extract_keywords,
     "map": topics.map_topics,
@@ -74,7 +74,8 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add_command(name: str, description: str) -> ArgumentParser:
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.partition("\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", help="folder with the input tables as NAME.parquet")
         command.add_argument("--result", help="new folder to write the resulting rows to")
         return command

@@ -6,16 +6,17 @@ a column expression in :mod:`topicloom.functions.entries`.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from topicloom.functions.batches import batch_function
+
 ENTRY_FIELDS = ("fullname", "title", "href", "author", "comments_href", "time_attr", "entry_text")
 _ENTRY = pa.struct([(name, pa.string()) for name in ENTRY_FIELDS])
 _LISTING = pa.struct([("entries", pa.list_(_ENTRY)), ("next_href", pa.string())])
@@ -23,118 +24,106 @@ _LISTING = pa.struct([("entries", pa.list_(_ENTRY)), ("next_href", pa.string())]
 # The forum's CSS classes: of an entry, of the links inside it, and of the pager's forward button.
 ENTRY_CLASS = "thing"
 LINK_CLASSES = ("title", "author", "comments")
-NEXT_CLASS = "next-button"
+PAGER_CLASS = "next-button"
 
 # HTML elements that never have content or an end tag.
-_VOID_TAGS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr".split()
-)
+_VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 
-# Every alternative may run to the end of the page, so a scan is linear however broken the page.
+# One tag, comment, script or style. Each may run to the end of the page instead of failing to
+# match, which keeps a scan linear however broken the page is.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
-    rf"""<(?:
-        (script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
-      | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(>?)
+    rf"""(<(?:
+        (?i:script)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?i:script)(?=[\s/>])[^>]*+>?|\Z)
+      | (?i:style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?i:style)(?=[\s/>])[^>]*+>?|\Z)
+      | [a-zA-Z]{_ATTRIBUTES}>?
       | !--.*?(?:-->|\Z)
       | [!?/][^>]*+>?
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    ))""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
+_TAG = re.compile(r"<(/?)(?!script[\s/>]|style[\s/>])([a-z][^\s/>]*+)(.*)>", re.I | re.S | re.A)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
 def scan_listing(html: Column) -> Column:
     """A struct of a page's ``entries``, in document order, and its pager's ``next_href``."""
 
-    @F.arrow_udf(from_arrow_type(_LISTING))
+    @batch_function(from_arrow_type(_LISTING))
     def scan_pages(pages: pa.Array) -> pa.Array:
-        return pa.array((scan_page(page.as_py() or "") for page in pages), _LISTING, size=len(pages))
+        return pa.array([scan_page(page.as_py() or "") for page in pages], _LISTING)
 
-    # Not truly random: the mark stops the optimiser from copying the scan into pushed filters.
-    return scan_pages.asNondeterministic()(html)
+    return scan_pages(html)
 
 
-@dataclass
+@dataclass(slots=True)
 class _Element:
-    """An element of interest: its attributes, its span of text nodes and its first parts."""
+    """An element's attributes, its span of text nodes, and the first ``parts`` found inside it."""
 
+    tag: str
     attributes: dict[str, str]
     start: int
     end: int | None = None
-    parts: dict = field(default_factory=dict)
+    parts: dict | None = None
 
 
 def scan_page(html: str) -> tuple[list[tuple], str | None]:
-    """The raw fields of each entry of one page, and the link to the next page."""
-    texts: list[str] = []
-    entries: list[_Element] = []
-    open_entries: list[_Element] = []
+    """The values of ``ENTRY_FIELDS`` for each entry of one page, and the link to the next page."""
+    pieces = _MARKUP.split(html)
+    texts, markup = [unescape(text) if "&" in text else text for text in pieces[::2]], pieces[1::2]
+    entries, open_entries = [], []
     pager = next_link = None
-    for tag, element in _elements(html, texts):
+    for element in _elements(markup):
         classes = element.attributes.get("class", "").split()
-        while open_entries and open_entries[-1].end is not None:
-            open_entries.pop()
         in_pager = pager is not None and pager.end is None
-        if tag == "div" and ENTRY_CLASS in classes:
+        if element.tag == "div" and ENTRY_CLASS in classes:
+            element.parts = {}
             entries.append(element)
             open_entries.append(element)
-        elif tag == "span" and NEXT_CLASS in classes and not in_pager:
+        elif element.tag == "span" and PAGER_CLASS in classes and not in_pager:
             pager = element
-        elif tag in ("a", "time"):
-            roles = [name for name in LINK_CLASSES if name in classes] if tag == "a" else [tag]
-            for role in roles:
-                for entry in open_entries:
+        elif element.tag in ("a", "time"):
+            roles = ["time"] if element.tag == "time" else [c for c in classes if c in LINK_CLASSES]
+            open_entries = [entry for entry in open_entries if entry.end is None]
+            for entry in open_entries:
+                for role in roles:
                     entry.parts.setdefault(role, element)
-            if tag == "a" and in_pager and next_link is None:
+            if element.tag == "a" and in_pager and next_link is None:
                 next_link = element
     return [_fields(entry, texts) for entry in entries], _attribute(next_link, "href")
 
 
-def _elements(html: str, texts: list[str]) -> Iterator[tuple[str, _Element]]:
-    """Yield the elements that may matter as they open, and add the text nodes to ``texts``.
+def _elements(markup: list[str]) -> Iterator[_Element]:
+    """Yield each element as it opens, and set its end when it closes.
 
     An end tag also ends whatever is still open inside its element; a stray one is ignored.
     """
-    stack: list[tuple[str, _Element | None]] = []
-    depth: Counter[str] = Counter()
-    *pieces, tail = _MARKUP.split(html)
-    for text, _, closing, tag, source, complete in zip(*[iter(pieces)] * (_MARKUP.groups + 1)):
-        if text:
-            texts.append(unescape(text))
-        if not complete:
-            continue
-        tag = tag.lower()
-        if closing:
-            remaining = depth[tag] - 1
-            while 0 <= remaining < depth[tag]:
-                ended, element = stack.pop()
-                depth[ended] -= 1
-                if element:
-                    element.end = len(texts)
-        elif tag not in _VOID_TAGS:
-            element = None
-            if tag in ("a", "time") or ENTRY_CLASS in source or NEXT_CLASS in source or "&" in source:
-                element = _Element(_attributes(source), len(texts))
-                yield tag, element
-            if not (source.endswith("/") and _closes_itself(source)):
-                stack.append((tag, element))
-                depth[tag] += 1
-            elif element:
-                element.end = element.start
-    texts.append(unescape(tail))
-
-
-def _attributes(source: str) -> dict[str, str]:
-    return {
-        name.lower(): unescape(double or single or bare)
-        for name, double, single, bare in _ATTRIBUTE.findall(source)
-    }
-
-
-def _closes_itself(source: str) -> bool:
-    """Whether a tag's final slash stands alone instead of ending an unquoted value."""
-    return all(match.end() < len(source) for match in _ATTRIBUTE.finditer(source))
+    tags = {source: _read_tag(source) for source in set(markup)}
+    stack, depth = [], defaultdict(int)
+    for place, source in enumerate(markup, 1):
+        tag, attributes, closes = tags[source]
+        if attributes is not None:
+            stack.append(_Element(tag, attributes, place))
+            depth[tag] += 1
+            yield stack[-1]
+        while closes and depth[tag]:
+            ended = stack.pop()
+            ended.end = place
+            depth[ended.tag] -= 1
+            closes = ended.tag != tag
+
+
+def _read_tag(source: str) -> tuple[str, dict[str, str] | None, bool]:
+    """A tag's name, its attributes if it opens an element, and whether it closes one."""
+    match = _TAG.fullmatch(source)
+    if match is None or (tag := match[2].lower()) in _VOID_TAGS:
+        return "", None, False
+    if match[1]:
+        return tag, None, True
+    found = _ATTRIBUTE.findall(match[3])
+    attributes = {name.lower(): unescape("".join(value)) for name, *value in found}
+    # A final slash closes the element, unless it ends an unquoted value.
+    return tag, attributes, source[-2] == "/" and found == _ATTRIBUTE.findall(match[3][:-1])
 
 
 def _attribute(element: _Element | None, name: str) -> str | None:
@@ -146,7 +135,6 @@ def _text(element: _Element | None, texts: list[str], glue: str) -> str | None:
 
 
 def _fields(entry: _Element, texts: list[str]) -> tuple:
-    """The values of ``ENTRY_FIELDS`` for one entry."""
     title, author, comments = map(entry.parts.get, LINK_CLASSES)
     return (
         _attribute(entry, "data-fullname"),

@@ -9,7 +9,8 @@ NORM_GUARD = 1e-12
 # Scores are compared at this many decimals, so that summation order cannot decide a tie.
 TIE_DECIMALS = 9
 
-_JSON_SPACE = " \t\r\n"
+# Spark's JSON reader ignores whatever follows the first array, so that is ruled out separately.
+_ENDS_WITH_ITS_ARRAY = r"\A[^\]]*+\][ \t\r\n]*+\z"
 
 
 def parse_vector(text: Column) -> Column:
@@ -23,9 +24,7 @@ def readable_vector(text: Column, dim: int | None = None) -> Column:
     Exploding this parses each text once. A filter on the parsed column would parse it again for
     every condition that the optimiser pushes down.
     """
-    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    # Spark's JSON reader accepts null elements and ignores whatever follows the first array.
-    is_plain = (F.instr(trimmed, "]") == F.octet_length(trimmed)) & ~text.contains("null")
+    is_plain = text.rlike(_ENDS_WITH_ITS_ARRAY) & ~text.contains("null")
 
     def is_readable(vector: Column) -> Column:
         # NaN sorts above infinity, so it fails the upper bound too.

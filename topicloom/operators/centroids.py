@@ -4,6 +4,7 @@ The centres are k rows of a model's width, however many posts there are. They tr
 so every comparison here is a narrow map and not a join.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topicloom.functions.vectors import NORM_GUARD, TIE_DECIMALS, comparable, is_zero
+from topicloom.functions.batches import batch_function
+from topicloom.functions.vectors import NORM_GUARD, TIE_DECIMALS, comparable
 from topicloom.operators.matrices import (
     euclidean_distances,
     first_least,
@@ -111,7 +113,7 @@ class Centroids:
     def euclidean_distances(self, vector: Column | str) -> Column:
         """The distance of a dense or sparse vector to each mean, in cluster order."""
 
-        @F.arrow_udf("array<double>")
+        @batch_function("array<double>")
         def mean_distances(vectors: pa.Array) -> pa.Array:
             return to_lists(euclidean_distances(to_rows(vectors, self.means.shape[1]), self.means))
 
@@ -120,7 +122,7 @@ class Centroids:
     def distance_to(self, cluster_id: Column | str, vector: Column | str) -> Column:
         """1 minus the cosine of a vector and the given centroid; 1 if either is all zeros."""
 
-        @F.arrow_udf("double")
+        @batch_function("double")
         def cosine_distance(labels: pa.Array, vectors: pa.Array) -> pa.Array:
             return pa.array(pick(self._cosine_distances(vectors), labels.to_numpy()))
 
@@ -133,7 +135,7 @@ class Centroids:
         distance 1, wins if all other cosines are negative.
         """
 
-        @F.arrow_udf("cluster_id int, distance double, size bigint")
+        @batch_function("cluster_id int, distance double, size bigint")
         def nearest_centroid(vectors: pa.Array) -> pa.Array:
             distances = self._cosine_distances(vectors)
             best = first_least(distances)
@@ -144,7 +146,7 @@ class Centroids:
     def ranking(self, vector: Column | str) -> Column:
         """Every ``cluster_id`` with its cosine ``distance`` and its ``rank``, nearest first."""
 
-        @F.arrow_udf("array<struct<cluster_id: int, distance: double, rank: int>>")
+        @batch_function("array<struct<cluster_id: int, distance: double, rank: int>>")
         def rank_centroids(vectors: pa.Array) -> pa.Array:
             distances = self._cosine_distances(vectors)
             order = distances.round(TIE_DECIMALS).argsort(axis=1, kind="stable")
@@ -181,12 +183,29 @@ def representatives(
     A post without any known term lies near every centre and says nothing about it. So posts are
     ranked twice: ``scope`` 'all' takes every one and 'nonzero' leaves those out.
     """
-    blank = F.size("vector") == 0 if is_sparse(vectors) else is_zero("vector")
-    distances = distances_to_means(vectors.select("id", "vector", blank.alias("blank")), centroids)
-    order = [comparable("distance"), "id"]
-    scopes = F.when(F.col("blank"), F.lit(["all"])).otherwise(F.lit(["all", "nonzero"]))
-    shortlist = top_n(distances, n, ["cluster_id", "blank"], order)
-    ranked = top_n(shortlist.withColumn("scope", F.explode(scopes)), n, ["cluster_id", "scope"], order)
+    clusters, means = np.int32(centroids.filled), centroids.means
+
+    def best_of_each_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, rows = batch["id"].to_numpy(), to_rows(batch["vector"], means.shape[1])
+            distances = euclidean_distances(rows, means)[:, clusters]
+            by_id = ids.argsort()
+            scopes = {"all": by_id, "nonzero": by_id[rows.squared_norms()[by_id] > 0]}
+            for scope, inside in scopes.items():
+                best = inside[distances[inside].round(TIE_DECIMALS).argsort(0, kind="stable")[:n]]
+                yield pa.record_batch(
+                    {
+                        "cluster_id": np.tile(clusters, len(best)),
+                        "scope": pa.repeat(scope, best.size),
+                        "id": ids[best].ravel(),
+                        "distance": np.take_along_axis(distances, best, axis=0).ravel(),
+                    }
+                )
+
+    shortlist = vectors.select("id", "vector").mapInArrow(
+        best_of_each_batch, "cluster_id int, scope string, id bigint, distance double"
+    )
+    ranked = top_n(shortlist, n, ["cluster_id", "scope"], [comparable("distance"), "id"])
     return posts.join(broadcast_if_small(ranked, 2 * n * centroids.k), "id").select(
         "cluster_id", "scope", "rank", "id", "distance", *posts.drop("id").columns
     )

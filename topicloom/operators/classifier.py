@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.batches import batch_function
 from topicloom.functions.text import tokens
 from topicloom.operators.matrices import first_least, pick, to_lists, to_struct
 from topicloom.operators.posts import in_clusters
@@ -47,13 +48,13 @@ class Classifier:
         )
 
     def predict(self, text: Column | str) -> Column:
-        """A struct of the ``predicted`` label and its ``confidence``; null if nothing was learnt."""
+        """A struct of the ``predicted`` label and its ``confidence``; null without training."""
         kind = "struct<predicted: int, confidence: double>"
         if len(self.labels) == 0:
             return F.lit(None).cast(kind)
         vocabulary = Vocabulary(self.terms, np.ones(len(self.terms)))
 
-        @F.arrow_udf(kind)
+        @batch_function(kind)
         def classify(token_lists: pa.Array) -> pa.Array:
             scores = vocabulary.count(token_lists) @ self.log_likelihoods + self.log_priors
             best = first_least(-scores)
@@ -98,7 +99,8 @@ def fit_classifier(examples: DataFrame, stop_words: DataFrame) -> Classifier:
 
 def accuracy(predictions: DataFrame) -> float | None:
     """The share of rows whose ``predicted`` label is their ``cluster_id``; None without any."""
-    return predictions.agg(F.avg((F.col("predicted") == F.col("cluster_id")).cast("int"))).first()[0]
+    is_right = F.col("predicted") == F.col("cluster_id")
+    return predictions.agg(F.avg(is_right.cast("int"))).first()[0]
 
 
 def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:

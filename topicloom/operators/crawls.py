@@ -29,10 +29,12 @@ def request_failed() -> Column:
 def ingest_counts(yields: DataFrame) -> DataFrame:
     """Each page's saved rows, with its crawl's running and final totals."""
     pages = in_slices(yields.select(*PAGE, "saved"), "run_id", "fetch_seq")
-    counted = with_running_sum(
-        pages, "running_saved", F.col("saved"), ["run_id"], ["fetch_seq"], total="run_saved"
+    totals = pages.groupBy("run_id").agg(F.sum("saved").alias("run_saved"))
+    return (
+        with_running_sum(pages, "running_saved", F.col("saved"), ["run_id"], ["fetch_seq"])
+        .join(totals, "run_id")
+        .select(*PAGE, "saved", "running_saved", "run_saved")
     )
-    return counted.select(*PAGE, "saved", "running_saved", "run_saved")
 
 
 def listed_boards(runs: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def taken_pages(yields: DataFrame, runs: DataFrame) -> DataFrame:
     pages = in_slices(within_cap, "run_id", "turn", *paging)
     cursor = F.col("next_cursor")
     board_ends = (
-        with_neighbours(pages, ["next_cursor"], LISTING, paging)
+        with_neighbours(pages, ["next_cursor"], ["run_id", "turn"], paging)
         .where(cursor.isNull() | (cursor == F.col("previous.next_cursor")))
         .groupBy(*LISTING)
         .agg(F.min(F.struct(*paging)).alias("last_page"))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.vectors import is_zero
+from topicloom.functions.vectors import comparable, is_zero
 from topicloom.operators.centroids import Centroids
 from topicloom.operators.posts import in_clusters
+from topicloom.operators.scaling import broadcast_if_small
 from topicloom.sources.scratch import checkpoint
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -64,3 +65,23 @@ def distance_quantiles(vectors: DataFrame, centroids: Centroids) -> DataFrame:
         .groupBy("cluster_id")
         .agg(F.count("*").alias("size"), *(estimates[i].alias(q) for i, q in enumerate(QUANTILES)))
     )
+
+
+def weak_matches(
+    routed: DataFrame, vectors: DataFrame, centroids: Centroids, deviations: float = 2.0
+) -> DataFrame:
+    """The routed rows that lie unusually far from their topic, or have no known term at all.
+
+    A topic's ``threshold`` is the mean cosine distance of its own posts plus so many standard
+    ``deviations``. A topic without posts has none, and every match to it is weak.
+    """
+    limit = F.avg("distance") + deviations * F.stddev_pop("distance")
+    thresholds = (
+        vectors.where(in_clusters(centroids.k) & ~is_zero("vector"))
+        .withColumn("distance", centroids.distance_to("cluster_id", "vector"))
+        .groupBy("cluster_id")
+        .agg(limit.alias("threshold"))
+    )
+    is_close = (F.col("known_terms") > 0) & (comparable("distance") <= comparable("threshold"))
+    matches = routed.join(broadcast_if_small(thresholds, centroids.k), "cluster_id", "left")
+    return matches.where(~is_close.eqNullSafe(True))

@@ -1,9 +1,9 @@
 """Naming clusters by their heaviest terms."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.functions.text import or_empty
+from topicloom.functions.text import or_empty, tokens
 from topicloom.functions.vectors import comparable
 from topicloom.operators.posts import in_clusters
 from topicloom.operators.scaling import broadcast_if_small, cluster_ids, spread, top_n
@@ -13,15 +13,13 @@ TERM_SEPARATOR = ", "
 TOPIC = ["model_version", "k", "cluster_id"]
 
 
-def mean_term_weights(members: DataFrame, weights: DataFrame, k: int) -> DataFrame:
-    """Each cluster's ``mean_weight`` per term, over all its members and not just those that use it."""
-    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("size"))
+def mean_term_weights(weights: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+    """Each cluster's ``mean_weight`` per term, over all its members, whether they use it or not."""
     return (
         weights.groupBy("cluster_id", "term")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("total"))
         .join(broadcast_if_small(sizes, k), "cluster_id")
-        .withColumn("mean_weight", F.col("weight") / F.col("size"))
-        .drop("weight")
+        .select("cluster_id", "term", "size", (F.col("total") / F.col("size")).alias("mean_weight"))
     )
 
 
@@ -31,7 +29,8 @@ def cluster_term_weights(
     """Mean term weights under a saved model, over the labelled posts that it has embedded."""
     labelled = spread(posts.where(in_clusters(k)).select("id", "cluster_id", "clean_text"))
     members = labelled.join(embeddings, F.col("id") == F.col("post_row_id"), "left_semi")
-    return mean_term_weights(members, model.weigh(members, "clean_text"), k)
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("size"))
+    return mean_term_weights(model.weigh(members, "clean_text"), sizes, k)
 
 
 def top_terms(mean_weights: DataFrame, n: int) -> DataFrame:
@@ -61,6 +60,39 @@ def stored_keywords(topics: DataFrame, model_version: str, k: int) -> DataFrame:
     )
 
 
+def keyword_fit(posts: DataFrame, keywords: DataFrame, k: int) -> DataFrame:
+    """How well each stored keyword still describes its cluster.
+
+    ``coverage`` is the share of the cluster's posts that hold the keyword, and ``specificity`` the
+    share of all labelled posts with the keyword that are in the cluster.
+    """
+    members = posts.where(in_clusters(k)).select("cluster_id", "clean_text")
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("size"))
+    listed = F.posexplode(F.split(F.nullif("top_terms", F.lit("")), TERM_SEPARATOR))
+    named = keywords.select("cluster_id", listed.alias("index", "term"))
+    uses = (
+        spread(members)
+        .select("cluster_id", F.explode(F.array_distinct(tokens("clean_text"))).alias("term"))
+        .groupBy("cluster_id", "term")
+        .agg(F.count("*").alias("posts"))
+        .withColumn("anywhere", F.sum("posts").over(Window.partitionBy("term")))
+    )
+    return (
+        named.join(uses, ["cluster_id", "term"], "left")
+        .fillna(0, "posts")
+        .join(broadcast_if_small(sizes, k), "cluster_id", "left")
+        .select(
+            "cluster_id",
+            (F.col("index") + 1).alias("rank"),
+            "term",
+            "posts",
+            (F.col("posts") / F.col("size")).alias("coverage"),
+            (F.col("posts") / F.col("anywhere")).alias("specificity"),
+        )
+        .fillna(0.0)
+    )
+
+
 def with_keywords(labels: DataFrame, topics: DataFrame) -> DataFrame:
     """Add to labels of any runs the ``top_terms`` of their own run, '' where there are none."""
     return labels.join(topics.select(*TOPIC, "top_terms"), TOPIC, "left").select(

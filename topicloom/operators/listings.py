@@ -39,7 +39,9 @@ def page_yields(pages: DataFrame) -> DataFrame:
     An error page yields nothing, whatever it shows. Works on streams too.
     """
     listing = scan_listing(F.when(F.col("status") == HTTP_OK, F.col("html")))
-    post_ids = F.transform("listing.entries", lambda e: extract_post_id(e.fullname, e.comments_href))
+    post_ids = F.transform(
+        "listing.entries", lambda entry: extract_post_id(entry.fullname, entry.comments_href)
+    )
     return (
         spread(pages)
         .withColumn("listing", listing)
@@ -129,7 +131,8 @@ def _pages_with_entries(pages: DataFrame) -> DataFrame:
     return (
         spread(fetched(pages))
         .select(*PAGE, scan_listing(F.col("html")).alias("listing"))
-        .select(*PAGE, next_cursor(F.col("listing.next_href")).alias("next_cursor"), "listing.entries")
+        .select(*PAGE, "listing.*")
+        .withColumn("next_cursor", next_cursor(F.col("next_href")))
         .select(*PAGE, "next_cursor", F.posexplode_outer("entries").alias("index", "entry"))
         .select(*PAGE, "next_cursor", (F.col("index") + 1).alias("position"), "entry.*")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.errors import TooLittleData
+from topicloom.functions.batches import batch_function
 from topicloom.operators.kmeans import (
     MAX_ITERATIONS,
     START_ROWS_PER_CLUSTER,
@@ -57,7 +58,7 @@ class Mixture:
 
     def posteriors(self, matrix: np.ndarray, products=np.inner) -> tuple[np.ndarray, float]:
         """Each row's probability for each component, and the log-likelihood of all rows."""
-        constants = (self.means**2 / self.variances + np.log(2 * np.pi * self.variances)).sum(axis=1)
+        constants = np.sum(self.means**2 / self.variances + np.log(2 * np.pi * self.variances), 1)
         logs = (
             products(matrix, self.means / self.variances)
             - products(matrix**2, 0.5 / self.variances)
@@ -69,7 +70,7 @@ class Mixture:
     def memberships(self, vector: Column | str) -> Column:
         """A struct of a vector's likeliest ``cluster_id`` and all its ``memberships``."""
 
-        @F.arrow_udf("cluster_id int, memberships array<double>")
+        @batch_function("cluster_id int, memberships array<double>")
         def memberships(vectors: pa.Array) -> pa.Array:
             posteriors, _ = self.posteriors(to_matrix(vectors), row_products)
             likeliest = posteriors.argmax(axis=1).astype(np.int32)
@@ -84,7 +85,8 @@ def fit_mixture(vectors: DataFrame, k: int, dim: int, seed: int = SEED) -> Mixtu
         count = rows.count()
         if count < k:
             raise TooLittleData(f"fewer than {k} distinct vectors to cluster")
-        sample = starting_samples(rows, {0: count}, START_ROWS_PER_CLUSTER * k, dim, seed)[0].dense()
+        samples = starting_samples(rows, {0: count}, START_ROWS_PER_CLUSTER * k, dim, seed)
+        sample = samples[0].dense()
         if len(np.unique(sample, axis=0)) < k:
             # Nearly all rows are copies. A full k-means finds the few others or reports the lack.
             sample = np.vstack([sample, fit_kmeans(vectors, k, dim).means])
@@ -93,7 +95,8 @@ def fit_mixture(vectors: DataFrame, k: int, dim: int, seed: int = SEED) -> Mixtu
             return fold(rows, lambda batch: step(to_matrix(batch["vector"])), add_each)
 
         rng = np.random.default_rng(seed)
-        trials = (_converge(_start(sample, k, rng), lambda step: step(sample)) for _ in range(STARTS))
+        starts = [_start(sample, k, rng) for _ in range(STARTS)]
+        trials = [_converge(start, lambda step: step(sample)) for start in starts]
         start, _ = max(trials, key=lambda trial: trial[1])
         # The sample only proposes a start: at least one estimate always comes from all rows.
         *sums, _, _ = over_all_rows(partial(_step, start, None))

@@ -39,7 +39,7 @@ class MovingCentres:
         )
 
     def to_frame(self, spark: SparkSession, start: Centroids) -> DataFrame:
-        """One row per cluster. ``drift`` is the cosine distance from ``start``, null if it had none."""
+        """One row per cluster. ``drift`` is its cosine distance from ``start``, if it had one."""
         cosines = (unit_rows(self.centres) * unit_rows(start.means)).sum(axis=1)
         return local_frame(
             spark,
@@ -59,9 +59,10 @@ class MovingCentres:
         """
         k, dim = self.centres.shape
         nearest = Centroids(self.sightings, self.centres).nearest("vector")
-        routed = embedded.select("day", "known_terms", "vector", nearest.cluster_id.alias("cluster_id"))
+        routed = embedded.withColumn("cluster_id", nearest.cluster_id)
         members = checkpoint(routed).where(F.col("known_terms") > 0)
-        spans = members.groupBy("cluster_id").agg(F.count("*"), F.min("day"), F.max("day")).collect()
+        by_cluster = members.groupBy("cluster_id")
+        spans = by_cluster.agg(F.count("*"), F.min("day"), F.max("day")).collect()
         if not spans:
             return self
         clusters, counts, first_days, last_days = zip(*spans)

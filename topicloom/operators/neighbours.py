@@ -12,9 +12,10 @@ from math import isqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from topicloom.functions.batches import batch_function
 from topicloom.functions.vectors import TIE_DECIMALS, comparable
 from topicloom.operators.matrices import to_lists, to_matrix, unit_rows
 from topicloom.operators.passes import fold, lottery
@@ -22,7 +23,7 @@ from topicloom.operators.scaling import broadcast_if_small, top_n
 from topicloom.settings import SEED
 from topicloom.sources.scratch import checkpoint
 
-_MATCHES = "key string, id bigint, similarity double"
+_MATCHES = "key bigint, id bigint, similarity double"
 
 # Similarities are worked out this many at a time.
 _SCORES = 1 << 18
@@ -45,9 +46,9 @@ class SearchSettings:
 
 
 def exact_neighbours(queries: pa.Table, candidates: DataFrame, n: int) -> DataFrame:
-    """For each of a few in-memory ``key`` and ``vector`` rows, its ``n`` most similar candidates."""
+    """The ``n`` most similar candidates for each of a few ``key`` and ``vector`` rows."""
     matches = candidates.select("id", "vector").mapInArrow(
-        lambda batches: (_matches(queries, pa.table(batch), n) for batch in batches if len(queries)),
+        lambda batches: (_matches(queries, pa.table(batch), n) for batch in batches if queries),
         _MATCHES,
     )
     return _ranked(matches, "key", n)
@@ -65,13 +66,18 @@ def approximate_neighbours(
     ``queries`` is read twice. Equal queries are searched once, and of equal candidates only the
     ``n`` lowest ids can ever rank, so copies cost nothing however many there are.
     """
-    keyed = queries.withColumn("key", _fingerprint())
+    marked = _with_fingerprint(queries)
     distinct = checkpoint(
-        keyed.groupBy("key").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
+        marked.groupBy("fingerprint").agg(
+            F.min("query_id").alias("key"),
+            F.first("vector").alias("vector"),
+            F.count("*").alias("copies"),
+        )
     )
-    pool = top_n(candidates.select("id", "vector", _fingerprint().alias("key")), n, ["key"], ["id"])
-    found = _search(distinct, checkpoint(pool.select("id", "vector")), n, settings, seed)
-    return keyed.join(found, "key").select("query_id", "rank", "id", "similarity")
+    pool = top_n(_with_fingerprint(candidates), n, ["fingerprint"], ["id"]).select("id", "vector")
+    found = _search(distinct.drop("fingerprint"), checkpoint(pool), n, settings, seed)
+    answers = found.join(distinct.select("key", "fingerprint"), "key")
+    return marked.join(answers, "fingerprint").select("query_id", "rank", "id", "similarity")
 
 
 def related_posts(
@@ -129,16 +135,16 @@ class _Cells:
         """Add to each row its ``probes`` nearest ``cells``."""
         if self.count > self.settings.inline_leaders:
             queries = rows.select(F.col(key).alias("query_id"), "vector")
-            found = approximate_neighbours(queries, self.leaders, probes, self.settings, self.seed + 1)
-            nearest = found.groupBy(F.col("query_id").alias("_row")).agg(
-                F.collect_list("id").alias("cells")
+            found = approximate_neighbours(
+                queries, self.leaders, probes, self.settings, self.seed + 1
             )
-            return rows.join(nearest.withColumnRenamed("_row", key), key)
+            nearest = found.groupBy("query_id").agg(F.collect_list("id")).toDF(key, "cells")
+            return rows.join(nearest, key)
 
         leaders = self.leaders.toArrow().sort_by("id")
         ids, directions = leaders["id"].to_numpy(), _units(leaders)
 
-        @F.arrow_udf("array<bigint>")
+        @batch_function("array<bigint>")
         def nearest_cells(vectors: pa.Array) -> pa.Array:
             return to_lists(ids[_best(unit_rows(to_matrix(vectors)), directions, probes)[0]])
 
@@ -148,12 +154,17 @@ class _Cells:
         """How many cells the trial queries must visit to meet enough of their true neighbours."""
         bound = len(trials) * n
         placed = members.join(broadcast_if_small(exact, bound), "id").select("key", "cell")
-        homes = self.leaders.join(broadcast_if_small(placed.toDF("key", "id"), bound), "id").toArrow()
+        wanted = broadcast_if_small(placed.toDF("key", "id"), bound)
+        homes = self.leaders.join(wanted, "id").toArrow()
         if len(homes) == 0:
             return self.count
         asked = _units(trials.take(pc.index_in(homes["key"], trials["key"])))
         to_home = (asked * _units(homes)).sum(axis=1) + 10.0**-TIE_DECIMALS
-        nearer = fold(self.leaders, lambda batch: (_units(pa.table(batch)) @ asked.T > to_home).sum(0))
+
+        def count_nearer(leaders: pa.RecordBatch) -> np.ndarray:
+            return (_units(pa.table(leaders)) @ asked.T > to_home).sum(axis=0)
+
+        nearer = fold(self.leaders, count_nearer)
         return 1 + int(np.quantile(nearer, self.settings.recall, method="higher"))
 
 
@@ -170,7 +181,7 @@ def _compare_in_tiles(
         .join(sizes.select("cell", parts.alias("member_parts")), "cell")
     )
 
-    def tiles(rows: DataFrame, key: str, own: str, other: str):
+    def tiles(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         return (
             rows.join(broadcast_if_small(tiling, cell_count), "cell")
             .withColumn(f"{own}_part", F.pmod(F.xxhash64(key), f"{own}_parts"))
@@ -189,9 +200,10 @@ def _compare_in_tiles(
     )
 
 
-def _fingerprint() -> Column:
-    """128 bits of hash that stand in for a vector as a key."""
-    return F.concat_ws(":", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
+def _with_fingerprint(rows: DataFrame) -> DataFrame:
+    """Add 128 bits of hash that stand in for the vector as a key."""
+    halves = F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low")
+    return rows.withColumn("fingerprint", F.struct(*halves))
 
 
 def _ranked(matches: DataFrame, key: str, n: int) -> DataFrame:

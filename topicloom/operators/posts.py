@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import compose_text, or_empty, strip_markup
+from topicloom.operators.scaling import spread
 
 # How much of a post a listing of TF-IDF representatives shows, in characters.
 TITLE_PREVIEW = 120
@@ -68,7 +69,7 @@ def previews(posts: DataFrame) -> DataFrame:
 
 
 def backfill(posts: DataFrame, limit: int | None = None) -> DataFrame:
-    """Clean the text of the pending posts, or of the ``limit`` latest, and mark them ``backfilled``."""
+    """Clean the pending posts, or the ``limit`` latest of them, and mark them ``backfilled``."""
     chosen = is_pending()
     if limit is not None:
         oldest = latest_rows(posts.where(chosen).select("id"), limit).agg(F.min("id")).first()[0]
@@ -83,10 +84,10 @@ def backfill(posts: DataFrame, limit: int | None = None) -> DataFrame:
 
 def outdated_texts(posts: DataFrame) -> DataFrame:
     """The eligible posts whose stored text is not what cleaning gives today."""
-    return (
-        eligible(posts)
-        .select("id", F.col("clean_text").alias("old_text"), cleaned_text().alias("new_text"))
-        .where(F.col("new_text") != F.col("old_text"))
+    # A filter on the cleaned text would be pushed down and clean it a second time.
+    if_different = F.array_remove(F.array(cleaned_text()), F.col("clean_text"))
+    return spread(eligible(posts)).select(
+        "id", F.col("clean_text").alias("old_text"), F.explode(if_different).alias("new_text")
     )
 
 
@@ -104,9 +105,9 @@ def relabel(posts: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def stage_coverage(posts: DataFrame, embedded_ids: DataFrame, k: int) -> DataFrame:
+def stage_coverage(posts: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """Per board, how many posts have reached each stage from stored to labelled."""
-    embedded = F.col("eligible") & F.col("has_vector")
+    embedded = F.col("eligible") & F.col("post_row_id").isNotNull()
     return (
         posts.select(
             "id",
@@ -116,7 +117,7 @@ def stage_coverage(posts: DataFrame, embedded_ids: DataFrame, k: int) -> DataFra
             is_pending().alias("pending"),
             is_eligible().alias("eligible"),
         )
-        .join(embedded_ids.select("id", F.lit(True).alias("has_vector")), "id", "left")
+        .join(vectors.select("post_row_id"), F.col("id") == F.col("post_row_id"), "left")
         .groupBy("board")
         .agg(
             F.count("*").alias("posts"),

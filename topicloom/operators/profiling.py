@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.errors import BadTable
-from topicloom.operators.scaling import local_frame
+from topicloom.operators.scaling import local_frame, spread
 
 _DIGEST_LENGTH = 64
 
@@ -15,7 +15,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
     # A long value is shuffled as its SHA-256, which no value that stays as it is can equal.
     compact = F.when(F.octet_length(value) < _DIGEST_LENGTH, value).otherwise(F.sha2(value, 256))
     counted = (
-        rows.select([F.col(name).cast("string") for name in rows.columns])
+        spread(rows)
+        .select([F.col(name).cast("string") for name in rows.columns])
         .unpivot([], rows.columns, "column_name", "value")
         .groupBy("column_name", compact.alias("value"))
         .count()

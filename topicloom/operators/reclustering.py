@@ -58,7 +58,7 @@ def compare_ks(vectors: DataFrame, ks: Sequence[int], dim: int) -> DataFrame:
 
 
 def split_topics(members: DataFrame, subtopics: int, dim: int) -> DataFrame:
-    """Cluster each topic's members on their own. All topics share each pass, so none sits in one task."""
+    """Cluster each topic's members on their own. All topics share each distributed pass."""
     fitted = fit_many(members, [subtopics], dim, per="cluster_id")
     fits = {topic: fit for (topic, _), fit in fitted.items()}
     return members.withColumn("new", membership_within("cluster_id", "vector", fits)).select(

@@ -1,5 +1,6 @@
 """Finding posts for questions. Questions and posts without any known term match nothing."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,19 +14,23 @@ from topicloom.sources.scratch import checkpoint
 
 
 def popular_questions(questions: DataFrame, model: TextModel, n: int) -> pa.Table:
-    """The ``n`` most ``asked`` wordings, ignoring case and spacing, as ``key`` and ``vector``."""
-    wording = normalize_whitespace(F.lower("text")).alias("key")
+    """The ``n`` most ``asked`` questions, ignoring case and spacing, with their ``vector``."""
+    wording = normalize_whitespace(F.lower("text")).alias("question")
     counted = questions.groupBy(wording).agg(F.count("*").alias("asked"))
-    understood = model.embed(counted, "key").where(~is_zero("vector"))
-    return understood.orderBy(F.desc("asked"), "key").limit(n).toArrow()
+    understood = model.embed(counted, "question").where(~is_zero("vector"))
+    return understood.orderBy(F.desc("asked"), "question").limit(n).toArrow()
 
 
 def best_posts(popular: pa.Table, vectors: DataFrame, posts: DataFrame, n: int) -> DataFrame:
-    """Exactly the ``n`` most similar posts for each popular question, with the columns of ``posts``."""
-    asked = local_frame(posts.sparkSession, key=popular["key"], asked=popular["asked"])
-    found = exact_neighbours(popular, vectors.where(~is_zero("vector")), n).join(asked, "key")
+    """Exactly the ``n`` most similar posts per popular question, with the columns of ``posts``."""
+    keys = np.arange(len(popular))
+    queries = pa.table({"key": keys, "vector": popular["vector"]})
+    names = local_frame(
+        posts.sparkSession, key=keys, question=popular["question"], asked=popular["asked"]
+    )
+    found = exact_neighbours(queries, vectors.where(~is_zero("vector")), n).join(names, "key")
     return posts.join(broadcast_if_small(found, len(popular) * n), "id").select(
-        F.col("key").alias("question"), "rank", "asked", "id", "similarity", *posts.drop("id").columns
+        "question", "rank", "asked", "id", "similarity", *posts.drop("id").columns
     )
 
 

@@ -1,8 +1,8 @@
 """Ordered windows that stay parallel when one key holds much of a table.
 
 A plain window sends all rows of a key to one task. Here the sorted table is first cut into slices
-of about equal size. Windows then run inside each slice, and one summary row per key and slice
-carries the result across the cuts. Keys must not be null.
+of about equal size. Windows then run inside each slice, and one summary row per slice carries the
+result across the cuts. Keys must not be null.
 """
 
 from collections.abc import Sequence
@@ -25,29 +25,22 @@ def in_slices(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def with_running_sum(
-    sliced: DataFrame,
-    name: str,
-    value: Column,
-    keys: Sequence[str],
-    order: Sequence[str],
-    total: str | None = None,
+    sliced: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Add the key's sum of ``value`` up to and including each row, and if asked its ``total``."""
-    across = Window.partitionBy(*keys).orderBy(SLICE)
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    """Add the key's sum of ``value`` up to and including each row."""
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*keys, SLICE)
         .agg(F.sum(value).alias("_sum"))
-        .withColumn("_carried", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
-        .withColumns({total: F.sum("_sum").over(everything)} if total else {})
+        .select(*keys, SLICE, F.sum("_sum").over(earlier).alias("_carried"))
+        .dropna(subset="_carried")
     )
     within = Window.partitionBy(*keys, SLICE).orderBy(*order)
     so_far = F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        sliced.join(carried, [*keys, SLICE])
-        .withColumn(name, F.col("_carried") + so_far)
-        .drop("_sum", "_carried")
+        _with_carried(sliced, carried, keys)
+        .withColumn(name, so_far + F.coalesce("_carried", F.lit(0)))
+        .drop("_carried")
     )
 
 
@@ -55,23 +48,27 @@ def with_neighbours(
     sliced: DataFrame, columns: Sequence[str], keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add ``columns`` of the key's ``previous`` and ``next`` row as structs, null at the ends."""
-    row, place = F.struct(*columns), F.struct(*order)
-    across = Window.partitionBy(*keys).orderBy(SLICE)
-    carried = (
-        sliced.groupBy(*keys, SLICE)
-        .agg(F.min_by(row, place).alias("_first"), F.max_by(row, place).alias("_last"))
+    row, place = F.struct(*columns), F.struct(*keys, *order)
+    edge = F.struct(F.struct(*keys).alias("key"), row.alias("row"))
+    across = Window.orderBy(SLICE)
+    edges = (
+        sliced.groupBy(SLICE)
+        .agg(F.min_by(edge, place).alias("first"), F.max_by(edge, place).alias("last"))
         .select(
-            *keys,
             SLICE,
-            F.lag("_last").over(across).alias("previous"),
-            F.lead("_first").over(across).alias("next"),
+            F.lag("last").over(across).alias("previous"),
+            F.lead("first").over(across).alias("next"),
         )
     )
+
+    def beyond_the_cut(side: str) -> Column:
+        return F.when(F.col(side)["key"] == F.struct(*keys), F.col(side)["row"])
+
     within = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    return sliced.join(carried, [*keys, SLICE]).withColumns(
+    return _with_carried(sliced, edges, []).withColumns(
         {
-            "previous": F.coalesce(F.lag(row).over(within), "previous"),
-            "next": F.coalesce(F.lead(row).over(within), "next"),
+            "previous": F.coalesce(F.lag(row).over(within), beyond_the_cut("previous")),
+            "next": F.coalesce(F.lead(row).over(within), beyond_the_cut("next")),
         }
     )
 
@@ -116,3 +113,9 @@ def with_row_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataFra
         .withColumn(name, F.col("_place") + F.col("_shift"))
         .drop(SLICE, "_place", "_shift")
     )
+
+
+def _with_carried(sliced: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Only one key can span a cut, so there is at most one carried row per shuffle partition."""
+    slices = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.join(broadcast_if_small(carried, slices), [*keys, SLICE], "left")

@@ -31,13 +31,11 @@ def usable_vectors(
     return joined.select(*posts.columns, vector.alias("vector"))
 
 
-def readable_ids(embeddings: DataFrame, model_version: str, dim: int) -> DataFrame:
-    """The ``id`` of every stored vector of a version that has ``dim`` finite numbers."""
-    return (
-        spread(of_version(embeddings, model_version).select("post_row_id", "vector_json"))
-        .select("post_row_id", F.explode(readable_vector(F.col("vector_json"), dim)))
-        .select(F.col("post_row_id").alias("id"))
-    )
+def readable_vectors(embeddings: DataFrame, dim: int | None = None) -> DataFrame:
+    """The key and ``vector`` of every stored row that holds finite numbers, ``dim`` if given."""
+    key = ["post_row_id", "model_version"]
+    vector = F.explode(readable_vector(F.col("vector_json"), dim))
+    return spread(embeddings.select(*key, "vector_json")).select(*key, vector.alias("vector"))
 
 
 def as_embeddings(vectors: DataFrame, model_version: str, dim: int, method: str) -> DataFrame:

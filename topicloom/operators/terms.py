@@ -20,6 +20,13 @@ def without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     return rows.join(stop_words, F.col("term") == stop_words["word"], "left_anti")
 
 
+def occurrences(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """One row per use of a term, with its ``position`` from 1 among all tokens of its text."""
+    listed = spread(texts).select("id", F.posexplode(tokens("clean_text")).alias("index", "term"))
+    placed = listed.select("id", (F.col("index") + 1).alias("position"), "term")
+    return without_stop_words(placed, stop_words)
+
+
 def term_counts(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     """How often each term occurs in each text, as ``n``.
 
@@ -123,12 +130,9 @@ def frequent_terms(texts: DataFrame, stop_words: DataFrame, share: float = 0.001
     held to a quarter of ``share``, every such term is reported and none below half of it.
     """
     counters = ceil(14 / share)
-    occurrences = spread(texts.select("clean_text")).select(
-        F.explode(tokens("clean_text")).alias("term")
-    )
     merged = f"approx_top_k_combine(sketch, {counters})"
     return (
-        without_stop_words(occurrences, stop_words)
+        occurrences(texts, stop_words)
         .groupBy(F.spark_partition_id() % SKETCH_MERGERS)
         .agg(
             F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicloom.errors import BadTable, UnknownModel
+from topicloom.functions.batches import batch_function
 from topicloom.functions.text import or_empty, tokens
 from topicloom.functions.vectors import NORM_GUARD, l2_normalize, zeros
 from topicloom.operators.matrices import (
@@ -66,7 +67,7 @@ class Vocabulary:
     def weights(self, text: Column | str) -> Column:
         """A text's unit-length TF-IDF weights as a sparse vector."""
 
-        @F.arrow_udf(SPARSE_VECTOR)
+        @batch_function(SPARSE_VECTOR)
         def tfidf(token_lists: pa.Array) -> pa.Array:
             return self.weigh(token_lists).to_arrow()
 
@@ -99,7 +100,7 @@ class InlineModel:
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the text's ``known_terms`` and its unit ``vector``, all zeros if it has none."""
 
-        @F.arrow_udf("known_terms int, vector array<double>")
+        @batch_function("known_terms int, vector array<double>")
         def embed_tokens(token_lists: pa.Array) -> pa.Array:
             weights = self.vocabulary.weigh(token_lists)
             known_terms = weights.lengths().astype(np.int32)
@@ -111,7 +112,7 @@ class InlineModel:
     def project(self, weights: Column | str) -> Column:
         """The unit vector of a text that has been weighed already."""
 
-        @F.arrow_udf("array<double>")
+        @batch_function("array<double>")
         def project_weights(vectors: pa.Array) -> pa.Array:
             return self._unit_vectors(to_rows(vectors, len(self.vocabulary)))
 
@@ -193,7 +194,7 @@ def model_shape(model_terms: DataFrame, model_version: str) -> tuple[int, int]:
     if count == 0:
         raise UnknownModel(f"no model is saved under the version {model_version!r}")
     if shortest != longest:
-        raise BadTable(f"model {model_version!r} has from {shortest} to {longest} loadings per term")
+        raise BadTable(f"terms of {model_version!r} have from {shortest} to {longest} loadings")
     return count, longest
 
 

@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from topicloom.errors import TooLittleData
 from topicloom.functions.text import tokens
-from topicloom.operators.fitting import weigh_texts
+from topicloom.operators.fitting import Corpus
 from topicloom.operators.matrices import to_lists
 from topicloom.operators.scaling import local_frame, spread
-from topicloom.settings import SEED, VocabularyRule
+from topicloom.settings import SEED
 from topicloom.sources.scratch import checkpoint
 
-ITERATIONS = 30
+ITERATIONS = 20
+
+# Dirichlet priors. Headlines are so short that sharper ones lock in the random start.
+POST_CONCENTRATION = 0.3
+TOPIC_CONCENTRATION = 1.0
 
 # Each online update learns from about this many posts, or from this share of all if that is more.
 MINI_BATCH_POSTS = 4000
@@ -31,12 +35,9 @@ class TopicMixtures:
     mixtures: DataFrame
 
 
-def fit_topic_mixtures(
-    texts: DataFrame, stop_words: DataFrame, k: int, rule: VocabularyRule, seed: int = SEED
-) -> TopicMixtures:
+def fit_topic_mixtures(corpus: Corpus, k: int, seed: int = SEED) -> TopicMixtures:
     """Fit ``k`` topics. A text without a known term gets an even mixture and no main ``topic``."""
-    weighed = weigh_texts(texts, stop_words, rule)
-    terms = weighed.vocabulary.terms
+    texts, terms = corpus.texts, corpus.vocabulary.terms
     if len(terms) < 2:
         raise TooLittleData("topics need at least two terms")
     counter = CountVectorizerModel.from_vocabulary(terms.to_pylist(), "tokens", "features")
@@ -46,8 +47,10 @@ def fit_topic_mixtures(
         k=k,
         seed=seed,
         maxIter=ITERATIONS,
-        subsamplingRate=min(1.0, max(MINI_BATCH_SHARE, MINI_BATCH_POSTS / weighed.text_count)),
+        subsamplingRate=min(1.0, max(MINI_BATCH_SHARE, MINI_BATCH_POSTS / corpus.size)),
         learningOffset=1.0,
+        docConcentration=[POST_CONCENTRATION],
+        topicConcentration=TOPIC_CONCENTRATION,
         optimizeDocConcentration=False,
     ).fit(counts)
 

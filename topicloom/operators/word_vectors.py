@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from topicloom.errors import TooLittleData
 from topicloom.functions.text import tokens
-from topicloom.operators.fitting import usable_dim, weigh_texts
+from topicloom.operators.fitting import Corpus, usable_dim
 from topicloom.operators.matrices import unit_rows
 from topicloom.operators.scaling import broadcast_if_small, spread
 from topicloom.operators.svd import truncated_svd
 from topicloom.operators.text_models import InlineModel, Vocabulary
-from topicloom.settings import VocabularyRule
 from topicloom.sources.scratch import checkpoint
 
 WORD_MEAN = "ppmi+svd+mean"
@@ -27,21 +26,19 @@ WORD_MEAN = "ppmi+svd+mean"
 CONTEXT = 5
 
 
-def fit_word_vectors(
-    texts: DataFrame, stop_words: DataFrame, rule: VocabularyRule, dim: int
-) -> InlineModel:
+def fit_word_vectors(corpus: Corpus, dim: int) -> InlineModel:
     """A model whose loadings are unit word vectors and whose weights are all 1.
 
     Embedding a text under it gives the mean of its words' vectors at unit length.
     """
-    weighed = weigh_texts(texts, stop_words, rule)
-    width = len(weighed.vocabulary)
+    width = len(corpus.vocabulary)
     dim = usable_dim(dim, width, width)
-    vocabulary = Vocabulary(weighed.vocabulary.terms, np.ones(width))
-    rows = checkpoint(_association_rows(checkpoint(neighbour_counts(texts, vocabulary)), width))
+    vocabulary = Vocabulary(corpus.vocabulary.terms, np.ones(width))
+    counts = checkpoint(neighbour_counts(corpus.texts, vocabulary))
+    rows = checkpoint(_association_rows(counts, width))
     if rows.isEmpty():
         raise TooLittleData("no two known terms stand near each other")
-    basis = truncated_svd(rows, weighed.texts_per_term, dim)
+    basis = truncated_svd(rows, corpus.texts_per_term, dim)
     vectors = unit_rows(basis.components.T * np.sqrt(basis.singular_values))
     # What all words share would make every post resemble every other.
     return InlineModel(vocabulary, unit_rows(vectors - vectors.mean(axis=0)))

@@ -1,22 +1,22 @@
-"""Jobs that label posts. Each writes its labels into the posts table; other posts keep theirs."""
+"""Jobs that label posts. A post that a job gives no label keeps the one it has."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.centroids import Centroids, representatives
-from topicloom.operators.fitting import weigh_texts
 from topicloom.operators.kmeans import fit_kmeans, membership
 from topicloom.operators.posts import latest_rows, previews, relabel, titles
 from topicloom.operators.reclustering import warm_start
 from topicloom.operators.runs import labels_of
 from topicloom.operators.scaling import spread
-from topicloom.plans.loading import checked_vectors, load_router, training_texts
+from topicloom.operators.text_models import of_version
+from topicloom.plans.loading import checked_vectors, load_corpus, load_router, training_texts
 from topicloom.plans.outcome import Outcome, job
 from topicloom.settings import MODEL_VERSION, REPRESENTATIVES, SPARSE_VOCABULARY, K
 from topicloom.sources import results
 from topicloom.sources.scratch import checkpoint
 from topicloom.sources.store import Store
-from topicloom.sources.tables import CLUSTER_LABELS, POSTS, STOP_WORDS
+from topicloom.sources.tables import CLUSTER_LABELS, POSTS
 
 LABELLED_SCHEMA = "id bigint, cluster_id int, distance double"
 
@@ -47,13 +47,13 @@ def cluster_tfidf(store: Store, k: int = 5, latest: int | None = None) -> Outcom
     """Cluster the eligible posts directly on their sparse TF-IDF weights, with no saved model."""
     with store.update() as draft:
         posts = draft.read(POSTS)
-        weighed = weigh_texts(training_texts(posts, latest), draft.read(STOP_WORDS), SPARSE_VOCABULARY)
-        vectors = checkpoint(weighed.rows)
-        labels, centroids = _cluster(vectors, k, len(weighed.vocabulary))
+        corpus = load_corpus(draft, SPARSE_VOCABULARY, latest)
+        vectors = checkpoint(corpus.weighed())
+        labels, centroids = _cluster(vectors, k, len(corpus.vocabulary))
         nearest = representatives(vectors, centroids, previews(posts), REPRESENTATIVES)
         draft.replace(POSTS, relabel(posts, labels))
         draft.replace(results.TFIDF_REPRESENTATIVES, nearest)
-    return Outcome(labels, {"posts": weighed.text_count, "terms": len(weighed.vocabulary)})
+    return Outcome(labels, {"posts": corpus.size, "terms": len(corpus.vocabulary)})
 
 
 @job("id bigint, old_cluster_id int, cluster_id int, distance double")
@@ -80,6 +80,22 @@ def assign_new_posts(store: Store, model_version: str = MODEL_VERSION, k: int =
     return Outcome(labels, {"assigned": labels.count()})
 
 
+@job(CLUSTER_LABELS.schema)
+def record_run(store: Store, model_version: str, k: int) -> Outcome:
+    """Cluster a version's stored vectors as a trial, and record the labels as that run's.
+
+    The posts stay as they are, so runs can be compared first and only the best one published.
+    """
+    with store.update() as draft:
+        vectors, report = checked_vectors(draft, model_version, None)
+        labels, _ = _cluster(vectors, k, report["dim"])
+        run = {"post_row_id": F.col("id"), "model_version": F.lit(model_version), "k": F.lit(k)}
+        recorded = CLUSTER_LABELS.conform(labels.withColumns(run))
+        other_ks = of_version(draft.read(CLUSTER_LABELS), model_version).where(F.col("k") != k)
+        draft.replace_version(CLUSTER_LABELS, model_version, other_ks.unionByName(recorded))
+    return Outcome(recorded, report)
+
+
 @job()
 def publish_run(store: Store, model_version: str, k: int) -> Outcome:
     """Write the labels of one recorded clustering run into the posts table."""

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.vectors import parse_vector
-from topicloom.operators.fitting import embed_texts
+from topicloom.operators.fitting import fit_embedding
 from topicloom.operators.scaling import spread
 from topicloom.operators.stored_vectors import TFIDF_SVD, as_embeddings
 from topicloom.operators.text_models import InlineModel, load_model, of_version
 from topicloom.operators.word_vectors import WORD_MEAN, fit_word_vectors
-from topicloom.plans.loading import training_texts
+from topicloom.plans.loading import load_corpus, training_texts
 from topicloom.plans.outcome import Outcome, job
 from topicloom.settings import DIM, MODEL_VERSION, VocabularyRule
 from topicloom.sources.store import Draft, Store
-from topicloom.sources.tables import MODEL_TERMS, POST_EMBEDDINGS, POSTS, STOP_WORDS
+from topicloom.sources.tables import MODEL_TERMS, POST_EMBEDDINGS, POSTS
 
 EMBEDDED = ["post_row_id", "model_version", "method", "dim", "vector"]
 EMBEDDED_SCHEMA = (
@@ -41,8 +41,7 @@ def embed_posts(
 ) -> Outcome:
     """Fit TF-IDF and SVD on the eligible posts, and save the model with a unit vector per post."""
     with store.update() as draft:
-        texts = training_texts(draft.read(POSTS), latest)
-        fit = embed_texts(texts, draft.read(STOP_WORDS), VocabularyRule(max_terms), dim)
+        fit = fit_embedding(load_corpus(draft, VocabularyRule(max_terms), latest), dim)
         embeddings = save_model(draft, model_version, fit.model, fit.rows, TFIDF_SVD)
     return Outcome(embeddings, {"terms": len(fit.model.vocabulary), "dim": fit.model.dim})
 
@@ -59,9 +58,9 @@ def embed_with_word_vectors(
     The word vectors are saved as an ordinary model, so every other job can work with that version.
     """
     with store.update() as draft:
-        texts = training_texts(draft.read(POSTS))
-        model = fit_word_vectors(texts, draft.read(STOP_WORDS), VocabularyRule(max_terms), dim)
-        vectors = model.embed(spread(texts), "clean_text")
+        corpus = load_corpus(draft, VocabularyRule(max_terms))
+        model = fit_word_vectors(corpus, dim)
+        vectors = model.embed(spread(corpus.texts), "clean_text")
         embeddings = save_model(draft, model_version, model, vectors, WORD_MEAN)
     return Outcome(embeddings, {"terms": len(model.vocabulary), "dim": model.dim})
 
@@ -79,7 +78,8 @@ def upsert_embeddings(store: Store, model_version: str = MODEL_VERSION) -> Outco
         fresh = as_embeddings(vectors, model_version, model.dim, TFIDF_SVD)
         renewed = texts.select(F.col("id").alias("post_row_id"))
         kept = of_version(stored, model_version).join(renewed, "post_row_id", "left_anti")
-        draft.replace_version(POST_EMBEDDINGS, model_version, kept.unionByName(fresh.drop("vector")))
+        merged = kept.unionByName(fresh.drop("vector"))
+        draft.replace_version(POST_EMBEDDINGS, model_version, merged)
 
     had_vector = of_version(stored, model_version).select("post_row_id", F.lit(True).alias("had"))
     written = fresh.join(had_vector, "post_row_id", "left").select(

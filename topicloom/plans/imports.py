@@ -1,6 +1,6 @@
 """Jobs that bring existing tables, vectors and models into a store."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from topicloom.operators.profiling import column_profile, require_unique
 from topicloom.operators.stored_vectors import check_vectors
 from topicloom.operators.text_models import model_shape, of_version
+from topicloom.plans.concurrency import side_by_side
 from topicloom.plans.outcome import Outcome, job
 from topicloom.sources.results import QUARANTINED_VECTORS, VECTORS
 from topicloom.sources.scratch import checkpoint
-from topicloom.sources.store import Store
-from topicloom.sources.tables import CLUSTER_TOPICS, MODEL_TERMS, POST_EMBEDDINGS, POSTS, Tables
+from topicloom.sources.store import Draft, Store
+from topicloom.sources.tables import (
+    CLUSTER_TOPICS,
+    MODEL_TERMS,
+    POST_EMBEDDINGS,
+    POSTS,
+    Table,
+    Tables,
+)
 
 STORED_TABLES = (POSTS, POST_EMBEDDINGS, CLUSTER_TOPICS)
 
@@ -24,13 +32,8 @@ def import_stored_tables(store: Store) -> Outcome:
     The result profiles every column of the copies. Nothing is published if a column is missing or
     a key is repeated.
     """
-    for table in STORED_TABLES:
-        table.require_columns(store.inputs.stored_columns(table))
     with store.update() as draft:
-        for table in STORED_TABLES:
-            draft.replace(table, store.inputs.read(table))
-            require_unique(draft.read(table), table.name, table.key)
-        require_unique(draft.read(POSTS), POSTS.name, ("id",))
+        side_by_side(store.spark, *(partial(_copy, draft, table) for table in STORED_TABLES))
     profiles = (
         column_profile(draft.read(table)).select(F.lit(table.name).alias("table_name"), "*")
         for table in STORED_TABLES
@@ -73,6 +76,15 @@ def read_model(tables: Tables, model_version: str) -> DataFrame:
     return _numbered(of_version(model_terms, model_version))
 
 
+def _copy(draft: Draft, table: Table) -> None:
+    source = draft.store.inputs
+    table.require_columns(source.stored_columns(table))
+    draft.replace(table, source.read(table))
+    require_unique(draft.read(table), table.name, table.key)
+    if "id" in table.columns:
+        require_unique(draft.read(table), table.name, ("id",))
+
+
 def _numbered(terms: DataFrame) -> DataFrame:
     term_id = F.row_number().over(Window.partitionBy("model_version").orderBy("term")) - 1
     dim = F.size("loadings")

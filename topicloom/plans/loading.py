@@ -4,16 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.centroids import Centroids
+from topicloom.operators.fitting import Corpus, fit_vocabulary
 from topicloom.operators.keywords import stored_keywords
 from topicloom.operators.posts import eligible, in_clusters, latest_rows
 from topicloom.operators.routing import Answerer, Router, topic_cards
 from topicloom.operators.stored_vectors import usable_vectors
 from topicloom.operators.text_models import load_model, model_shape, of_version
-from topicloom.settings import RECENT_POSTS
+from topicloom.plans.concurrency import side_by_side
+from topicloom.settings import RECENT_POSTS, VocabularyRule
 from topicloom.sources.results import CENTROIDS
 from topicloom.sources.scratch import checkpoint
 from topicloom.sources.store import Release
-from topicloom.sources.tables import CLUSTER_TOPICS, MODEL_TERMS, POST_EMBEDDINGS, POSTS, Tables
+from topicloom.sources.tables import (
+    CLUSTER_TOPICS,
+    MODEL_TERMS,
+    POST_EMBEDDINGS,
+    POSTS,
+    STOP_WORDS,
+    Tables,
+)
 
 
 def training_texts(posts: DataFrame, latest: int | None = None) -> DataFrame:
@@ -21,6 +30,13 @@ def training_texts(posts: DataFrame, latest: int | None = None) -> DataFrame:
     return latest_rows(eligible(posts).select("id", "clean_text"), latest)
 
 
+def load_corpus(
+    tables: Tables, rule: VocabularyRule = VocabularyRule(), latest: int | None = None
+) -> Corpus:
+    """The eligible posts, with a vocabulary freshly fitted on them."""
+    return fit_vocabulary(training_texts(tables.read(POSTS), latest), tables.read(STOP_WORDS), rule)
+
+
 def load_vectors(tables: Tables, model_version: str, dim: int, *post_columns: str) -> DataFrame:
     """A version's usable vectors with their posts' ``id``, ``post_columns`` and label."""
     posts = tables.read(POSTS).select("id", *post_columns, "cluster_id")
@@ -30,7 +46,10 @@ def load_vectors(tables: Tables, model_version: str, dim: int, *post_columns: st
 def checked_vectors(
     tables: Tables, model_version: str, dim: int | None
 ) -> tuple[DataFrame, dict[str, int]]:
-    """A version's usable vectors, parsed once, and a report of their length and the skipped ones."""
+    """A version's usable vectors, parsed once, and a report that counts the skipped ones.
+
+    Without ``dim``, vectors must be as long as the version's saved model makes them.
+    """
     dim = dim or model_shape(tables.read(MODEL_TERMS), model_version)[1]
     vectors = checkpoint(load_vectors(tables, model_version, dim))
     usable = vectors.count()
@@ -62,7 +81,10 @@ def load_answerer(
     tables: Tables, model_version: str, k: int, centroids: Centroids | None = None
 ) -> Answerer:
     """A router with each topic's keywords and newest posts. It needs the tables no further."""
-    router = load_router(tables, model_version, k, centroids)
     keywords = stored_keywords(tables.read(CLUSTER_TOPICS), model_version, k)
-    cards = checkpoint(topic_cards(tables.read(POSTS), keywords, k, RECENT_POSTS))
+    router, cards = side_by_side(
+        tables.spark,
+        lambda: load_router(tables, model_version, k, centroids),
+        lambda: checkpoint(topic_cards(tables.read(POSTS), keywords, k, RECENT_POSTS)),
+    )
     return Answerer(router, cards, RECENT_POSTS)

@@ -14,9 +14,9 @@ from topicloom.operators.routing import asked_questions
 from topicloom.operators.scaling import broadcast_if_small, spread
 from topicloom.operators.text_models import load_model, of_version
 from topicloom.operators.topic_mixtures import fit_topic_mixtures
-from topicloom.plans.loading import checked_vectors, load_answerer, training_texts
+from topicloom.plans.loading import checked_vectors, load_answerer, load_corpus
 from topicloom.plans.outcome import Outcome, job
-from topicloom.settings import KEYWORDS, MODEL_VERSION, K, VocabularyRule
+from topicloom.settings import KEYWORDS, MODEL_VERSION, K
 from topicloom.sources.results import (
     CLASSIFIER_LABELS,
     CLASSIFIER_TERMS,
@@ -106,7 +106,8 @@ def train_classifier(store: Store, test_from: date, k: int = K) -> Outcome:
     predicted = spread(posts).withColumn("prediction", model.predict("clean_text"))
     predictions = checkpoint(predicted.select("id", "role", "cluster_id", "prediction.*"))
     score = accuracy(predictions.where(F.col("role") == "test"))
-    return Outcome(predictions.drop("cluster_id"), {"terms": len(model.terms), "test_accuracy": score})
+    report = {"terms": len(model.terms), "test_accuracy": score}
+    return Outcome(predictions.drop("cluster_id"), report)
 
 
 def load_classifier(release: Release) -> Classifier:
@@ -121,8 +122,7 @@ def learn_topic_mixtures(store: Store, k: int = K, n_terms: int = KEYWORDS) -> O
     The result gives each post's ``mixture``, its main ``topic`` and that topic's likeliest terms.
     """
     with store.update() as draft:
-        texts = training_texts(draft.read(POSTS))
-        fit = fit_topic_mixtures(texts, draft.read(STOP_WORDS), k, VocabularyRule())
+        fit = fit_topic_mixtures(load_corpus(draft), k)
         draft.replace(TOPIC_TERMS, fit.topic_terms)
         draft.replace(POST_MIXTURES, fit.mixtures)
     weights = draft.read(TOPIC_TERMS).toDF("cluster_id", "term", "mean_weight")

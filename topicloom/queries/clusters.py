@@ -12,7 +12,7 @@ from topicloom.operators.mixture import fit_mixture
 from topicloom.operators.posts import in_clusters, titles
 from topicloom.operators.projection import density_grid, with_coordinates
 from topicloom.plans import clustering, documents, refresh, topics
-from topicloom.queries.inputs import Archive, empty_without_data
+from topicloom.queries.inputs import NEWEST_VERSION, Archive, empty_without_data
 from topicloom.settings import DIM, REPRESENTATIVES, K
 from topicloom.sources.scratch import checkpoint
 from topicloom.sources.tables import POSTS
@@ -38,6 +38,11 @@ def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.cluster_embeddings(Archive(spark, data_dir).new_store(), dim=DIM).rows
 
 
+def record_clustering_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of a new twelve-topic trial run on the newest model, kept beside earlier runs."""
+    return clustering.record_run(Archive(spark, data_dir).new_store(), NEWEST_VERSION, 12).rows
+
+
 def cluster_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """New k-means labels for all eligible posts, straight from their TF-IDF weights."""
     return clustering.cluster_tfidf(Archive(spark, data_dir).new_store()).rows

@@ -26,7 +26,7 @@ CLUSTER_REPRESENTATIVES = f"""
            id, distance, coalesce(title, '') AS title
     FROM ({CENTROID_DISTANCES})
     JOIN (SELECT id, title,
-                 unnest(CASE WHEN {norm("vector")} > 0 THEN ['all', 'nonzero'] ELSE ['all'] END) AS scope
+                 unnest(if({norm("vector")} > 0, ['all', 'nonzero'], ['all'])) AS scope
           FROM ({USABLE_VECTORS})) USING (id)
     QUALIFY rank <= 3"""
 
@@ -38,7 +38,8 @@ CLUSTER_QUALITY = f"""
     sides AS (
         SELECT id, min(gap) FILTER (own) AS a, min(gap) FILTER (NOT own) AS b FROM gaps GROUP BY id)
     SELECT cluster_id, size, sum(pow(list_distance(vector, mean_vector), 2)) AS inertia,
-           avg(coalesce((b - a) / nullif(greatest(a, b), 0), 0)) FILTER (b IS NOT NULL) AS silhouette
+           avg(coalesce((b - a) / nullif(greatest(a, b), 0), 0)) FILTER (b IS NOT NULL)
+               AS silhouette
     FROM members LEFT JOIN sides USING (id) JOIN ({CENTROIDS}) ON cluster_id = label
     GROUP BY ALL"""
 

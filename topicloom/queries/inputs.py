@@ -15,6 +15,9 @@ from topicloom.sources.scratch import checkpoint, fresh_folder
 from topicloom.sources.store import Store
 from topicloom.sources.tables import MODEL_TERMS, POSTS, QUESTIONS, ParquetTables
 
+# The model on which runs with different numbers of topics are tried and compared.
+NEWEST_VERSION = "tfidf_svd_v3"
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 

@@ -64,9 +64,11 @@ def embedded(texts: str) -> str:
 def ranked_clusters(vectors: str) -> str:
     """Every cluster, ranked by cosine distance, for rows with an id and a vector."""
     return f"""
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY round(distance, 9), cluster_id) AS rank
+        SELECT *,
+               row_number() OVER (PARTITION BY id ORDER BY round(distance, 9), cluster_id) AS rank
         FROM (SELECT v.* EXCLUDE (vector), cluster_id, size,
-                     least(2, greatest(0, 1 - coalesce({cosine("vector", "centroid")}, 0))) AS distance
+                     least(2, greatest(0, 1 - coalesce({cosine("vector", "centroid")}, 0)))
+                         AS distance
               FROM ({vectors}) v, ({CENTROIDS}))"""
 
 
@@ -77,7 +79,8 @@ SAVED_TERMS = "SELECT term, idf, loadings FROM model_terms WHERE model_version =
 SAVED_KEYWORDS = f"""
     SELECT cluster_id, coalesce(top_terms, '') AS top_terms
     FROM ({CLUSTERS})
-    LEFT JOIN (FROM cluster_topics WHERE model_version = 'tfidf_svd_v2' AND k = 8) USING (cluster_id)"""
+    LEFT JOIN (FROM cluster_topics WHERE model_version = 'tfidf_svd_v2' AND k = 8)
+    USING (cluster_id)"""
 
 ASKED = f"""
     SELECT DISTINCT query_id AS id, asked_at, text AS clean_text FROM questions

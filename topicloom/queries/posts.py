@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from topicloom.functions import entries, text
 from topicloom.operators import merging, posts
-from topicloom.operators.stored_vectors import readable_ids
+from topicloom.operators.stored_vectors import readable_vectors
+from topicloom.operators.text_models import of_version
 from topicloom.plans import clustering, imports, ingest
-from topicloom.queries.inputs import Archive
+from topicloom.queries.inputs import NEWEST_VERSION, Archive
 from topicloom.settings import DIM, MODEL_VERSION, K, Site
 from topicloom.sources.tables import POST_EMBEDDINGS, POST_UPDATES, POSTS
 
@@ -48,13 +49,13 @@ def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per board, how many posts have reached each stage from stored to labelled."""
     archive = Archive(spark, data_dir)
-    embedded = readable_ids(archive.read(POST_EMBEDDINGS), MODEL_VERSION, DIM)
+    embedded = readable_vectors(of_version(archive.read(POST_EMBEDDINGS), MODEL_VERSION), DIM)
     return posts.stage_coverage(archive.read(POSTS), embedded, K)
 
 
 def write_cluster_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's label before and after the twelve-topic run of the newest model is published."""
-    return clustering.publish_run(Archive(spark, data_dir).new_store(), "tfidf_svd_v3", 12).rows
+    return clustering.publish_run(Archive(spark, data_dir).new_store(), NEWEST_VERSION, 12).rows
 
 
 def import_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,14 +22,16 @@ UPSERT_POSTS = """
 POST_EDIT_HISTORY = """
     WITH marked AS (
         SELECT *, (title, post_url, is_ad) IS DISTINCT FROM
-                  lag((title, post_url, is_ad)) OVER (PARTITION BY post_id ORDER BY update_seq) AS edit
+                  lag((title, post_url, is_ad)) OVER (PARTITION BY post_id ORDER BY update_seq)
+                      AS edit
         FROM (SELECT DISTINCT * FROM post_updates)),
     numbered AS (
         SELECT *, count(*) FILTER (edit) OVER (PARTITION BY post_id ORDER BY update_seq) AS n
         FROM marked)
     SELECT post_id, n::INTEGER AS version_no, title, post_url, is_ad,
            arg_min(seen_at, update_seq) AS valid_from,
-           lead(valid_from) OVER (PARTITION BY post_id ORDER BY n) AS valid_to, count(*) AS sightings
+           lead(valid_from) OVER (PARTITION BY post_id ORDER BY n) AS valid_to,
+           count(*) AS sightings
     FROM numbered GROUP BY post_id, n, title, post_url, is_ad"""
 
 BACKFILL_CLEAN_TEXT = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.operators import routing, search
+from topicloom.operators import diagnostics, routing, search
 from topicloom.operators.posts import titles
 from topicloom.plans import topics
 from topicloom.queries.inputs import Archive
@@ -46,6 +46,15 @@ def topic_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.topic_demand(router.route(archive.questions(), "text"), router.centroids)
 
 
+def weakly_answered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The questions whose nearest topic is still a poor match: what the forum does not cover."""
+    archive = Archive(spark, data_dir)
+    vectors, centroids = archive.vectors_and_centroids()
+    routed = routing.Router(archive.model(), centroids).route(archive.questions(), "text")
+    weak = diagnostics.weak_matches(routed, vectors, centroids)
+    return weak.select("query_id", "text", "known_terms", "cluster_id", "distance", "threshold")
+
+
 def popular_question_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar posts for each of the hundred most asked questions."""
     archive = Archive(spark, data_dir)
@@ -56,4 +65,5 @@ def popular_question_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_posts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five closely matching posts for every question, without comparing all with all."""
     archive = Archive(spark, data_dir)
-    return search.close_posts(archive.questions(), archive.model(), archive.vectors(), SIMILAR_POSTS)
+    asked = archive.questions()
+    return search.close_posts(asked, archive.model(), archive.vectors(), SIMILAR_POSTS)

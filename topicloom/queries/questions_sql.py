@@ -24,18 +24,28 @@ NEAREST_CLUSTER = f"""
     FROM ({ranked_clusters(embedded(ASKED))}) WHERE rank = 1"""
 
 ANSWER_QUESTIONS = f"""
-    SELECT query_id, coalesce(rank, 0) AS rank, cluster_id, distance, size, top_terms, title, post_url
+    SELECT query_id, coalesce(rank, 0) AS rank, cluster_id, distance, size, top_terms, title,
+           post_url
     FROM ({NEAREST_CLUSTER}) JOIN ({SAVED_KEYWORDS}) USING (cluster_id)
     LEFT JOIN ({RECENT_CLUSTER_POSTS}) USING (cluster_id)"""
 
 TOPIC_DEMAND = f"""
-    SELECT *, (questions / nullif(sum(questions) OVER (), 0)) / (nullif(size, 0) / sum(size) OVER ())
+    SELECT *, questions / nullif(sum(questions) OVER (), 0) / (nullif(size, 0) / sum(size) OVER ())
                   AS demand_ratio
     FROM (SELECT cluster_id, count(query_id) AS questions, avg(distance) AS mean_distance, c.size
           FROM ({CENTROIDS}) c
           LEFT JOIN (FROM ({NEAREST_CLUSTER}) WHERE known_terms > 0) USING (cluster_id)
           GROUP BY ALL)"""
 
+WEAKLY_ANSWERED_QUESTIONS = f"""
+    SELECT query_id, clean_text AS text, known_terms, cluster_id, distance, threshold
+    FROM ({NEAREST_CLUSTER}) JOIN ({ASKED}) ON id = query_id
+    LEFT JOIN (SELECT cluster_id, avg(gap) + 2 * stddev_pop(gap) AS threshold
+               FROM (SELECT cluster_id, 1 - {cosine("vector", "centroid")} AS gap
+                     FROM ({USABLE_VECTORS}) JOIN ({CENTROIDS}) ON label = cluster_id)
+               GROUP BY 1) USING (cluster_id)
+    WHERE known_terms = 0 OR threshold IS NULL OR round(distance, 9) > round(threshold, 9)"""
+
 POPULAR_QUESTION_SEARCH = f"""
     WITH popular AS (
         SELECT {tidy("lower(clean_text)")} AS question, count(*) AS asked, first(vector) AS wanted

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.operators import keywords, terms, trends
 from topicloom.operators.centroids import Centroids, representatives
-from topicloom.operators.fitting import weigh_texts
+from topicloom.operators.fitting import fit_vocabulary
 from topicloom.operators.posts import eligible, previews
 from topicloom.operators.text_models import of_version
 from topicloom.plans import topics
+from topicloom.plans.loading import load_corpus
 from topicloom.queries.inputs import Archive
 from topicloom.settings import (
     KEYWORDS,
@@ -18,7 +19,13 @@ from topicloom.settings import (
     VocabularyRule,
 )
 from topicloom.sources.scratch import checkpoint
-from topicloom.sources.tables import POST_EMBEDDINGS, POSTS, STOP_WORDS
+from topicloom.sources.tables import CLUSTER_TOPICS, POST_EMBEDDINGS, POSTS, STOP_WORDS
+
+
+def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of a term in an eligible post, with its position among the post's tokens."""
+    archive = Archive(spark, data_dir)
+    return terms.occurrences(archive.texts(), archive.read(STOP_WORDS))
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,16 +36,18 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that a new model would keep, with their inverse document frequencies."""
-    archive = Archive(spark, data_dir)
-    statistics = terms.term_statistics(archive.texts(), archive.read(STOP_WORDS))
-    return terms.choose_terms(statistics, archive.texts().count(), VocabularyRule())
+    return _chosen_terms(Archive(spark, data_dir), VocabularyRule())
+
+
+def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights of the terms that clustering straight on TF-IDF uses, however rare or common."""
+    return _chosen_terms(Archive(spark, data_dir), SPARSE_VOCABULARY).select("term", "df", "idf")
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit-length TF-IDF weights of all eligible posts under a freshly fitted vocabulary."""
-    archive = Archive(spark, data_dir)
-    weighed = weigh_texts(archive.texts(), archive.read(STOP_WORDS), VocabularyRule())
-    return weighed.vocabulary.spell_out(weighed.rows, "vector").select("id", "term", "weight")
+    corpus = load_corpus(Archive(spark, data_dir))
+    return corpus.vocabulary.spell_out(corpus.weighed(), "vector").select("id", "term", "weight")
 
 
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +96,23 @@ def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.extract_keywords(Archive(spark, data_dir).new_store()).rows.drop("created_at")
 
 
+def keyword_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each stored keyword still describes its topic, to tell when names are stale."""
+    archive = Archive(spark, data_dir)
+    stored = keywords.stored_keywords(archive.read(CLUSTER_TOPICS), MODEL_VERSION, K)
+    return keywords.keyword_fit(eligible(archive.read(POSTS)), stored, K)
+
+
 def tfidf_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three posts nearest each stored cluster's centre in sparse TF-IDF space."""
     archive = Archive(spark, data_dir)
     posts = eligible(archive.read(POSTS))
-    weighed = weigh_texts(posts, archive.read(STOP_WORDS), SPARSE_VOCABULARY, keep=("cluster_id",))
-    vectors = checkpoint(weighed.rows)
-    centroids = Centroids.of(vectors, K, len(weighed.vocabulary))
+    corpus = fit_vocabulary(posts, archive.read(STOP_WORDS), SPARSE_VOCABULARY)
+    vectors = checkpoint(corpus.weighed("cluster_id"))
+    centroids = Centroids.of(vectors, K, len(corpus.vocabulary))
     return representatives(vectors, centroids, previews(posts), REPRESENTATIVES)
+
+
+def _chosen_terms(archive: Archive, rule: VocabularyRule) -> DataFrame:
+    statistics = terms.term_statistics(archive.texts(), archive.read(STOP_WORDS))
+    return terms.choose_terms(statistics, archive.texts().count(), rule)

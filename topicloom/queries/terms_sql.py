@@ -1,11 +1,21 @@
 """DuckDB SQL for the queries on words."""
 
-from topicloom.queries.inputs_sql import ASKED, CLUSTERS, ELIGIBLE, SAVED_TERMS, tokens, weights
+from topicloom.queries.inputs_sql import (
+    ASKED,
+    CLUSTERS,
+    ELIGIBLE,
+    SAVED_KEYWORDS,
+    SAVED_TERMS,
+    tokens,
+    weights,
+)
 
-TERM_COUNTS = f"""
-    SELECT id, term, count(*) AS n
-    FROM (SELECT id, unnest({tokens("clean_text")}) AS term FROM ({ELIGIBLE}))
-    WHERE term NOT IN (FROM stop_words) GROUP BY ALL"""
+TOKENIZE = f"""
+    FROM (SELECT id, generate_subscripts(words, 1)::INTEGER AS position, unnest(words) AS term
+          FROM (SELECT id, {tokens("clean_text")} AS words FROM ({ELIGIBLE})))
+    WHERE term NOT IN (FROM stop_words)"""
+
+TERM_COUNTS = f"SELECT id, term, count(*) AS n FROM ({TOKENIZE}) GROUP BY ALL"
 
 _POST_COUNT = f"(SELECT count(*) FROM ({ELIGIBLE}))"
 
@@ -77,12 +87,29 @@ EXTRACT_KEYWORDS = f"""
     SELECT model_version, k, cluster_id, top_terms, false
     FROM cluster_topics ANTI JOIN fresh USING (model_version, k, cluster_id)"""
 
+KEYWORD_FIT = f"""
+    WITH members AS (SELECT id, cluster_id FROM ({ELIGIBLE}) WHERE cluster_id BETWEEN 0 AND 7),
+    sizes AS (SELECT cluster_id, count(*) AS size FROM members GROUP BY 1),
+    uses AS (SELECT term, cluster_id AS used_in FROM ({TERM_COUNTS}) JOIN members USING (id)),
+    named AS (
+        SELECT cluster_id, generate_subscripts(words, 1)::INTEGER AS rank, unnest(words) AS term
+        FROM (SELECT cluster_id, split(top_terms, ', ') AS words
+              FROM ({SAVED_KEYWORDS}) WHERE top_terms <> ''))
+    SELECT cluster_id, rank, term, count(*) FILTER (used_in = cluster_id) AS posts,
+           coalesce(posts / size, 0) AS coverage,
+           coalesce(posts / nullif(count(used_in), 0), 0) AS specificity
+    FROM named LEFT JOIN uses USING (term) LEFT JOIN sizes USING (cluster_id)
+    GROUP BY cluster_id, rank, term, size"""
+
 _SPARSE_TERMS = f"FROM ({_TERM_STATISTICS}) ORDER BY total DESC, term LIMIT 3000"
 
+IDF_WEIGHTS = f"SELECT term, df, idf FROM ({_SPARSE_TERMS})"
+
 TFIDF_REPRESENTATIVES = f"""
     WITH fit AS ({ELIGIBLE}),
     cells AS ({weights(ELIGIBLE, _SPARSE_TERMS)}),
-    sizes AS (SELECT cluster_id, count(*) AS n FROM fit WHERE cluster_id BETWEEN 0 AND 7 GROUP BY 1),
+    sizes AS (
+        SELECT cluster_id, count(*) AS n FROM fit WHERE cluster_id BETWEEN 0 AND 7 GROUP BY 1),
     centres AS (
         SELECT cluster_id, term, sum(weight / n) AS mean
         FROM cells JOIN fit USING (id) JOIN sizes USING (cluster_id) GROUP BY ALL),

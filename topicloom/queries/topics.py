@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.operators import keywords, routing, runs, trends
-from topicloom.queries.inputs import Archive
+from topicloom.queries.inputs import NEWEST_VERSION, Archive
 from topicloom.settings import MODEL_VERSION, RECENT_POSTS, K
 from topicloom.sources.tables import CLUSTER_LABELS, CLUSTER_TOPICS, POSTS
 
@@ -44,7 +44,7 @@ def cluster_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the newest model's topics split and merge when k goes from 8 to 12."""
     labels = Archive(spark, data_dir).read(CLUSTER_LABELS)
-    old, new = (runs.labels_of(labels, "tfidf_svd_v3", k) for k in (8, 12))
+    old, new = (runs.labels_of(labels, NEWEST_VERSION, k) for k in (8, 12))
     return runs.transitions(old, new)
 
 

@@ -68,7 +68,7 @@ CLUSTERING_AGREEMENT = """
     margins AS (
         SELECT version_a, k_a, version_b, k_b, margin, sum(n) AS total,
                sum(n * (n - 1) / 2) AS pairs,
-               CASE WHEN count(*) = 1 THEN 0 ELSE ln(sum(n)) - sum(n * ln(n)) / sum(n) END AS entropy
+               if(count(*) = 1, 0, ln(sum(n)) - sum(n * ln(n)) / sum(n)) AS entropy
         FROM counts GROUP BY ALL),
     -- The lists hold the joint cells, run a, run b and the whole, in that order.
     runs AS (
@@ -76,7 +76,8 @@ CLUSTERING_AGREEMENT = """
                list(pairs ORDER BY margin) AS p, list(entropy ORDER BY margin) AS h
         FROM margins GROUP BY ALL HAVING max(total) >= 2)
     SELECT version_a, k_a, version_b, k_b, posts,
-           coalesce((p[1] - p[2] * p[3] / p[4]) / nullif((p[2] + p[3]) / 2 - p[2] * p[3] / p[4], 0), 1)
+           coalesce((p[1] - p[2] * p[3] / p[4])
+                    / nullif((p[2] + p[3]) / 2 - p[2] * p[3] / p[4], 0), 1)
                AS adjusted_rand,
            coalesce((h[2] + h[3] - h[1]) / nullif((h[2] + h[3]) / 2, 0), 1) AS mutual_info
     FROM runs"""

@@ -2,24 +2,26 @@
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from topicloom.functions.vectors import is_zero
+from topicloom.functions import vectors
 from topicloom.operators import neighbours, stored_vectors
-from topicloom.operators.fitting import embed_texts
+from topicloom.operators.fitting import fit_embedding
 from topicloom.operators.matrices import to_lists
+from topicloom.operators.runs import labels_of
 from topicloom.operators.scaling import local_frame
 from topicloom.plans import embedding, imports
+from topicloom.plans.loading import load_corpus
 from topicloom.queries.inputs import Archive, empty_without_data
-from topicloom.settings import DIM, SIMILAR_POSTS, VocabularyRule
+from topicloom.settings import DIM, MODEL_VERSION, SIMILAR_POSTS
 from topicloom.sources.scratch import checkpoint
-from topicloom.sources.tables import STOP_WORDS
+from topicloom.sources.tables import CLUSTER_LABELS, POST_EMBEDDINGS
 
 
 @empty_without_data("component int, singular_value double, loadings array<double>")
 def svd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The truncated SVD basis that turns TF-IDF weights into dense vectors."""
-    archive = Archive(spark, data_dir)
-    basis = embed_texts(archive.texts(), archive.read(STOP_WORDS), VocabularyRule(), DIM).basis
+    basis = fit_embedding(load_corpus(Archive(spark, data_dir)), DIM).basis
     return local_frame(
         spark,
         component=np.arange(len(basis.components), dtype=np.int32),
@@ -59,6 +61,27 @@ def version_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).vectors("title", "clean_text").fillna("", "title")
 
 
+def labelled_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable vectors under the labels of the ten-topic run, unmixed with other runs'."""
+    archive = Archive(spark, data_dir)
+    labels = labels_of(archive.read(CLUSTER_LABELS), MODEL_VERSION, 10)
+    return labels.join(archive.vectors("clean_text").drop("cluster_id"), "id")
+
+
+def vector_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readable stored vector as uniform JSON text with its true length, fit for export."""
+    return _readable(spark, data_dir).select(
+        *POST_EMBEDDINGS.key,
+        F.size("vector").alias("dim"),
+        F.to_json("vector").alias("vector_json"),
+    )
+
+
+def l2_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readable stored vector at unit length, whatever its version, size or post."""
+    return _readable(spark, data_dir).withColumn("vector", vectors.l2_normalize("vector"))
+
+
 def vector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stored vector is from what the saved model gives today."""
     archive = Archive(spark, data_dir)
@@ -67,5 +90,9 @@ def vector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_posts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five closely related posts for every embedded post."""
-    vectors = Archive(spark, data_dir).vectors().where(~is_zero("vector"))
-    return neighbours.related_posts(checkpoint(vectors.select("id", "vector")), SIMILAR_POSTS)
+    nonzero = Archive(spark, data_dir).vectors().where(~vectors.is_zero("vector"))
+    return neighbours.related_posts(checkpoint(nonzero.select("id", "vector")), SIMILAR_POSTS)
+
+
+def _readable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_vectors.readable_vectors(Archive(spark, data_dir).read(POST_EMBEDDINGS))

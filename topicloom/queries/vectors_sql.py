@@ -44,6 +44,16 @@ VERSION_EMBEDDINGS = f"""
     SELECT id, coalesce(title, '') AS title, clean_text, label AS cluster_id, vector
     FROM ({USABLE_VECTORS})"""
 
+LABELLED_EMBEDDINGS = f"""
+    SELECT id, cluster_id, clean_text, vector
+    FROM ({USABLE_VECTORS}) JOIN cluster_labels ON post_row_id = id
+    WHERE model_version = 'tfidf_svd_v2' AND k = 10"""
+
+L2_NORMALIZE = f"""
+    SELECT post_row_id, model_version, {unit("v")} AS vector
+    FROM (SELECT post_row_id, model_version, vector AS v FROM ({PARSED_VECTORS}))
+    WHERE v IS NOT NULL"""
+
 VECTOR_DRIFT = f"""
     SELECT id, known_terms, {cosine("stored.vector", "fresh.vector")} AS similarity,
            list_distance(stored.vector, fresh.vector) AS distance

@@ -168,7 +168,8 @@ class Draft(Release):
             self.replace(table, self.read(table).where(F.col("model_version") != model_version))
         folders = self.tables[table.name]
         written = self._write(table, rows.withColumn("model_version", F.lit(model_version)))
-        self.tables[table.name] = Folders(folders.whole, folders.versions | {model_version: written})
+        versions = folders.versions | {model_version: written}
+        self.tables[table.name] = Folders(folders.whole, versions)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or replace ``rows`` by key. Usually only they are written, not the table."""

@@ -58,7 +58,8 @@ def centroids(
 
     labels = store.read(POSTS).where(in_clusters(k)).select("id", "cluster_id")
     members = usable_vectors(vectors.read(store.spark, POST_EMBEDDINGS), labels, model_version, dim)
-    return publish_batches(axis_sums(members, k, dim), vectors, store, "centroids", write, "complete")
+    running_sums = axis_sums(members, k, dim)
+    return publish_batches(running_sums, vectors, store, "centroids", write, "complete")
 
 
 def online_clusters(
