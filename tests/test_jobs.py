@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tests import brute_force, made_up, numerics
 from tests.checks import assert_same_rows, rows_of
 from topicloom.errors import BadTable, UnknownModel
+from topicloom.operators.centroids import Centroids
 from topicloom.operators.posts import eligible
 from topicloom.operators.text_models import of_version
 from topicloom.plans import clustering, embedding, imports, ingest, refresh, topics
+from topicloom.plans.loading import load_router
 from topicloom.settings import MODEL_VERSION
 from topicloom.sources import results
 from topicloom.sources.store import Store
@@ -217,6 +219,19 @@ def test_a_refresh_with_too_little_data_keeps_the_model_but_saves_the_posts(stor
     assert store.latest().tables.keys() == {"posts"}
 
 
+def test_published_centroids_are_used_only_until_the_labels_change(store):
+    def sizes(k: int = 8) -> list[int]:
+        return load_router(store.latest(), MODEL_VERSION, k).centroids.sizes.tolist()
+
+    computed = sizes()
+    with store.update() as draft:
+        refresh.save_centroids(draft, MODEL_VERSION, Centroids(np.arange(8), np.eye(8, 128)))
+    assert sizes() == list(range(8))
+    assert sizes(k=3) == computed[:3]
+    clustering.publish_run(store, "no such run", 8)
+    assert sizes() == computed
+
+
 def test_the_saved_classifier_predicts_alike_whatever_the_test_labels(store, store_with, posts):
     test_from = date(2024, 3, 18)
     outcome = topics.train_classifier(store, test_from)

@@ -81,7 +81,7 @@ def test_the_last_upsert_wins_before_and_after_a_rewrite(store, scores, monkeypa
         expected |= {row[1]: row for row in rows}
         piles.append(len(draft.tables["scores"].changes))
         assert_same_rows(store.read(SCORES), scores(*expected.values()))
-    assert piles == [0, 1, 2, 0, 1]
+    assert piles == [1, 2, 0, 1, 2]
 
 
 def test_replacing_a_version_leaves_the_others_and_it_loads_alone(store, scores):

@@ -131,7 +131,7 @@ def test_a_label_is_withdrawn_and_no_late_row_brings_it_back(store, deliver):
 
 
 def test_centres_follow_new_posts_while_old_ones_fade(spark, store, deliver):
-    router = load_router(store, MODEL_VERSION, K)
+    router = load_router(store.latest(), MODEL_VERSION, K)
     post = spark.createDataFrame([("cd1 cd2",)], "text string")
     topic = router.route(post, "text").first().cluster_id
     vector = np.array(router.model.embed(post, "text").first().vector)

@@ -7,9 +7,10 @@ a column expression in :mod:`topicloom.functions.entries`.
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -56,78 +57,95 @@ def scan_listing(html: Column) -> Column:
     return scan_pages(html)
 
 
+class _Tag(NamedTuple):
+    """A piece of markup: whether it opens or closes an element, and what that is to a listing."""
+
+    name: str = ""
+    opens: bool = False
+    closes: bool = False
+    roles: Sequence[str] = ()
+    attributes: dict[str, str] | None = None
+
+
 @dataclass(slots=True)
 class _Element:
-    """An element's attributes, its span of text nodes, and the first ``parts`` found inside it."""
+    """An element with a role, its span of text nodes, and the first of each role inside it."""
 
-    tag: str
-    attributes: dict[str, str]
+    tag: _Tag
     start: int
     end: int | None = None
-    parts: dict | None = None
+    parts: dict = field(default_factory=dict)
 
 
 def scan_page(html: str) -> tuple[list[tuple], str | None]:
     """The values of ``ENTRY_FIELDS`` for each entry of one page, and the link to the next page."""
     pieces = _MARKUP.split(html)
-    texts, markup = [unescape(text) if "&" in text else text for text in pieces[::2]], pieces[1::2]
-    entries, open_entries = [], []
-    pager = next_link = None
-    for element in _elements(markup):
-        classes = element.attributes.get("class", "").split()
-        in_pager = pager is not None and pager.end is None
-        if element.tag == "div" and ENTRY_CLASS in classes:
-            element.parts = {}
-            entries.append(element)
-            open_entries.append(element)
-        elif element.tag == "span" and PAGER_CLASS in classes and not in_pager:
-            pager = element
-        elif element.tag in ("a", "time"):
-            roles = ["time"] if element.tag == "time" else [c for c in classes if c in LINK_CLASSES]
-            open_entries = [entry for entry in open_entries if entry.end is None]
-            for entry in open_entries:
-                for role in roles:
-                    entry.parts.setdefault(role, element)
-            if element.tag == "a" and in_pager and next_link is None:
-                next_link = element
-    return [_fields(entry, texts) for entry in entries], _attribute(next_link, "href")
-
-
-def _elements(markup: list[str]) -> Iterator[_Element]:
-    """Yield each element as it opens, and set its end when it closes.
+    texts = [unescape(text) if "&" in text else text for text in pieces[::2]]
+    containers = _containers(pieces[1::2])
+    entries = [_fields(entry, texts) for entry in containers if "entry" in entry.tag.roles]
+    links = [pager.parts.get("link") for pager in containers if "pager" in pager.tag.roles]
+    return entries, _attribute(next(filter(None, links), None), "href")
+
+
+def _containers(markup: list[str]) -> list[_Element]:
+    """The entries and pagers of a page in document order, each with its parts.
 
     An end tag also ends whatever is still open inside its element; a stray one is ignored.
     """
     tags = {source: _read_tag(source) for source in set(markup)}
+    containers, enclosing = [], []
     stack, depth = [], defaultdict(int)
-    for place, source in enumerate(markup, 1):
-        tag, attributes, closes = tags[source]
-        if attributes is not None:
-            stack.append(_Element(tag, attributes, place))
-            depth[tag] += 1
-            yield stack[-1]
-        while closes and depth[tag]:
-            ended = stack.pop()
-            ended.end = place
-            depth[ended.tag] -= 1
-            closes = ended.tag != tag
-
-
-def _read_tag(source: str) -> tuple[str, dict[str, str] | None, bool]:
-    """A tag's name, its attributes if it opens an element, and whether it closes one."""
+    for place, tag in enumerate(map(tags.get, markup), 1):
+        name, opens, closes, roles, _ = tag
+        if opens:
+            element = _Element(tag, place) if roles else None
+            stack.append((name, element))
+            depth[name] += 1
+            for role in roles:
+                if role in ("entry", "pager"):
+                    containers.append(element)
+                    enclosing.append(element)
+                else:
+                    for container in enclosing:
+                        container.parts.setdefault(role, element)
+        while closes and depth[name]:
+            ended, element = stack.pop()
+            depth[ended] -= 1
+            closes = ended != name
+            if element:
+                element.end = place
+                if enclosing and enclosing[-1] is element:
+                    enclosing.pop()
+    return containers
+
+
+def _read_tag(source: str) -> _Tag:
     match = _TAG.fullmatch(source)
-    if match is None or (tag := match[2].lower()) in _VOID_TAGS:
-        return "", None, False
+    if match is None or (name := match[2].lower()) in _VOID_TAGS:
+        return _Tag()
     if match[1]:
-        return tag, None, True
+        return _Tag(name, closes=True)
     found = _ATTRIBUTE.findall(match[3])
-    attributes = {name.lower(): unescape("".join(value)) for name, *value in found}
+    attributes = {
+        key.lower(): unescape(double or single or bare) for key, double, single, bare in found
+    }
     # A final slash closes the element, unless it ends an unquoted value.
-    return tag, attributes, source[-2] == "/" and found == _ATTRIBUTE.findall(match[3][:-1])
+    closes = source[-2] == "/" and found == _ATTRIBUTE.findall(match[3][:-1])
+    return _Tag(name, True, closes, _roles(name, attributes.get("class", "").split()), attributes)
+
+
+def _roles(name: str, classes: list[str]) -> Sequence[str]:
+    if name == "a":
+        return ["link", *[role for role in classes if role in LINK_CLASSES]]
+    if name == "div" and ENTRY_CLASS in classes:
+        return ["entry"]
+    if name == "span" and PAGER_CLASS in classes:
+        return ["pager"]
+    return ["time"] if name == "time" else []
 
 
 def _attribute(element: _Element | None, name: str) -> str | None:
-    return element and element.attributes.get(name)
+    return element and element.tag.attributes.get(name)
 
 
 def _text(element: _Element | None, texts: list[str], glue: str) -> str | None:

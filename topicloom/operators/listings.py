@@ -64,7 +64,7 @@ def shown_entries(pages: DataFrame) -> DataFrame:
 
 def listing_entries(pages: DataFrame) -> DataFrame:
     """The raw fields of every entry on the fetched pages, author names still unmasked."""
-    return shown_entries(pages).dropDuplicates(SIGHTING_ORDER)
+    return shown_entries(pages).distinct()
 
 
 def shown_posts(pages: DataFrame, site: Site = Site()) -> DataFrame:
@@ -91,7 +91,7 @@ def shown_posts(pages: DataFrame, site: Site = Site()) -> DataFrame:
 
 def pages_with_posts(pages: DataFrame, site: Site = Site()) -> DataFrame:
     """:func:`shown_posts` with each page counted once."""
-    return shown_posts(pages, site).dropDuplicates(SIGHTING_ORDER)
+    return shown_posts(pages, site).distinct()
 
 
 def sightings(pages_and_posts: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from topicloom.operators.fitting import fit_topics
 from topicloom.operators.routing import Router
 from topicloom.operators.scaling import broadcast_if_small
+from topicloom.operators.text_models import of_version
 from topicloom.plans.outcome import Outcome, job
-from topicloom.plans.refresh import save_centroids
 from topicloom.settings import TopicSettings
-from topicloom.sources.results import DOCUMENT_MODELS
+from topicloom.sources.results import DOCUMENT_MODELS, DOCUMENT_TOPICS
 from topicloom.sources.store import Store
 from topicloom.sources.tables import BENCHMARK, DOCUMENTS, STOP_WORDS
 
@@ -24,12 +24,13 @@ def fit_and_answer_documents(store: Store, settings: TopicSettings = DOCUMENT_SE
 
     The result has one row per document and per question, with the cosine distance to its topic.
     """
+    version = settings.model_version
     with store.update() as draft:
         texts = draft.read(DOCUMENTS).where(F.col("text") != "").toDF("id", "clean_text")
         topics = fit_topics(texts, draft.read(STOP_WORDS), settings)
-        terms = topics.model.to_frame(store.spark)
-        draft.replace_version(DOCUMENT_MODELS, settings.model_version, terms)
-        save_centroids(draft, settings.model_version, topics.centroids)
+        described = topics.centroids.to_frame(store.spark).join(topics.keywords, "cluster_id")
+        draft.replace_version(DOCUMENT_MODELS, version, topics.model.to_frame(store.spark))
+        draft.replace_version(DOCUMENT_TOPICS, version, described)
 
     documents = topics.rows.select(
         F.lit("document").alias("kind"),
@@ -41,8 +42,8 @@ def fit_and_answer_documents(store: Store, settings: TopicSettings = DOCUMENT_SE
     )
     asked = draft.read(BENCHMARK).toDF("id", "text").withColumn("kind", F.lit("question"))
     questions = Router(topics.model, topics.centroids).route(asked, "text").drop("text")
-    named = documents.unionByName(questions).join(
-        broadcast_if_small(topics.keywords, settings.k), "cluster_id"
-    )
+    names = of_version(draft.read(DOCUMENT_TOPICS), version).select("cluster_id", "top_terms")
+    routed = documents.unionByName(questions)
+    named = routed.join(broadcast_if_small(names, settings.k), "cluster_id")
     report = {"documents": int(topics.centroids.sizes.sum()), "dim": topics.model.dim}
     return Outcome(named.select(*documents.columns, "top_terms"), report)

@@ -49,8 +49,7 @@ def import_vectors(store: Store) -> Outcome:
             check_vectors(draft.read(POST_EMBEDDINGS), draft.read(MODEL_TERMS), draft.read(POSTS))
         )
         is_ok = F.col("status") == "ok"
-        # Sorted row groups let a reader of one version skip the others.
-        draft.replace(VECTORS, checked.where(is_ok).sortWithinPartitions("model_version"))
+        draft.replace(VECTORS, checked.where(is_ok))
         draft.replace(QUARANTINED_VECTORS, checked.where(~is_ok))
     return Outcome(checked, dict(checked.groupBy("status").count().collect()))
 

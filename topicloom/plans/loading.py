@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from topicloom.operators.centroids import Centroids
 from topicloom.operators.fitting import Corpus, fit_vocabulary
 from topicloom.operators.keywords import stored_keywords
-from topicloom.operators.posts import eligible, in_clusters, latest_rows
+from topicloom.operators.posts import eligible, latest_rows
 from topicloom.operators.routing import Answerer, Router, topic_cards
 from topicloom.operators.stored_vectors import usable_vectors
 from topicloom.operators.text_models import load_model, model_shape, of_version
@@ -57,34 +57,33 @@ def checked_vectors(
     return vectors, {"dim": dim, "usable_vectors": usable, "unusable_vectors": stored - usable}
 
 
-def load_centroids(tables: Tables, model_version: str, k: int, dim: int) -> Centroids:
+def compute_centroids(tables: Tables, model_version: str, k: int, dim: int) -> Centroids:
     """The centroids of a version's stored vectors under the labels that the posts have now."""
-    members = load_vectors(tables, model_version, dim).where(in_clusters(k))
-    return Centroids.of(members, k, dim)
+    return Centroids.of(load_vectors(tables, model_version, dim), k, dim)
 
 
-def saved_centroids(release: Release, model_version: str, k: int) -> Centroids | None:
-    """The centroids that a refresh or the centroid stream has published, if any."""
-    rows = of_version(release.read(CENTROIDS), model_version).where(F.col("k") == k)
-    return None if rows.isEmpty() else Centroids.from_frame(rows)
+def load_centroids(release: Release, model_version: str, k: int, dim: int) -> Centroids:
+    """The published centroids if no vector or label has changed since, else computed ones."""
+    inputs_changed_in = release.changed_in(POSTS, POST_EMBEDDINGS, MODEL_TERMS)
+    if release.has(CENTROIDS) and release.changed_in(CENTROIDS) >= inputs_changed_in:
+        saved = of_version(release.read(CENTROIDS), model_version).where(F.col("k") == k)
+        if not saved.isEmpty():
+            return Centroids.from_frame(saved)
+    return compute_centroids(release, model_version, k, dim)
 
 
-def load_router(
-    tables: Tables, model_version: str, k: int, centroids: Centroids | None = None
-) -> Router:
-    """A saved model with its topics' centroids, which are worked out unless they are given."""
-    model = load_model(tables.read(MODEL_TERMS), model_version)
-    return Router(model, centroids or load_centroids(tables, model_version, k, model.dim))
+def load_router(release: Release, model_version: str, k: int) -> Router:
+    """A saved model with its topics' centroids."""
+    model = load_model(release.read(MODEL_TERMS), model_version)
+    return Router(model, load_centroids(release, model_version, k, model.dim))
 
 
-def load_answerer(
-    tables: Tables, model_version: str, k: int, centroids: Centroids | None = None
-) -> Answerer:
-    """A router with each topic's keywords and newest posts. It needs the tables no further."""
-    keywords = stored_keywords(tables.read(CLUSTER_TOPICS), model_version, k)
+def load_answerer(release: Release, model_version: str, k: int) -> Answerer:
+    """A router with each topic's keywords and newest posts, ready for any number of batches."""
+    keywords = stored_keywords(release.read(CLUSTER_TOPICS), model_version, k)
     router, cards = side_by_side(
-        tables.spark,
-        lambda: load_router(tables, model_version, k, centroids),
-        lambda: checkpoint(topic_cards(tables.read(POSTS), keywords, k, RECENT_POSTS)),
+        release.spark,
+        lambda: load_router(release, model_version, k),
+        lambda: checkpoint(topic_cards(release.read(POSTS), keywords, k, RECENT_POSTS)),
     )
     return Answerer(router, cards, RECENT_POSTS)

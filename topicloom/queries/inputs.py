@@ -9,7 +9,8 @@ from topicloom.errors import TooLittleData
 from topicloom.operators.centroids import Centroids
 from topicloom.operators.routing import Router, asked_questions
 from topicloom.operators.text_models import TextModel, load_model, of_version
-from topicloom.plans.loading import load_centroids, load_router, load_vectors, training_texts
+from topicloom.plans.concurrency import side_by_side
+from topicloom.plans.loading import compute_centroids, load_vectors, training_texts
 from topicloom.settings import DIM, MODEL_VERSION, K
 from topicloom.sources.scratch import checkpoint, fresh_folder
 from topicloom.sources.store import Store
@@ -40,7 +41,7 @@ class Archive(ParquetTables):
         return load_vectors(self, MODEL_VERSION, DIM, *post_columns)
 
     def centroids(self) -> Centroids:
-        return load_centroids(self, MODEL_VERSION, K, DIM)
+        return compute_centroids(self, MODEL_VERSION, K, DIM)
 
     def vectors_and_centroids(self) -> tuple[DataFrame, Centroids]:
         """The usable vectors and their centroids, for the price of one join and one parse."""
@@ -48,7 +49,7 @@ class Archive(ParquetTables):
         return vectors, Centroids.of(vectors, K, DIM)
 
     def router(self) -> Router:
-        return load_router(self, MODEL_VERSION, K)
+        return Router(*side_by_side(self.spark, self.model, self.centroids))
 
     def new_store(self) -> Store:
         """An empty store on top of these tables."""

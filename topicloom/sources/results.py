@@ -9,7 +9,13 @@ def _result(name: str, key: str, values: str) -> Table:
 
 
 # Checked copies of the stored vectors.
-VECTORS = _result("vectors", "post_row_id bigint, model_version string", "vector array<double>")
+VECTORS = Table(
+    "vectors",
+    "post_row_id bigint, model_version string, vector array<double>",
+    POST_EMBEDDINGS.key,
+    derived=True,
+    partitioned_by="model_version",
+)
 QUARANTINED_VECTORS = Table(
     "quarantined_vectors",
     f"{POST_EMBEDDINGS.schema}, status string",
@@ -17,7 +23,7 @@ QUARANTINED_VECTORS = Table(
     derived=True,
 )
 
-# Descriptions of the latest clustering of each model version.
+# Descriptions of the latest clusterings.
 CENTROIDS = _result(
     "centroids",
     "model_version string, k int, cluster_id int",
@@ -39,6 +45,11 @@ TOPIC_MAP = _result(
 
 # Other models.
 DOCUMENT_MODELS = Table("document_models", MODEL_TERMS.schema, MODEL_TERMS.key, derived=True)
+DOCUMENT_TOPICS = _result(
+    "document_topics",
+    "model_version string, cluster_id int",
+    "size bigint, mean_vector array<double>, centroid array<double>, top_terms string",
+)
 CLASSIFIER_LABELS = _result("classifier_labels", "cluster_id int", "log_prior double")
 CLASSIFIER_TERMS = _result("classifier_terms", "term string", "log_likelihoods array<double>")
 TOPIC_TERMS = _result("topic_terms", "topic int, term string", "probability double")

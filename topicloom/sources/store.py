@@ -16,7 +16,7 @@ import threading
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from uuid import uuid4
 
@@ -38,9 +38,10 @@ _publishing = threading.Lock()
 class Folders:
     """Where a table's rows are: a full copy, model versions replaced since, and later upserts."""
 
-    whole: str
+    whole: str | None = None
     versions: dict[str, str] = field(default_factory=dict)
     changes: list[str] = field(default_factory=list)
+    published_in: int = 0
 
 
 def upsert(rows: DataFrame, changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
@@ -88,11 +89,13 @@ class Store:
             clashes = [name for name in tables if latest.tables.get(name) != base.tables.get(name)]
             if clashes:
                 raise ConcurrentUpdate(f"another job has changed {', '.join(clashes)} meanwhile")
-            listed = {name: asdict(folders) for name, folders in (latest.tables | tables).items()}
+            number = latest.number + 1
+            stamped = {name: replace(new, published_in=number) for name, new in tables.items()}
+            listed = {name: asdict(folders) for name, folders in (latest.tables | stamped).items()}
             text = json.dumps({"tables": listed, "notes": latest.notes | notes}, indent=2)
             staged = f"{self.root}/_releases/_staged-{uuid4().hex}"
             self.files.write_text(staged, text)
-            if self.files.publish(staged, self._release_path(latest.number + 1)):
+            if self.files.publish(staged, self._release_path(number)):
                 return
 
     def _release_path(self, number: int) -> str:
@@ -127,11 +130,15 @@ class Release:
         """Whether a job has written the table to this store."""
         return table.name in self.tables
 
+    def changed_in(self, *tables: Table) -> int:
+        """The number of the last release that changed any of the tables; 0 if none has."""
+        return max(self._folders(table).published_in for table in tables)
+
     def read(self, table: Table) -> DataFrame:
-        if not self.has(table):
-            return table.empty(self.spark) if table.derived else self.store.inputs.read(table)
-        folders = self.tables[table.name]
-        rows = self._scan(table, folders.whole)
+        if self._is_input(table):
+            return self.store.inputs.read(table)
+        folders = self._folders(table)
+        rows = self._scan(table, folders.whole) if folders.whole else table.empty(self.spark)
         for version, folder in folders.versions.items():
             # As a literal, the version lets the optimiser skip the folders of all other versions.
             fresh = self._scan(table, folder).withColumn("model_version", F.lit(version))
@@ -140,6 +147,12 @@ class Release:
             rows = upsert(rows, self._newest(table, folders.changes), table.key)
         return rows.select(table.columns)
 
+    def _is_input(self, table: Table) -> bool:
+        return not table.derived and not self.has(table)
+
+    def _folders(self, table: Table) -> Folders:
+        return self.tables.get(table.name, Folders())
+
     def _scan(self, table: Table, folder: str) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(f"{self.store.root}/{folder}")
 
@@ -164,17 +177,17 @@ class Draft(Release):
 
     def replace_version(self, table: Table, model_version: str, rows: DataFrame) -> None:
         """Make ``rows`` all that the table holds of one model version, leaving the others be."""
-        if not self.has(table) or self.tables[table.name].changes:
+        if self._is_input(table) or self._folders(table).changes:
             self.replace(table, self.read(table).where(F.col("model_version") != model_version))
-        folders = self.tables[table.name]
+        folders = self._folders(table)
         written = self._write(table, rows.withColumn("model_version", F.lit(model_version)))
         versions = folders.versions | {model_version: written}
         self.tables[table.name] = Folders(folders.whole, versions)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or replace ``rows`` by key. Usually only they are written, not the table."""
-        folders = self.tables.get(table.name)
-        if folders is None or len(folders.changes) >= MAX_CHANGES:
+        folders = self._folders(table)
+        if self._is_input(table) or len(folders.changes) >= MAX_CHANGES:
             self.replace(table, upsert(self.read(table), table.conform(rows), table.key))
         else:
             changes = [*folders.changes, self._write(table, rows)]
@@ -182,5 +195,6 @@ class Draft(Release):
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{uuid4().hex}"
-        table.conform(rows).write.parquet(f"{self.store.root}/{folder}")
+        writer = table.conform(rows).write
+        writer.parquet(f"{self.store.root}/{folder}", partitionBy=table.partitioned_by)
         return folder

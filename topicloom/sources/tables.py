@@ -20,6 +20,7 @@ class Table:
     schema: str
     key: tuple[str, ...]
     derived: bool = False
+    partitioned_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
