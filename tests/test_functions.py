@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from topicloom.functions import entries, text, times, vectors
-from topicloom.functions.markup import ENTRY_FIELDS, scan_page
+from topicloom.functions.markup import ENTRY_FIELDS, scan_listing, scan_page
 from topicloom.settings import Site
 
 
@@ -127,6 +127,12 @@ def test_a_page_may_be_cut_off_inside_markup(ending):
     assert entry[ENTRY_FIELDS.index("title")] == entry[ENTRY_FIELDS.index("entry_text")] == "1 < 2"
 
 
+def test_broken_characters_and_entities_fail_no_page(check):
+    entry, endless = b'<div class="thing">', "&#" + "9" * 5000
+    pages = {entry + "café".encode()[:-1]: ["caf\ufffd"], entry + endless.encode(): [endless]}
+    check(lambda page: scan_listing(page.cast("string")).entries.entry_text, pages, "binary")
+
+
 @pytest.mark.parametrize(
     "junk", ["<", "<a ", '<a b="', "<!--", "<script>", "<script ", "<b>", "<b></i>"]
 )

@@ -79,6 +79,12 @@ def test_summaries_are_merged_through_several_levels(spark, monkeypatch):
     assert passes.fold(numbers.where("id < 0"), len) is None
 
 
+def test_draws_for_different_purposes_are_independent(spark):
+    trial, leader = (passes.lottery("id", purpose, 1) < 0.1 for purpose in ("trial", "leader"))
+    counts = spark.range(100_000).agg(F.count_if(trial), F.count_if(trial & leader)).first()
+    assert counts == pytest.approx((10_000, 1000), rel=0.15)
+
+
 def test_a_model_too_large_to_travel_is_joined_with_the_same_results(store):
     inline = load_model(store.read(MODEL_TERMS), MODEL_VERSION)
     joined = load_model(store.read(MODEL_TERMS), MODEL_VERSION, max_inline_numbers=1000)
@@ -160,8 +166,9 @@ def test_refining_leaves_a_centre_without_members_in_place(as_vectors):
     [
         SearchSettings(trial_queries=150, min_cell=24, tile=16),
         SearchSettings(trial_queries=150, min_cell=1, max_cell=1, inline_leaders=30),
+        SearchSettings(trial_queries=70, min_cell=1, max_cell=1),
     ],
-    ids=["split_cells", "leaders_of_leaders"],
+    ids=["split_cells", "leaders_of_leaders", "more_leaders_than_trials"],
 )
 def test_search_keeps_its_recall_with_crowded_cells_and_many_copies(as_vectors, settings):
     matrix = blobs(1800, 10, noise=0.3)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from topicloom.operators import scaling
 from topicloom.operators.scaling import BROADCAST_ROWS, broadcast_if_small, spread
 from topicloom.queries import crawls, posts, terms, topics, vectors
 from topicloom.queries.inputs import Archive
@@ -11,10 +12,10 @@ from topicloom.sources.tables import QUESTIONS
 
 
 @pytest.fixture
-def plan(spark, capsys):
+def plan(spark, capsys, monkeypatch):
     """The physical plan of a DataFrame, planned as if its tables were too large to broadcast."""
+    monkeypatch.setattr(scaling, "SMALL_SCAN_BYTES_PER_CORE", 10)
     settings = {
-        "spark.sql.files.maxPartitionBytes": "64",
         "spark.sql.autoBroadcastJoinThreshold": "1024",
         "spark.sql.maxMetadataStringLength": "1000",
     }
@@ -80,8 +81,8 @@ def test_top_posts_are_limited_before_the_shuffle(spark, made_up_dir, plan):
 
 def test_only_small_scans_are_spread(spark, plan):
     cores = spark.sparkContext.defaultParallelism
-    assert shuffles(plan(spread(spark.range(10_000, numPartitions=1))))
-    assert not shuffles(plan(spread(spark.range(10_000, numPartitions=cores + 1))))
+    assert shuffles(plan(spread(spark.range(cores))))
+    assert not shuffles(plan(spread(spark.range(2 * cores))))
 
 
 def test_a_side_is_broadcast_only_within_the_bound(spark, plan):

@@ -52,9 +52,11 @@ def scan_listing(html: Column) -> Column:
 
     @batch_function(from_arrow_type(_LISTING))
     def scan_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([scan_page(page.as_py() or "") for page in pages], _LISTING)
+        texts = (page.as_py().decode(errors="replace") for page in pages.fill_null(b""))
+        return pa.array(list(map(scan_page, texts)), _LISTING)
 
-    return scan_pages(html)
+    # As bytes, a page that was cut off inside a character can still be read.
+    return scan_pages(html.cast("binary"))
 
 
 class _Tag(NamedTuple):
@@ -80,7 +82,7 @@ class _Element:
 def scan_page(html: str) -> tuple[list[tuple], str | None]:
     """The values of ``ENTRY_FIELDS`` for each entry of one page, and the link to the next page."""
     pieces = _MARKUP.split(html)
-    texts = [unescape(text) if "&" in text else text for text in pieces[::2]]
+    texts = [_decode(text) if "&" in text else text for text in pieces[::2]]
     containers = _containers(pieces[1::2])
     entries = [_fields(entry, texts) for entry in containers if "entry" in entry.tag.roles]
     links = [pager.parts.get("link") for pager in containers if "pager" in pager.tag.roles]
@@ -127,7 +129,7 @@ def _read_tag(source: str) -> _Tag:
         return _Tag(name, closes=True)
     found = _ATTRIBUTE.findall(match[3])
     attributes = {
-        key.lower(): unescape(double or single or bare) for key, double, single, bare in found
+        key.lower(): _decode(double or single or bare) for key, double, single, bare in found
     }
     # A final slash closes the element, unless it ends an unquoted value.
     closes = source[-2] == "/" and found == _ATTRIBUTE.findall(match[3][:-1])
@@ -144,6 +146,14 @@ def _roles(name: str, classes: list[str]) -> Sequence[str]:
     return ["time"] if name == "time" else []
 
 
+def _decode(text: str) -> str:
+    """Replace entities, unless one of them is a number with too many digits for Python."""
+    try:
+        return unescape(text)
+    except ValueError:
+        return text
+
+
 def _attribute(element: _Element | None, name: str) -> str | None:
     return element and element.tag.attributes.get(name)
 

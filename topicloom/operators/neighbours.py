@@ -98,7 +98,8 @@ def _search(
     (asked,) = queries.agg(F.sum("copies")).first()
     pool_size, first_id = pool.agg(F.count("*"), F.min("id")).first()
     # Drawn in proportion to its copies, a query that weighs on the recall is surely a trial.
-    is_trial = lottery("key", seed) * (asked or 1) < F.col("copies") * settings.trial_queries
+    chance = F.col("copies") * (settings.trial_queries / (asked or 1))
+    is_trial = lottery("key", "trial", seed) < chance
     trials, rest = queries.where(is_trial).toArrow(), queries.where(~is_trial)
     exact = checkpoint(exact_neighbours(trials, pool, n))
     if pool_size == 0 or rest.isEmpty():
@@ -106,7 +107,8 @@ def _search(
 
     cell_size = max(min(isqrt(pool_size), settings.max_cell), settings.min_cell, 4 * n)
     rate = 1 / cell_size if pool_size >= 4 * cell_size else 0
-    leaders = checkpoint(pool.where((lottery("id", seed) < rate) | (F.col("id") == first_id)))
+    is_leader = (lottery("id", "leader", seed) < rate) | (F.col("id") == first_id)
+    leaders = checkpoint(pool.where(is_leader))
     cells = _Cells(leaders, leaders.count(), settings, seed)
     members = checkpoint(cells.assign(pool, "id", 1).withColumn("cell", F.col("cells")[0]))
 

@@ -54,9 +54,12 @@ def fold(
     return reduce(merge, summaries) if summaries else None
 
 
-def lottery(key: Column | str, seed: int) -> Column:
-    """A number from 0 to 1 that looks random but depends only on the key, so retries agree."""
-    return F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / 2.0**53
+def lottery(key: Column | str, purpose: str, seed: int) -> Column:
+    """A number from 0 to 1 that looks random but depends only on its arguments, so retries agree.
+
+    Draws for different purposes are independent of each other, even on the same keys.
+    """
+    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose} {seed}"), key), 11) / 2.0**53
 
 
 def starting_samples(
@@ -67,7 +70,8 @@ def starting_samples(
     ``sizes`` gives each group's row count. The draw does not depend on how rows are partitioned.
     """
     rates = F.map_from_arrays(F.lit(list(sizes)), F.lit([wanted / n for n in sizes.values()]))
-    drawn = rows.where(lottery("id", seed) < rates[F.col("group")]).toArrow().sort_by("id")
+    is_drawn = lottery("id", "start", seed) < rates[F.col("group")]
+    drawn = rows.where(is_drawn).toArrow().sort_by("id")
     vectors = to_rows(drawn["vector"].combine_chunks(), width)
     groups = drawn["group"].to_numpy()
     return {group: vectors.take(np.flatnonzero(groups == group)) for group in sizes}

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 200_000
+SMALL_SCAN_BYTES_PER_CORE = 32 << 20
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
@@ -17,18 +18,18 @@ def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Share a small scan among the cores ahead of costly work on each row.
 
-    A few compressed files can hold far more work than their size suggests. A scan that already has
-    more splits than there are cores is left alone, so a large table is never shuffled for this.
+    A few compressed row groups can hold far more work than their size suggests. A table that is
+    large enough to keep every core busy as it is stored is never shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
+    if scan.isStreaming:
         return scan
-    return scan.hint("rebalance")
+    # Counting partitions instead would run any shuffle that lies beneath the scan.
+    estimate = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if estimate < cores * SMALL_SCAN_BYTES_PER_CORE else scan
 
 
-def top_n(
-    rows: DataFrame, n: int, per: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
+def top_n(rows: DataFrame, n: int, per: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank`` from 1.
 
     Spark applies such a limit before the shuffle as well, so a huge group sends only ``n`` rows
