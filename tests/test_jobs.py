@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, made_up, numerics
 from tests.checks import assert_same_rows, rows_of
-from topicloom.errors import BadTable, UnknownModel
+from topicloom.errors import BadTable, TopicloomError, UnknownModel
 from topicloom.operators.centroids import Centroids
 from topicloom.operators.posts import eligible
 from topicloom.operators.text_models import of_version
@@ -79,6 +79,19 @@ def test_backfill_changes_only_texts_and_can_stop_at_the_latest(store):
     assert_same_rows(store.read(POSTS), brute_force.backfilled(before))
 
 
+def test_a_store_can_start_from_nothing_but_pages(spark, made_up_dir, tmp_path):
+    pages = {"listing_pages": f"{made_up_dir}/listing_pages.parquet"}
+    store = Store(ParquetTables(spark, paths=pages), tmp_path)
+    assert "the" in {row.word for row in imports.start_empty(store).rows.collect()}
+    report = refresh.refresh_topics(store).report
+    ids = sorted(post.id for post in store.read(POSTS).collect())
+    assert ids == list(range(1, report["sighted_posts"] + 1))
+    asked = spark.createDataFrame([(1, "gh1 gh7")], "query_id long, text string")
+    assert topics.answer_questions(store, asked).rows.first().size in report["cluster_sizes"]
+    with pytest.raises(TopicloomError, match="in use already"):
+        imports.start_empty(store)
+
+
 def test_import_copies_every_value_and_a_rerun_replaces_the_copies(store):
     ingest.backfill_clean_text(store)
     imports.import_stored_tables(store)

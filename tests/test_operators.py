@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests import numerics
 from tests.checks import assert_same_rows, rows_of, sql_rows
 from topicloom.errors import BadTable, TooLittleData
-from topicloom.operators import passes, sequences
+from topicloom.operators import classifier, passes, sequences
 from topicloom.operators.kmeans import fit_kmeans, refine
 from topicloom.operators.matrices import SparseRows, to_lists
 from topicloom.operators.mixture import fit_mixture
@@ -72,10 +72,10 @@ def test_streaks_and_numbers_carry_across_slices(spark, made_up_dir, query, sql)
     assert_same_rows(query(spark, made_up_dir), sql_rows(made_up_dir, sql))
 
 
-def test_summaries_are_merged_through_several_levels(spark, monkeypatch):
-    monkeypatch.setattr(passes, "FAN_IN", 3)
+def test_summaries_are_merged_through_several_levels(spark):
     numbers = spark.range(1000, numPartitions=20)
-    assert passes.fold(numbers, lambda batch: batch["id"].to_numpy().sum()) == sum(range(1000))
+    total = passes.fold(numbers, lambda batch: batch["id"].to_numpy().sum(), fan_in=3)
+    assert total == sum(range(1000))
     assert passes.fold(numbers.where("id < 0"), len) is None
 
 
@@ -121,6 +121,16 @@ def test_frequent_terms_hold_their_bounds_when_the_sketch_overflows(spark):
     assert abs(found.estimate - 405) <= 0.00025 * found.all_terms
 
 
+def test_a_classifier_drops_its_rarest_terms_first_when_there_are_too_many(spark, monkeypatch):
+    examples = spark.createDataFrame(
+        [(0, "aa aa aa aa bb once"), (1, "bb cc cc only")], "cluster_id int, clean_text string"
+    )
+    for limit, kept in ((5, "aa bb cc once only"), (4, "aa bb cc"), (2, "aa")):
+        monkeypatch.setattr(classifier, "MAX_TERMS", limit)
+        model = classifier.fit_classifier(examples, STOP_WORDS.empty(spark))
+        assert model.terms.to_pylist() == kept.split()
+
+
 def test_sparse_rows_compute_like_dense_ones():
     rng = np.random.default_rng(0)
     matrix = rng.random((300, 40)) * (rng.random((300, 40)) < rng.random((300, 1)) - 0.2)
@@ -129,7 +139,7 @@ def test_sparse_rows_compute_like_dense_ones():
     assert_allclose(sparse.transposed().dense(), matrix.T)
     assert_allclose(sparse.take([7, 0, 7]).dense(), matrix[[7, 0, 7]])
     assert_allclose(sparse.squared_norms(), (matrix**2).sum(axis=1))
-    assert_allclose(sparse.sum_by(labels, 4), np.eye(4)[labels].T @ matrix)
+    assert_allclose(sparse.sum_by(labels, 4, labels + 1), np.diag([1, 2, 3, 4])[labels].T @ matrix)
 
 
 def test_svd_gives_zeros_beyond_the_rank(spark):
@@ -156,6 +166,12 @@ def test_rare_vectors_among_a_flood_of_copies_get_their_own_clusters(as_vectors)
             fit(vectors, 5, 3)
 
 
+def test_a_few_far_vectors_that_dominate_the_inertia_get_a_cluster(as_vectors):
+    matrix = blobs(60_000, 4)
+    matrix[[11, 22_222]] = 500 * np.eye(12)[-2:]
+    assert sorted(fit_kmeans(as_vectors(matrix), 6, 12).sizes)[:3] == [1, 1, 14_999]
+
+
 def test_refining_leaves_a_centre_without_members_in_place(as_vectors):
     fit = refine(as_vectors(np.array([[0.0], [1.0], [4.0]])), np.array([[0.0], [1.0], [99.0]]))
     assert_allclose(fit.means, [[0.5], [4.0], [99.0]])

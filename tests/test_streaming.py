@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order, the repeats and the stops."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
@@ -13,11 +14,19 @@ from topicloom.plans import refresh
 from topicloom.plans.loading import load_router
 from topicloom.plans.topics import extract_keywords
 from topicloom.queries import posts_sql, streams, streams_sql
-from topicloom.settings import MODEL_VERSION, K
+from topicloom.settings import MODEL_VERSION, K, TopicSettings
 from topicloom.sources import results
 from topicloom.sources.files import Files
-from topicloom.sources.tables import LISTING_PAGES, POST_EMBEDDINGS, POST_UPDATES, POSTS, QUESTIONS
+from topicloom.sources.tables import (
+    LISTING_PAGES,
+    POST_EMBEDDINGS,
+    POST_UPDATES,
+    POSTS,
+    QUESTIONS,
+    ParquetTables,
+)
 from topicloom.streaming import crawls, posts, questions, topics
+from topicloom.streaming.replay import replay
 from topicloom.streaming.runner import Feed
 from topicloom.streaming.serving import serve
 
@@ -83,6 +92,18 @@ def test_replayed_upserts_equal_one_batch(spark, data_dir):
     assert_same_rows(streams.stream_upsert_posts(spark, data_dir).drop("id"), expected)
 
 
+def test_a_table_of_many_files_is_replayed_in_place_in_several_batches(spark, store, deliver):
+    for number in range(5):
+        folder = deliver(QUESTIONS, [question(number)]).folder
+    feed = replay(ParquetTables(spark, paths={"questions": folder}), QUESTIONS)
+    stream = questions.answer_questions(store, replace(feed, state_partitions=3))
+    stream.awaitTermination()
+    assert feed.folder == folder
+    assert [batch.numInputRows for batch in stream.recentProgress] == [2, 2, 1]
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_answers(store, made_up_dir, run_roughly):
     run_roughly(questions.answer_questions, QUESTIONS)
     expected = sql_rows(made_up_dir, streams_sql.STREAM_ANSWER_QUESTIONS)
@@ -194,3 +215,10 @@ def test_the_service_answers_through_a_failed_refresh_and_then_resumes(store, de
     assert sorted(answers.collect()) == [(1, 0), (2, 1), (3, 1)]
     new_post = store.read(POSTS).where("post_id = 'new'").select("board", "title")
     assert new_post.collect() == [("first", "ab1 edited")]
+
+
+def test_a_service_without_a_model_refreshes_before_it_answers(store, deliver):
+    pages, asked = deliver(LISTING_PAGES, [page(1, "a", "ab1")]), deliver(QUESTIONS, [question(1)])
+    serve(store, pages, asked, TopicSettings("unseen", k=9, dim=16))
+    answer = questions.read_answers(store).first()
+    assert answer.release == 1 and answer.top_terms.startswith("ab")

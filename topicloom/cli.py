@@ -32,6 +32,7 @@ def ask(store: Store, text: str, model_version: str = MODEL_VERSION, k: int = K)
 
 # Each command calls its function with the store, and offers every further parameter as an option.
 COMMANDS: dict[str, Callable] = {
+    "init": imports.start_empty,
     "import-tables": imports.import_stored_tables,
     "import-vectors": imports.import_vectors,
     "import-models": imports.import_models,

@@ -11,13 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from topicloom.functions.batches import batch_function
 from topicloom.functions.vectors import NORM_GUARD, TIE_DECIMALS, comparable
 from topicloom.operators.matrices import (
     euclidean_distances,
     first_least,
+    is_sparse,
     pick,
     row_products,
     to_lists,
@@ -30,11 +30,6 @@ from topicloom.operators.posts import in_clusters
 from topicloom.operators.scaling import broadcast_if_small, local_frame, top_n
 
 
-def is_sparse(vectors: DataFrame) -> bool:
-    """Whether the ``vector`` column holds sparse vectors."""
-    return isinstance(vectors.schema["vector"].dataType.elementType, StructType)
-
-
 def axis_sums(vectors: DataFrame, k: int, width: int, weight: Column | float = 1.0) -> DataFrame:
     """The weighted ``total`` of each cluster's vectors along each ``axis``. Works on streams too.
 

@@ -15,8 +15,9 @@ from topicloom.operators.posts import in_clusters
 from topicloom.operators.scaling import local_frame, spread
 from topicloom.operators.terms import without_stop_words
 from topicloom.operators.text_models import MAX_INLINE_NUMBERS, Vocabulary
+from topicloom.sources.scratch import checkpoint
 
-# Rare tokens grow with the table and carry next to no signal, so the model keeps only this many.
+# Rare tokens grow with the table and carry next to no signal, so at most this many are kept.
 MAX_TERMS = 200_000
 
 
@@ -82,12 +83,9 @@ def fit_classifier(examples: DataFrame, stop_words: DataFrame) -> Classifier:
         .groupBy("term")
         .agg(per_label.cast("array<double>").alias("counts"), F.count("*").alias("total"))
     )
-    by_term = (
-        without_stop_words(counted, stop_words)
-        .orderBy(F.desc("total"), "term")
-        .limit(min(MAX_TERMS, MAX_INLINE_NUMBERS // max(len(labels), 1)))
-        .toArrow()
-    )
+    max_terms = min(MAX_TERMS, MAX_INLINE_NUMBERS // max(len(labels), 1))
+    kept = _commonest(checkpoint(without_stop_words(counted, stop_words)), max_terms)
+    by_term = kept.toArrow().sort_by("term")
     smoothed = _matrix(by_term["counts"], len(labels)) + 1
     return Classifier(
         labels,
@@ -103,5 +101,19 @@ def accuracy(predictions: DataFrame) -> float | None:
     return predictions.agg(F.avg(is_right.cast("int"))).first()[0]
 
 
+def _commonest(terms: DataFrame, at_most: int) -> DataFrame:
+    """The terms whose ``total`` reaches the lowest power of two that leaves few enough.
+
+    Sorting for so large a limit would send much of the vocabulary through one task.
+    """
+    magnitude = F.floor(F.log2("total"))
+    kept = 0
+    for level, count in sorted(terms.groupBy(magnitude).count().collect(), reverse=True):
+        kept += count
+        if kept > at_most:
+            return terms.where(magnitude > level)
+    return terms
+
+
 def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), width)

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from topicloom.functions.vectors import TIE_DECIMALS
 
@@ -21,6 +23,11 @@ _GATHER = 1 << 16
 _NOISE = 1e-14
 
 
+def is_sparse(vectors: DataFrame) -> bool:
+    """Whether the ``vector`` column holds sparse vectors."""
+    return isinstance(vectors.schema["vector"].dataType.elementType, StructType)
+
+
 def to_matrix(vectors: pa.ListArray) -> np.ndarray:
     """Equally long dense vectors as the rows of a matrix."""
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
@@ -84,8 +91,8 @@ class DenseRows:
     def squared_norms(self) -> np.ndarray:
         return np.einsum("ij,ij->i", self.values, self.values)
 
-    def sum_by(self, labels: np.ndarray, k: int) -> np.ndarray:
-        return (labels == np.arange(k)[:, None]).astype(float) @ self.values
+    def sum_by(self, labels: np.ndarray, k: int, weights: np.ndarray) -> np.ndarray:
+        return ((labels == np.arange(k)[:, None]) * weights) @ self.values
 
 
 @dataclass(frozen=True)
@@ -140,14 +147,15 @@ class SparseRows:
         return SparseRows(offsets, self.columns[cells], self.values[cells], self.width)
 
     def dense(self) -> np.ndarray:
-        return self.sum_by(np.arange(len(self)), len(self))
+        return self.sum_by(np.arange(len(self)), len(self), np.ones(len(self)))
 
     def squared_norms(self) -> np.ndarray:
         return np.bincount(self.cell_rows(), self.values**2, len(self)).astype(float)
 
-    def sum_by(self, labels: np.ndarray, k: int) -> np.ndarray:
-        places = labels[self.cell_rows()].astype(np.int64) * self.width + self.columns
-        return np.bincount(places, self.values, k * self.width).reshape(k, self.width).astype(float)
+    def sum_by(self, labels: np.ndarray, k: int, weights: np.ndarray) -> np.ndarray:
+        sums, rows = np.zeros((k, self.width)), self.cell_rows()
+        np.add.at(sums, (labels[rows], self.columns), self.values * weights[rows])
+        return sums
 
     def to_arrow(self) -> pa.ListArray:
         cells = to_struct(term_id=self.columns.astype(np.int32), weight=self.values)

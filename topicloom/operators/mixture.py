@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.errors import TooLittleData
 from topicloom.functions.batches import batch_function
 from topicloom.operators.kmeans import (
     MAX_ITERATIONS,
@@ -30,7 +29,7 @@ from topicloom.operators.matrices import (
     to_matrix,
     to_struct,
 )
-from topicloom.operators.passes import add_each, fold, starting_samples
+from topicloom.operators.passes import Sample, add_each, fold, starting_samples
 from topicloom.settings import SEED
 from topicloom.sources.scratch import cached
 
@@ -82,13 +81,10 @@ class Mixture:
 def fit_mixture(vectors: DataFrame, k: int, dim: int, seed: int = SEED) -> Mixture:
     """Fit ``k`` components to all rows, from the likeliest of several starts on a sample."""
     with cached(vectors.select("id", F.lit(0).alias("group"), "vector")) as rows:
-        count = rows.count()
-        if count < k:
-            raise TooLittleData(f"fewer than {k} distinct vectors to cluster")
-        samples = starting_samples(rows, {0: count}, START_ROWS_PER_CLUSTER * k, dim, seed)
-        sample = samples[0].dense()
+        samples = starting_samples(rows, START_ROWS_PER_CLUSTER * k, dim, seed)
+        sample = samples[0].rows.dense() if samples else np.zeros((0, dim))
         if len(np.unique(sample, axis=0)) < k:
-            # Nearly all rows are copies. A full k-means finds the few others or reports the lack.
+            # A full k-means finds the rare vectors that the sample lacks, or says there are none.
             sample = np.vstack([sample, fit_kmeans(vectors, k, dim).means])
 
         def over_all_rows(step: Callable) -> tuple:
@@ -104,7 +100,7 @@ def fit_mixture(vectors: DataFrame, k: int, dim: int, seed: int = SEED) -> Mixtu
 
 
 def _start(sample: np.ndarray, k: int, rng: np.random.Generator) -> Mixture:
-    _, centres = random_start(DenseRows(sample), k, rng)
+    _, centres = random_start(Sample(DenseRows(sample), np.ones(len(sample))), k, rng)
     labels = first_least(euclidean_distances(DenseRows(sample), centres))
     return Mixture.from_sums(*_sums(sample, np.eye(k)[labels]))
 

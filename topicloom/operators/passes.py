@@ -1,7 +1,8 @@
 """Full passes that boil a table of vectors down to one model-sized summary."""
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 from math import ceil
 from operator import add
@@ -12,13 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.matrices import Rows, to_rows
+from topicloom.functions.vectors import norm
+from topicloom.operators.matrices import Rows, is_sparse, to_rows
 
 Summary = TypeVar("Summary")
 
-# No task, and not the caller either, merges more than about this many partial summaries.
-FAN_IN = 32
-
 
 def add_each(left: tuple, right: tuple) -> tuple:
     """Merge two tuples of sums."""
@@ -29,9 +28,11 @@ def fold(
     rows: DataFrame,
     summarise: Callable[[pa.RecordBatch], Summary],
     merge: Callable[[Summary, Summary], Summary] = add,
+    fan_in: int = 32,
 ) -> Summary | None:
     """Summarise every batch of ``rows`` and merge the summaries in a tree; None without rows.
 
+    No task, and not the caller either, merges more than about ``fan_in`` partial summaries.
     ``rows`` should be cached or checkpointed, as it is planned once to count its partitions.
     """
 
@@ -45,8 +46,8 @@ def fold(
 
     partials = rows.mapInArrow(lambda batches: merged(map(summarise, batches)), "summary binary")
     partitions = rows.rdd.getNumPartitions()
-    while partitions > FAN_IN:
-        partitions = ceil(partitions / FAN_IN)
+    while partitions > fan_in:
+        partitions = ceil(partitions / fan_in)
         partials = partials.repartition(partitions).mapInArrow(
             lambda batches: merged(unpacked(batches)), "summary binary"
         )
@@ -62,16 +63,39 @@ def lottery(key: Column | str, purpose: str, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose} {seed}"), key), 11) / 2.0**53
 
 
-def starting_samples(
-    rows: DataFrame, sizes: Mapping[int, int], wanted: int, width: int, seed: int
-) -> dict[int, Rows]:
+@dataclass(frozen=True)
+class Sample:
+    """Some vectors of a table, each with the number of rows that it stands for."""
+
+    rows: Rows
+    weights: np.ndarray
+
+
+def starting_samples(rows: DataFrame, wanted: int, width: int, seed: int) -> dict[int, Sample]:
     """About ``wanted`` vectors of each ``group``, to choose where a fit on all rows starts.
 
-    ``sizes`` gives each group's row count. The draw does not depend on how rows are partitioned.
+    Unusually long vectors are likelier to be drawn, since even a few can deserve a cluster; compare
+    Bachem et al., "Scalable k-means clustering via lightweight coresets" (2018). That at most
+    doubles the sample. The draw does not depend on how the rows are partitioned.
     """
-    rates = F.map_from_arrays(F.lit(list(sizes)), F.lit([wanted / n for n in sizes.values()]))
-    is_drawn = lottery("id", "start", seed) < rates[F.col("group")]
-    drawn = rows.where(is_drawn).toArrow().sort_by("id")
+    energy = norm(F.col("vector.weight") if is_sparse(rows) else F.col("vector")) ** 2
+    # Single precision drops the last bits of the sum, which depend on the order of adding.
+    totals = sorted(rows.groupBy("group").agg(F.count("*"), F.sum(energy).cast("float")).collect())
+    if not totals:
+        return {}
+    groups, counts, energies = map(list, zip(*totals))
+
+    def of_own_group(values: list) -> Column:
+        return F.map_from_arrays(F.lit(groups), F.lit(values))[F.col("group")]
+
+    share = F.greatest(1 / of_own_group(counts), F.try_divide(energy, of_own_group(energies)))
+    drawn = (
+        rows.withColumn("chance", F.least(wanted * share, F.lit(1.0)))
+        .where(lottery("id", "start", seed) < F.col("chance"))
+        .toArrow()
+        .sort_by("id")
+    )
     vectors = to_rows(drawn["vector"].combine_chunks(), width)
-    groups = drawn["group"].to_numpy()
-    return {group: vectors.take(np.flatnonzero(groups == group)) for group in sizes}
+    places = {group: np.flatnonzero(drawn["group"].to_numpy() == group) for group in groups}
+    weights = 1 / drawn["chance"].to_numpy()
+    return {group: Sample(vectors.take(at), weights[at]) for group, at in places.items()}

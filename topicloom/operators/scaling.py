@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_ROWS = 200_000
 SMALL_SCAN_BYTES_PER_CORE = 32 << 20
 
@@ -15,18 +16,20 @@ def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows
 
 
+def is_small(scan: DataFrame) -> bool:
+    """Whether a scan is too small to keep every core busy as it is stored."""
+    # Counting partitions instead would run any shuffle that lies beneath the scan.
+    estimate = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate < scan.sparkSession.sparkContext.defaultParallelism * SMALL_SCAN_BYTES_PER_CORE
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a small scan among the cores ahead of costly work on each row.
 
-    A few compressed row groups can hold far more work than their size suggests. A table that is
-    large enough to keep every core busy as it is stored is never shuffled for this.
+    A few compressed row groups can hold far more work than their size suggests. A large table is
+    never shuffled for this.
     """
-    if scan.isStreaming:
-        return scan
-    # Counting partitions instead would run any shuffle that lies beneath the scan.
-    estimate = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance") if estimate < cores * SMALL_SCAN_BYTES_PER_CORE else scan
+    return scan.hint("rebalance") if not scan.isStreaming and is_small(scan) else scan
 
 
 def top_n(rows: DataFrame, n: int, per: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

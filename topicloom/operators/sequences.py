@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.operators.scaling import broadcast_if_small, local_frame
+from topicloom.operators.scaling import SHUFFLE_PARTITIONS, broadcast_if_small, local_frame
 from topicloom.sources.scratch import checkpoint
 
 SLICE = "_slice"
@@ -117,5 +117,5 @@ def with_row_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataFra
 
 def _with_carried(sliced: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Only one key can span a cut, so there is at most one carried row per shuffle partition."""
-    slices = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = int(sliced.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return sliced.join(broadcast_if_small(carried, slices), [*keys, SLICE], "left")

@@ -25,8 +25,9 @@ def usable_vectors(
     texts = of_version(embeddings, model_version).select(
         F.col("post_row_id").alias("id"), "vector_json"
     )
-    # Spark takes every string for a short one and would otherwise offer to broadcast the vectors.
-    joined = posts.join(texts.hint("merge"), "id")
+    # Spark takes every string for a short one and might broadcast a whole table of vectors. For
+    # one small batch of a stream that is just right, as it spares shuffling the posts each time.
+    joined = posts.join(texts if texts.isStreaming else texts.hint("merge"), "id")
     vector = F.explode(readable_vector(F.col("vector_json"), dim))
     return joined.select(*posts.columns, vector.alias("vector"))
 

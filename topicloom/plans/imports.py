@@ -1,11 +1,14 @@
-"""Jobs that bring existing tables, vectors and models into a store."""
+"""Jobs that set up a store, from nothing or from existing tables, vectors and models."""
 
 from functools import partial, reduce
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicloom.errors import TopicloomError
 from topicloom.operators.profiling import column_profile, require_unique
+from topicloom.operators.scaling import local_frame
 from topicloom.operators.stored_vectors import check_vectors
 from topicloom.operators.text_models import model_shape, of_version
 from topicloom.plans.concurrency import side_by_side
@@ -14,10 +17,12 @@ from topicloom.sources.results import QUARANTINED_VECTORS, VECTORS
 from topicloom.sources.scratch import checkpoint
 from topicloom.sources.store import Draft, Store
 from topicloom.sources.tables import (
+    CLUSTER_LABELS,
     CLUSTER_TOPICS,
     MODEL_TERMS,
     POST_EMBEDDINGS,
     POSTS,
+    STOP_WORDS,
     Table,
     Tables,
 )
@@ -25,6 +30,19 @@ from topicloom.sources.tables import (
 STORED_TABLES = (POSTS, POST_EMBEDDINGS, CLUSTER_TOPICS)
 
 
+@job()
+def start_empty(store: Store, language: str = "english") -> Outcome:
+    """Set up a new store without posts or models, and with Spark's stop words for a language."""
+    words = StopWordsRemover.loadDefaultStopWords(language)
+    with store.update() as draft:
+        if draft.tables:
+            raise TopicloomError(f"{store.root} is in use already")
+        for table in (*STORED_TABLES, MODEL_TERMS, CLUSTER_LABELS):
+            draft.replace(table, table.empty(store.spark))
+        draft.replace(STOP_WORDS, local_frame(store.spark, word=words))
+    return Outcome(draft.read(STOP_WORDS), {"stop_words": len(words)})
+
+
 @job()
 def import_stored_tables(store: Store) -> Outcome:
     """Copy posts, vectors and keywords from the store's inputs, replacing any earlier copies.

@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Each stream has a pool of its own, so answers do not queue up behind a long refresh.
+    "spark.scheduler.mode": "FAIR",
     # Long-running streams cut lineage in every batch; let Spark drop what is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No row is dropped for lateness, so stream state grows with the keys and must spill to disk.
@@ -23,7 +25,10 @@ DEFAULTS = {
 
 def build_session(name: str = "topicloom", config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``config`` and submitted settings win over the defaults."""
-    conf = SparkConf().setAppName(name).setAll(list((config or {}).items()))
+    chosen = list((config or {}).items())
+    # Submitted settings become visible only once Python is attached to the JVM.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from topicloom.operators.scaling import SHUFFLE_PARTITIONS
 from topicloom.sources.scratch import checkpoint
 from topicloom.sources.store import Draft, Store
 from topicloom.sources.tables import Table
@@ -22,12 +23,14 @@ class Feed:
     """A folder in which Parquet files keep arriving.
 
     With an ``interval`` such as '5 minutes' the stream runs until it is stopped. Without one it
-    works off what is there and ends.
+    works off what is there and ends. ``state_partitions`` replaces the session's number of shuffle
+    partitions; a stream keeps the number of its first run for good.
     """
 
     folder: str
     interval: str | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         limits = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
@@ -56,17 +59,26 @@ def for_each_batch(
     """Start a stream whose progress is kept in the store, under ``name``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        store.spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
         # Each use of a batch would update the stream's state again, so it is computed just once.
         handle(_in_session(store.spark, checkpoint(batch)), batch_id)
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    return (
+    writer = (
         rows.writeStream.foreachBatch(run)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**trigger)
-        .start()
     )
+    if feed.state_partitions is None:
+        return writer.start()
+    # A stream copies the session's settings as it starts; there is no other way to pass this one.
+    usual = store.spark.conf.get(SHUFFLE_PARTITIONS)
+    store.spark.conf.set(SHUFFLE_PARTITIONS, feed.state_partitions)
+    try:
+        return writer.start()
+    finally:
+        store.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def publish_batches(
