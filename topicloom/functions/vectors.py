@@ -65,10 +65,10 @@ def cosine_similarity(left: Column | str, right: Column | str) -> Column:
     return F.try_divide(dot(left, right), norm(left) * norm(right))
 
 
-def l2_normalize(vector: Column | str) -> Column:
-    """The vector at unit length; a zero vector stays zero."""
+def l2_normalize(vector: Column | str, guard: float = NORM_GUARD) -> Column:
+    """The vector at unit length. The ``guard`` lets a zero vector stay zero."""
     # Repeating the length keeps it from being summed up again for every element.
-    lengths = F.array_repeat(norm(vector) + NORM_GUARD, F.size(vector))
+    lengths = F.array_repeat(norm(vector) + guard, F.size(vector))
     return F.zip_with(vector, lengths, lambda x, length: x / length)
 
 

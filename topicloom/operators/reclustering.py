@@ -30,7 +30,7 @@ def warm_start(vectors: DataFrame, k: int, dim: int) -> DataFrame:
 
 def cluster_by_cosine(vectors: DataFrame, k: int, dim: int) -> DataFrame:
     """Spherical k-means of the non-zero vectors; ``distance`` is 1 minus the cosine."""
-    units = vectors.where(~is_zero("vector")).select("id", l2_normalize("vector").alias("vector"))
+    units = vectors.where(~is_zero("vector")).withColumn("vector", l2_normalize("vector", guard=0))
     fit = fit_kmeans(units, k, dim, spherical=True)
     # Between unit vectors, half the squared distance is 1 minus the cosine.
     return units.withColumn("new", membership("vector", fit)).select(
