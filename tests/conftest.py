@@ -63,8 +63,13 @@ def store(spark, made_up_dir, tmp_path):
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keep shuffles of a few rows spread out, as they would be on large tables."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
+    """Keep shuffles of a few rows spread out and broadcast nothing unasked, as on large tables."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(setting)
+    for name in settings:
+        spark.conf.unset(name)

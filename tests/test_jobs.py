@@ -14,7 +14,8 @@ from topicloom.operators.centroids import Centroids
 from topicloom.operators.posts import eligible
 from topicloom.operators.text_models import of_version
 from topicloom.plans import clustering, embedding, imports, ingest, refresh, topics
-from topicloom.plans.loading import load_router
+from topicloom.plans.loading import compute_centroids, load_router
+from topicloom.plans.saving import save_centroids
 from topicloom.settings import MODEL_VERSION
 from topicloom.sources import results
 from topicloom.sources.store import Store
@@ -24,9 +25,18 @@ from topicloom.sources.tables import (
     MODEL_TERMS,
     POST_EMBEDDINGS,
     POSTS,
+    STOP_WORDS,
     ParquetTables,
 )
 
+LABELLING_JOBS = [
+    clustering.cluster_embeddings,
+    clustering.cluster_tfidf,
+    clustering.recluster,
+    clustering.assign_new_posts,
+    lambda store: clustering.publish_run(store, "tfidf_svd_v3", 8),
+]
+
 
 @pytest.fixture
 def store_with(spark, tmp_path_factory):
@@ -57,6 +67,25 @@ def test_running_an_ingest_again_changes_nothing(store, job):
     assert_same_rows(store.read(POSTS), once)
 
 
+@pytest.mark.parametrize(
+    "job, count",
+    [
+        (ingest.upsert_posts, "sighted_posts"),
+        (ingest.backfill_clean_text, "backfilled"),
+        (clustering.assign_new_posts, "assigned"),
+    ],
+)
+def test_a_small_change_to_stored_posts_writes_only_those_posts(spark, store, tmp_path, job, count):
+    rewritten = Store(store.inputs, tmp_path / "rewritten")
+    job(rewritten)
+    with store.update() as draft:
+        draft.replace(POSTS, draft.read(POSTS))
+    report = job(store).report
+    (change,) = store.latest().tables["posts"].changes
+    assert spark.read.parquet(f"{store.root}/{change}").count() == report[count]
+    assert_same_rows(store.read(POSTS), rewritten.read(POSTS))
+
+
 def test_ingest_reports_the_rows_saved(store, made_up_dir):
     saved = sum(page["saved"] for page in brute_force.fetched_pages(made_up_dir))
     assert ingest.ingest_listings(store).report["saved"] == saved
@@ -161,16 +190,7 @@ def test_only_refreshed_keywords_are_stamped(store):
         assert not row.refreshed or row.top_terms.count(", ") <= 1
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        clustering.cluster_embeddings,
-        clustering.cluster_tfidf,
-        clustering.recluster,
-        clustering.assign_new_posts,
-        lambda store: clustering.publish_run(store, "tfidf_svd_v3", 8),
-    ],
-)
+@pytest.mark.parametrize("job", LABELLING_JOBS)
 def test_labels_are_written_and_nothing_else_changes(store, job):
     labels = {row.id: {"cluster_id": row.cluster_id} for row in job(store).rows.collect()}
     before = rows_of(store.inputs.read(POSTS))
@@ -232,17 +252,41 @@ def test_a_refresh_with_too_little_data_keeps_the_model_but_saves_the_posts(stor
     assert store.latest().tables.keys() == {"posts"}
 
 
-def test_published_centroids_are_used_only_until_the_labels_change(store):
-    def sizes(k: int = 8) -> list[int]:
-        return load_router(store.latest(), MODEL_VERSION, k).centroids.sizes.tolist()
-
-    computed = sizes()
+@pytest.fixture
+def marked_centroids(store):
+    """Publish centroids that no labels would give, to see for how long they are used."""
     with store.update() as draft:
-        refresh.save_centroids(draft, MODEL_VERSION, Centroids(np.arange(8), np.eye(8, 128)))
-    assert sizes() == list(range(8))
-    assert sizes(k=3) == computed[:3]
-    clustering.publish_run(store, "no such run", 8)
-    assert sizes() == computed
+        save_centroids(draft, MODEL_VERSION, Centroids(np.arange(8), np.eye(8, 128)))
+
+
+def routing_centroids(store: Store, k: int = 8) -> Centroids:
+    return load_router(store.latest(), MODEL_VERSION, k).centroids
+
+
+@pytest.mark.usefixtures("marked_centroids")
+def test_published_centroids_outlast_an_ingest_but_serve_no_other_k(store):
+    computed = compute_centroids(store, MODEL_VERSION, 8, 128).sizes.tolist()
+    ingest.upsert_posts(store)
+    assert routing_centroids(store).sizes.tolist() == list(range(8))
+    assert routing_centroids(store, k=3).sizes.tolist() == computed[:3]
+
+
+@pytest.mark.usefixtures("marked_centroids")
+@pytest.mark.parametrize(
+    "job",
+    [
+        *LABELLING_JOBS,
+        lambda store: clustering.cluster_embeddings(store, latest=150),
+        embedding.upsert_embeddings,
+        imports.import_stored_tables,
+        topics.publish_centroids,
+    ],
+)
+def test_routing_follows_every_change_of_labels_or_vectors(store, job):
+    job(store)
+    used, computed = routing_centroids(store), compute_centroids(store, MODEL_VERSION, 8, 128)
+    assert used.sizes.tolist() == computed.sizes.tolist()
+    np.testing.assert_allclose(used.means, computed.means, atol=1e-12)
 
 
 def test_the_saved_classifier_predicts_alike_whatever_the_test_labels(store, store_with, posts):
@@ -257,8 +301,8 @@ def test_the_saved_classifier_predicts_alike_whatever_the_test_labels(store, sto
 
     other = store_with(posts=[mislabel(post) for post in posts])
     assert topics.train_classifier(other, test_from).report["test_accuracy"] == 0
-    prediction = topics.load_classifier(other.latest()).predict("clean_text")
-    again = eligible(store.read(POSTS)).select("id", prediction.alias("p")).select("id", "p.*")
+    texts = eligible(store.read(POSTS)).select("id", "clean_text")
+    again = topics.load_classifier(other.latest()).predict(texts, store.read(STOP_WORDS))
     assert_same_rows(again, outcome.rows.drop("role"))
 
 

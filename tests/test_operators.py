@@ -2,25 +2,29 @@
 
 import random
 from collections import defaultdict
-from itertools import accumulate
+from dataclasses import replace
+from itertools import accumulate, repeat
 
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import numerics
 from tests.checks import assert_same_rows, rows_of, sql_rows
 from topicloom.errors import BadTable, TooLittleData
 from topicloom.operators import classifier, passes, sequences
+from topicloom.operators.fitting import fit_vocabulary
 from topicloom.operators.kmeans import fit_kmeans, refine
 from topicloom.operators.matrices import SparseRows, to_lists
 from topicloom.operators.mixture import fit_mixture
 from topicloom.operators.neighbours import SearchSettings, related_posts
-from topicloom.operators.scaling import local_frame
+from topicloom.operators.scaling import join_hot_keys_apart, local_frame
 from topicloom.operators.svd import truncated_svd
 from topicloom.operators.terms import choose_terms, frequent_terms
 from topicloom.operators.text_models import InlineModel, JoinedModel, load_model
+from topicloom.operators.topic_mixtures import fit_topic_mixtures
 from topicloom.queries import crawls, crawls_sql, posts, posts_sql
 from topicloom.settings import MODEL_VERSION, VocabularyRule
 from topicloom.sources.tables import MODEL_TERMS, QUESTIONS, STOP_WORDS
@@ -50,11 +54,13 @@ def test_a_hot_key_is_sliced_and_its_windows_stay_exact(spark):
 
     linked = sequences.with_neighbours(sliced, ["time"], ["key"], ["time"])
     summed = sequences.with_running_sum(linked, "so_far", F.col("n"), ["key"], ["time"])
+    totalled = sequences.with_total(summed, "total", F.col("n"), ["key"])
     expected = []
     for key in "habcz":
         _, times, amounts = zip(*(row for row in rows if row[0] == key))
-        expected += zip(times, [None, *times], [*times[1:], None], accumulate(amounts))
-    result = summed.select("time", "previous.time", "next.time", "so_far")
+        sums = accumulate(amounts), repeat(sum(amounts))
+        expected += zip(times, [None, *times], [*times[1:], None], *sums)
+    result = totalled.select("time", "previous.time", "next.time", "so_far", "total")
     assert sorted(result.collect()) == sorted(expected)
 
 
@@ -79,6 +85,13 @@ def test_summaries_are_merged_through_several_levels(spark):
     assert passes.fold(numbers.where("id < 0"), len) is None
 
 
+def test_a_pass_over_very_many_partitions_sends_few_summaries(spark):
+    tasks = max(passes.TASKS_PER_CORE * spark.sparkContext.defaultParallelism, 8)
+    numbers = spark.range(10 * tasks, numPartitions=10 * tasks)
+    senders = passes.fold(numbers, lambda batch: {TaskContext.get().partitionId()}, set.union)
+    assert len(senders) == tasks
+
+
 def test_draws_for_different_purposes_are_independent(spark):
     trial, leader = (passes.lottery("id", purpose, 1) < 0.1 for purpose in ("trial", "leader"))
     counts = spark.range(100_000).agg(F.count_if(trial), F.count_if(trial & leader)).first()
@@ -121,14 +134,50 @@ def test_frequent_terms_hold_their_bounds_when_the_sketch_overflows(spark):
     assert abs(found.estimate - 405) <= 0.00025 * found.all_terms
 
 
-def test_a_classifier_drops_its_rarest_terms_first_when_there_are_too_many(spark, monkeypatch):
+@pytest.mark.parametrize("hot_terms", [100, 4, 1], ids=["broadcast", "split", "shuffled"])
+def test_a_classifier_of_any_size_keeps_every_term(spark, monkeypatch, hot_terms):
+    monkeypatch.setattr(classifier, "HOT_TERMS", hot_terms)
+    stop_words = spark.createDataFrame([("the",)], STOP_WORDS.schema)
     examples = spark.createDataFrame(
-        [(0, "aa aa aa aa bb once"), (1, "bb cc cc only")], "cluster_id int, clean_text string"
+        [(3, "aa aa aa aa bb the once"), (7, "bb cc cc only")], "cluster_id int, clean_text string"
+    )
+    texts = list(enumerate(["only", "aa ONLY aa the", "unheard", None]))
+    model = classifier.fit_classifier(examples, stop_words)
+    predictions = model.predict(spark.createDataFrame(texts, ["id", "clean_text"]), stop_words)
+
+    # With add-one smoothing, label 3 spreads 11 counts over the five terms and label 7 spreads 9.
+    rare, mixed = (2 / 9) / (1 / 11), (5 * 5 / 11**3) / (2 / 9**3)
+    _, labels, confidences = zip(*sorted(predictions.collect()))
+    assert labels == (7, 3, 3, 3)
+    assert_allclose(confidences, [rare / (1 + rare), mixed / (1 + mixed), 0.5, 0.5])
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_rows_with_a_hot_key_stay_where_they_are(spark):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(1000, numPartitions=10).withColumn("key", F.nullif(key, F.lit(7)))
+    lookup = spark.range(900).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = join_hot_keys_apart(rows, lookup, "key", F.col("key") == 0, at_most=1)
+    assert_same_rows(joined, rows.join(lookup, "key"))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 100
+
+
+def test_word_topics_recover_planted_ones_however_texts_are_partitioned(spark):
+    rng = random.Random(2)
+    themes = [[f"{stem}{number}" for number in range(6)] for stem in ("aa", "bb", "cc")]
+    lines = [" ".join(rng.choices(themes[number % 3], k=8)) for number in range(150)]
+    lines += [" ".join(themes[0] * 15 + themes[1] * 5), "unheard", None]
+    texts = spark.createDataFrame(list(enumerate(lines)), ["id", "clean_text"])
+    corpus = fit_vocabulary(texts, STOP_WORDS.empty(spark), VocabularyRule())
+    (topics, whole), (_, split) = (
+        fit_topic_mixtures(replace(corpus, texts=texts.repartition(n)), 3) for n in (1, 7)
     )
-    for limit, kept in ((5, "aa bb cc once only"), (4, "aa bb cc"), (2, "aa")):
-        monkeypatch.setattr(classifier, "MAX_TERMS", limit)
-        model = classifier.fit_classifier(examples, STOP_WORDS.empty(spark))
-        assert model.terms.to_pylist() == kept.split()
+    assert_same_rows(whole, split)
+    assert_allclose(np.sort(topics.probabilities.reshape(3, 3, 6).sum(axis=2), 0)[-1], 1, atol=0.01)
+    blend, *unknown = whole.where("id >= 150").orderBy("id").collect()
+    assert_allclose(sorted(blend.mixture), [0, 0.25, 0.75], atol=0.01)
+    assert {row.topic for row in unknown} == {None}
+    assert_allclose([row.mixture for row in unknown], 1 / 3)
 
 
 def test_sparse_rows_compute_like_dense_ones():

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests import made_up
 from tests.checks import assert_same_rows, rows_of, sql_rows
 from tests.numerics import column
-from topicloom.plans import refresh
+from topicloom.plans import loading, refresh
 from topicloom.plans.loading import load_router
 from topicloom.plans.topics import extract_keywords
 from topicloom.queries import posts_sql, streams, streams_sql
@@ -27,7 +28,7 @@ from topicloom.sources.tables import (
 )
 from topicloom.streaming import crawls, posts, questions, topics
 from topicloom.streaming.replay import replay
-from topicloom.streaming.runner import Feed
+from topicloom.streaming.runner import STATE_DEFAULTS, Feed
 from topicloom.streaming.serving import serve
 
 
@@ -101,7 +102,9 @@ def test_a_table_of_many_files_is_replayed_in_place_in_several_batches(spark, st
     assert feed.folder == folder
     assert [batch.numInputRows for batch in stream.recentProgress] == [2, 2, 1]
     assert stream.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert not STATE_DEFAULTS.keys() & spark.conf.getAll.keys()
 
 
 def test_answers(store, made_up_dir, run_roughly):
@@ -116,6 +119,12 @@ def test_topic_demand(store, made_up_dir, run_roughly):
     assert_same_rows(store.read(results.TOPIC_DEMAND), expected)
 
 
+def test_topic_demand_under_a_model_too_large_to_travel(spark, made_up_dir, monkeypatch):
+    monkeypatch.setattr(loading, "load_model", partial(loading.load_model, max_inline_numbers=1))
+    expected = sql_rows(made_up_dir, streams_sql.STREAM_TOPIC_DEMAND)
+    assert_same_rows(streams.stream_topic_demand(spark, made_up_dir), expected)
+
+
 def test_assigned_topics(store, made_up_dir, run_roughly):
     run_roughly(topics.assign_topics, POST_UPDATES)
     expected = sql_rows(made_up_dir, streams_sql.STREAM_ASSIGN_TOPICS)

@@ -1,68 +1,71 @@
-"""Learning stored topics from text with multinomial naive Bayes."""
+"""Learning stored topics from text with multinomial naive Bayes.
+
+Rare terms grow with the table, so the model stays a table too and no term is ever dropped.
+"""
 
 from dataclasses import dataclass
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.functions.batches import batch_function
 from topicloom.functions.text import tokens
-from topicloom.operators.matrices import first_least, pick, to_lists, to_struct
 from topicloom.operators.posts import in_clusters
-from topicloom.operators.scaling import local_frame, spread
+from topicloom.operators.scaling import join_hot_keys_apart, spread
 from topicloom.operators.terms import without_stop_words
-from topicloom.operators.text_models import MAX_INLINE_NUMBERS, Vocabulary
 from topicloom.sources.scratch import checkpoint
 
-# Rare tokens grow with the table and carry next to no signal, so at most this many are kept.
-MAX_TERMS = 200_000
+# No more terms than this are broadcast. A larger model joins its rarer ones by a shuffle.
+HOT_TERMS = 100_000
+
+# Multiples of this add up without rounding, so equal texts score alike in any order of adding.
+_LOG_STEP = 2.0**-26
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """Each label's log prior, and each term's log likelihood under each label."""
-
-    labels: np.ndarray
-    log_priors: np.ndarray
-    terms: pa.StringArray
-    log_likelihoods: np.ndarray
-
-    @classmethod
-    def from_frames(cls, labels: DataFrame, terms: DataFrame) -> "Classifier":
-        """The inverse of :meth:`to_frames`."""
-        by_label, by_term = labels.toArrow().sort_by("cluster_id"), terms.toArrow()
-        return cls(
-            by_label["cluster_id"].to_numpy(),
-            by_label["log_prior"].to_numpy(),
-            by_term["term"].combine_chunks(),
-            _matrix(by_term["log_likelihoods"], len(by_label)),
-        )
+    """A trained model as two tables.
 
-    def to_frames(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        """The model as one table of labels and one of terms."""
-        return (
-            local_frame(spark, cluster_id=self.labels, log_prior=self.log_priors),
-            local_frame(spark, term=self.terms, log_likelihoods=to_lists(self.log_likelihoods)),
-        )
-
-    def predict(self, text: Column | str) -> Column:
-        """A struct of the ``predicted`` label and its ``confidence``; null without training."""
-        kind = "struct<predicted: int, confidence: double>"
-        if len(self.labels) == 0:
-            return F.lit(None).cast(kind)
-        vocabulary = Vocabulary(self.terms, np.ones(len(self.terms)))
+    ``labels`` gives each ``cluster_id`` its ``log_prior``. ``terms`` gives each ``term`` its
+    ``share`` of the training text and its ``log_likelihoods`` under the labels in ascending order.
+    """
 
-        @batch_function(kind)
-        def classify(token_lists: pa.Array) -> pa.Array:
-            scores = vocabulary.count(token_lists) @ self.log_likelihoods + self.log_priors
-            best = first_least(-scores)
-            confidence = np.exp(pick(scores, best) - np.logaddexp.reduce(scores, axis=1))
-            return to_struct(predicted=self.labels[best], confidence=confidence)
+    labels: DataFrame
+    terms: DataFrame
+
+    def predict(self, texts: DataFrame, stop_words: DataFrame) -> DataFrame:
+        """Replace each text's ``clean_text`` with the ``predicted`` label and its ``confidence``.
+
+        Both are null if there was nothing to learn from.
+        """
+        kept = texts.drop("clean_text").columns
+        log_priors = dict(sorted(self.labels.select("cluster_id", "log_prior").collect()))
+        priors = F.lit(list(log_priors.values())).cast("array<double>")
+        sums = [F.sum(F.col("logs")[place]) for place in range(len(log_priors))]
+        scored = (
+            self._known_terms(texts, stop_words)
+            .select(*kept, F.col("log_likelihoods").alias("logs"))
+            .union(texts.select(*kept, priors))
+            .groupBy(*kept)
+            .agg(F.array(sums).cast("array<double>").alias("scores"))
+            .withColumn("best", F.array_max("scores"))
+        )
+        labels = F.lit(list(log_priors)).cast("array<int>")
+        winner = F.array_position("scores", F.col("best")).cast("int") - 1
+        odds = F.aggregate("scores", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("best")))
+        return scored.select(
+            *kept,
+            F.get(labels, winner).alias("predicted"),
+            F.try_divide(F.lit(1), odds).alias("confidence"),
+        )
 
-        return classify(tokens(text))
+    def _known_terms(self, texts: DataFrame, stop_words: DataFrame) -> DataFrame:
+        """One row per use of a term that the model lists."""
+        uses = spread(texts).withColumn("term", F.explode(tokens("clean_text"))).drop("clean_text")
+        is_hot = F.lit(self.terms.count() <= HOT_TERMS) | (F.col("share") > 1 / HOT_TERMS)
+        return join_hot_keys_apart(
+            without_stop_words(uses, stop_words), self.terms, "term", is_hot, HOT_TERMS
+        )
 
 
 def role(k: int, test_from: date) -> Column:
@@ -74,24 +77,28 @@ def role(k: int, test_from: date) -> Column:
 
 def fit_classifier(examples: DataFrame, stop_words: DataFrame) -> Classifier:
     """Learn ``cluster_id`` from ``clean_text``, with add-one smoothing."""
-    by_label = examples.groupBy("cluster_id").count().toArrow().sort_by("cluster_id")
-    labels, sizes = by_label["cluster_id"].to_numpy(), by_label["count"].to_numpy()
-    per_label = F.array([F.count_if(F.col("cluster_id") == label) for label in labels.tolist()])
+    sizes = checkpoint(examples.groupBy("cluster_id").count())
+    labels = sorted(row.cluster_id for row in sizes.collect())
+    prior = F.col("count") / F.sum("count").over(Window.partitionBy())
+
+    per_label = F.array([F.count_if(F.col("cluster_id") == label) + 1 for label in labels])
     counted = (
         spread(examples.select("cluster_id", "clean_text"))
         .select("cluster_id", F.explode(tokens("clean_text")).alias("term"))
         .groupBy("term")
-        .agg(per_label.cast("array<double>").alias("counts"), F.count("*").alias("total"))
+        .agg(per_label.cast("array<bigint>").alias("smoothed"), F.count("*").alias("total"))
     )
-    max_terms = min(MAX_TERMS, MAX_INLINE_NUMBERS // max(len(labels), 1))
-    kept = _commonest(checkpoint(without_stop_words(counted, stop_words)), max_terms)
-    by_term = kept.toArrow().sort_by("term")
-    smoothed = _matrix(by_term["counts"], len(labels)) + 1
+    terms = checkpoint(without_stop_words(counted, stop_words))
+    smoothed = [F.col("smoothed")[place] for place in range(len(labels))]
+    occurrences, *masses = terms.agg(F.sum("total"), *map(F.sum, smoothed)).first()
+    logs = [_log(count / mass) for count, mass in zip(smoothed, masses)]
     return Classifier(
-        labels,
-        np.log(sizes / sizes.sum()),
-        by_term["term"].combine_chunks(),
-        np.log(smoothed / smoothed.sum(axis=0)),
+        sizes.select("cluster_id", _log(prior).alias("log_prior")),
+        terms.select(
+            "term",
+            (F.col("total") / occurrences).alias("share"),
+            F.array(logs).cast("array<double>").alias("log_likelihoods"),
+        ),
     )
 
 
@@ -101,19 +108,5 @@ def accuracy(predictions: DataFrame) -> float | None:
     return predictions.agg(F.avg(is_right.cast("int"))).first()[0]
 
 
-def _commonest(terms: DataFrame, at_most: int) -> DataFrame:
-    """The terms whose ``total`` reaches the lowest power of two that leaves few enough.
-
-    Sorting for so large a limit would send much of the vocabulary through one task.
-    """
-    magnitude = F.floor(F.log2("total"))
-    kept = 0
-    for level, count in sorted(terms.groupBy(magnitude).count().collect(), reverse=True):
-        kept += count
-        if kept > at_most:
-            return terms.where(magnitude > level)
-    return terms
-
-
-def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), width)
+def _log(probability: Column) -> Column:
+    return F.rint(F.log(probability) / _LOG_STEP) * _LOG_STEP

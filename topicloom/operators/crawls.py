@@ -11,6 +11,7 @@ from topicloom.operators.sequences import (
     with_neighbours,
     with_running_sum,
     with_streaks,
+    with_total,
 )
 from topicloom.sources.scratch import checkpoint
 
@@ -29,12 +30,9 @@ def request_failed() -> Column:
 def ingest_counts(yields: DataFrame) -> DataFrame:
     """Each page's saved rows, with its crawl's running and final totals."""
     pages = in_slices(yields.select(*PAGE, "saved"), "run_id", "fetch_seq")
-    totals = pages.groupBy("run_id").agg(F.sum("saved").alias("run_saved"))
-    return (
-        with_running_sum(pages, "running_saved", F.col("saved"), ["run_id"], ["fetch_seq"])
-        .join(totals, "run_id")
-        .select(*PAGE, "saved", "running_saved", "run_saved")
-    )
+    totalled = with_total(pages, "run_saved", F.col("saved"), ["run_id"])
+    summed = with_running_sum(totalled, "running_saved", F.col("saved"), ["run_id"], ["fetch_seq"])
+    return summed.select(*PAGE, "saved", "running_saved", "run_saved")
 
 
 def listed_boards(runs: DataFrame) -> DataFrame:
@@ -64,16 +62,15 @@ def taken_pages(yields: DataFrame, runs: DataFrame) -> DataFrame:
         .where(F.col("page_no") <= F.col("max_pages_per_sub"))
     )
     pages = in_slices(within_cap, "run_id", "turn", *paging)
-    cursor = F.col("next_cursor")
-    board_ends = (
-        with_neighbours(pages, ["next_cursor"], ["run_id", "turn"], paging)
-        .where(cursor.isNull() | (cursor == F.col("previous.next_cursor")))
-        .groupBy(*LISTING)
-        .agg(F.min(F.struct(*paging)).alias("last_page"))
-    )
-    reachable = pages.join(board_ends, LISTING, "left").where(
-        F.col("last_page").isNull() | (F.struct(*paging) <= F.col("last_page"))
+    board, cursor = ["run_id", "turn"], F.col("next_cursor")
+    ends_board = (cursor.isNull() | cursor.eqNullSafe(F.col("previous.next_cursor"))).cast("int")
+    marked = checkpoint(
+        with_neighbours(pages, ["next_cursor"], board, paging)
+        .withColumn("ends", ends_board)
+        .drop("next_cursor", "previous", "next")
     )
+    counted = with_running_sum(marked, "ends_so_far", F.col("ends"), board, paging)
+    reachable = counted.where(F.col("ends_so_far") == F.col("ends"))
     return (
         with_running_sum(reachable, "total_saved", F.col("saved"), ["run_id"], ["turn", *paging])
         .where(F.col("total_saved") - F.col("saved") < F.col("num_posts"))

@@ -19,7 +19,7 @@ from topicloom.functions.batches import batch_function
 from topicloom.functions.vectors import TIE_DECIMALS, comparable
 from topicloom.operators.matrices import to_lists, to_matrix, unit_rows
 from topicloom.operators.passes import fold, lottery
-from topicloom.operators.scaling import broadcast_if_small, top_n
+from topicloom.operators.scaling import broadcast_if_small, join_hot_keys_apart, top_n
 from topicloom.settings import SEED
 from topicloom.sources.scratch import checkpoint
 
@@ -63,7 +63,7 @@ def approximate_neighbours(
 ) -> DataFrame:
     """For each ``query_id``, ``n`` similar candidates with their ``rank`` and true ``similarity``.
 
-    ``queries`` is read twice. Equal queries are searched once, and of equal candidates only the
+    Checkpoint ``queries`` first. Equal queries are searched once, and of equal candidates only the
     ``n`` lowest ids can ever rank, so copies cost nothing however many there are.
     """
     marked = _with_fingerprint(queries)
@@ -75,9 +75,14 @@ def approximate_neighbours(
         )
     )
     pool = top_n(_with_fingerprint(candidates), n, ["fingerprint"], ["id"]).select("id", "vector")
-    found = _search(distinct.drop("fingerprint"), checkpoint(pool), n, settings, seed)
-    answers = found.join(distinct.select("key", "fingerprint"), "key")
-    return marked.join(answers, "fingerprint").select("query_id", "rank", "id", "similarity")
+    # A query's chance of being a trial follows its copies. Few can be so common as to be certain.
+    asked = distinct.agg(F.sum("copies")).first()[0] or 1
+    weighed = distinct.withColumn("chance", F.col("copies") * (settings.trial_queries / asked))
+    found = _search(weighed.select("key", "vector", "chance"), checkpoint(pool), n, settings, seed)
+    answers = checkpoint(found.join(weighed.select("key", "fingerprint", "chance"), "key"))
+    is_hot, hot_answers = F.col("chance") > 1, n * settings.trial_queries
+    answered = join_hot_keys_apart(marked, answers, "fingerprint", is_hot, hot_answers)
+    return answered.select("query_id", "rank", "id", "similarity")
 
 
 def related_posts(
@@ -94,12 +99,9 @@ def related_posts(
 def _search(
     queries: DataFrame, pool: DataFrame, n: int, settings: SearchSettings, seed: int
 ) -> DataFrame:
-    """Ranked matches for distinct queries."""
-    (asked,) = queries.agg(F.sum("copies")).first()
+    """Ranked matches for distinct queries, each with its ``chance`` of being answered exactly."""
     pool_size, first_id = pool.agg(F.count("*"), F.min("id")).first()
-    # Drawn in proportion to its copies, a query that weighs on the recall is surely a trial.
-    chance = F.col("copies") * (settings.trial_queries / (asked or 1))
-    is_trial = lottery("key", "trial", seed) < chance
+    is_trial = lottery("key", "trial", seed) < F.col("chance")
     trials, rest = queries.where(is_trial).toArrow(), queries.where(~is_trial)
     exact = checkpoint(exact_neighbours(trials, pool, n))
     if pool_size == 0 or rest.isEmpty():

@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.vectors import norm
 from topicloom.operators.matrices import Rows, is_sparse, to_rows
+from topicloom.operators.scaling import shuffle_partitions
 
 Summary = TypeVar("Summary")
 
+# Every task of a pass sends a whole summary, so a table of very many partitions is read by fewer
+# tasks: this many per core, or as many as a shuffle has partitions if that is more.
+TASKS_PER_CORE = 4
+
 
 def add_each(left: tuple, right: tuple) -> tuple:
     """Merge two tuples of sums."""
@@ -44,8 +49,12 @@ def fold(
     def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Summary]:
         return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["summary"])
 
-    partials = rows.mapInArrow(lambda batches: merged(map(summarise, batches)), "summary binary")
-    partitions = rows.rdd.getNumPartitions()
+    spark = rows.sparkSession
+    tasks = max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    partitions = min(rows.rdd.getNumPartitions(), tasks)
+    partials = rows.coalesce(tasks).mapInArrow(
+        lambda batches: merged(map(summarise, batches)), "summary binary"
+    )
     while partitions > fan_in:
         partitions = ceil(partitions / fan_in)
         partials = partials.repartition(partitions).mapInArrow(

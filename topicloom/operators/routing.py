@@ -14,6 +14,9 @@ from topicloom.operators.text_models import TextModel
 # Lines that steer the prompt and are not questions.
 COMMANDS = (":help", ":pca", ":exit", ":quit", "exit", "quit")
 
+DEMAND_WINDOW = "24 hours"
+DEMAND_SLIDE = "6 hours"
+
 ANSWER = ["query_id", "rank", "cluster_id", "distance", "size", "top_terms", "title", "post_url"]
 
 
@@ -86,3 +89,19 @@ def topic_demand(routed: DataFrame, centroids: Centroids) -> DataFrame:
         .withColumn("size", centroids.size_of("cluster_id"))
         .withColumn("demand_ratio", F.try_divide(question_share, post_share))
     )
+
+
+def demand_by_window(routed: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The understood questions per topic and sliding window, added to an ``earlier`` such count."""
+    asked = routed.where(F.col("known_terms") > 0).select(
+        F.window("asked_at", DEMAND_WINDOW, DEMAND_SLIDE).start.alias("window_start"),
+        "cluster_id",
+        F.lit(1).alias("questions"),
+        F.col("distance").alias("mean_distance"),
+    )
+    mean = F.sum(F.col("questions") * F.col("mean_distance")) / F.sum("questions")
+    return (
+        earlier.unionByName(asked)
+        .groupBy("window_start", "cluster_id")
+        .agg(F.sum("questions").alias("questions"), mean.alias("mean_distance"))
+    )

@@ -16,6 +16,24 @@ def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows
 
 
+def join_hot_keys_apart(
+    rows: DataFrame, lookup: DataFrame, key: str, is_hot: Column, at_most: int
+) -> DataFrame:
+    """An inner join with a lookup of any size, in which no much-used key crowds one task.
+
+    The lookup's rows that meet ``is_hot``, ``at_most`` so many, are broadcast. Only rows with one of
+    the other keys are shuffled. ``rows`` is read twice.
+    """
+    hot = broadcast_if_small(lookup.where(is_hot), at_most)
+    others = rows.join(hot, key, "left_anti").join(lookup.where(~is_hot), key)
+    return rows.join(hot, key).unionByName(others)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def is_small(scan: DataFrame) -> bool:
     """Whether a scan is too small to keep every core busy as it is stored."""
     # Counting partitions instead would run any shuffle that lies beneath the scan.

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.operators.scaling import SHUFFLE_PARTITIONS, broadcast_if_small, local_frame
+from topicloom.operators.scaling import broadcast_if_small, local_frame, shuffle_partitions
 from topicloom.sources.scratch import checkpoint
 
 SLICE = "_slice"
@@ -44,6 +44,25 @@ def with_running_sum(
     )
 
 
+def with_total(sliced: DataFrame, name: str, value: Column, keys: Sequence[str]) -> DataFrame:
+    """Add the key's sum of ``value`` over all its rows."""
+    whole_key = Window.partitionBy(*keys)
+    carried = (
+        sliced.groupBy(*keys, SLICE)
+        .agg(F.sum(value).alias("_sum"))
+        .withColumn("_slices", F.count("*").over(whole_key))
+        .withColumn("_carried", F.sum("_sum").over(whole_key))
+        .where(F.col("_slices") > 1)
+        .select(*keys, SLICE, "_carried")
+    )
+    within = F.sum(value).over(Window.partitionBy(*keys, SLICE))
+    return (
+        _with_carried(sliced, carried, keys)
+        .withColumn(name, F.coalesce("_carried", within))
+        .drop("_carried")
+    )
+
+
 def with_neighbours(
     sliced: DataFrame, columns: Sequence[str], keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
@@ -116,6 +135,6 @@ def with_row_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataFra
 
 
 def _with_carried(sliced: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Only one key can span a cut, so there is at most one carried row per shuffle partition."""
-    slices = int(sliced.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    return sliced.join(broadcast_if_small(carried, slices), [*keys, SLICE], "left")
+    """Only one key can span a cut, so at most two rows are carried into any slice."""
+    bound = 2 * shuffle_partitions(sliced.sparkSession)
+    return sliced.join(broadcast_if_small(carried, bound), [*keys, SLICE], "left")

@@ -24,11 +24,14 @@ from topicloom.operators.matrices import (
     to_rows,
     to_struct,
 )
-from topicloom.operators.scaling import broadcast_if_small, local_frame
+from topicloom.operators.scaling import broadcast_if_small, join_hot_keys_apart, local_frame
 
 # The most loadings that travel with the tasks: 64 MB.
 MAX_INLINE_NUMBERS = 8_000_000
 
+# Of a larger model, only up to this many of the commonest terms are broadcast.
+HOT_TERMS = 1000
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -64,6 +67,15 @@ class Vocabulary:
         raw = replace(counts, values=counts.values * self.idf[counts.columns])
         return replace(raw, values=raw.values / np.sqrt(raw.squared_norms())[raw.cell_rows()])
 
+    def counts(self, text: Column | str) -> Column:
+        """How often a text uses each known term, as a sparse vector."""
+
+        @batch_function(SPARSE_VECTOR)
+        def count_terms(token_lists: pa.Array) -> pa.Array:
+            return self.count(token_lists).to_arrow()
+
+        return count_terms(tokens(text))
+
     def weights(self, text: Column | str) -> Column:
         """A text's unit-length TF-IDF weights as a sparse vector."""
 
@@ -130,10 +142,14 @@ class InlineModel:
 
 @dataclass(frozen=True)
 class JoinedModel:
-    """A model of any size that stays a table. Each distinct text is worked out once."""
+    """A model of any size that stays a table. Each distinct text is worked out once.
+
+    The terms with a weight below ``hot_idf`` are the commonest, and fewer than ``HOT_TERMS``.
+    """
 
     terms: DataFrame
     dim: int
+    hot_idf: float
 
     def weigh(self, rows: DataFrame, text: str) -> DataFrame:
         """As :meth:`InlineModel.weigh`."""
@@ -165,14 +181,15 @@ class JoinedModel:
     def _weights(self, keyed: DataFrame, text: str) -> DataFrame:
         raw = F.col("count") * F.col("idf")
         length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("_text")))
-        return (
+        counts = (
             keyed.dropDuplicates(["_text"])
             .select("_text", F.explode(tokens(text)).alias("term"))
             .groupBy("_text", "term")
             .count()
-            .join(self.terms, "term")
-            .select("_text", "term", (raw / length).alias("weight"), "loadings")
         )
+        is_hot = F.col("idf") < self.hot_idf
+        known = join_hot_keys_apart(counts, self.terms, "term", is_hot, HOT_TERMS)
+        return known.select("_text", "term", (raw / length).alias("weight"), "loadings")
 
 
 TextModel = InlineModel | JoinedModel
@@ -205,6 +222,7 @@ def load_model(
     count, dim = model_shape(model_terms, model_version)
     terms = of_version(model_terms, model_version).select("term", "idf", "loadings")
     if count * dim > max_inline_numbers:
-        return JoinedModel(terms, dim)
+        (hot_idf,) = terms.orderBy("idf").limit(HOT_TERMS).agg(F.max("idf")).first()
+        return JoinedModel(terms, dim, hot_idf)
     table = terms.toArrow().sort_by("term")
     return InlineModel(Vocabulary.from_arrow(table), to_matrix(table["loadings"].combine_chunks()))

@@ -1,69 +1,112 @@
-"""Topics as word distributions and posts as mixes of them, by latent Dirichlet allocation."""
+"""Topics as word distributions and posts as mixes of them, by latent Dirichlet allocation.
+
+MLlib's online optimiser learns from a random sample, which changes with the partitioning. Here each
+expectation-maximisation step is one pass over all texts that returns a count per topic and term.
+See Asuncion et al., "On smoothing and inference for topic models" (2009).
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.errors import TooLittleData
-from topicloom.functions.text import tokens
+from topicloom.functions.batches import batch_function
 from topicloom.operators.fitting import Corpus
-from topicloom.operators.matrices import to_lists
+from topicloom.operators.matrices import SparseRows, to_lists, to_rows, to_struct
+from topicloom.operators.passes import add_each, fold
 from topicloom.operators.scaling import local_frame, spread
+from topicloom.operators.text_models import Vocabulary
 from topicloom.settings import SEED
 from topicloom.sources.scratch import checkpoint
 
-ITERATIONS = 20
+# Dirichlet priors, as counts added to each topic of a post and to each term of a topic.
+POST_SMOOTHING = 0.1
+TOPIC_SMOOTHING = 0.01
 
-# Dirichlet priors. Headlines are so short that sharper ones lock in the random start.
-POST_CONCENTRATION = 0.3
-TOPIC_CONCENTRATION = 1.0
+# A post's mixture is refined this many times under fixed topics.
+MIXTURE_STEPS = 8
 
-# Each online update learns from about this many posts, or from this share of all if that is more.
-MINI_BATCH_POSTS = 4000
-MINI_BATCH_SHARE = 0.05
+# Topics start out nearly alike and need a few passes to part. After those, a fit has settled when a
+# pass adds less than this to the log-likelihood of the mean word.
+MIN_PASSES = 6
+MAX_PASSES = 50
+SETTLED_GAIN = 0.01
 
 
 @dataclass(frozen=True)
-class TopicMixtures:
-    """Each ``topic``'s ``probability`` per ``term``, and each text's ``mixture`` of the topics."""
+class WordTopics:
+    """One row of ``probabilities`` per topic, over the terms of the vocabulary."""
+
+    vocabulary: Vocabulary
+    probabilities: np.ndarray
+
+    @classmethod
+    def from_counts(cls, vocabulary: Vocabulary, counts: np.ndarray) -> "WordTopics":
+        smoothed = counts + TOPIC_SMOOTHING
+        return cls(vocabulary, smoothed / smoothed.sum(axis=1, keepdims=True))
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per ``term`` and ``topic``, with its ``probability``."""
+        terms = local_frame(spark, term=self.vocabulary.terms, odds=to_lists(self.probabilities.T))
+        return terms.select("term", F.posexplode("odds").alias("topic", "probability"))
+
+    def mixture(self, term_counts: Column | str) -> Column:
+        """A struct of a text's main ``topic`` and its ``mixture`` of all topics.
+
+        A text without a known term gets an even mixture and no main topic.
+        """
 
-    topic_terms: DataFrame
-    mixtures: DataFrame
+        @batch_function("topic int, mixture array<double>")
+        def infer_mixture(vectors: pa.Array) -> pa.Array:
+            counts = to_rows(vectors, len(self.vocabulary))
+            mixtures, _, _ = self._infer(counts)
+            main = pa.array(mixtures.argmax(axis=0), pa.int32(), mask=counts.lengths() == 0)
+            return to_struct(topic=main, mixture=to_lists(mixtures.T))
 
+        return infer_mixture(term_counts)
 
-def fit_topic_mixtures(corpus: Corpus, k: int, seed: int = SEED) -> TopicMixtures:
-    """Fit ``k`` topics. A text without a known term gets an even mixture and no main ``topic``."""
-    texts, terms = corpus.texts, corpus.vocabulary.terms
-    if len(terms) < 2:
+    def expected_counts(self, batch: pa.RecordBatch) -> tuple[np.ndarray, float]:
+        """How often each topic accounts for each term in a batch, and its log-likelihood."""
+        counts = to_rows(batch["vector"], len(self.vocabulary))
+        _, shares, likelihood = self._infer(counts)
+        return _sums_by(counts.columns, shares, counts.width), likelihood
+
+    def _infer(self, counts: SparseRows) -> tuple[np.ndarray, np.ndarray, float]:
+        """Each topic's part in each text and in each cell's count, and the log-likelihood."""
+        k, texts = len(self.probabilities), counts.cell_rows()
+        by_cell = self.probabilities.take(counts.columns, axis=1)
+        mixtures = np.full((k, len(counts)), 1 / k)
+        for _ in range(MIXTURE_STEPS):
+            joint = by_cell * mixtures.take(texts, axis=1)
+            totals = joint.sum(axis=0)
+            shares = joint * (counts.values / totals)
+            mixtures = _sums_by(texts, shares, len(counts)) + POST_SMOOTHING
+            mixtures /= mixtures.sum(axis=0)
+        return mixtures, shares, counts.values @ np.log(totals)
+
+
+def fit_topic_mixtures(corpus: Corpus, k: int, seed: int = SEED) -> tuple[WordTopics, DataFrame]:
+    """Fit ``k`` topics to all texts. Also gives each text's ``id``, ``topic`` and ``mixture``."""
+    vocabulary = corpus.vocabulary
+    if len(vocabulary) < 2:
         raise TooLittleData("topics need at least two terms")
-    counter = CountVectorizerModel.from_vocabulary(terms.to_pylist(), "tokens", "features")
-    tokenised = spread(texts.select("id", "clean_text")).withColumn("tokens", tokens("clean_text"))
-    counts = checkpoint(counter.transform(tokenised).select("id", "features"))
-    model = LDA(
-        k=k,
-        seed=seed,
-        maxIter=ITERATIONS,
-        subsamplingRate=min(1.0, max(MINI_BATCH_SHARE, MINI_BATCH_POSTS / corpus.size)),
-        learningOffset=1.0,
-        docConcentration=[POST_CONCENTRATION],
-        topicConcentration=TOPIC_CONCENTRATION,
-        optimizeDocConcentration=False,
-    ).fit(counts)
-
-    weights = model.topicsMatrix().toArray()
-    topic_terms = local_frame(
-        texts.sparkSession, term=terms, by_topic=to_lists(weights / weights.sum(axis=0))
-    ).select("term", F.posexplode("by_topic").alias("topic", "probability"))
-
-    inferred = model.transform(counts).withColumn("mixture", vector_to_array("topicDistribution"))
-    peak = F.array_max("mixture")
-    mixtures = inferred.select(
-        "id",
-        F.when(peak > 0, F.array_position("mixture", peak) - 1).cast("int").alias("topic"),
-        F.when(peak > 0, F.col("mixture")).otherwise(F.lit([1 / k] * k)).alias("mixture"),
-    )
-    return TopicMixtures(topic_terms, mixtures)
+    texts = spread(corpus.texts.select("id", "clean_text"))
+    rows = checkpoint(texts.select("id", vocabulary.counts("clean_text").alias("vector")))
+
+    jitter = np.random.default_rng(seed).gamma(20, size=(k, len(vocabulary)))
+    topics, before = WordTopics.from_counts(vocabulary, corpus.texts_per_term * jitter), -np.inf
+    for passes in range(1, MAX_PASSES + 1):
+        counts, likelihood = fold(rows.select("vector"), topics.expected_counts, add_each)
+        topics = WordTopics.from_counts(vocabulary, counts)
+        if passes >= MIN_PASSES and likelihood - before < SETTLED_GAIN * counts.sum():
+            break
+        before = likelihood
+    return topics, rows.select("id", topics.mixture("vector").alias("fit")).select("id", "fit.*")
+
+
+def _sums_by(groups: np.ndarray, shares: np.ndarray, size: int) -> np.ndarray:
+    """For each topic, its shares added up within each of ``size`` groups of cells."""
+    return np.array([np.bincount(groups, topic, size) for topic in shares], float)

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from topicloom.operators.centroids import Centroids, representatives
 from topicloom.operators.kmeans import fit_kmeans, membership
-from topicloom.operators.posts import latest_rows, previews, relabel, titles
+from topicloom.operators.posts import is_eligible, latest_rows, previews, relabel, titles
 from topicloom.operators.reclustering import warm_start
 from topicloom.operators.runs import labels_of
 from topicloom.operators.scaling import spread
 from topicloom.operators.text_models import of_version
-from topicloom.plans.loading import checked_vectors, load_corpus, load_router, training_texts
+from topicloom.plans.concurrency import side_by_side
+from topicloom.plans.loading import checked_vectors, load_corpus, load_router
 from topicloom.plans.outcome import Outcome, job
+from topicloom.plans.saving import save_centroids, save_labels
 from topicloom.settings import MODEL_VERSION, REPRESENTATIVES, SPARSE_VOCABULARY, K
 from topicloom.sources import results
 from topicloom.sources.scratch import checkpoint
@@ -37,8 +39,14 @@ def cluster_embeddings(
         vectors = latest_rows(vectors, latest)
         labels, centroids = _cluster(vectors, k, report["dim"])
         nearest = representatives(vectors, centroids, titles(posts), n_representatives)
-        draft.replace(POSTS, relabel(posts, labels))
-        draft.replace_version(results.REPRESENTATIVES, model_version, nearest)
+        side_by_side(
+            store.spark,
+            lambda: save_labels(draft, relabel(posts, labels)),
+            lambda: draft.replace_version(results.REPRESENTATIVES, model_version, nearest),
+        )
+        # After a fit on only the latest posts, the labels that older ones keep count too.
+        if latest is None:
+            save_centroids(draft, model_version, centroids)
     return Outcome(labels, report)
 
 
@@ -51,8 +59,11 @@ def cluster_tfidf(store: Store, k: int = 5, latest: int | None = None) -> Outcom
         vectors = checkpoint(corpus.weighed())
         labels, centroids = _cluster(vectors, k, len(corpus.vocabulary))
         nearest = representatives(vectors, centroids, previews(posts), REPRESENTATIVES)
-        draft.replace(POSTS, relabel(posts, labels))
-        draft.replace(results.TFIDF_REPRESENTATIVES, nearest)
+        side_by_side(
+            store.spark,
+            lambda: save_labels(draft, relabel(posts, labels)),
+            lambda: draft.replace(results.TFIDF_REPRESENTATIVES, nearest),
+        )
     return Outcome(labels, {"posts": corpus.size, "terms": len(corpus.vocabulary)})
 
 
@@ -64,7 +75,7 @@ def recluster(
     with store.update() as draft:
         vectors, report = checked_vectors(draft, model_version, dim)
         labels = checkpoint(warm_start(vectors, k, report["dim"]))
-        draft.replace(POSTS, relabel(draft.read(POSTS), labels))
+        save_labels(draft, relabel(draft.read(POSTS), labels))
     return Outcome(labels, report)
 
 
@@ -73,11 +84,15 @@ def assign_new_posts(store: Store, model_version: str = MODEL_VERSION, k: int =
     """Give every eligible post without a label its nearest existing topic, without a refit."""
     with store.update() as draft:
         posts = draft.read(POSTS)
-        unlabelled = spread(training_texts(posts.where(F.col("cluster_id").isNull())))
-        routed = load_router(draft, model_version, k).route(unlabelled, "clean_text")
-        labels = checkpoint(routed.select("id", "cluster_id", "distance", "known_terms"))
-        draft.replace(POSTS, relabel(posts, labels))
-    return Outcome(labels, {"assigned": labels.count()})
+        is_new = is_eligible() & F.col("cluster_id").isNull()
+        # Whole posts are routed, so the labels need not be joined back to the table.
+        unlabelled = spread(posts.where(is_new).drop("cluster_id"))
+        routed = checkpoint(load_router(draft, model_version, k).route(unlabelled, "clean_text"))
+        labelled, count = POSTS.conform(routed), routed.count()
+        draft.amend(POSTS, posts.where(~is_new).union(labelled), labelled, count)
+        draft.clear(results.CENTROIDS)
+    labels = routed.select("id", "cluster_id", "distance", "known_terms")
+    return Outcome(labels, {"assigned": count})
 
 
 @job(CLUSTER_LABELS.schema)
@@ -101,7 +116,7 @@ def publish_run(store: Store, model_version: str, k: int) -> Outcome:
     """Write the labels of one recorded clustering run into the posts table."""
     with store.update() as draft:
         posts = relabel(draft.read(POSTS), labels_of(draft.read(CLUSTER_LABELS), model_version, k))
-        draft.replace(POSTS, posts)
+        save_labels(draft, posts)
     changed = ~F.col("cluster_id").eqNullSafe(F.col("old_cluster_id"))
     return Outcome(posts.select("id", "old_cluster_id", "cluster_id", changed.alias("changed")))
 

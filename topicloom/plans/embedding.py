@@ -7,12 +7,13 @@ from topicloom.functions.vectors import parse_vector
 from topicloom.operators.fitting import fit_embedding
 from topicloom.operators.scaling import spread
 from topicloom.operators.stored_vectors import TFIDF_SVD, as_embeddings
-from topicloom.operators.text_models import InlineModel, load_model, of_version
+from topicloom.operators.text_models import load_model, of_version
 from topicloom.operators.word_vectors import WORD_MEAN, fit_word_vectors
 from topicloom.plans.loading import load_corpus, training_texts
 from topicloom.plans.outcome import Outcome, job
+from topicloom.plans.saving import save_model
 from topicloom.settings import DIM, MODEL_VERSION, VocabularyRule
-from topicloom.sources.store import Draft, Store
+from topicloom.sources.store import Store
 from topicloom.sources.tables import MODEL_TERMS, POST_EMBEDDINGS, POSTS
 
 EMBEDDED = ["post_row_id", "model_version", "method", "dim", "vector"]
@@ -21,16 +22,6 @@ EMBEDDED_SCHEMA = (
 )
 
 
-def save_model(
-    draft: Draft, model_version: str, model: InlineModel, vectors: DataFrame, method: str
-) -> DataFrame:
-    """Replace a version's terms and all its vectors, since old vectors are in the old basis."""
-    embeddings = as_embeddings(vectors, model_version, model.dim, method)
-    draft.replace_version(MODEL_TERMS, model_version, model.to_frame(draft.spark))
-    draft.replace_version(POST_EMBEDDINGS, model_version, embeddings)
-    return embeddings.select(EMBEDDED)
-
-
 @job(EMBEDDED_SCHEMA)
 def embed_posts(
     store: Store,
@@ -43,7 +34,8 @@ def embed_posts(
     with store.update() as draft:
         fit = fit_embedding(load_corpus(draft, VocabularyRule(max_terms), latest), dim)
         embeddings = save_model(draft, model_version, fit.model, fit.rows, TFIDF_SVD)
-    return Outcome(embeddings, {"terms": len(fit.model.vocabulary), "dim": fit.model.dim})
+    report = {"terms": len(fit.model.vocabulary), "dim": fit.model.dim}
+    return Outcome(embeddings.select(EMBEDDED), report)
 
 
 @job(EMBEDDED_SCHEMA)
@@ -62,7 +54,7 @@ def embed_with_word_vectors(
         model = fit_word_vectors(corpus, dim)
         vectors = model.embed(spread(corpus.texts), "clean_text")
         embeddings = save_model(draft, model_version, model, vectors, WORD_MEAN)
-    return Outcome(embeddings, {"terms": len(model.vocabulary), "dim": model.dim})
+    return Outcome(embeddings.select(EMBEDDED), {"terms": len(model.vocabulary), "dim": model.dim})
 
 
 @job()

@@ -38,7 +38,7 @@ def start_empty(store: Store, language: str = "english") -> Outcome:
         if draft.tables:
             raise TopicloomError(f"{store.root} is in use already")
         for table in (*STORED_TABLES, MODEL_TERMS, CLUSTER_LABELS):
-            draft.replace(table, table.empty(store.spark))
+            draft.clear(table)
         draft.replace(STOP_WORDS, local_frame(store.spark, word=words))
     return Outcome(draft.read(STOP_WORDS), {"stop_words": len(words)})
 
@@ -79,7 +79,7 @@ def import_models(store: Store) -> Outcome:
     versions = sorted(version for (version,) in source.select("model_version").distinct().collect())
     with store.update() as draft:
         if not draft.has(MODEL_TERMS):
-            draft.replace(MODEL_TERMS, MODEL_TERMS.empty(store.spark))
+            draft.clear(MODEL_TERMS)
         for version in versions:
             draft.replace_version(MODEL_TERMS, version, of_version(source, version))
     loaded = [read_model(draft, version) for version in versions] or [_numbered(source)]

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from topicloom.operators.crawls import taken_pages
 from topicloom.operators.listings import PAGE, SIGHTING_ORDER, pages_with_posts, sightings
-from topicloom.operators.merging import digest, merge
+from topicloom.operators.merging import Merge, digest, merge
 from topicloom.operators.posts import backfill
 from topicloom.plans.outcome import Outcome, job
 from topicloom.settings import Site
 from topicloom.sources.scratch import checkpoint
-from topicloom.sources.store import Store
+from topicloom.sources.store import Draft, Store
 from topicloom.sources.tables import CRAWL_RUNS, LISTING_PAGES, POST_UPDATES, POSTS
 
 
@@ -24,7 +24,7 @@ def ingest_listings(store: Store, site: Site = Site()) -> Outcome:
     """Turn all archived listing pages into posts and merge them into the posts table."""
     with store.update() as draft:
         merged = merge(draft.read(POSTS), digest_pages(draft.read(LISTING_PAGES), site))
-        draft.replace(POSTS, merged.posts)
+        _save(draft, merged)
     return Outcome(draft.read(POSTS), merged.counts)
 
 
@@ -41,7 +41,7 @@ def ingest_runs(store: Store, site: Site = Site()) -> Outcome:
         taken = checkpoint(taken_pages(yields, runs))
         saved = sightings(shown).join(taken.select("fetch_seq"), "fetch_seq", "left_semi")
         merged = merge(draft.read(POSTS), digest(saved, [*SIGHTING_ORDER, "run_id"]))
-        draft.replace(POSTS, merged.posts)
+        _save(draft, merged)
 
     totals = taken.groupBy("run_id").agg(F.count("*").alias("pages"), F.sum("saved").alias("saved"))
     inserts = merged.inserted.groupBy("first.run_id").agg(F.count("*").alias("inserted"))
@@ -60,7 +60,7 @@ def upsert_posts(store: Store) -> Outcome:
     """Merge the parsed sightings in ``post_updates`` into the posts table."""
     with store.update() as draft:
         merged = merge(draft.read(POSTS), digest(draft.read(POST_UPDATES), ["update_seq"]))
-        draft.replace(POSTS, merged.posts)
+        _save(draft, merged)
     return Outcome(draft.read(POSTS), merged.counts)
 
 
@@ -69,5 +69,11 @@ def backfill_clean_text(store: Store, latest: int | None = None) -> Outcome:
     """Fill in ``clean_text`` for every post that lacks it, or for the ``latest`` such posts."""
     with store.update() as draft:
         posts = backfill(draft.read(POSTS), latest)
-        draft.replace(POSTS, posts)
-    return Outcome(posts, {"backfilled": posts.where("backfilled").count()})
+        filled = posts.where("backfilled")
+        count = filled.count()
+        draft.amend(POSTS, posts, filled, count)
+    return Outcome(posts, {"backfilled": count})
+
+
+def _save(draft: Draft, merged: Merge) -> None:
+    draft.amend(POSTS, merged.posts, merged.changed, merged.counts["sighted_posts"])

@@ -51,9 +51,12 @@ def checked_vectors(
     Without ``dim``, vectors must be as long as the version's saved model makes them.
     """
     dim = dim or model_shape(tables.read(MODEL_TERMS), model_version)[1]
-    vectors = checkpoint(load_vectors(tables, model_version, dim))
+    vectors, stored = side_by_side(
+        tables.spark,
+        lambda: checkpoint(load_vectors(tables, model_version, dim)),
+        of_version(tables.read(POST_EMBEDDINGS), model_version).count,
+    )
     usable = vectors.count()
-    stored = of_version(tables.read(POST_EMBEDDINGS), model_version).count()
     return vectors, {"dim": dim, "usable_vectors": usable, "unusable_vectors": stored - usable}
 
 
@@ -63,9 +66,12 @@ def compute_centroids(tables: Tables, model_version: str, k: int, dim: int) -> C
 
 
 def load_centroids(release: Release, model_version: str, k: int, dim: int) -> Centroids:
-    """The published centroids if no vector or label has changed since, else computed ones."""
-    inputs_changed_in = release.changed_in(POSTS, POST_EMBEDDINGS, MODEL_TERMS)
-    if release.has(CENTROIDS) and release.changed_in(CENTROIDS) >= inputs_changed_in:
+    """The published centroids if no vector has changed since, else computed ones.
+
+    A job that changes labels withdraws the centroids itself, so an ingest leaves them in force.
+    """
+    vectors_changed_in = release.changed_in(POST_EMBEDDINGS, MODEL_TERMS)
+    if release.has(CENTROIDS) and release.changed_in(CENTROIDS) >= vectors_changed_in:
         saved = of_version(release.read(CENTROIDS), model_version).where(F.col("k") == k)
         if not saved.isEmpty():
             return Centroids.from_frame(saved)

@@ -5,17 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.times import utc_now
 from topicloom.operators.classifier import Classifier, accuracy, fit_classifier, role
 from topicloom.operators.keywords import cluster_term_weights, keyword_strings
 from topicloom.operators.posts import eligible, in_clusters
 from topicloom.operators.projection import with_coordinates
 from topicloom.operators.routing import asked_questions
-from topicloom.operators.scaling import broadcast_if_small, spread
-from topicloom.operators.text_models import load_model, of_version
+from topicloom.operators.scaling import broadcast_if_small
+from topicloom.operators.text_models import load_model, model_shape, of_version
 from topicloom.operators.topic_mixtures import fit_topic_mixtures
-from topicloom.plans.loading import checked_vectors, load_answerer, load_corpus
+from topicloom.plans.loading import checked_vectors, compute_centroids, load_answerer, load_corpus
 from topicloom.plans.outcome import Outcome, job
+from topicloom.plans.saving import save_centroids, save_keywords
 from topicloom.settings import KEYWORDS, MODEL_VERSION, K
 from topicloom.sources.results import (
     CLASSIFIER_LABELS,
@@ -25,7 +25,7 @@ from topicloom.sources.results import (
     TOPIC_TERMS,
 )
 from topicloom.sources.scratch import checkpoint
-from topicloom.sources.store import Draft, Release, Store, upsert
+from topicloom.sources.store import Release, Store
 from topicloom.sources.tables import (
     CLUSTER_TOPICS,
     MODEL_TERMS,
@@ -36,14 +36,6 @@ from topicloom.sources.tables import (
 )
 
 
-def save_keywords(draft: Draft, model_version: str, k: int, keywords: DataFrame) -> None:
-    """Merge one run's keywords into ``cluster_topics``, stamping those rows and no others."""
-    rows = keywords.withColumns(
-        {"model_version": F.lit(model_version), "k": F.lit(k), "created_at": utc_now()}
-    )
-    draft.replace(CLUSTER_TOPICS, upsert(draft.read(CLUSTER_TOPICS), rows, CLUSTER_TOPICS.key))
-
-
 @job()
 def extract_keywords(
     store: Store, model_version: str = MODEL_VERSION, k: int = K, n_terms: int = KEYWORDS
@@ -71,6 +63,16 @@ def map_topics(store: Store, model_version: str = MODEL_VERSION, dim: int | None
     return Outcome(of_version(draft.read(TOPIC_MAP), model_version).drop("model_version"), report)
 
 
+@job()
+def publish_centroids(store: Store, model_version: str = MODEL_VERSION, k: int = K) -> Outcome:
+    """Store the centroids of the present labels, so that no question has to read all vectors."""
+    with store.update() as draft:
+        _, dim = model_shape(draft.read(MODEL_TERMS), model_version)
+        centroids = compute_centroids(draft, model_version, k, dim)
+        save_centroids(draft, model_version, centroids)
+    return Outcome(centroids.to_frame(store.spark), {"cluster_sizes": centroids.sizes.tolist()})
+
+
 @job()
 def answer_questions(
     store: Store,
@@ -99,20 +101,20 @@ def train_classifier(store: Store, test_from: date, k: int = K) -> Outcome:
         posts = eligible(draft.read(POSTS)).select(
             "id", role(k, test_from).alias("role"), "cluster_id", "clean_text"
         )
-        model = fit_classifier(posts.where(F.col("role") == "train"), draft.read(STOP_WORDS))
-        labels, terms = model.to_frames(store.spark)
-        draft.replace(CLASSIFIER_LABELS, labels)
-        draft.replace(CLASSIFIER_TERMS, terms)
-    predicted = spread(posts).withColumn("prediction", model.predict("clean_text"))
-    predictions = checkpoint(predicted.select("id", "role", "cluster_id", "prediction.*"))
+        stop_words = draft.read(STOP_WORDS)
+        fit = fit_classifier(posts.where(F.col("role") == "train"), stop_words)
+        draft.replace(CLASSIFIER_LABELS, fit.labels)
+        draft.replace(CLASSIFIER_TERMS, fit.terms)
+    model = load_classifier(draft)
+    predictions = checkpoint(model.predict(posts, stop_words))
     score = accuracy(predictions.where(F.col("role") == "test"))
-    report = {"terms": len(model.terms), "test_accuracy": score}
+    report = {"terms": model.terms.count(), "test_accuracy": score}
     return Outcome(predictions.drop("cluster_id"), report)
 
 
 def load_classifier(release: Release) -> Classifier:
     """The model that :func:`train_classifier` saved."""
-    return Classifier.from_frames(release.read(CLASSIFIER_LABELS), release.read(CLASSIFIER_TERMS))
+    return Classifier(release.read(CLASSIFIER_LABELS), release.read(CLASSIFIER_TERMS))
 
 
 @job("id bigint, topic int, top_terms string, mixture array<double>")
@@ -122,9 +124,9 @@ def learn_topic_mixtures(store: Store, k: int = K, n_terms: int = KEYWORDS) -> O
     The result gives each post's ``mixture``, its main ``topic`` and that topic's likeliest terms.
     """
     with store.update() as draft:
-        fit = fit_topic_mixtures(load_corpus(draft), k)
-        draft.replace(TOPIC_TERMS, fit.topic_terms)
-        draft.replace(POST_MIXTURES, fit.mixtures)
+        topics, mixtures = fit_topic_mixtures(load_corpus(draft), k)
+        draft.replace(TOPIC_TERMS, topics.to_frame(store.spark))
+        draft.replace(POST_MIXTURES, mixtures)
     weights = draft.read(TOPIC_TERMS).toDF("cluster_id", "term", "mean_weight")
     names = broadcast_if_small(keyword_strings(weights, k, n_terms).toDF("topic", "top_terms"), k)
     named = draft.read(POST_MIXTURES).join(names, "topic", "left")

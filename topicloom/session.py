@@ -11,11 +11,6 @@ DEFAULTS = {
     "spark.scheduler.mode": "FAIR",
     # Long-running streams cut lineage in every batch; let Spark drop what is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # No row is dropped for lateness, so stream state grows with the keys and must spill to disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A refresh compiles more classes than Spark keeps by default, and would do so in every cycle.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.

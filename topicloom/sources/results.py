@@ -51,7 +51,9 @@ DOCUMENT_TOPICS = _result(
     "size bigint, mean_vector array<double>, centroid array<double>, top_terms string",
 )
 CLASSIFIER_LABELS = _result("classifier_labels", "cluster_id int", "log_prior double")
-CLASSIFIER_TERMS = _result("classifier_terms", "term string", "log_likelihoods array<double>")
+CLASSIFIER_TERMS = _result(
+    "classifier_terms", "term string", "share double, log_likelihoods array<double>"
+)
 TOPIC_TERMS = _result("topic_terms", "topic int, term string", "probability double")
 POST_MIXTURES = _result("post_mixtures", "id bigint", "topic int, mixture array<double>")
 

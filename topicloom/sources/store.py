@@ -30,6 +30,9 @@ from topicloom.sources.tables import Inputs, Table
 # Upserts pile up beside a table until there are this many; the next one rewrites it whole.
 MAX_CHANGES = 16
 
+# A batch job that changes more rows than this rewrites the table, to spare every reader a big join.
+FEW_ROWS = 200_000
+
 # A local disk has no rename that refuses to overwrite, so threads of one process take turns.
 _publishing = threading.Lock()
 
@@ -193,6 +196,17 @@ class Draft(Release):
             changes = [*folders.changes, self._write(table, rows)]
             self.tables[table.name] = Folders(folders.whole, folders.versions, changes)
 
+    def amend(self, table: Table, whole: DataFrame, changed: DataFrame, count: int) -> None:
+        """Make ``whole`` the table. If only a few rows have ``changed``, just they are written."""
+        if self.has(table) and count <= FEW_ROWS:
+            self.upsert(table, changed)
+        else:
+            self.replace(table, whole)
+
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows."""
+        self.tables[table.name] = Folders()
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/{uuid4().hex}"
         writer = table.conform(rows).write

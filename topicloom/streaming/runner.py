@@ -1,10 +1,12 @@
 """What all streams share: their source, their trigger and an exactly-once step into the store.
 
 No stream sets a watermark, because a row may be days late and must still count. State therefore
-grows with the number of distinct keys and belongs in RocksDB; see :mod:`topicloom.session`.
+grows with the number of distinct keys, and is kept in RocksDB so that it can spill to disk.
 """
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,6 +19,16 @@ from topicloom.sources.scratch import checkpoint
 from topicloom.sources.store import Draft, Store
 from topicloom.sources.tables import Table
 
+# Every stream starts with these, unless the session has chosen otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -70,15 +82,8 @@ def for_each_batch(
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**trigger)
     )
-    if feed.state_partitions is None:
+    with _starting, _state_settings(store.spark, feed):
         return writer.start()
-    # A stream copies the session's settings as it starts; there is no other way to pass this one.
-    usual = store.spark.conf.get(SHUFFLE_PARTITIONS)
-    store.spark.conf.set(SHUFFLE_PARTITIONS, feed.state_partitions)
-    try:
-        return writer.start()
-    finally:
-        store.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def publish_batches(
@@ -105,6 +110,25 @@ def publish_batches(
     return for_each_batch(rows, feed, store, name, publish, output_mode)
 
 
+@contextmanager
+def _state_settings(spark: SparkSession, feed: Feed) -> Iterator[None]:
+    """Lend settings to the session. A stream takes them only from there, as it starts."""
+    lent = {name: spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
+    if feed.state_partitions:
+        lent[SHUFFLE_PARTITIONS] = feed.state_partitions
+    usual = {name: spark.conf.get(name, None) for name in lent}
+    for name, value in lent.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in usual.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """Move a batch out of its stream's session, where adaptive execution is switched off."""
     nothing = spark.range(0).limit(0).select()

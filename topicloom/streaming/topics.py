@@ -12,7 +12,7 @@ from topicloom.operators.moving_centres import MovingCentres
 from topicloom.operators.posts import eligible, in_clusters, is_eligible
 from topicloom.operators.stored_vectors import usable_vectors
 from topicloom.plans.loading import load_router
-from topicloom.plans.refresh import save_centroids
+from topicloom.plans.saving import save_centroids
 from topicloom.settings import DIM, MODEL_VERSION, K
 from topicloom.sources.results import MOVING_CENTRES, POST_TOPICS
 from topicloom.sources.store import Draft, Store
