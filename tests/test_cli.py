@@ -8,6 +8,7 @@ import pytest
 from tests import made_up
 from topicloom import cli
 from topicloom.settings import Site, TopicSettings, VocabularyRule
+from topicloom.sources.database import DatabaseTables
 from topicloom.sources.tables import POSTS, QUESTIONS
 from topicloom.streaming.questions import read_answers
 from topicloom.streaming.runner import Feed
@@ -73,3 +74,25 @@ def test_a_stream_without_an_interval_drains_its_folder(run, store, tmp_path):
     made_up.write_rows(tmp_path / "inbox" / "a.parquet", QUESTIONS, asked)
     assert run("stream-answers", "--questions-folder", str(tmp_path / "inbox")) == 0
     assert read_answers(store).count() == 5
+
+
+def test_a_query_reads_the_store_under_the_given_model(run, spark, store, tmp_path, capsys):
+    model = ["--model-version", "fresh", "--k", "3"]
+    assert run("refresh", *model, "--dim", "16") == 0
+    sizes = json.loads(capsys.readouterr().out)["cluster_sizes"]
+    for name in ("cluster_centroids", "stream_centroids"):
+        assert run("query", name, *model, "--result", str(tmp_path / name)) == 0
+        centroids = spark.read.parquet(str(tmp_path / name)).orderBy("cluster_id").collect()
+        assert [(row.size, len(row.centroid)) for row in centroids] == [(n, 16) for n in sizes]
+    assert store.latest().number == 1
+
+
+def test_a_database_login_comes_from_the_environment(monkeypatch):
+    # The address and the password are made up for this test.
+    url = "jdbc:mysql://db.example/forum"
+    monkeypatch.delenv("TOPICLOOM_DB_USER", raising=False)
+    monkeypatch.setenv("TOPICLOOM_DB_PASSWORD", "made-up")
+    line = f"import-tables --store s --database {url} --table posts threads --column forum board"
+    assert cli.open_inputs(None, cli.build_parser().parse_args(line.split())) == DatabaseTables(
+        None, url, {"password": "made-up"}, {"posts": "threads"}, {"forum": "board"}
+    )

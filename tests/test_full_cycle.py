@@ -21,7 +21,7 @@ from topicloom.sources.tables import MODEL_TERMS, POST_EMBEDDINGS, POSTS
 
 @pytest.fixture
 def fresh_store(spark, data_dir):
-    return Archive(spark, data_dir).new_store()
+    return Archive.at(spark, data_dir).new_store()
 
 
 @pytest.fixture

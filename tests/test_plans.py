@@ -38,11 +38,11 @@ def shuffles(text: str) -> list[str]:
 
 @pytest.fixture(scope="module")
 def router(spark, made_up_dir):
-    return Archive(spark, made_up_dir).router()
+    return Archive.at(spark, made_up_dir).router()
 
 
 def test_routing_needs_no_shuffle_and_embeds_once(spark, made_up_dir, router, plan):
-    routed = router.route(Archive(spark, made_up_dir).read(QUESTIONS), "text")
+    routed = router.route(Archive.at(spark, made_up_dir).read(QUESTIONS), "text")
     text = plan(routed.where("known_terms > 0 AND distance < 1"))
     assert shuffles(text) == []
     assert text.count("embed_tokens(") == text.count("nearest_centroid(") == 1

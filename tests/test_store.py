@@ -95,6 +95,20 @@ def test_replacing_a_version_leaves_the_others_and_it_loads_alone(store, scores)
     assert len(of_version(store.read(SCORES), "a").inputFiles()) == 1
 
 
+def test_only_folders_that_no_kept_release_lists_are_superseded(store, scores):
+    with store.update() as first:
+        first.replace(SCORES, scores(("a", 1, 1)))
+        first.replace(OTHER, scores(("a", 1, 1)))
+    with store.update() as second:
+        second.replace(SCORES, scores(("a", 1, 2)))
+        second.upsert(OTHER, scores(("a", 2, 2)))
+    assert store.superseded(keep=1) == [f"{store.root}/{first.tables['scores'].whole}"]
+    assert store.superseded(keep=2) == store.superseded(keep=9) == []
+    assert_same_rows(store.release(1).read(SCORES), scores(("a", 1, 1)))
+    with pytest.raises(TopicloomError, match="must be kept"):
+        store.superseded(keep=0)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings: dict, chosen: list) -> SimpleNamespace:
         context = SimpleNamespace(

@@ -2,11 +2,13 @@
 
 import json
 import logging
+import os
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from inspect import getdoc
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from topicloom.errors import TopicloomError
@@ -15,13 +17,18 @@ from topicloom.options import add_options
 from topicloom.plans import clustering, documents, embedding, imports, ingest, refresh, topics
 from topicloom.plans.outcome import Outcome
 from topicloom.queries.catalogue import all_queries
+from topicloom.queries.inputs import Archive
 from topicloom.session import build_session
 from topicloom.settings import MODEL_VERSION, K
+from topicloom.sources.database import DatabaseTables
 from topicloom.sources.store import Store
-from topicloom.sources.tables import ParquetTables
+from topicloom.sources.tables import Inputs, ParquetTables
 from topicloom.streaming import crawls, posts, questions, serving
 from topicloom.streaming import topics as topic_streams
 
+# A database login comes from the environment, which keeps it out of process lists.
+LOGIN_VARIABLES = {"user": "TOPICLOOM_DB_USER", "password": "TOPICLOOM_DB_PASSWORD"}
+
 
 def ask(store: Store, text: str, model_version: str = MODEL_VERSION, k: int = K) -> None:
     """Show the nearest topic of one question, with its keywords and newest posts."""
@@ -30,6 +37,12 @@ def ask(store: Store, text: str, model_version: str = MODEL_VERSION, k: int = K)
     answer.drop("query_id").orderBy("rank").show(truncate=False)
 
 
+def list_superseded(store: Store, keep_releases: int = 10) -> None:
+    """Print the folders that none of the latest releases needs, for a retention tool to remove."""
+    for folder in store.superseded(keep_releases):
+        print(folder)
+
+
 # Each command calls its function with the store, and offers every further parameter as an option.
 COMMANDS: dict[str, Callable] = {
     "init": imports.start_empty,
@@ -49,6 +62,7 @@ COMMANDS: dict[str, Callable] = {
     "assign": clustering.assign_new_posts,
     "record-run": clustering.record_run,
     "publish-run": clustering.publish_run,
+    "centroids": topics.publish_centroids,
     "keywords": topics.extract_keywords,
     "map": topics.map_topics,
     "classify": topics.train_classifier,
@@ -66,6 +80,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-online-clusters": topic_streams.online_clusters,
     "stream-crawl-health": crawls.crawl_health,
     "serve": serving.serve,
+    "superseded": list_superseded,
 }
 
 
@@ -74,27 +89,23 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="topicloom", description="Topic discovery for forum archives.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add_command(name: str, description: str) -> ArgumentParser:
-        summary = description.partition("\n")[0]
-        command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--input", help="folder with the input tables as NAME.parquet")
-        command.add_argument("--result", help="new folder to write the resulting rows to")
+    def add_command(name: str, description: str, configured: Callable) -> ArgumentParser:
+        command = commands.add_parser(
+            name,
+            help=_first_line(description),
+            description=description,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
+        _add_locations(command, store_required=name in COMMANDS)
+        command.set_defaults(arguments=add_options(command, configured))
         return command
 
     for name, function in COMMANDS.items():
-        command = add_command(name, function.__doc__)
-        command.add_argument("--store", required=True, help="folder that the jobs publish into")
-        command.add_argument(
-            "--table",
-            nargs=2,
-            action="append",
-            default=[],
-            metavar=("NAME", "PATH"),
-            help="an input table that lies elsewhere",
-        )
-        command.set_defaults(arguments=add_options(command, function))
-    query = add_command("query", "Run a ready-made query on the input tables.")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
+        add_command(name, getdoc(function), function)
+    queries = all_queries()
+    listing = "".join(f"\n  {name}: {_first_line(getdoc(queries[name]))}" for name in queries)
+    query = add_command("query", f"Run a ready-made query, changing no table.\n{listing}", Archive)
+    query.add_argument("name", choices=queries, metavar="NAME")
     return parser
 
 
@@ -115,11 +126,41 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _first_line(text: str) -> str:
+    return text.partition("\n")[0]
+
+
+def _add_locations(command: ArgumentParser, store_required: bool) -> None:
+    locations = command.add_argument_group("locations")
+    inputs = locations.add_mutually_exclusive_group()
+    inputs.add_argument("--input", help="folder with the input tables as NAME.parquet")
+    inputs.add_argument("--database", metavar="URL", help="JDBC URL of the input tables")
+    pairs = {"nargs": 2, "action": "append", "default": []}
+    locations.add_argument(
+        "--table", metavar=("NAME", "PLACE"), help="a table's own path or database name", **pairs
+    )
+    locations.add_argument(
+        "--column", metavar=("THEIRS", "OURS"), help="a database column to rename", **pairs
+    )
+    locations.add_argument("--store", required=store_required, help="folder that jobs publish into")
+    locations.add_argument("--result", help="new folder to write the resulting rows to")
+
+
+def open_inputs(spark: SparkSession, options: Namespace) -> Inputs:
+    """The input tables that the options name."""
+    if options.database is None:
+        return ParquetTables(spark, options.input, dict(options.table))
+    login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
+    return DatabaseTables(spark, options.database, login, dict(options.table), dict(options.column))
+
+
 def _run(options: Namespace) -> DataFrame | None:
     spark = build_session(f"topicloom {options.command}")
+    inputs = open_inputs(spark, options)
     if options.command == "query":
-        return all_queries()[options.name](spark, options.input)
-    store = Store(ParquetTables(spark, options.input, dict(options.table)), options.store)
+        tables = Store(inputs, options.store).latest() if options.store else inputs
+        return all_queries()[options.name](spark, Archive(tables, **options.arguments(options)))
+    store = Store(inputs, options.store)
     result = COMMANDS[options.command](store, **options.arguments(options))
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -21,8 +21,8 @@ def join_hot_keys_apart(
 ) -> DataFrame:
     """An inner join with a lookup of any size, in which no much-used key crowds one task.
 
-    The lookup's rows that meet ``is_hot``, ``at_most`` so many, are broadcast. Only rows with one of
-    the other keys are shuffled. ``rows`` is read twice.
+    The lookup's rows that meet ``is_hot``, ``at_most`` so many, are broadcast. Only rows with one
+    of the other keys are shuffled. ``rows`` is read twice.
     """
     hot = broadcast_if_small(lookup.where(is_hot), at_most)
     others = rows.join(hot, key, "left_anti").join(lookup.where(~is_hot), key)

@@ -1,6 +1,5 @@
 """Jobs that give posts their vectors."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.vectors import parse_vector

@@ -1,7 +1,9 @@
-"""Ready-made queries: each takes ``(spark, data_dir)`` and runs with the default settings.
+"""Ready-made queries: each takes ``(spark, source)`` and returns a DataFrame.
 
-``data_dir`` holds the input tables as ``NAME.parquet`` and is only read. A query that runs a job
-lets it publish into a new store in the cluster's shared folder.
+``source`` is a folder with the input tables as ``NAME.parquet``. To look at a store, another model
+version or another number of topics, pass an :class:`~topicloom.queries.inputs.Archive` instead.
+Either is only read: a query that runs a job lets it publish into a new store in the cluster's
+shared folder.
 
 Where SQL can state what a query returns, the ``*_sql`` module beside it does so for DuckDB, and the
 tests compare the two.

@@ -12,8 +12,8 @@ from topicloom.operators.mixture import fit_mixture
 from topicloom.operators.posts import in_clusters, titles
 from topicloom.operators.projection import density_grid, with_coordinates
 from topicloom.plans import clustering, documents, refresh, topics
-from topicloom.queries.inputs import NEWEST_VERSION, Archive, empty_without_data
-from topicloom.settings import DIM, REPRESENTATIVES, K
+from topicloom.queries.inputs import NEWEST_VERSION, Archive, Source, empty_without_data
+from topicloom.settings import REPRESENTATIVES
 from topicloom.sources.scratch import checkpoint
 from topicloom.sources.tables import POSTS
 
@@ -23,121 +23,134 @@ SUBTOPICS = 5
 HELD_OUT_FROM = date(2024, 3, 18)
 
 
-def refresh_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_topics(spark: SparkSession, source: Source) -> DataFrame:
     """Every eligible post's topic, keywords and coordinates after one full cycle."""
-    return refresh.refresh_topics(Archive(spark, data_dir).new_store()).rows
+    archive = Archive.at(spark, source)
+    return refresh.refresh_topics(archive.new_store(), archive.settings).rows
 
 
-def fit_and_answer_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_and_answer_documents(spark: SparkSession, source: Source) -> DataFrame:
     """The topics of long documents, and of questions under the same new model."""
-    return documents.fit_and_answer_documents(Archive(spark, data_dir).new_store()).rows
+    return documents.fit_and_answer_documents(Archive.at(spark, source).new_store()).rows
 
 
-def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_embeddings(spark: SparkSession, source: Source) -> DataFrame:
     """New k-means labels for all usable vectors."""
-    return clustering.cluster_embeddings(Archive(spark, data_dir).new_store(), dim=DIM).rows
+    archive = Archive.at(spark, source)
+    return clustering.cluster_embeddings(
+        archive.new_store(), archive.model_version, archive.k, dim=archive.dim
+    ).rows
 
 
-def record_clustering_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_clustering_run(spark: SparkSession, source: Source) -> DataFrame:
     """The labels of a new twelve-topic trial run on the newest model, kept beside earlier runs."""
-    return clustering.record_run(Archive(spark, data_dir).new_store(), NEWEST_VERSION, 12).rows
+    return clustering.record_run(Archive.at(spark, source).new_store(), NEWEST_VERSION, 12).rows
 
 
-def cluster_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_tfidf(spark: SparkSession, source: Source) -> DataFrame:
     """New k-means labels for all eligible posts, straight from their TF-IDF weights."""
-    return clustering.cluster_tfidf(Archive(spark, data_dir).new_store()).rows
+    return clustering.cluster_tfidf(Archive.at(spark, source).new_store()).rows
 
 
-def recluster_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def recluster_warm_start(spark: SparkSession, source: Source) -> DataFrame:
     """Old and new labels when k-means starts from the stored clusters."""
-    return clustering.recluster(Archive(spark, data_dir).new_store(), dim=DIM).rows
+    archive = Archive.at(spark, source)
+    return clustering.recluster(
+        archive.new_store(), archive.model_version, archive.k, archive.dim
+    ).rows
 
 
 @empty_without_data(clustering.LABELLED_SCHEMA)
-def recluster_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
+def recluster_cosine(spark: SparkSession, source: Source) -> DataFrame:
     """Twelve clusters by cosine distance, the measure that routing uses."""
-    vectors = checkpoint(Archive(spark, data_dir).vectors())
-    return reclustering.cluster_by_cosine(vectors, COSINE_K, DIM)
+    archive = Archive.at(spark, source)
+    return reclustering.cluster_by_cosine(checkpoint(archive.vectors()), COSINE_K, archive.dim)
 
 
 @empty_without_data(
     "k int, cluster_id int, vectors bigint, size bigint, share double, inertia double,"
     " centre array<double>"
 )
-def choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def choose_k(spark: SparkSession, source: Source) -> DataFrame:
     """Fit and balance of 5, 8 and 12 clusters on the same vectors."""
-    vectors = checkpoint(Archive(spark, data_dir).vectors())
-    return reclustering.compare_ks(vectors, CANDIDATE_KS, DIM)
+    archive = Archive.at(spark, source)
+    return reclustering.compare_ks(checkpoint(archive.vectors()), CANDIDATE_KS, archive.dim)
 
 
-def split_subtopics(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_subtopics(spark: SparkSession, source: Source) -> DataFrame:
     """Up to five subtopics within every stored topic."""
-    members = checkpoint(Archive(spark, data_dir).vectors().where(in_clusters(K)))
-    return reclustering.split_topics(members, SUBTOPICS, DIM)
+    archive = Archive.at(spark, source)
+    members = checkpoint(archive.vectors().where(in_clusters(archive.k)))
+    return reclustering.split_topics(members, SUBTOPICS, archive.dim)
 
 
 @empty_without_data("id bigint, cluster_id int, memberships array<double>")
-def soft_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def soft_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Each post's probability for every topic of a Gaussian mixture."""
-    vectors = checkpoint(Archive(spark, data_dir).vectors().where(~is_zero("vector")))
-    soft = fit_mixture(vectors, K, DIM).memberships("vector")
+    archive = Archive.at(spark, source)
+    vectors = checkpoint(archive.vectors().where(~is_zero("vector")))
+    soft = fit_mixture(vectors, archive.k, archive.dim).memberships("vector")
     return vectors.select("id", soft.alias("soft")).select("id", "soft.*")
 
 
-def topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_mixtures(spark: SparkSession, source: Source) -> DataFrame:
     """Each eligible post as a mix of topics that are word distributions."""
-    return topics.learn_topic_mixtures(Archive(spark, data_dir).new_store()).rows
+    archive = Archive.at(spark, source)
+    return topics.learn_topic_mixtures(archive.new_store(), archive.k).rows
 
 
-def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """Each eligible post's topic and a confidence, learnt from text alone."""
-    return topics.train_classifier(Archive(spark, data_dir).new_store(), HELD_OUT_FROM).rows
+    archive = Archive.at(spark, source)
+    return topics.train_classifier(archive.new_store(), HELD_OUT_FROM, archive.k).rows
 
 
-def assign_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_new_posts(spark: SparkSession, source: Source) -> DataFrame:
     """The nearest existing topic of every eligible post that has no label."""
-    return clustering.assign_new_posts(Archive(spark, data_dir).new_store()).rows
+    archive = Archive.at(spark, source)
+    return clustering.assign_new_posts(archive.new_store(), archive.model_version, archive.k).rows
 
 
-def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_centroids(spark: SparkSession, source: Source) -> DataFrame:
     """Each cluster's size, mean vector and unit-length routing centroid."""
-    return Archive(spark, data_dir).centroids().to_frame(spark)
+    return Archive.at(spark, source).centroids().to_frame(spark)
 
 
-def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def centroid_distances(spark: SparkSession, source: Source) -> DataFrame:
     """The Euclidean distance from every usable vector to every cluster's mean."""
-    return distances_to_means(*Archive(spark, data_dir).vectors_and_centroids())
+    return distances_to_means(*Archive.at(spark, source).vectors_and_centroids())
 
 
-def cluster_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_representatives(spark: SparkSession, source: Source) -> DataFrame:
     """The titles of the three posts nearest each cluster's mean."""
-    archive = Archive(spark, data_dir)
+    archive = Archive.at(spark, source)
     vectors, centroids = archive.vectors_and_centroids()
     return representatives(vectors, centroids, titles(archive.read(POSTS)), REPRESENTATIVES)
 
 
-def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_quality(spark: SparkSession, source: Source) -> DataFrame:
     """How tight and how well separated each stored cluster is."""
-    return diagnostics.cluster_quality(*Archive(spark, data_dir).vectors_and_centroids())
+    return diagnostics.cluster_quality(*Archive.at(spark, source).vectors_and_centroids())
 
 
-def stale_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_labels(spark: SparkSession, source: Source) -> DataFrame:
     """The posts whose stored label is not the topic that routing would choose."""
-    return diagnostics.stale_labels(*Archive(spark, data_dir).vectors_and_centroids())
+    return diagnostics.stale_labels(*Archive.at(spark, source).vectors_and_centroids())
 
 
-def distance_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_quantiles_approx(spark: SparkSession, source: Source) -> DataFrame:
     """About how far each topic's posts lie from its centroid, as thresholds for outliers."""
-    return diagnostics.distance_quantiles(*Archive(spark, data_dir).vectors_and_centroids())
+    return diagnostics.distance_quantiles(*Archive.at(spark, source).vectors_and_centroids())
 
 
-def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_projection(spark: SparkSession, source: Source) -> DataFrame:
     """Two coordinates for every labelled vector, for a map of the clusters."""
-    return topics.map_topics(Archive(spark, data_dir).new_store(), dim=DIM).rows
+    archive = Archive.at(spark, source)
+    return topics.map_topics(archive.new_store(), archive.model_version, archive.dim).rows
 
 
 @empty_without_data("cell_x int, cell_y int, points bigint, top_cluster_id int, top_points bigint")
-def pca_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_density_grid(spark: SparkSession, source: Source) -> DataFrame:
     """The cluster map as a grid of counts, which can be drawn for any number of posts."""
-    labelled = Archive(spark, data_dir).vectors().where(F.col("cluster_id").isNotNull())
+    labelled = Archive.at(spark, source).vectors().where(F.col("cluster_id").isNotNull())
     return density_grid(with_coordinates(checkpoint(labelled)))

@@ -9,106 +9,106 @@ from topicloom.functions.times import parse_iso_timestamp
 from topicloom.operators import crawls, listings
 from topicloom.operators.merging import CONTENT
 from topicloom.plans import ingest
-from topicloom.queries.inputs import Archive
+from topicloom.queries.inputs import Archive, Source
 from topicloom.settings import Site
 from topicloom.sources.tables import CRAWL_RUNS, LISTING_PAGES, POST_UPDATES, POSTS
 
 
-def listing_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_entries(spark: SparkSession, source: Source) -> DataFrame:
     """The raw fields of every entry on the fetched pages."""
-    found = listings.listing_entries(_pages(spark, data_dir))
+    found = listings.listing_entries(_pages(spark, source))
     return found.select(*listings.SIGHTING_ORDER, "board", *ENTRY_FIELDS)
 
 
-def listing_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_posts(spark: SparkSession, source: Source) -> DataFrame:
     """Every entry with an id as a post: title, masked author, UTC time, links and ad flag."""
-    found = listings.sightings(listings.pages_with_posts(_pages(spark, data_dir)))
+    found = listings.sightings(listings.pages_with_posts(_pages(spark, source)))
     return found.select(*listings.SIGHTING_ORDER, "post_id", "board", *CONTENT)
 
 
-def listing_next_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_next_cursor(spark: SparkSession, source: Source) -> DataFrame:
     """The cursor from which each fetched page's listing continues."""
-    return _yields(spark, data_dir).select(*listings.PAGE, "next_cursor")
+    return _yields(spark, source).select(*listings.PAGE, "next_cursor")
 
 
-def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The rows saved from each page, with running and final totals per crawl."""
-    return crawls.ingest_counts(_yields(spark, data_dir))
+    return crawls.ingest_counts(_yields(spark, source))
 
 
-def ingest_quota(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_quota(spark: SparkSession, source: Source) -> DataFrame:
     """The pages that each crawl takes under its board order, quota, page cap and cursor rule."""
-    return crawls.taken_pages(_yields(spark, data_dir), Archive(spark, data_dir).read(CRAWL_RUNS))
+    return crawls.taken_pages(_yields(spark, source), Archive.at(spark, source).read(CRAWL_RUNS))
 
 
-def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_listings(spark: SparkSession, source: Source) -> DataFrame:
     """The posts table after all archived pages are merged into it."""
-    return ingest.ingest_listings(Archive(spark, data_dir).new_store()).rows
+    return ingest.ingest_listings(Archive.at(spark, source).new_store()).rows
 
 
-def ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_runs(spark: SparkSession, source: Source) -> DataFrame:
     """What each crawl takes, saves, inserts and updates when it is replayed."""
-    return ingest.ingest_runs(Archive(spark, data_dir).new_store()).rows
+    return ingest.ingest_runs(Archive.at(spark, source).new_store()).rows
 
 
-def crawl_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_saturation(spark: SparkSession, source: Source) -> DataFrame:
     """How many unseen posts each crawl still finds on each board."""
-    return crawls.saturation(_yields(spark, data_dir), Archive(spark, data_dir).read(POSTS))
+    return crawls.saturation(_yields(spark, source), Archive.at(spark, source).read(POSTS))
 
 
-def fetch_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_failure_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches in which a crawl was rate-limited or failing, and when it recovered."""
-    return crawls.failure_streaks(_pages(spark, data_dir))
+    return crawls.failure_streaks(_pages(spark, source))
 
 
-def ad_word_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_word_audit(spark: SparkSession, source: Source) -> DataFrame:
     """What each ad word flags per board, and how often it merely stands in a headline."""
-    return listings.ad_word_audit(_pages(spark, data_dir))
+    return listings.ad_word_audit(_pages(spark, source))
 
 
-def board_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_reach_approx(spark: SparkSession, source: Source) -> DataFrame:
     """About how many different posts the crawl sees per board and week, with totals."""
-    return crawls.board_reach(Archive(spark, data_dir).read(POST_UPDATES))
+    return crawls.board_reach(Archive.at(spark, source).read(POST_UPDATES))
 
 
-def extract_post_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_post_id(spark: SparkSession, source: Source) -> DataFrame:
     """Every entry's post id, or null, beside the two fields that it can come from."""
     post_id = entries.extract_post_id(F.col("fullname"), F.col("comments_href"))
-    return _per_entry(spark, data_dir, "fullname", "comments_href", post_id.alias("post_id"))
+    return _per_entry(spark, source, "fullname", "comments_href", post_id.alias("post_id"))
 
 
-def mask_author(spark: SparkSession, data_dir: str) -> DataFrame:
+def mask_author(spark: SparkSession, source: Source) -> DataFrame:
     """Every entry's author as a stable pseudonym."""
     masked = entries.mask_author(F.col("author"), Site())
-    return _per_entry(spark, data_dir, masked.alias("author_masked"))
+    return _per_entry(spark, source, masked.alias("author_masked"))
 
 
-def parse_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_created_at(spark: SparkSession, source: Source) -> DataFrame:
     """Every entry's time as the page gives it and in UTC, null where it is invalid."""
     created_at = parse_iso_timestamp("time_attr")
-    return _per_entry(spark, data_dir, "time_attr", created_at.alias("created_at"))
+    return _per_entry(spark, source, "time_attr", created_at.alias("created_at"))
 
 
-def resolve_post_url(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_post_url(spark: SparkSession, source: Source) -> DataFrame:
     """Every entry's link as the page gives it and as it is stored."""
     post_url = entries.resolve_post_url(F.col("href"), Site())
-    return _per_entry(spark, data_dir, "href", post_url.alias("post_url"))
+    return _per_entry(spark, source, "href", post_url.alias("post_url"))
 
 
-def flag_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_ads(spark: SparkSession, source: Source) -> DataFrame:
     """Every entry's title, and whether the entry counts as paid content."""
     is_ad = entries.flag_ad(F.col("entry_text"), Site())
-    return _per_entry(spark, data_dir, "title", is_ad.alias("is_ad"))
+    return _per_entry(spark, source, "title", is_ad.alias("is_ad"))
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Archive(spark, data_dir).read(LISTING_PAGES)
+def _pages(spark: SparkSession, source: Source) -> DataFrame:
+    return Archive.at(spark, source).read(LISTING_PAGES)
 
 
-def _yields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.distinct_page_yields(_pages(spark, data_dir))
+def _yields(spark: SparkSession, source: Source) -> DataFrame:
+    return listings.distinct_page_yields(_pages(spark, source))
 
 
-def _per_entry(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
-    shown = listings.shown_entries(_pages(spark, data_dir))
+def _per_entry(spark: SparkSession, source: Source, *columns: Column | str) -> DataFrame:
+    shown = listings.shown_entries(_pages(spark, source))
     return shown.select(*listings.SIGHTING_ORDER, *columns).distinct()

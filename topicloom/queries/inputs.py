@@ -1,29 +1,70 @@
-"""What the ready-made queries read, under the default model version and number of topics."""
+"""What the ready-made queries read, and under which model version and number of topics."""
 
 from collections.abc import Callable
-from functools import wraps
+from dataclasses import dataclass
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.errors import TooLittleData
 from topicloom.operators.centroids import Centroids
+from topicloom.operators.keywords import stored_keywords
 from topicloom.operators.routing import Router, asked_questions
-from topicloom.operators.text_models import TextModel, load_model, of_version
+from topicloom.operators.text_models import TextModel, load_model, model_shape, of_version
 from topicloom.plans.concurrency import side_by_side
 from topicloom.plans.loading import compute_centroids, load_vectors, training_texts
-from topicloom.settings import DIM, MODEL_VERSION, K
+from topicloom.settings import DIM, MODEL_VERSION, K, TopicSettings
 from topicloom.sources.scratch import checkpoint, fresh_folder
 from topicloom.sources.store import Store
-from topicloom.sources.tables import MODEL_TERMS, POSTS, QUESTIONS, ParquetTables
+from topicloom.sources.tables import (
+    CLUSTER_TOPICS,
+    MODEL_TERMS,
+    POST_EMBEDDINGS,
+    POSTS,
+    QUESTIONS,
+    Inputs,
+    ParquetTables,
+    Table,
+)
 
 # The model on which runs with different numbers of topics are tried and compared.
 NEWEST_VERSION = "tfidf_svd_v3"
 
-Query = Callable[[SparkSession, str], DataFrame]
 
+@dataclass(frozen=True)
+class Archive:
+    """Input tables or a store's release, with the views of them that many queries start from.
 
-class Archive(ParquetTables):
-    """The input tables of one folder, with the views of them that many queries start from."""
+    A stored vector is usable if it has ``vector_length`` numbers; by default, as many as the saved
+    model gives.
+    """
+
+    tables: Inputs
+    model_version: str = MODEL_VERSION
+    k: int = K
+    vector_length: int | None = None
+
+    @classmethod
+    def at(cls, spark: SparkSession, source: "Source") -> "Archive":
+        """The archive itself, or the tables of a folder under the default settings."""
+        if isinstance(source, cls):
+            return source
+        return cls(ParquetTables(spark, source), vector_length=DIM)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.tables.spark
+
+    @property
+    def settings(self) -> TopicSettings:
+        return TopicSettings(self.model_version, self.k)
+
+    @cached_property
+    def dim(self) -> int:
+        return self.vector_length or model_shape(self.read(MODEL_TERMS), self.model_version)[1]
+
+    def read(self, table: Table) -> DataFrame:
+        return self.tables.read(table)
 
     def texts(self) -> DataFrame:
         return training_texts(self.read(POSTS))
@@ -31,29 +72,39 @@ class Archive(ParquetTables):
     def questions(self) -> DataFrame:
         return asked_questions(self.read(QUESTIONS))
 
+    def keywords(self) -> DataFrame:
+        return stored_keywords(self.read(CLUSTER_TOPICS), self.model_version, self.k)
+
     def saved_terms(self) -> DataFrame:
-        return of_version(self.read(MODEL_TERMS), MODEL_VERSION)
+        return of_version(self.read(MODEL_TERMS), self.model_version)
 
     def model(self) -> TextModel:
-        return load_model(self.read(MODEL_TERMS), MODEL_VERSION)
+        return load_model(self.read(MODEL_TERMS), self.model_version)
+
+    def embeddings(self) -> DataFrame:
+        return of_version(self.read(POST_EMBEDDINGS), self.model_version)
 
     def vectors(self, *post_columns: str) -> DataFrame:
-        return load_vectors(self, MODEL_VERSION, DIM, *post_columns)
+        return load_vectors(self, self.model_version, self.dim, *post_columns)
 
     def centroids(self) -> Centroids:
-        return compute_centroids(self, MODEL_VERSION, K, DIM)
+        return compute_centroids(self, self.model_version, self.k, self.dim)
 
     def vectors_and_centroids(self) -> tuple[DataFrame, Centroids]:
         """The usable vectors and their centroids, for the price of one join and one parse."""
         vectors = checkpoint(self.vectors())
-        return vectors, Centroids.of(vectors, K, DIM)
+        return vectors, Centroids.of(vectors, self.k, self.dim)
 
     def router(self) -> Router:
         return Router(*side_by_side(self.spark, self.model, self.centroids))
 
     def new_store(self) -> Store:
-        """An empty store on top of these tables."""
-        return Store(self, fresh_folder(self.spark))
+        """An empty store on top of these tables, so that a job leaves them as they are."""
+        return Store(self.tables, fresh_folder(self.spark))
+
+
+Source = str | Archive
+Query = Callable[[SparkSession, Source], DataFrame]
 
 
 def empty_without_data(columns: str) -> Callable[[Query], Query]:
@@ -61,9 +112,9 @@ def empty_without_data(columns: str) -> Callable[[Query], Query]:
 
     def decorate(query: Query) -> Query:
         @wraps(query)
-        def guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+        def guarded(spark: SparkSession, source: Source) -> DataFrame:
             try:
-                return query(spark, data_dir)
+                return query(spark, source)
             except TooLittleData:
                 return spark.createDataFrame([], columns)
 

@@ -6,83 +6,82 @@ from pyspark.sql import functions as F
 from topicloom.functions import entries, text
 from topicloom.operators import merging, posts
 from topicloom.operators.stored_vectors import readable_vectors
-from topicloom.operators.text_models import of_version
 from topicloom.plans import clustering, imports, ingest
-from topicloom.queries.inputs import NEWEST_VERSION, Archive
-from topicloom.settings import DIM, MODEL_VERSION, K, Site
-from topicloom.sources.tables import POST_EMBEDDINGS, POST_UPDATES, POSTS
+from topicloom.queries.inputs import NEWEST_VERSION, Archive, Source
+from topicloom.settings import Site
+from topicloom.sources.tables import POST_UPDATES, POSTS
 
 WORKING_SET = 2000
 
 
-def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_posts(spark: SparkSession, source: Source) -> DataFrame:
     """The posts table after all parsed sightings are merged into it."""
-    return ingest.upsert_posts(Archive(spark, data_dir).new_store()).rows
+    return ingest.upsert_posts(Archive.at(spark, source).new_store()).rows
 
 
-def post_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_edit_history(spark: SparkSession, source: Source) -> DataFrame:
     """The versions of each post that upserts overwrite, with the time each was current."""
-    return merging.edit_history(Archive(spark, data_dir).read(POST_UPDATES))
+    return merging.edit_history(Archive.at(spark, source).read(POST_UPDATES))
 
 
-def backfill_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_clean_text(spark: SparkSession, source: Source) -> DataFrame:
     """Every post's text after those that lacked one have been cleaned."""
-    filled = ingest.backfill_clean_text(Archive(spark, data_dir).new_store()).rows
+    filled = ingest.backfill_clean_text(Archive.at(spark, source).new_store()).rows
     return filled.select("id", "clean_text", "backfilled")
 
 
-def reclean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reclean_posts(spark: SparkSession, source: Source) -> DataFrame:
     """The posts whose stored text still holds markup or is out of date, with the cleaned text."""
-    return posts.outdated_texts(_posts(spark, data_dir))
+    return posts.outdated_texts(_posts(spark, source))
 
 
-def eligible_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_posts(spark: SparkSession, source: Source) -> DataFrame:
     """The texts that models are fitted on: cleaned, and no ads."""
-    return Archive(spark, data_dir).texts()
+    return Archive.at(spark, source).texts()
 
 
-def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_posts(spark: SparkSession, source: Source) -> DataFrame:
     """The 2,000 most recently stored eligible posts: the working set of a quick refresh."""
-    return posts.working_set(_posts(spark, data_dir), WORKING_SET)
+    return posts.working_set(_posts(spark, source), WORKING_SET)
 
 
-def stage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Per board, how many posts have reached each stage from stored to labelled."""
-    archive = Archive(spark, data_dir)
-    embedded = readable_vectors(of_version(archive.read(POST_EMBEDDINGS), MODEL_VERSION), DIM)
-    return posts.stage_coverage(archive.read(POSTS), embedded, K)
+    archive = Archive.at(spark, source)
+    embedded = readable_vectors(archive.embeddings(), archive.dim)
+    return posts.stage_coverage(archive.read(POSTS), embedded, archive.k)
 
 
-def write_cluster_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_cluster_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Every post's label before and after the twelve-topic run of the newest model is published."""
-    return clustering.publish_run(Archive(spark, data_dir).new_store(), NEWEST_VERSION, 12).rows
+    return clustering.publish_run(Archive.at(spark, source).new_store(), NEWEST_VERSION, 12).rows
 
 
-def import_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_stored_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Counts for every column of fresh copies of the three stored tables."""
-    return imports.import_stored_tables(Archive(spark, data_dir).new_store()).rows
+    return imports.import_stored_tables(Archive.at(spark, source).new_store()).rows
 
 
-def compose_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def compose_text(spark: SparkSession, source: Source) -> DataFrame:
     """Every post's title and body as the one raw text that cleaning starts from."""
-    return _posts(spark, data_dir).select("id", text.compose_text("title", "body").alias("text"))
+    return _posts(spark, source).select("id", text.compose_text("title", "body").alias("text"))
 
 
-def normalize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_whitespace(spark: SparkSession, source: Source) -> DataFrame:
     """Every post's title on one line, with single spaces."""
-    return _posts(spark, data_dir).select("id", text.normalize_whitespace("title").alias("title"))
+    return _posts(spark, source).select("id", text.normalize_whitespace("title").alias("title"))
 
 
-def strip_markup(spark: SparkSession, data_dir: str) -> DataFrame:
+def strip_markup(spark: SparkSession, source: Source) -> DataFrame:
     """Every post's body without tags and links."""
-    return _posts(spark, data_dir).select("id", text.strip_markup("body").alias("body"))
+    return _posts(spark, source).select("id", text.strip_markup("body").alias("body"))
 
 
-def detect_image_url(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_image_url(spark: SparkSession, source: Source) -> DataFrame:
     """Every post's link, and the same link again if it points to an image."""
     image_url = entries.detect_image_url(F.col("post_url"), Site())
-    return _posts(spark, data_dir).select("id", "post_url", image_url.alias("image_url"))
+    return _posts(spark, source).select("id", "post_url", image_url.alias("image_url"))
 
 
-def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Archive(spark, data_dir).read(POSTS)
+def _posts(spark: SparkSession, source: Source) -> DataFrame:
+    return Archive.at(spark, source).read(POSTS)

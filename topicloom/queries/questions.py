@@ -6,64 +6,66 @@ from pyspark.sql import functions as F
 from topicloom.operators import diagnostics, routing, search
 from topicloom.operators.posts import titles
 from topicloom.plans import topics
-from topicloom.queries.inputs import Archive
+from topicloom.queries.inputs import Archive, Source
 from topicloom.settings import SIMILAR_POSTS
 from topicloom.sources.tables import POSTS
 
 POPULAR_QUESTIONS = 100
 
 
-def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_questions(spark: SparkSession, source: Source) -> DataFrame:
     """Each question's nearest topic, with that topic's size, keywords and five newest posts."""
-    return topics.answer_questions(Archive(spark, data_dir).new_store()).rows
+    archive = Archive.at(spark, source)
+    store = archive.new_store()
+    return topics.answer_questions(store, model_version=archive.model_version, k=archive.k).rows
 
 
-def embed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def embed_questions(spark: SparkSession, source: Source) -> DataFrame:
     """Every question's vector under the saved model."""
-    archive = Archive(spark, data_dir)
+    archive = Archive.at(spark, source)
     embedded = archive.model().embed(archive.questions(), "text")
     return embedded.select("query_id", "known_terms", "vector")
 
 
-def nearest_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_cluster(spark: SparkSession, source: Source) -> DataFrame:
     """Every question's nearest topic."""
-    archive = Archive(spark, data_dir)
+    archive = Archive.at(spark, source)
     return archive.router().route(archive.questions(), "text").drop("asked_at", "text")
 
 
-def question_cluster_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def question_cluster_distances(spark: SparkSession, source: Source) -> DataFrame:
     """All topics for every question, ranked by cosine distance."""
-    archive = Archive(spark, data_dir)
+    archive = Archive.at(spark, source)
     router = archive.router()
     embedded = router.model.embed(archive.questions(), "text")
     return embedded.select("query_id", F.inline(router.centroids.ranking("vector")))
 
 
-def topic_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_demand(spark: SparkSession, source: Source) -> DataFrame:
     """How often each topic is asked about, against how many posts it has."""
-    archive = Archive(spark, data_dir)
+    archive = Archive.at(spark, source)
     router = archive.router()
     return routing.topic_demand(router.route(archive.questions(), "text"), router.centroids)
 
 
-def weakly_answered_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def weakly_answered_questions(spark: SparkSession, source: Source) -> DataFrame:
     """The questions whose nearest topic is still a poor match: what the forum does not cover."""
-    archive = Archive(spark, data_dir)
+    archive = Archive.at(spark, source)
     vectors, centroids = archive.vectors_and_centroids()
     routed = routing.Router(archive.model(), centroids).route(archive.questions(), "text")
     weak = diagnostics.weak_matches(routed, vectors, centroids)
     return weak.select("query_id", "text", "known_terms", "cluster_id", "distance", "threshold")
 
 
-def popular_question_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_question_search(spark: SparkSession, source: Source) -> DataFrame:
     """The five most similar posts for each of the hundred most asked questions."""
-    archive = Archive(spark, data_dir)
+    archive = Archive.at(spark, source)
     popular = search.popular_questions(archive.questions(), archive.model(), POPULAR_QUESTIONS)
     return search.best_posts(popular, archive.vectors(), titles(archive.read(POSTS)), SIMILAR_POSTS)
 
 
-def search_posts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_posts_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Five closely matching posts for every question, without comparing all with all."""
-    archive = Archive(spark, data_dir)
+    archive = Archive.at(spark, source)
     asked = archive.questions()
     return search.close_posts(asked, archive.model(), archive.vectors(), SIMILAR_POSTS)

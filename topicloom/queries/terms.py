@@ -6,110 +6,104 @@ from topicloom.operators import keywords, terms, trends
 from topicloom.operators.centroids import Centroids, representatives
 from topicloom.operators.fitting import fit_vocabulary
 from topicloom.operators.posts import eligible, previews
-from topicloom.operators.text_models import of_version
 from topicloom.plans import topics
 from topicloom.plans.loading import load_corpus
-from topicloom.queries.inputs import Archive
-from topicloom.settings import (
-    KEYWORDS,
-    MODEL_VERSION,
-    REPRESENTATIVES,
-    SPARSE_VOCABULARY,
-    K,
-    VocabularyRule,
-)
+from topicloom.queries.inputs import Archive, Source
+from topicloom.settings import KEYWORDS, REPRESENTATIVES, SPARSE_VOCABULARY, VocabularyRule
 from topicloom.sources.scratch import checkpoint
-from topicloom.sources.tables import CLUSTER_TOPICS, POST_EMBEDDINGS, POSTS, STOP_WORDS
+from topicloom.sources.tables import POSTS, STOP_WORDS
 
 
-def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+def tokenize(spark: SparkSession, source: Source) -> DataFrame:
     """Every occurrence of a term in an eligible post, with its position among the post's tokens."""
-    archive = Archive(spark, data_dir)
+    archive = Archive.at(spark, source)
     return terms.occurrences(archive.texts(), archive.read(STOP_WORDS))
 
 
-def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_counts(spark: SparkSession, source: Source) -> DataFrame:
     """How often each term occurs in each eligible post."""
-    archive = Archive(spark, data_dir)
+    archive = Archive.at(spark, source)
     return terms.term_counts(archive.texts(), archive.read(STOP_WORDS))
 
 
-def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def vocabulary(spark: SparkSession, source: Source) -> DataFrame:
     """The terms that a new model would keep, with their inverse document frequencies."""
-    return _chosen_terms(Archive(spark, data_dir), VocabularyRule())
+    return _chosen_terms(Archive.at(spark, source), VocabularyRule())
 
 
-def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def idf_weights(spark: SparkSession, source: Source) -> DataFrame:
     """The weights of the terms that clustering straight on TF-IDF uses, however rare or common."""
-    return _chosen_terms(Archive(spark, data_dir), SPARSE_VOCABULARY).select("term", "df", "idf")
+    return _chosen_terms(Archive.at(spark, source), SPARSE_VOCABULARY).select("term", "df", "idf")
 
 
-def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def tfidf_weights(spark: SparkSession, source: Source) -> DataFrame:
     """The unit-length TF-IDF weights of all eligible posts under a freshly fitted vocabulary."""
-    corpus = load_corpus(Archive(spark, data_dir))
+    corpus = load_corpus(Archive.at(spark, source))
     return corpus.vocabulary.spell_out(corpus.weighed(), "vector").select("id", "term", "weight")
 
 
-def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def vocabulary_drift(spark: SparkSession, source: Source) -> DataFrame:
     """The saved vocabulary against the one a refit would choose, to tell whether one is due."""
-    archive = Archive(spark, data_dir)
+    archive = Archive.at(spark, source)
     return terms.vocabulary_drift(
         archive.texts(), archive.read(STOP_WORDS), archive.saved_terms(), VocabularyRule()
     )
 
 
-def frequent_terms_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_terms_approx(spark: SparkSession, source: Source) -> DataFrame:
     """The most frequent terms, as candidates for the stop list, without counting every term."""
-    archive = Archive(spark, data_dir)
+    archive = Archive.at(spark, source)
     return terms.frequent_terms(archive.texts(), archive.read(STOP_WORDS))
 
 
-def unknown_question_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_question_terms(spark: SparkSession, source: Source) -> DataFrame:
     """The words that users ask for but the saved model ignores."""
-    archive = Archive(spark, data_dir)
+    archive = Archive.at(spark, source)
     return terms.unknown_terms(
         archive.questions(), archive.texts(), archive.saved_terms(), archive.read(STOP_WORDS)
     )
 
 
-def rising_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def rising_terms(spark: SparkSession, source: Source) -> DataFrame:
     """Each topic's ten fastest-rising terms per week, known to a model or not."""
-    archive = Archive(spark, data_dir)
-    return trends.rising_terms(archive.read(POSTS), archive.read(STOP_WORDS), K, KEYWORDS)
+    archive = Archive.at(spark, source)
+    return trends.rising_terms(archive.read(POSTS), archive.read(STOP_WORDS), archive.k, KEYWORDS)
 
 
-def cluster_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_term_weights(spark: SparkSession, source: Source) -> DataFrame:
     """Each cluster's mean TF-IDF weight per term under the saved model."""
-    archive = Archive(spark, data_dir)
-    embeddings = of_version(archive.read(POST_EMBEDDINGS), MODEL_VERSION)
-    return keywords.cluster_term_weights(archive.read(POSTS), embeddings, archive.model(), K)
+    archive = Archive.at(spark, source)
+    return keywords.cluster_term_weights(
+        archive.read(POSTS), archive.embeddings(), archive.model(), archive.k
+    )
 
 
-def cluster_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_keywords(spark: SparkSession, source: Source) -> DataFrame:
     """Each cluster's ten heaviest terms as ranked rows, with their weights."""
-    ranked = keywords.top_terms(cluster_term_weights(spark, data_dir), KEYWORDS)
+    ranked = keywords.top_terms(cluster_term_weights(spark, source), KEYWORDS)
     return ranked.select("cluster_id", "rank", "term", "mean_weight")
 
 
-def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_keywords(spark: SparkSession, source: Source) -> DataFrame:
     """The keyword table after every cluster has been named anew."""
-    return topics.extract_keywords(Archive(spark, data_dir).new_store()).rows.drop("created_at")
+    archive = Archive.at(spark, source)
+    named = topics.extract_keywords(archive.new_store(), archive.model_version, archive.k)
+    return named.rows.drop("created_at")
 
 
-def keyword_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_fit(spark: SparkSession, source: Source) -> DataFrame:
     """How well each stored keyword still describes its topic, to tell when names are stale."""
-    archive = Archive(spark, data_dir)
-    stored = keywords.stored_keywords(archive.read(CLUSTER_TOPICS), MODEL_VERSION, K)
-    return keywords.keyword_fit(eligible(archive.read(POSTS)), stored, K)
+    archive = Archive.at(spark, source)
+    return keywords.keyword_fit(eligible(archive.read(POSTS)), archive.keywords(), archive.k)
 
 
-def tfidf_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
+def tfidf_representatives(spark: SparkSession, source: Source) -> DataFrame:
     """The three posts nearest each stored cluster's centre in sparse TF-IDF space."""
-    archive = Archive(spark, data_dir)
+    archive = Archive.at(spark, source)
     posts = eligible(archive.read(POSTS))
     corpus = fit_vocabulary(posts, archive.read(STOP_WORDS), SPARSE_VOCABULARY)
     vectors = checkpoint(corpus.weighed("cluster_id"))
-    centroids = Centroids.of(vectors, K, len(corpus.vocabulary))
+    centroids = Centroids.of(vectors, archive.k, len(corpus.vocabulary))
     return representatives(vectors, centroids, previews(posts), REPRESENTATIVES)
 
 

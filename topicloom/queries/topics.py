@@ -3,51 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.operators import keywords, routing, runs, trends
-from topicloom.queries.inputs import NEWEST_VERSION, Archive
-from topicloom.settings import MODEL_VERSION, RECENT_POSTS, K
+from topicloom.queries.inputs import NEWEST_VERSION, Archive, Source
+from topicloom.settings import RECENT_POSTS
 from topicloom.sources.tables import CLUSTER_LABELS, CLUSTER_TOPICS, POSTS
 
 
-def topic_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_overview(spark: SparkSession, source: Source) -> DataFrame:
     """One card per topic: its size, share, main board, last activity and keywords."""
-    archive = Archive(spark, data_dir)
-    names = keywords.stored_keywords(archive.read(CLUSTER_TOPICS), MODEL_VERSION, K)
-    return trends.topic_overview(archive.read(POSTS), names, K)
+    archive = Archive.at(spark, source)
+    return trends.topic_overview(archive.read(POSTS), archive.keywords(), archive.k)
 
 
-def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Each topic's daily volume against its previous week, so that bursts stand out."""
-    return trends.topic_trends(Archive(spark, data_dir).read(POSTS), K)
+    archive = Archive.at(spark, source)
+    return trends.topic_trends(archive.read(POSTS), archive.k)
 
 
-def board_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_topic_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Which topics each board covers, and how much more than the forum as a whole."""
-    return trends.board_topic_mix(Archive(spark, data_dir).read(POSTS), K)
+    archive = Archive.at(spark, source)
+    return trends.board_topic_mix(archive.read(POSTS), archive.k)
 
 
-def recent_cluster_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_cluster_posts(spark: SparkSession, source: Source) -> DataFrame:
     """The five newest posts of every cluster."""
-    return routing.recent_posts(Archive(spark, data_dir).read(POSTS), RECENT_POSTS)
+    return routing.recent_posts(Archive.at(spark, source).read(POSTS), RECENT_POSTS)
 
 
-def topic_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Every label of every clustering run with its stored keywords."""
-    archive = Archive(spark, data_dir)
+    archive = Archive.at(spark, source)
     return keywords.with_keywords(archive.read(CLUSTER_LABELS), archive.read(CLUSTER_TOPICS))
 
 
-def cluster_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_balance(spark: SparkSession, source: Source) -> DataFrame:
     """How evenly each clustering run spreads its posts."""
-    return runs.balance(Archive(spark, data_dir).read(CLUSTER_LABELS))
+    return runs.balance(Archive.at(spark, source).read(CLUSTER_LABELS))
 
 
-def cluster_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How the newest model's topics split and merge when k goes from 8 to 12."""
-    labels = Archive(spark, data_dir).read(CLUSTER_LABELS)
+    labels = Archive.at(spark, source).read(CLUSTER_LABELS)
     old, new = (runs.labels_of(labels, NEWEST_VERSION, k) for k in (8, 12))
     return runs.transitions(old, new)
 
 
-def clustering_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def clustering_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """How far the clustering runs agree across model versions and values of k."""
-    return runs.agreement(Archive(spark, data_dir).read(CLUSTER_LABELS))
+    return runs.agreement(Archive.at(spark, source).read(CLUSTER_LABELS))

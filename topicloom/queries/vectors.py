@@ -12,16 +12,16 @@ from topicloom.operators.runs import labels_of
 from topicloom.operators.scaling import local_frame
 from topicloom.plans import embedding, imports
 from topicloom.plans.loading import load_corpus
-from topicloom.queries.inputs import Archive, empty_without_data
-from topicloom.settings import DIM, MODEL_VERSION, SIMILAR_POSTS
+from topicloom.queries.inputs import Archive, Source, empty_without_data
+from topicloom.settings import DIM, SIMILAR_POSTS
 from topicloom.sources.scratch import checkpoint
 from topicloom.sources.tables import CLUSTER_LABELS, POST_EMBEDDINGS
 
 
 @empty_without_data("component int, singular_value double, loadings array<double>")
-def svd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def svd_fit(spark: SparkSession, source: Source) -> DataFrame:
     """The truncated SVD basis that turns TF-IDF weights into dense vectors."""
-    basis = fit_embedding(load_corpus(Archive(spark, data_dir)), DIM).basis
+    basis = fit_embedding(load_corpus(Archive.at(spark, source)), DIM).basis
     return local_frame(
         spark,
         component=np.arange(len(basis.components), dtype=np.int32),
@@ -30,69 +30,71 @@ def svd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def embed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def embed_posts(spark: SparkSession, source: Source) -> DataFrame:
     """Every eligible post's unit vector under a newly fitted and saved model."""
-    return embedding.embed_posts(Archive(spark, data_dir).new_store()).rows
+    archive = Archive.at(spark, source)
+    return embedding.embed_posts(archive.new_store(), archive.model_version).rows
 
 
-def word_vector_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_vector_embeddings(spark: SparkSession, source: Source) -> DataFrame:
     """Every eligible post's mean word vector, stored as another model version."""
-    return embedding.embed_with_word_vectors(Archive(spark, data_dir).new_store()).rows
+    return embedding.embed_with_word_vectors(Archive.at(spark, source).new_store()).rows
 
 
-def upsert_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_embeddings(spark: SparkSession, source: Source) -> DataFrame:
     """The vector table after all eligible posts are embedded again under the saved model."""
-    return embedding.upsert_embeddings(Archive(spark, data_dir).new_store()).rows
+    archive = Archive.at(spark, source)
+    return embedding.upsert_embeddings(archive.new_store(), archive.model_version).rows
 
 
-def import_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_vectors(spark: SparkSession, source: Source) -> DataFrame:
     """Every stored vector as a checked unit array, or the reason why it is set aside."""
-    checked = imports.import_vectors(Archive(spark, data_dir).new_store()).rows
+    checked = imports.import_vectors(Archive.at(spark, source).new_store()).rows
     return checked.select("post_row_id", "model_version", "status", "n_values", "norm", "vector")
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, source: Source) -> DataFrame:
     """Every model as it loads back after being saved under its version."""
-    return imports.import_models(Archive(spark, data_dir).new_store()).rows
+    return imports.import_models(Archive.at(spark, source).new_store()).rows
 
 
-def version_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_embeddings(spark: SparkSession, source: Source) -> DataFrame:
     """The usable vectors with their posts' titles, texts and labels."""
-    return Archive(spark, data_dir).vectors("title", "clean_text").fillna("", "title")
+    return Archive.at(spark, source).vectors("title", "clean_text").fillna("", "title")
 
 
-def labelled_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_embeddings(spark: SparkSession, source: Source) -> DataFrame:
     """The usable vectors under the labels of the ten-topic run, unmixed with other runs'."""
-    archive = Archive(spark, data_dir)
-    labels = labels_of(archive.read(CLUSTER_LABELS), MODEL_VERSION, 10)
+    archive = Archive.at(spark, source)
+    labels = labels_of(archive.read(CLUSTER_LABELS), archive.model_version, 10)
     return labels.join(archive.vectors("clean_text").drop("cluster_id"), "id")
 
 
-def vector_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_json(spark: SparkSession, source: Source) -> DataFrame:
     """Every readable stored vector as uniform JSON text with its true length, fit for export."""
-    return _readable(spark, data_dir).select(
+    return _readable(spark, source).select(
         *POST_EMBEDDINGS.key,
         F.size("vector").alias("dim"),
         F.to_json("vector").alias("vector_json"),
     )
 
 
-def l2_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+def l2_normalize(spark: SparkSession, source: Source) -> DataFrame:
     """Every readable stored vector at unit length, whatever its version, size or post."""
-    return _readable(spark, data_dir).withColumn("vector", vectors.l2_normalize("vector"))
+    return _readable(spark, source).withColumn("vector", vectors.l2_normalize("vector"))
 
 
-def vector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def vector_drift(spark: SparkSession, source: Source) -> DataFrame:
     """How far each stored vector is from what the saved model gives today."""
-    archive = Archive(spark, data_dir)
+    archive = Archive.at(spark, source)
     return stored_vectors.vector_drift(archive.vectors("clean_text"), archive.model())
 
 
-def related_posts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_posts_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Five closely related posts for every embedded post."""
-    nonzero = Archive(spark, data_dir).vectors().where(~vectors.is_zero("vector"))
+    nonzero = Archive.at(spark, source).vectors().where(~vectors.is_zero("vector"))
     return neighbours.related_posts(checkpoint(nonzero.select("id", "vector")), SIMILAR_POSTS)
 
 
-def _readable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_vectors.readable_vectors(Archive(spark, data_dir).read(POST_EMBEDDINGS))
+def _readable(spark: SparkSession, source: Source) -> DataFrame:
+    return stored_vectors.readable_vectors(Archive.at(spark, source).read(POST_EMBEDDINGS))

@@ -23,7 +23,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.errors import ConcurrentUpdate
+from topicloom.errors import ConcurrentUpdate, TopicloomError
 from topicloom.sources.files import Files
 from topicloom.sources.tables import Inputs, Table
 
@@ -46,6 +46,10 @@ class Folders:
     changes: list[str] = field(default_factory=list)
     published_in: int = 0
 
+    @property
+    def paths(self) -> list[str]:
+        return [path for path in (self.whole, *self.versions.values(), *self.changes) if path]
+
 
 def upsert(rows: DataFrame, changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """``rows`` with each of ``changes`` added, in place of the row that has its key."""
@@ -66,13 +70,27 @@ class Store:
         return self.latest().read(table)
 
     def latest(self) -> "Release":
-        number = self._latest_number()
+        return self.release(self._latest_number())
+
+    def release(self, number: int) -> "Release":
+        """The tables as they stood after a given release; 0 is the inputs alone."""
         if number == 0:
             return Release(self, 0, {}, {})
         listed = json.loads(self.files.read_text(self._release_path(number)))
         tables = {name: Folders(**folders) for name, folders in listed["tables"].items()}
         return Release(self, number, tables, listed["notes"])
 
+    def superseded(self, keep: int) -> list[str]:
+        """The folders that only releases before the last ``keep`` still list."""
+        if keep < 1:
+            raise TopicloomError("at least the latest release must be kept")
+        releases = [self.release(number) for number in range(1, self._latest_number() + 1)]
+        old, kept = (
+            {path for release in some for table in release.tables.values() for path in table.paths}
+            for some in (releases[:-keep], releases[-keep:])
+        )
+        return sorted(f"{self.root}/{path}" for path in old - kept)
+
     @contextmanager
     def update(self) -> Iterator["Draft"]:
         """Write any number of tables; they appear together if the block ends without error."""
@@ -150,6 +168,9 @@ class Release:
             rows = upsert(rows, self._newest(table, folders.changes), table.key)
         return rows.select(table.columns)
 
+    def stored_columns(self, table: Table) -> list[str]:
+        return self.store.inputs.stored_columns(table) if self._is_input(table) else table.columns
+
     def _is_input(self, table: Table) -> bool:
         return not table.derived and not self.has(table)
 
