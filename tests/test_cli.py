@@ -43,6 +43,7 @@ def test_options_fill_nested_settings():
         "settings": TopicSettings(k=12, vocabulary=VocabularyRule(max_terms=100)),
         "site": replace(Site(), mask_salt="pepper"),
         "retry_seconds": 60,
+        "max_delay": None,
     }
 
 

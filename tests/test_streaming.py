@@ -18,6 +18,7 @@ from topicloom.queries import posts_sql, streams, streams_sql
 from topicloom.settings import MODEL_VERSION, K, TopicSettings
 from topicloom.sources import results
 from topicloom.sources.files import Files
+from topicloom.sources.store import Store
 from topicloom.sources.tables import (
     LISTING_PAGES,
     POST_EMBEDDINGS,
@@ -182,8 +183,35 @@ def test_centres_follow_new_posts_while_old_ones_fade(spark, store, deliver):
     assert sum(row["sightings"] for row in result) == 3
 
 
-def question(query_id: int) -> dict:
-    return {"query_id": query_id, "asked_at": made_up.START, "text": "ab3 ab4"}
+def question(query_id: int, days: int = 0) -> dict:
+    return {"query_id": query_id, "asked_at": made_up.START + timedelta(days), "text": "ab3 ab4"}
+
+
+def test_a_bound_on_the_delay_empties_the_state_and_doubles_nothing(store, deliver):
+    first = [question(1), question(2, days=9), question(3, days=10)]
+    for rows in (first, [*first, question(4, days=9), question(5, days=1)]):
+        stream = questions.answer_questions(store, deliver(QUESTIONS, rows), max_delay="2 days")
+        stream.awaitTermination()
+    answered = questions.read_answers(store).where("rank = 1").collect()
+    assert sorted(row.query_id for row in answered) == [1, 2, 3, 4]
+    assert stream.lastProgress.stateOperators[0].numRowsTotal == 3
+
+
+@pytest.mark.parametrize(
+    "start, table, result",
+    [
+        (crawls.crawl_health, LISTING_PAGES, results.CRAWL_HEALTH),
+        (topics.online_clusters, POST_UPDATES, results.MOVING_CENTRES),
+    ],
+    ids=["crawl_health", "online_clusters"],
+)
+def test_a_generous_bound_on_the_delay_changes_nothing(store, deliver, start, table, result):
+    bounded, rows = Store(store.inputs, f"{store.root}-bounded"), made_up.odd_tables()[table.name]
+    for batch in (rows[::2], rows[1::2]):
+        feed = deliver(table, batch)
+        start(store, feed).awaitTermination()
+        start(bounded, feed, max_delay="60 days").awaitTermination()
+    assert_same_rows(bounded.read(result), store.read(result))
 
 
 def page(fetch_seq: int, board: str, title: str) -> dict:

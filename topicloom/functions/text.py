@@ -15,7 +15,7 @@ TAG_PATTERN = "<[^>]+>"
 LINK_PATTERN = f"http[^{WHITE_SPACE}]+"
 
 # A token is a maximal run of two or more letters, numbers or underscores.
-TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}+"
+TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
 def or_empty(text: Column | str) -> Column:

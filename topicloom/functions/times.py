@@ -5,30 +5,29 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What may follow the date in ISO 8601 extended format. The groups are hour, minute, second,
-# offset sign, offset hours and offset minutes.
-_CLOCK = (
-    r"(?:[Tt ]([01]\d|2[0-3]|24(?![\d:.,]*[1-9]))"
-    r"(?::([0-5]\d)(?::([0-5]\d(?:[.,]\d+)?))?)?"
-    r"(?:[Zz]|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?)?"
-)
-_ISO_TIMESTAMP = rf"\A\d{{4}}-\d\d-\d\d{_CLOCK}\z"
+# ISO 8601 extended format. The one group holds everything before the offset.
+_DATE = r"\d{4}-\d\d-\d\d"
+_CLOCK = r"(?:[01]\d|2[0-3]|24(?![\d:.,]*[1-9]))(?::[0-5]\d(?::[0-5]\d(?:[.,]\d+)?)?)?"
+_OFFSET = r"[Zz]|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
+_ISO_TIMESTAMP = rf"\A({_DATE}(?:\z|[Tt ]{_CLOCK}))(?:{_OFFSET})?\z"
 
 
 def parse_iso_timestamp(text: Column | str) -> Column:
     """An ISO 8601 date or date-time as UTC; null if invalid. No offset means UTC."""
+    # Once the form is checked, every field stands at a fixed place.
+    local = F.regexp_extract(text, _ISO_TIMESTAMP, 1)
+    zone = F.replace(F.substr(text, F.length(local) + 1), F.lit(":"))
 
-    def part(group: int) -> Column:
-        return F.regexp_extract(text, _ISO_TIMESTAMP, group)
+    def two_digits(part: Column, place: int) -> Column:
+        return F.concat(F.lit("0"), F.substring(part, place, 2)).try_cast("int")
 
-    def whole(group: int) -> Column:
-        return F.concat(F.lit("0"), part(group)).cast("int")
-
-    midnight = F.substring(part(0), 1, 10).try_cast("timestamp_ntz")
-    seconds = F.concat(F.lit("0"), F.translate(F.substring(part(3), 1, 9), ",", "."))
-    offset = F.when(part(4) == "-", -1).otherwise(1) * (whole(5) * 60 + whole(6))
+    midnight = F.substring(local, 1, 10).try_cast("timestamp_ntz")
+    seconds = F.concat(F.lit("0"), F.replace(F.substring(local, 18, 9), F.lit(","), F.lit(".")))
+    sign = F.when(zone.startswith("-"), -1).otherwise(1)
     moment = midnight + F.make_dt_interval(
-        hours=whole(1), mins=whole(2) - offset, secs=seconds.cast("decimal(18, 6)")
+        hours=two_digits(local, 12) - sign * two_digits(zone, 2),
+        mins=two_digits(local, 15) - sign * two_digits(zone, 4),
+        secs=seconds.cast("decimal(18, 6)"),
     )
     # An offset can push a date at either end of the calendar out of it.
     return moment + F.when(F.year(moment).between(1, 9999), F.make_dt_interval())
@@ -45,6 +44,11 @@ def hour_start(moment: Column) -> Column:
     return midnight + F.make_dt_interval(hours=F.hour(moment))
 
 
+def epoch_seconds(moment: Column) -> Column:
+    """The whole seconds from the start of 1970 to a timestamp."""
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+
+
 def utc_now() -> Column:
     """The present moment as a constant, so that a retried task writes the same stamp."""
     return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

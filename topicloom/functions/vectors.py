@@ -9,9 +9,6 @@ NORM_GUARD = 1e-12
 # Scores are compared at this many decimals, so that summation order cannot decide a tie.
 TIE_DECIMALS = 9
 
-# Spark's JSON reader ignores whatever follows the first array, so that is ruled out separately.
-_ENDS_WITH_ITS_ARRAY = r"\A[^\]]*+\][ \t\r\n]*+\z"
-
 
 def parse_vector(text: Column) -> Column:
     """The numbers in a non-empty JSON array of finite numbers; null for any other text."""
@@ -24,7 +21,9 @@ def readable_vector(text: Column, dim: int | None = None) -> Column:
     Exploding this parses each text once. A filter on the parsed column would parse it again for
     every condition that the optimiser pushes down.
     """
-    is_plain = text.rlike(_ENDS_WITH_ITS_ARRAY) & ~text.contains("null")
+    # Spark's JSON reader ignores whatever follows the first array, so that is ruled out apart.
+    first_array = F.concat(F.substring_index(text, "]", 1), F.lit("]"))
+    is_plain = (F.rtrim(text, F.lit(" \t\r\n")) == first_array) & ~text.contains("null")
 
     def is_readable(vector: Column) -> Column:
         # NaN sorts above infinity, so it fails the upper bound too.

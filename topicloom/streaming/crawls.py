@@ -11,7 +11,7 @@ from topicloom.sources.tables import LISTING_PAGES
 from topicloom.streaming.runner import Feed, once_each, publish_batches
 
 
-def crawl_health(store: Store, pages: Feed) -> StreamingQuery:
+def crawl_health(store: Store, pages: Feed, max_delay: str | None = None) -> StreamingQuery:
     """Count requests, failures, rate limits and saved rows per board and hour."""
 
     def write(draft: Draft, changed: DataFrame) -> None:
@@ -19,5 +19,5 @@ def crawl_health(store: Store, pages: Feed) -> StreamingQuery:
 
     yields = page_yields(pages.read(store.spark, LISTING_PAGES))
     requests = yields.select("fetch_seq", "board", "fetched_at", "status", "saved")
-    counts = hourly_health(once_each(requests, "fetch_seq"))
+    counts = hourly_health(once_each(requests, "fetch_seq", "fetched_at", max_delay))
     return publish_batches(counts, pages, store, "crawl_health", write)

@@ -1,20 +1,24 @@
 """What all streams share: their source, their trigger and an exactly-once step into the store.
 
-No stream sets a watermark, because a row may be days late and must still count. State therefore
-grows with the number of distinct keys, and is kept in RocksDB so that it can spill to disk.
+By default no stream sets a watermark, because a row may be days late and must still count. State
+then grows with the number of distinct keys, and is kept in RocksDB so that it can spill to disk.
 """
 
 import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from time import monotonic
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topicloom.functions.times import epoch_seconds
 from topicloom.operators.scaling import SHUFFLE_PARTITIONS
+from topicloom.plans.outcome import log_report
 from topicloom.sources.scratch import checkpoint
 from topicloom.sources.store import Draft, Store
 from topicloom.sources.tables import Table
@@ -49,15 +53,25 @@ class Feed:
         return spark.readStream.schema(table.schema).options(**limits).parquet(self.folder)
 
 
-def once_each(rows: DataFrame, key: str) -> DataFrame:
-    """The first arrival of each ``key``, for rows whose repeats are plain copies."""
+def once_each(rows: DataFrame, key: str, time: str, max_delay: str | None) -> DataFrame:
+    """The first arrival of each ``key``, for rows whose repeats are plain copies.
+
+    A ``max_delay`` such as '30 days' bounds the state: keys are forgotten, and rows ignored, once
+    their ``time`` lies that far behind the newest.
+    """
 
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
     # A stream drops duplicates only after its shuffle, where a flood of copies would hit one task.
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+    thinned = rows.mapInArrow(thin, rows.schema)
+    if max_delay is None:
+        return thinned.dropDuplicates([key])
+    # A watermark needs an instant, which a time without a zone is not.
+    timed = thinned.withColumn("_instant", F.timestamp_seconds(epoch_seconds(F.col(time))))
+    watched = timed.withWatermark("_instant", max_delay)
+    return watched.dropDuplicates([key, "_instant"]).drop("_instant")
 
 
 def for_each_batch(
@@ -71,9 +85,11 @@ def for_each_batch(
     """Start a stream whose progress is kept in the store, under ``name``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        started = monotonic()
         store.spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
         # Each use of a batch would update the stream's state again, so it is computed just once.
         handle(_in_session(store.spark, checkpoint(batch)), batch_id)
+        log_report(f"stream {name}", {"batch": batch_id}, started)
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     writer = (

@@ -68,6 +68,7 @@ def online_clusters(
     model_version: str = MODEL_VERSION,
     k: int = K,
     half_life_days: float = 7.0,
+    max_delay: str | None = None,
 ) -> StreamingQuery:
     """Let the stored topics' centres follow arriving posts, while older posts fade.
 
@@ -88,8 +89,8 @@ def online_clusters(
     daily = eligible(updates.read(store.spark, POST_UPDATES)).select(
         F.md5(F.to_json(F.struct("post_id", day, "clean_text"))).alias("sighting"),
         day.alias("day"),
+        day.cast("timestamp_ntz").alias("midnight"),
         "clean_text",
     )
-    return publish_batches(
-        once_each(daily, "sighting"), updates, store, "online_clusters", write, "append"
-    )
+    posts = once_each(daily, "sighting", "midnight", max_delay)
+    return publish_batches(posts, updates, store, "online_clusters", write, "append")
