@@ -70,6 +70,16 @@ def test_an_unknown_model_fails_with_one_clear_line(run, capsys):
     assert "no model is saved under the version 'missing'" in capsys.readouterr().err
 
 
+def test_a_missing_table_or_column_fails_with_one_clear_line(run, store, tmp_path, capsys):
+    narrow = str(tmp_path / "narrow")
+    assert run("backfill", "--table", "posts", narrow) == 1
+    assert "table posts cannot be read" in capsys.readouterr().err
+    store.read(POSTS).drop("body").write.parquet(narrow)
+    assert run("backfill", "--table", "posts", narrow) == 1
+    assert "table posts lacks the column(s) body" in capsys.readouterr().err
+    assert store.latest().number == 0
+
+
 def test_a_stream_without_an_interval_drains_its_folder(run, store, tmp_path):
     asked = [{"query_id": 1, "asked_at": made_up.START, "text": "ab3"}]
     made_up.write_rows(tmp_path / "inbox" / "a.parquet", QUESTIONS, asked)

@@ -306,6 +306,16 @@ def test_the_saved_classifier_predicts_alike_whatever_the_test_labels(store, sto
     assert_same_rows(again, outcome.rows.drop("role"))
 
 
+def test_a_classifier_without_labels_or_without_terms_still_answers(store_with, posts):
+    def predictions(changed: dict) -> set[tuple]:
+        store = store_with(posts=[post | changed for post in posts[:30]])
+        rows = topics.train_classifier(store, date(2024, 3, 18)).rows
+        return set(rows.select("predicted", "confidence").collect())
+
+    assert predictions({"cluster_id": None}) == {(None, None)}
+    assert predictions({"cluster_id": 2, "clean_text": "the !"}) == {(2, 1.0)}
+
+
 def test_word_vectors_are_a_version_like_any_other(spark, store):
     embedding.embed_with_word_vectors(store, "words", dim=16)
     clustering.cluster_embeddings(store, "words", k=9)

@@ -149,7 +149,7 @@ def _add_locations(command: ArgumentParser, store_required: bool) -> None:
 def open_inputs(spark: SparkSession, options: Namespace) -> Inputs:
     """The input tables that the options name."""
     if options.database is None:
-        return ParquetTables(spark, options.input, dict(options.table))
+        return ParquetTables(spark, options.input, dict(options.table), strict=True)
     login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
     return DatabaseTables(spark, options.database, login, dict(options.table), dict(options.column))
 

@@ -18,6 +18,9 @@ from topicloom.sources.scratch import checkpoint
 HTTP_RATE_LIMITED = 429
 LISTING = ["run_id", "board"]
 
+# How soon after its creation a post may be found, in seconds. The first is a usual crawl interval.
+DISCOVERY_LIMITS = {"within_5_minutes": 300, "within_1_hour": 3600, "within_1_day": 86400}
+
 # 2^14 registers estimate a distinct count to about 0.8%.
 REACH_SKETCH_BITS = 14
 
@@ -138,6 +141,29 @@ def hourly_health(yields: DataFrame) -> DataFrame:
     )
 
 
+def discovery_delay(updates: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per board: the ``new_posts`` first seen there, and how many were found within each limit.
+
+    A post's delay runs from the creation time shown at its first sighting to that sighting. Posts
+    that showed no time are counted as ``undated``.
+    """
+    delay = F.timestamp_diff("SECOND", "created_at", "seen_at")
+    in_time = (F.count_if(F.col("delay") <= most).alias(n) for n, most in DISCOVERY_LIMITS.items())
+    return (
+        updates.groupBy("post_id")
+        .agg(F.min_by(F.struct("board", delay.alias("delay")), "update_seq").alias("first"))
+        .join(posts.select("post_id"), "post_id", "left_anti")
+        .select("first.*")
+        .groupBy("board")
+        .agg(
+            F.count("*").alias("new_posts"),
+            F.count_if(F.col("delay").isNull()).alias("undated"),
+            *in_time,
+            F.avg("delay").alias("mean_delay_seconds"),
+        )
+    )
+
+
 def board_reach(updates: DataFrame) -> DataFrame:
     """Estimated distinct posts seen per board and week, with the totals over either and both.
 

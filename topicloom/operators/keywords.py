@@ -8,6 +8,7 @@ from topicloom.functions.vectors import comparable
 from topicloom.operators.posts import in_clusters
 from topicloom.operators.scaling import broadcast_if_small, cluster_ids, spread, top_n
 from topicloom.operators.text_models import TextModel, of_version
+from topicloom.sources.scratch import checkpoint
 
 TERM_SEPARATOR = ", "
 TOPIC = ["model_version", "k", "cluster_id"]
@@ -70,9 +71,11 @@ def keyword_fit(posts: DataFrame, keywords: DataFrame, k: int) -> DataFrame:
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("size"))
     listed = F.posexplode(F.split(F.nullif("top_terms", F.lit("")), TERM_SEPARATOR))
     named = keywords.select("cluster_id", listed.alias("index", "term"))
+    wanted = broadcast_if_small(named.select("term"), named.count())
     uses = (
         spread(members)
         .select("cluster_id", F.explode(F.array_distinct(tokens("clean_text"))).alias("term"))
+        .join(wanted, "term", "left_semi")
         .groupBy("cluster_id", "term")
         .agg(F.count("*").alias("posts"))
         .withColumn("anywhere", F.sum("posts").over(Window.partitionBy("term")))
@@ -93,6 +96,47 @@ def keyword_fit(posts: DataFrame, keywords: DataFrame, k: int) -> DataFrame:
     )
 
 
+def keyword_coherence(texts: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Whether each of the :func:`top_terms` turns up together with the rest of its cluster's.
+
+    Of all texts, whatever their label, ``posts`` hold the keyword and ``accompanied`` also another
+    of the same cluster. ``coherence`` is the normalised pointwise mutual information of those two
+    events: -1 if they never meet, 0 if only by chance, and 1 if neither occurs without the other.
+    """
+    named = checkpoint(ranked.select("cluster_id", "rank", "term"))
+    # A cluster has few keywords, so the texts collapse into a few combinations of them.
+    combinations = (
+        spread(texts)
+        .select("id", F.explode(F.array_distinct(tokens("clean_text"))).alias("term"))
+        .join(broadcast_if_small(named, named.count()), "term")
+        .groupBy("id", "cluster_id")
+        .agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+        .groupBy("cluster_id", "ranks")
+        .count()
+        .withColumn("with_any", F.sum("count").over(Window.partitionBy("cluster_id")))
+    )
+    in_company = F.when(F.size("ranks") > 1, F.col("count")).otherwise(0)
+    counts = (
+        combinations.withColumn("rank", F.explode("ranks"))
+        .groupBy("cluster_id", "rank", "with_any")
+        .agg(F.sum("count").alias("posts"), F.sum(in_company).alias("accompanied"))
+    )
+
+    size = texts.count()
+    own, both = F.col("posts") / size, F.col("accompanied") / size
+    others = (F.col("with_any") - F.col("posts") + F.col("accompanied")) / size
+    coherence = (
+        F.when(F.col("accompanied") == 0, -1.0)
+        .when(F.col("accompanied") == size, 1.0)
+        .otherwise(F.log(both / (own * others)) / -F.log(both))
+    )
+    return (
+        named.join(counts, ["cluster_id", "rank"], "left")
+        .fillna(0)
+        .select(*named.columns, "posts", "accompanied", coherence.alias("coherence"))
+    )
+
+
 def with_keywords(labels: DataFrame, topics: DataFrame) -> DataFrame:
     """Add to labels of any runs the ``top_terms`` of their own run, '' where there are none."""
     return labels.join(topics.select(*TOPIC, "top_terms"), TOPIC, "left").select(

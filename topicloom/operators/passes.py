@@ -89,18 +89,25 @@ def starting_samples(rows: DataFrame, wanted: int, width: int, seed: int) -> dic
     """
     energy = norm(F.col("vector.weight") if is_sparse(rows) else F.col("vector")) ** 2
     # Single precision drops the last bits of the sum, which depend on the order of adding.
-    totals = sorted(rows.groupBy("group").agg(F.count("*"), F.sum(energy).cast("float")).collect())
+    summary = F.count("*"), F.sum("energy").cast("float"), F.max("energy")
+    totals = sorted(rows.withColumn("energy", energy).groupBy("group").agg(*summary).collect())
     if not totals:
         return {}
-    groups, counts, energies = map(list, zip(*totals))
+    groups, counts, energies, peaks = map(list, zip(*totals))
 
     def of_own_group(values: list) -> Column:
         return F.map_from_arrays(F.lit(groups), F.lit(values))[F.col("group")]
 
-    share = F.greatest(1 / of_own_group(counts), F.try_divide(energy, of_own_group(energies)))
+    def chance(energy: Column) -> Column:
+        share = F.greatest(1 / of_own_group(counts), F.try_divide(energy, of_own_group(energies)))
+        return F.least(wanted * share, F.lit(1.0))
+
+    ticket = lottery("id", "start", seed)
     drawn = (
-        rows.withColumn("chance", F.least(wanted * share, F.lit(1.0)))
-        .where(lottery("id", "start", seed) < F.col("chance"))
+        # Most rows would lose even with the longest vector's chance, and need not be measured.
+        rows.where(ticket < chance(of_own_group(peaks)))
+        .withColumn("chance", chance(energy))
+        .where(ticket < F.col("chance"))
         .toArrow()
         .sort_by("id")
     )

@@ -66,6 +66,12 @@ def ad_word_audit(spark: SparkSession, source: Source) -> DataFrame:
     return listings.ad_word_audit(_pages(spark, source))
 
 
+def discovery_delay(spark: SparkSession, source: Source) -> DataFrame:
+    """How soon the crawl finds each board's new posts, to tell which boards need more visits."""
+    archive = Archive.at(spark, source)
+    return crawls.discovery_delay(archive.read(POST_UPDATES), archive.read(POSTS))
+
+
 def board_reach_approx(spark: SparkSession, source: Source) -> DataFrame:
     """About how many different posts the crawl sees per board and week, with totals."""
     return crawls.board_reach(Archive.at(spark, source).read(POST_UPDATES))

@@ -11,3 +11,13 @@ FETCH_FAILURE_STREAKS = """
           WINDOW w AS (PARTITION BY run_id, board ORDER BY fetch_seq))
     WHERE status IS DISTINCT FROM 200
     GROUP BY run_id, board, successes"""
+
+DISCOVERY_DELAY = """
+    SELECT board, count(*) AS new_posts, count(*) - count(delay) AS undated,
+           count(*) FILTER (delay <= 300) AS within_5_minutes,
+           count(*) FILTER (delay <= 3600) AS within_1_hour,
+           count(*) FILTER (delay <= 86400) AS within_1_day, avg(delay) AS mean_delay_seconds
+    FROM (SELECT board, date_sub('second', created_at, seen_at) AS delay FROM post_updates
+          WHERE post_id NOT IN (SELECT post_id FROM posts)
+          QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY update_seq) = 1)
+    GROUP BY board"""

@@ -97,6 +97,12 @@ def keyword_fit(spark: SparkSession, source: Source) -> DataFrame:
     return keywords.keyword_fit(eligible(archive.read(POSTS)), archive.keywords(), archive.k)
 
 
+def keyword_coherence(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each topic's keywords occur together, to score topics without any true labels."""
+    texts = Archive.at(spark, source).texts()
+    return keywords.keyword_coherence(texts, cluster_keywords(spark, source))
+
+
 def tfidf_representatives(spark: SparkSession, source: Source) -> DataFrame:
     """The three posts nearest each stored cluster's centre in sparse TF-IDF space."""
     archive = Archive.at(spark, source)

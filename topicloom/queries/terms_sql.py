@@ -101,6 +101,19 @@ KEYWORD_FIT = f"""
     FROM named LEFT JOIN uses USING (term) LEFT JOIN sizes USING (cluster_id)
     GROUP BY cluster_id, rank, term, size"""
 
+KEYWORD_COHERENCE = f"""
+    WITH named AS ({CLUSTER_KEYWORDS}),
+    uses AS (SELECT id, cluster_id, term AS used FROM ({TERM_COUNTS}) JOIN named USING (term)),
+    events AS (
+        SELECT cluster_id, rank, term, bool_or(used = term) AS own, bool_or(used <> term) AS other
+        FROM named LEFT JOIN uses USING (cluster_id) GROUP BY cluster_id, rank, term, id)
+    SELECT cluster_id, rank, term, count(*) FILTER (own) AS posts,
+           count(*) FILTER (own AND other) AS accompanied,
+           CASE accompanied WHEN 0 THEN -1 WHEN n THEN 1
+                ELSE ln(accompanied * n / (posts * count(*) FILTER (other))) / ln(n / accompanied)
+           END AS coherence
+    FROM (SELECT *, {_POST_COUNT} AS n FROM events) GROUP BY cluster_id, rank, term, n"""
+
 _SPARSE_TERMS = f"FROM ({_TERM_STATISTICS}) ORDER BY total DESC, term LIMIT 3000"
 
 IDF_WEIGHTS = f"SELECT term, df, idf FROM ({_SPARSE_TERMS})"

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.errors import BadTable
@@ -118,11 +119,15 @@ class Inputs(Tables, Protocol):
 
 @dataclass(frozen=True)
 class ParquetTables:
-    """Tables kept as ``NAME.parquet`` in one folder, or each at a path of its own."""
+    """Tables kept as ``NAME.parquet`` in one folder, or each at a path of its own.
+
+    Spark reads a column that the files lack as nulls. A ``strict`` read rules that out first.
+    """
 
     spark: SparkSession
     folder: str | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
+    strict: bool = False
 
     def location(self, table: Table) -> str:
         if table.name in self.paths:
@@ -132,7 +137,12 @@ class ParquetTables:
         return f"{self.folder}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
+        if self.strict:
+            table.require_columns(self.stored_columns(table))
         return self.spark.read.schema(table.schema).parquet(self.location(table))
 
     def stored_columns(self, table: Table) -> list[str]:
-        return self.spark.read.parquet(self.location(table)).columns
+        try:
+            return self.spark.read.parquet(self.location(table)).columns
+        except AnalysisException as error:
+            raise BadTable(f"table {table.name} cannot be read: {error}") from error
