@@ -6,9 +6,10 @@ import pytest
 
 from topicloom.operators import scaling
 from topicloom.operators.scaling import BROADCAST_ROWS, broadcast_if_small, spread
+from topicloom.plans.ingest import digest_pages
 from topicloom.queries import crawls, posts, terms, topics, vectors
 from topicloom.queries.inputs import Archive
-from topicloom.sources.tables import QUESTIONS
+from topicloom.sources.tables import LISTING_PAGES, QUESTIONS
 
 
 @pytest.fixture
@@ -64,6 +65,11 @@ def test_pages_are_parsed_once_and_before_any_shuffle(spark, made_up_dir, plan,
     assert "EqualTo(status,200)" in before_parsing
 
 
+def test_sightings_shrink_to_posts_before_their_only_shuffle(store, plan):
+    _, before_shuffle = plan(digest_pages(store.read(LISTING_PAGES))).split("Exchange")
+    assert "partial_max_by(" in before_shuffle and before_shuffle.count("scan_pages(") == 1
+
+
 def test_vectors_are_filtered_at_the_scan_and_parsed_once(spark, made_up_dir, plan):
     text = plan(vectors.version_embeddings(spark, made_up_dir))
     assert "EqualTo(model_version,tfidf_svd_v2)" in text

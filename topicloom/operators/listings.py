@@ -39,17 +39,7 @@ def page_yields(pages: DataFrame) -> DataFrame:
     An error page yields nothing, whatever it shows. Works on streams too.
     """
     listing = scan_listing(F.when(F.col("status") == HTTP_OK, F.col("html")))
-    post_ids = F.transform(
-        "listing.entries", lambda entry: extract_post_id(entry.fullname, entry.comments_href)
-    )
-    return (
-        spread(pages)
-        .withColumn("listing", listing)
-        .withColumn("post_ids", F.array_compact(post_ids))
-        .withColumn("saved", F.size("post_ids").cast("long"))
-        .withColumn("next_cursor", next_cursor(F.col("listing.next_href")))
-        .drop("html", "listing")
-    )
+    return _with_yield(spread(pages), listing).drop("entries")
 
 
 def distinct_page_yields(pages: DataFrame) -> DataFrame:
@@ -59,7 +49,7 @@ def distinct_page_yields(pages: DataFrame) -> DataFrame:
 
 def shown_entries(pages: DataFrame) -> DataFrame:
     """The raw fields of every entry on the fetched pages, once for each copy of its page."""
-    return _pages_with_entries(pages).where(F.col("position").isNotNull())
+    return _pages_with_entries(pages).where(~is_page_row())
 
 
 def listing_entries(pages: DataFrame) -> DataFrame:
@@ -68,13 +58,14 @@ def listing_entries(pages: DataFrame) -> DataFrame:
 
 
 def shown_posts(pages: DataFrame, site: Site = Site()) -> DataFrame:
-    """Every copy of a fetched page with each of its entries as a post. Works on streams too.
+    """For every copy of a fetched page, one row for the page itself and each entry as a post.
 
-    ``post_id`` is null for an entry without an id, and on the one row of a page without entries.
+    ``post_id`` is null on the page's own row and for an entry without an id. Works on streams too.
     """
     post_url = resolve_post_url(F.col("href"), site)
     return _pages_with_entries(pages).select(
         *PAGE,
+        "saved",
         "next_cursor",
         "position",
         extract_post_id(F.col("fullname"), F.col("comments_href")).alias("post_id"),
@@ -89,9 +80,9 @@ def shown_posts(pages: DataFrame, site: Site = Site()) -> DataFrame:
     )
 
 
-def pages_with_posts(pages: DataFrame, site: Site = Site()) -> DataFrame:
-    """:func:`shown_posts` with each page counted once."""
-    return shown_posts(pages, site).distinct()
+def is_page_row() -> Column:
+    """Whether a row of :func:`shown_posts` stands for the page and not for one of its entries."""
+    return F.col("position") == 0
 
 
 def sightings(pages_and_posts: DataFrame) -> DataFrame:
@@ -127,12 +118,24 @@ def ad_word_audit(pages: DataFrame, site: Site = Site()) -> DataFrame:
     )
 
 
+def _with_yield(pages: DataFrame, listing: Column) -> DataFrame:
+    post_ids = F.transform("entries", lambda e: extract_post_id(e.fullname, e.comments_href))
+    return (
+        pages.withColumn("listing", listing)
+        .withColumn("entries", F.col("listing.entries"))
+        .withColumn("post_ids", F.array_compact(post_ids))
+        .withColumn("saved", F.size("post_ids").cast("long"))
+        .withColumn("next_cursor", next_cursor(F.col("listing.next_href")))
+        .drop("html", "listing")
+    )
+
+
 def _pages_with_entries(pages: DataFrame) -> DataFrame:
+    """Each page at ``position`` 0, followed by its entries."""
+    page = [*PAGE, "saved", "next_cursor"]
+    rows = F.posexplode(F.concat(F.array(F.lit(None)), "entries")).alias("position", "entry")
     return (
-        spread(fetched(pages))
-        .select(*PAGE, scan_listing(F.col("html")).alias("listing"))
-        .select(*PAGE, "listing.*")
-        .withColumn("next_cursor", next_cursor(F.col("next_href")))
-        .select(*PAGE, "next_cursor", F.posexplode_outer("entries").alias("index", "entry"))
-        .select(*PAGE, "next_cursor", (F.col("index") + 1).alias("position"), "entry.*")
+        _with_yield(spread(fetched(pages)), scan_listing(F.col("html")))
+        .select(*page, rows)
+        .select(*page, "position", "entry.*")
     )

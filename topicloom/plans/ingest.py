@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.crawls import taken_pages
-from topicloom.operators.listings import PAGE, SIGHTING_ORDER, pages_with_posts, sightings
+from topicloom.operators.listings import PAGE, SIGHTING_ORDER, is_page_row, shown_posts, sightings
 from topicloom.operators.merging import Merge, digest, merge
 from topicloom.operators.posts import backfill
+from topicloom.plans.concurrency import side_by_side
 from topicloom.plans.outcome import Outcome, job
 from topicloom.settings import Site
 from topicloom.sources.scratch import checkpoint
@@ -14,18 +15,33 @@ from topicloom.sources.store import Draft, Store
 from topicloom.sources.tables import CRAWL_RUNS, LISTING_PAGES, POST_UPDATES, POSTS
 
 
-def digest_pages(pages: DataFrame, site: Site) -> DataFrame:
-    """One row for every post that the pages show, ready to be merged."""
-    return digest(sightings(pages_with_posts(pages, site)), SIGHTING_ORDER)
+def digest_pages(pages: DataFrame, site: Site = Site()) -> DataFrame:
+    """One row for every post that the pages show, and one for every ``page`` with its yield.
+
+    Both come out of the same aggregate, so no sighting is shuffled just to be counted.
+    """
+    page = F.when(is_page_row(), F.struct("fetch_seq", "saved")).alias("page")
+    return digest(shown_posts(pages, site), SIGHTING_ORDER, page)
+
+
+def merge_pages(posts: DataFrame, pages: DataFrame, site: Site) -> tuple[Merge, int]:
+    """Merge what the pages show into the posts, and count the rows saved, each page's once."""
+    digests = checkpoint(digest_pages(pages, site))
+    merged, (saved,) = side_by_side(
+        posts.sparkSession,
+        lambda: merge(posts, sightings(digests).drop("page")),
+        digests.agg(F.sum("page.saved")).first,
+    )
+    return merged, saved or 0
 
 
 @job()
 def ingest_listings(store: Store, site: Site = Site()) -> Outcome:
     """Turn all archived listing pages into posts and merge them into the posts table."""
     with store.update() as draft:
-        merged = merge(draft.read(POSTS), digest_pages(draft.read(LISTING_PAGES), site))
+        merged, saved = merge_pages(draft.read(POSTS), draft.read(LISTING_PAGES), site)
         _save(draft, merged)
-    return Outcome(draft.read(POSTS), merged.counts)
+    return Outcome(draft.read(POSTS), {"saved": saved, "sighted_posts": merged.sighted})
 
 
 @job()
@@ -36,11 +52,11 @@ def ingest_runs(store: Store, site: Site = Site()) -> Outcome:
     """
     with store.update() as draft:
         runs = draft.read(CRAWL_RUNS)
-        shown = checkpoint(pages_with_posts(draft.read(LISTING_PAGES), site))
-        yields = shown.groupBy(*PAGE, "next_cursor").agg(F.count("post_id").alias("saved"))
+        shown = checkpoint(shown_posts(draft.read(LISTING_PAGES), site))
+        yields = shown.where(is_page_row()).select(*PAGE, "saved", "next_cursor").distinct()
         taken = checkpoint(taken_pages(yields, runs))
         saved = sightings(shown).join(taken.select("fetch_seq"), "fetch_seq", "left_semi")
-        merged = merge(draft.read(POSTS), digest(saved, [*SIGHTING_ORDER, "run_id"]))
+        merged = merge(draft.read(POSTS), checkpoint(digest(saved, [*SIGHTING_ORDER, "run_id"])))
         _save(draft, merged)
 
     totals = taken.groupBy("run_id").agg(F.count("*").alias("pages"), F.sum("saved").alias("saved"))
@@ -52,16 +68,17 @@ def ingest_runs(store: Store, site: Site = Site()) -> Outcome:
         .fillna(0)
         .withColumn("updated", F.col("saved") - F.col("inserted"))
     )
-    return Outcome(per_run, merged.counts)
+    return Outcome(per_run, {"pages": taken.count(), "sighted_posts": merged.sighted})
 
 
 @job()
 def upsert_posts(store: Store) -> Outcome:
     """Merge the parsed sightings in ``post_updates`` into the posts table."""
     with store.update() as draft:
-        merged = merge(draft.read(POSTS), digest(draft.read(POST_UPDATES), ["update_seq"]))
+        digests = checkpoint(digest(draft.read(POST_UPDATES), ["update_seq"]))
+        merged = merge(draft.read(POSTS), digests)
         _save(draft, merged)
-    return Outcome(draft.read(POSTS), merged.counts)
+    return Outcome(draft.read(POSTS), {"sighted_posts": merged.sighted})
 
 
 @job()
@@ -76,4 +93,4 @@ def backfill_clean_text(store: Store, latest: int | None = None) -> Outcome:
 
 
 def _save(draft: Draft, merged: Merge) -> None:
-    draft.amend(POSTS, merged.posts, merged.changed, merged.counts["sighted_posts"])
+    draft.amend(POSTS, merged.posts, merged.changed, merged.sighted)

@@ -22,8 +22,8 @@ def listing_entries(spark: SparkSession, source: Source) -> DataFrame:
 
 def listing_posts(spark: SparkSession, source: Source) -> DataFrame:
     """Every entry with an id as a post: title, masked author, UTC time, links and ad flag."""
-    found = listings.sightings(listings.pages_with_posts(_pages(spark, source)))
-    return found.select(*listings.SIGHTING_ORDER, "post_id", "board", *CONTENT)
+    found = listings.sightings(listings.shown_posts(_pages(spark, source)))
+    return found.select(*listings.SIGHTING_ORDER, "post_id", "board", *CONTENT).distinct()
 
 
 def listing_next_cursor(spark: SparkSession, source: Source) -> DataFrame:
