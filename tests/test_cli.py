@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -60,6 +61,15 @@ def test_a_job_prints_its_report_and_writes_its_result(run, spark, tmp_path, cap
     assert [row.clean_text for row in spark.read.parquet(result).collect()] == ["x y"]
 
 
+def test_superseded_folders_are_listed_and_left_in_place(run, store, capsys):
+    assert run("keywords") == run("keywords") == 0
+    capsys.readouterr()
+    assert run("superseded", "--keep-releases", "1") == 0
+    (folder,) = capsys.readouterr().out.split()
+    assert folder.endswith(store.release(1).tables["cluster_topics"].whole)
+    assert Path(folder).is_dir()
+
+
 def test_ask_shows_the_topic(run, capsys):
     assert run("ask", "--text", "ab3 ab4") == 0
     assert "ab0, ab1" in capsys.readouterr().out

@@ -46,7 +46,7 @@ def test_routing_needs_no_shuffle_and_embeds_once(spark, made_up_dir, router, pl
     routed = router.route(Archive.at(spark, made_up_dir).read(QUESTIONS), "text")
     text = plan(routed.where("known_terms > 0 AND distance < 1"))
     assert shuffles(text) == []
-    assert text.count("embed_tokens(") == text.count("nearest_centroid(") == 1
+    assert text.count("ArrowEvalPython") == text.count("route_tokens(") == 1
 
 
 def test_terms_are_counted_without_a_shuffle(spark, made_up_dir, plan):

@@ -132,12 +132,16 @@ class Centroids:
 
         @batch_function("cluster_id int, distance double, size bigint")
         def nearest_centroid(vectors: pa.Array) -> pa.Array:
-            distances = self._cosine_distances(vectors)
-            best = first_least(distances)
-            return to_struct(cluster_id=best, distance=pick(distances, best), size=self.sizes[best])
+            return to_struct(**self.nearest_batch(vectors))
 
         return nearest_centroid(vector)
 
+    def nearest_batch(self, vectors: pa.ListArray) -> dict[str, np.ndarray]:
+        """The fields of :meth:`nearest`, for one batch inside a task."""
+        distances = self._cosine_distances(vectors)
+        best = first_least(distances)
+        return {"cluster_id": best, "distance": pick(distances, best), "size": self.sizes[best]}
+
     def ranking(self, vector: Column | str) -> Column:
         """Every ``cluster_id`` with its cosine ``distance`` and its ``rank``, nearest first."""
 

@@ -2,14 +2,17 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.functions.text import WHITE_SPACE
+from topicloom.functions.batches import batch_function
+from topicloom.functions.text import WHITE_SPACE, tokens
 from topicloom.operators.centroids import Centroids
+from topicloom.operators.matrices import to_struct
 from topicloom.operators.posts import in_clusters
 from topicloom.operators.scaling import broadcast_if_small, cluster_ids, top_n
-from topicloom.operators.text_models import TextModel
+from topicloom.operators.text_models import JoinedModel, TextModel
 
 # Lines that steer the prompt and are not questions.
 COMMANDS = (":help", ":pca", ":exit", ":quit", "exit", "quit")
@@ -40,9 +43,19 @@ class Router:
 
     def route(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``known_terms`` and the nearest topic's ``cluster_id``, ``distance`` and ``size``."""
-        embedded = self.model.embed(rows, text)
-        routed = embedded.withColumn("_nearest", self.centroids.nearest("vector"))
-        return routed.select(*rows.columns, "_nearest.*", "known_terms")
+        if isinstance(self.model, JoinedModel):
+            embedded = self.model.embed(rows, text)
+            routed = embedded.withColumn("_nearest", self.centroids.nearest("vector"))
+            return routed.select(*rows.columns, "_nearest.*", "known_terms")
+
+        # Done in one step, the vectors never have to leave the task's Python worker.
+        @batch_function("cluster_id int, distance double, size bigint, known_terms int")
+        def route_tokens(token_lists: pa.Array) -> pa.Array:
+            known_terms, vectors = self.model.embed_batch(token_lists)
+            return to_struct(**self.centroids.nearest_batch(vectors), known_terms=known_terms)
+
+        routed = rows.withColumn("_routed", route_tokens(tokens(text)))
+        return routed.select(*rows.columns, "_routed.*")
 
 
 def recent_posts(posts: DataFrame, n: int) -> DataFrame:

@@ -114,13 +114,17 @@ class InlineModel:
 
         @batch_function("known_terms int, vector array<double>")
         def embed_tokens(token_lists: pa.Array) -> pa.Array:
-            weights = self.vocabulary.weigh(token_lists)
-            known_terms = weights.lengths().astype(np.int32)
-            return to_struct(known_terms=known_terms, vector=self._unit_vectors(weights))
+            known_terms, vectors = self.embed_batch(token_lists)
+            return to_struct(known_terms=known_terms, vector=vectors)
 
         embedded = rows.withColumn("_embedded", embed_tokens(tokens(text)))
         return embedded.select(*rows.columns, "_embedded.*")
 
+    def embed_batch(self, token_lists: pa.ListArray) -> tuple[np.ndarray, pa.ListArray]:
+        """What :meth:`embed` adds, for one batch inside a task."""
+        weights = self.vocabulary.weigh(token_lists)
+        return weights.lengths().astype(np.int32), self._unit_vectors(weights)
+
     def project(self, weights: Column | str) -> Column:
         """The unit vector of a text that has been weighed already."""
 
