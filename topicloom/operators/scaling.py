@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 16 << 20
+# A key is hot from this many rows on. Beyond the hottest keys, none holds a ten-thousandth of them.
+HOT_KEY_ROWS = 500
+HOT_KEYS = 10_000
 SMALL_SCAN_BYTES_PER_CORE = 32 << 20
 
 
@@ -29,6 +33,60 @@ def join_hot_keys_apart(
     return rows.join(hot, key).unionByName(others)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a stored table is small enough to broadcast, in rows and in bytes."""
+    if table.count() > BROADCAST_ROWS:
+        return False
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_fits(table: DataFrame) -> DataFrame:
+    """Hint a broadcast if a stored table measures small enough; else leave it to shuffle."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join with a lookup of any size, dealing the rows of each hot key over all partitions.
+
+    ``spread_by`` tells the rows of one key apart. ``how`` is an inner or a left join of any kind.
+    Hot keys are found by a pass over ``rows``, unless ``counts`` already has each key's ``count``.
+    """
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    hot = F.broadcast(
+        counts.where(F.col("count") >= HOT_KEY_ROWS)
+        .orderBy(F.desc("count"), *keys)
+        .limit(HOT_KEYS)
+        .select(*keys, F.lit(shuffle_partitions(rows.sparkSession)).alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    repeated = lookup.join(hot, list(keys), "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """Join with a stored table: by broadcast if it measures small enough, else salted."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return join_salted(rows, table, keys, spread_by, how)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

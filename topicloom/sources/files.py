@@ -29,6 +29,9 @@ class Files:
         finally:
             stream.close()
 
+    def remove(self, path: str) -> None:
+        self._fs.delete(self._path(path), True)
+
     def publish(self, staged: str, target: str) -> bool:
         """Give a finished file or folder its final name. False means that the name is taken."""
         if not self.exists(target) and self._fs.rename(self._path(staged), self._path(target)):

@@ -8,8 +8,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.errors import TopicloomError
+from topicloom.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,3 +47,61 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet and continue from there.
+
+    Unlike a checkpoint, this lets later plans prune columns and push filters down. The files stay
+    for as long as the result may be read; tables that a job is done with belong in a ``Staging``.
+    """
+    return _written(rows, fresh_folder(rows.sparkSession))
+
+
+class Staging:
+    """A job's intermediate Parquet tables, which are removed when its ``with`` block ends.
+
+    Every table gets a new folder with a random name, and only those folders are ever removed.
+    """
+
+    def __init__(self):
+        self._tables: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> "Staging":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.free(*self._tables.values())
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and continue from the files."""
+        folder = fresh_folder(rows.sparkSession)
+        self._tables[folder] = rows
+        self._tables[folder] = _written(rows, folder)
+        return self._tables[folder]
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that nothing will read again. Those of other origin are left alone."""
+        for folder, own in list(self._tables.items()):
+            if any(own is table for table in tables):
+                Files(own.sparkSession, folder).remove(folder)
+                del self._tables[folder]
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each query's shuffle files as it ends, not at some later garbage collection.
+
+    A chain of staged steps then needs the disk of its largest step instead of their sum.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
