@@ -19,3 +19,7 @@ class TooLittleData(TopicloomError):
 
 class ConcurrentUpdate(TopicloomError):
     """Another job published the same table while this one was writing it."""
+
+
+class NotSettled(TopicloomError):
+    """A fit has used up its passes without reaching its tolerance."""

@@ -4,22 +4,16 @@ MLlib fits full covariances only, which at 128 dimensions are costly and need fa
 topic. Each expectation-maximisation step here is one pass that returns per-component sums.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.errors import NotSettled, TooLittleData
 from topicloom.functions.batches import batch_function
-from topicloom.operators.kmeans import (
-    MAX_ITERATIONS,
-    START_ROWS_PER_CLUSTER,
-    fit_kmeans,
-    random_start,
-)
+from topicloom.operators.kmeans import PATIENCE
 from topicloom.operators.matrices import (
     DenseRows,
     euclidean_distances,
@@ -29,12 +23,14 @@ from topicloom.operators.matrices import (
     to_matrix,
     to_struct,
 )
-from topicloom.operators.passes import Sample, add_each, fold, starting_samples
+from topicloom.operators.passes import add_each, fold
+from topicloom.operators.seeding import draw_candidates
 from topicloom.settings import SEED
 from topicloom.sources.scratch import cached
 
 VARIANCE_FLOOR = 1e-6
 STARTS = 10
+MAX_STEPS = 1000
 
 # A fit has settled when one more step would change the mean row's memberships by less than this.
 SETTLED_CHANGE = 0.01
@@ -79,47 +75,64 @@ class Mixture:
 
 
 def fit_mixture(vectors: DataFrame, k: int, dim: int, seed: int = SEED) -> Mixture:
-    """Fit ``k`` components to all rows, from the likeliest of several starts on a sample."""
+    """Fit ``k`` components. Several starts share each pass, and the likeliest on all rows wins."""
     with cached(vectors.select("id", F.lit(0).alias("group"), "vector")) as rows:
-        samples = starting_samples(rows, START_ROWS_PER_CLUSTER * k, dim, seed)
-        sample = samples[0].rows.dense() if samples else np.zeros((0, dim))
-        if len(np.unique(sample, axis=0)) < k:
-            # A full k-means finds the rare vectors that the sample lacks, or says there are none.
-            sample = np.vstack([sample, fit_kmeans(vectors, k, dim).means])
-
-        def over_all_rows(step: Callable) -> tuple:
-            return fold(rows, lambda batch: step(to_matrix(batch["vector"])), add_each)
-
+        candidates = draw_candidates(rows, k, dim, seed).get(0)
+        if candidates is None or len(candidates.centres) < k:
+            raise TooLittleData(f"fewer than {k} distinct vectors to cluster")
         rng = np.random.default_rng(seed)
-        starts = [_start(sample, k, rng) for _ in range(STARTS)]
-        trials = [_converge(start, lambda step: step(sample)) for start in starts]
-        start, _ = max(trials, key=lambda trial: trial[1])
-        # The sample only proposes a start: at least one estimate always comes from all rows.
-        *sums, _, _ = over_all_rows(partial(_step, start, None))
-        return _converge(Mixture.from_sums(*sums), over_all_rows)[0]
-
-
-def _start(sample: np.ndarray, k: int, rng: np.random.Generator) -> Mixture:
-    _, centres = random_start(Sample(DenseRows(sample), np.ones(len(sample))), k, rng)
-    labels = first_least(euclidean_distances(DenseRows(sample), centres))
-    return Mixture.from_sums(*_sums(sample, np.eye(k)[labels]))
+        runs = [_Run(candidates.reduced(k, rng)) for _ in range(STARTS)]
+        for _ in range(MAX_STEPS):
+            active = [run for run in runs if not run.settled]
+            if not active:
+                return max(runs, key=lambda run: run.likelihood).previous
+            for run, totals in zip(active, _step_all(rows, active)):
+                run.advance(*totals)
+            best = max(run.likelihood for run in runs)
+            runs = [run for run in runs if not run.is_out_of_reach(best)]
+    raise NotSettled(f"the mixture has not settled in {MAX_STEPS} steps")
+
+
+@dataclass
+class _Run:
+    """One start between two passes. Its first step gives each row to the nearest of ``centres``."""
+
+    centres: np.ndarray
+    mixture: Mixture | None = None
+    previous: Mixture | None = None
+    likelihood: float = -np.inf
+    gain: float = np.inf
+    settled: bool = False
+
+    def step(self, matrix: np.ndarray) -> tuple:
+        """A batch's per-component sums, its log-likelihood and its change of memberships."""
+        if self.mixture is None:
+            labels = first_least(euclidean_distances(DenseRows(matrix), self.centres))
+            return *_sums(matrix, np.eye(len(self.centres))[labels]), -np.inf, np.inf
+        posteriors, likelihood = self.mixture.posteriors(matrix)
+        before = self.previous.posteriors(matrix)[0] if self.previous else np.inf
+        return *_sums(matrix, posteriors), likelihood, np.abs(posteriors - before).sum()
+
+    def advance(self, weights, sums, squares, likelihood: float, change: float) -> None:
+        if self.mixture is not None:
+            # Single precision drops the last bits of the sum, which depend on the order of adding.
+            likelihood = float(np.float32(likelihood))
+            self.likelihood, self.gain = likelihood, max(likelihood - self.likelihood, 0.0)
+        if change <= SETTLED_CHANGE * weights.sum():
+            self.settled, self.gain = True, 0.0
+        else:
+            self.previous, self.mixture = self.mixture, Mixture.from_sums(weights, sums, squares)
 
+    def is_out_of_reach(self, best: float) -> bool:
+        return self.gain < np.inf and self.likelihood + PATIENCE * self.gain < best
 
-def _converge(mixture: Mixture, run: Callable[[Callable], tuple]) -> tuple[Mixture, float]:
-    """Step until the memberships settle. ``run`` applies one step to all rows and adds it up."""
-    previous = None
-    for _ in range(MAX_ITERATIONS):
-        weights, sums, squares, likelihood, change = run(partial(_step, mixture, previous))
-        if change <= SETTLED_CHANGE * weights.sum():
-            break
-        previous, mixture = mixture, Mixture.from_sums(weights, sums, squares)
-    return previous, likelihood
 
+def _step_all(rows: DataFrame, runs: list[_Run]) -> list[tuple]:
+    def summarise(batch: pa.RecordBatch) -> list[tuple]:
+        matrix = to_matrix(batch["vector"])
+        return [run.step(matrix) for run in runs]
 
-def _step(mixture: Mixture, previous: Mixture | None, matrix: np.ndarray) -> tuple:
-    posteriors, likelihood = mixture.posteriors(matrix)
-    before = previous.posteriors(matrix)[0] if previous else np.inf
-    return *_sums(matrix, posteriors), likelihood, np.abs(posteriors - before).sum()
+    return fold(rows, summarise, lambda left, right: list(map(add_each, left, right)))
 
 
 def _sums(matrix: np.ndarray, posteriors: np.ndarray) -> tuple:

@@ -2,19 +2,15 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 from functools import reduce
 from math import ceil
 from operator import add
 from typing import TypeVar
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.vectors import norm
-from topicloom.operators.matrices import Rows, is_sparse, to_rows
 from topicloom.operators.scaling import shuffle_partitions
 
 Summary = TypeVar("Summary")
@@ -29,6 +25,13 @@ def add_each(left: tuple, right: tuple) -> tuple:
     return tuple(map(add, left, right))
 
 
+def merge_by_key(merge: Callable[[Summary, Summary], Summary]) -> Callable[[dict, dict], dict]:
+    """Merge two mappings of summaries, with ``merge`` where both have a key."""
+    return lambda left, right: (
+        left | right | {key: merge(left[key], right[key]) for key in left.keys() & right.keys()}
+    )
+
+
 def fold(
     rows: DataFrame,
     summarise: Callable[[pa.RecordBatch], Summary],
@@ -72,46 +75,7 @@ def lottery(key: Column | str, purpose: str, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose} {seed}"), key), 11) / 2.0**53
 
 
-@dataclass(frozen=True)
-class Sample:
-    """Some vectors of a table, each with the number of rows that it stands for."""
-
-    rows: Rows
-    weights: np.ndarray
-
-
-def starting_samples(rows: DataFrame, wanted: int, width: int, seed: int) -> dict[int, Sample]:
-    """About ``wanted`` vectors of each ``group``, to choose where a fit on all rows starts.
-
-    Unusually long vectors are likelier to be drawn, since even a few can deserve a cluster; compare
-    Bachem et al., "Scalable k-means clustering via lightweight coresets" (2018). That at most
-    doubles the sample. The draw does not depend on how the rows are partitioned.
-    """
-    energy = norm(F.col("vector.weight") if is_sparse(rows) else F.col("vector")) ** 2
-    # Single precision drops the last bits of the sum, which depend on the order of adding.
-    summary = F.count("*"), F.sum("energy").cast("float"), F.max("energy")
-    totals = sorted(rows.withColumn("energy", energy).groupBy("group").agg(*summary).collect())
-    if not totals:
-        return {}
-    groups, counts, energies, peaks = map(list, zip(*totals))
-
-    def of_own_group(values: list) -> Column:
-        return F.map_from_arrays(F.lit(groups), F.lit(values))[F.col("group")]
-
-    def chance(energy: Column) -> Column:
-        share = F.greatest(1 / of_own_group(counts), F.try_divide(energy, of_own_group(energies)))
-        return F.least(wanted * share, F.lit(1.0))
-
-    ticket = lottery("id", "start", seed)
-    drawn = (
-        # Most rows would lose even with the longest vector's chance, and need not be measured.
-        rows.where(ticket < chance(of_own_group(peaks)))
-        .withColumn("chance", chance(energy))
-        .where(ticket < F.col("chance"))
-        .toArrow()
-        .sort_by("id")
-    )
-    vectors = to_rows(drawn["vector"].combine_chunks(), width)
-    places = {group: np.flatnonzero(drawn["group"].to_numpy() == group) for group in groups}
-    weights = 1 / drawn["chance"].to_numpy()
-    return {group: Sample(vectors.take(at), weights[at]) for group, at in places.items()}
+def lotteries(key: str, count: int, purpose: str, seed: int) -> Column:
+    """An array of ``count`` independent draws of :func:`lottery`."""
+    places = F.sequence(F.lit(1), F.lit(count))
+    return F.transform(places, lambda place: lottery(F.xxhash64(key, place), purpose, seed))
