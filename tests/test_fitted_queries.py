@@ -9,6 +9,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from tests import numerics
 from tests.checks import assert_same_rows, only, rows_of, sql_rows
 from tests.numerics import column
+from topicloom.operators import neighbours
 from topicloom.queries import clusters, questions, terms, vectors
 from topicloom.queries.questions_sql import EMBED_QUESTIONS
 
@@ -267,16 +268,31 @@ def assert_close_neighbours(result: list[dict], asked: dict, offered: list[dict]
     assert np.mean(hits) >= 0.88
 
 
-def test_related_posts(spark, data_dir, nonzero):
+@pytest.fixture
+def scored_pairs(spark, monkeypatch):
+    """Counts the similarities of queries and candidates that a search works out."""
+    pairs, compare = spark.sparkContext.accumulator(0), neighbours._matches
+
+    def counting(queries, candidates, n):
+        pairs.add(len(queries) * len(candidates))
+        return compare(queries, candidates, n)
+
+    monkeypatch.setattr(neighbours, "_matches", counting)
+    return pairs
+
+
+def test_related_posts(spark, data_dir, nonzero, scored_pairs):
     result = rows_of(vectors.related_posts_approx(spark, data_dir))
     asked = {row["id"]: row["vector"] for row in nonzero}
     matches = only(result, "id", "rank", "related_id", "similarity")
     assert_close_neighbours(matches, asked, nonzero, own=True)
+    assert 0 < scored_pairs.value < 0.6 * len(asked) * len(nonzero)
 
 
-def test_search_posts(spark, data_dir, nonzero):
+def test_search_posts(spark, data_dir, nonzero, scored_pairs):
     result = rows_of(questions.search_posts_approx(spark, data_dir))
     embedded = sql_rows(data_dir, EMBED_QUESTIONS)
     asked = {row["query_id"]: row["vector"] for row in embedded if any(row["vector"])}
     matches = only(result, "query_id", "rank", "id", "similarity")
     assert_close_neighbours(matches, asked, nonzero, own=False)
+    assert 0 < scored_pairs.value < 0.6 * len(asked) * len(nonzero)

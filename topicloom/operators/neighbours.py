@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.batches import batch_function
 from topicloom.functions.vectors import TIE_DECIMALS, comparable
 from topicloom.operators.matrices import to_lists, to_matrix, unit_rows
-from topicloom.operators.passes import fold, lottery
+from topicloom.operators.passes import lottery
 from topicloom.operators.scaling import broadcast_if_small, join_hot_keys_apart, top_n
 from topicloom.settings import SEED
 from topicloom.sources.scratch import checkpoint
@@ -33,14 +33,14 @@ _SCORES = 1 << 18
 class SearchSettings:
     """The trade between work and recall in :func:`approximate_neighbours`."""
 
-    # The share of true neighbours to find, measured on this many exactly answered queries.
+    # The share of true neighbours to find. It is measured on this share of the queries, up to so
+    # many, which are answered exactly.
     recall: float = 0.95
+    trial_share: float = 0.15
     trial_queries: int = 256
-    # Cells hold about the square root of the number of candidates, within these bounds.
-    min_cell: int = 256
-    max_cell: int = 4096
-    # Up to this many leaders travel with the tasks; more are searched through cells of their own.
-    inline_leaders: int = 8192
+    # There are about as many cells as a cell has candidates. Their leaders travel with the tasks,
+    # so beyond this many the cells grow instead.
+    max_leaders: int = 65_536
     # One comparison holds about this many rows of either side at most, however crowded its cell.
     tile: int = 8192
 
@@ -77,7 +77,8 @@ def approximate_neighbours(
     pool = top_n(_with_fingerprint(candidates), n, ["fingerprint"], ["id"]).select("id", "vector")
     # A query's chance of being a trial follows its copies. Few can be so common as to be certain.
     asked = distinct.agg(F.sum("copies")).first()[0] or 1
-    weighed = distinct.withColumn("chance", F.col("copies") * (settings.trial_queries / asked))
+    trials = min(settings.trial_queries, settings.trial_share * asked)
+    weighed = distinct.withColumn("chance", F.col("copies") * (trials / asked))
     found = _search(weighed.select("key", "vector", "chance"), checkpoint(pool), n, settings, seed)
     answers = checkpoint(found.join(weighed.select("key", "fingerprint", "chance"), "key"))
     is_hot, hot_answers = F.col("chance") > 1, n * settings.trial_queries
@@ -101,52 +102,44 @@ def _search(
 ) -> DataFrame:
     """Ranked matches for distinct queries, each with its ``chance`` of being answered exactly."""
     pool_size, first_id = pool.agg(F.count("*"), F.min("id")).first()
-    is_trial = lottery("key", "trial", seed) < F.col("chance")
+    (first_key,) = queries.agg(F.min("key")).first()
+    is_trial = (lottery("key", "trial", seed) < F.col("chance")) | (F.col("key") == first_key)
     trials, rest = queries.where(is_trial).toArrow(), queries.where(~is_trial)
     exact = checkpoint(exact_neighbours(trials, pool, n))
     if pool_size == 0 or rest.isEmpty():
         return exact
 
-    cell_size = max(min(isqrt(pool_size), settings.max_cell), settings.min_cell, 4 * n)
-    rate = 1 / cell_size if pool_size >= 4 * cell_size else 0
-    is_leader = (lottery("id", "leader", seed) < rate) | (F.col("id") == first_id)
-    leaders = checkpoint(pool.where(is_leader))
-    cells = _Cells(leaders, leaders.count(), settings, seed)
-    members = checkpoint(cells.assign(pool, "id", 1).withColumn("cell", F.col("cells")[0]))
-
-    # Queries skip cells that are too small to fill an answer, so each gets all its matches.
-    sizes = members.groupBy("cell").count().where(F.col("count") >= min(n, pool_size))
-    cells = cells.among(sizes)
-    visitors = checkpoint(cells.assign(rest, "key", cells.probes_needed(trials, exact, members, n)))
-    approximate = _compare_in_tiles(visitors, members, sizes, cells.count, n, settings.tile)
+    count = max(1, min(isqrt(pool_size), pool_size // n, settings.max_leaders))
+    # Twice the chance that is needed, so that only a few more than ``count`` rows are sorted.
+    ticket = F.when(F.col("id") == first_id, 0.0).otherwise(lottery("id", "leader", seed))
+    drawn = pool.where(ticket < 2 * count / pool_size).orderBy(ticket, "id").limit(count)
+    cells = _Cells(drawn.toArrow().sort_by("id"))
+    # Cells too small to fill an answer are dissolved, so that each query gets all its matches.
+    sizes = cells.members(pool).groupBy("cell").count()
+    cells = cells.among(sizes.where(F.col("count") >= min(n, pool_size)).toArrow()["cell"])
+    members = checkpoint(cells.members(pool))
+    probes = cells.probes_needed(trials, exact, members, n, settings.recall)
+    visitors = checkpoint(cells.assign(rest, probes))
+    approximate = _compare_in_tiles(visitors, members, len(cells.leaders), n, settings.tile)
     return _ranked(approximate, "key", n).unionByName(exact)
 
 
 @dataclass(frozen=True)
 class _Cells:
-    """At most ``count`` leaders, each the ``id`` and ``vector`` of one cell."""
+    """The leaders, each the ``id`` and ``vector`` of one cell."""
 
-    leaders: DataFrame
-    count: int
-    settings: SearchSettings
-    seed: int
+    leaders: pa.Table
 
-    def among(self, cells: DataFrame) -> "_Cells":
-        kept = self.leaders.join(cells.select(F.col("cell").alias("id")), "id", "left_semi")
-        return _Cells(checkpoint(kept), self.count, self.settings, self.seed)
+    def among(self, cells: pa.ChunkedArray) -> "_Cells":
+        return _Cells(self.leaders.filter(pc.is_in(self.leaders["id"], cells)))
 
-    def assign(self, rows: DataFrame, key: str, probes: int) -> DataFrame:
-        """Add to each row its ``probes`` nearest ``cells``."""
-        if self.count > self.settings.inline_leaders:
-            queries = rows.select(F.col(key).alias("query_id"), "vector")
-            found = approximate_neighbours(
-                queries, self.leaders, probes, self.settings, self.seed + 1
-            )
-            nearest = found.groupBy("query_id").agg(F.collect_list("id")).toDF(key, "cells")
-            return rows.join(nearest, key)
+    def members(self, pool: DataFrame) -> DataFrame:
+        """Add to each candidate the ``cell`` of its nearest leader."""
+        return self.assign(pool, 1).withColumn("cell", F.col("cells")[0])
 
-        leaders = self.leaders.toArrow().sort_by("id")
-        ids, directions = leaders["id"].to_numpy(), _units(leaders)
+    def assign(self, rows: DataFrame, probes: int) -> DataFrame:
+        """Add to each row its ``probes`` nearest ``cells``."""
+        ids, directions = self.leaders["id"].to_numpy(), _units(self.leaders)
 
         @batch_function("array<bigint>")
         def nearest_cells(vectors: pa.Array) -> pa.Array:
@@ -154,30 +147,25 @@ class _Cells:
 
         return rows.withColumn("cells", nearest_cells("vector"))
 
-    def probes_needed(self, trials: pa.Table, exact: DataFrame, members: DataFrame, n: int) -> int:
+    def probes_needed(
+        self, trials: pa.Table, exact: DataFrame, members: DataFrame, n: int, recall: float
+    ) -> int:
         """How many cells the trial queries must visit to meet enough of their true neighbours."""
-        bound = len(trials) * n
-        placed = members.join(broadcast_if_small(exact, bound), "id").select("key", "cell")
-        wanted = broadcast_if_small(placed.toDF("key", "id"), bound)
-        homes = self.leaders.join(wanted, "id").toArrow()
-        if len(homes) == 0:
-            return self.count
-        asked = _units(trials.take(pc.index_in(homes["key"], trials["key"])))
-        to_home = (asked * _units(homes)).sum(axis=1) + 10.0**-TIE_DECIMALS
-
-        def count_nearer(leaders: pa.RecordBatch) -> np.ndarray:
-            return (_units(pa.table(leaders)) @ asked.T > to_home).sum(axis=0)
-
-        nearer = fold(self.leaders, count_nearer)
-        return 1 + int(np.quantile(nearer, self.settings.recall, method="higher"))
+        placed = members.join(broadcast_if_small(exact, len(trials) * n), "id")
+        homes = placed.select("key", "cell").toArrow()
+        trial = pc.index_in(homes["key"], trials["key"]).to_numpy()
+        home = pc.index_in(homes["cell"], self.leaders["id"]).to_numpy()
+        cosines = (_units(trials) @ _units(self.leaders).T).round(TIE_DECIMALS)
+        nearer = [(cosines[own] > cosines[own, cell]).sum() for own, cell in zip(trial, home)]
+        return 1 + int(np.quantile(nearer, recall, method="higher"))
 
 
 def _compare_in_tiles(
-    visitors: DataFrame, members: DataFrame, sizes: DataFrame, cell_count: int, n: int, tile: int
+    visitors: DataFrame, members: DataFrame, cell_count: int, n: int, tile: int
 ) -> DataFrame:
     """Each visitor's best matches in each of its cells. A crowded cell is split on both sides."""
     visits = visitors.select("key", "vector", F.explode("cells").alias("cell"))
-    parts = F.ceil(F.col("count") / tile)
+    sizes, parts = members.groupBy("cell").count(), F.ceil(F.col("count") / tile)
     tiling = checkpoint(
         visits.groupBy("cell")
         .count()
