@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from topicloom.functions import entries, text, times, vectors
+from topicloom.functions import entries, markup, text, times, vectors
 from topicloom.functions.markup import ENTRY_FIELDS, scan_listing, scan_page
+from topicloom.operators.listings import page_yields
 from topicloom.settings import Site
 
 
@@ -140,3 +141,14 @@ def test_a_flood_of_broken_markup_is_scanned_in_linear_time(junk):
     started = time.process_time()
     assert len(scan_page('<div class="thing">' + junk * 200_000)[0]) == 1
     assert time.process_time() - started < 10
+
+
+def test_the_cursor_of_a_page_of_unclosed_entries_is_found_without_their_text(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("an entry's text was built")
+
+    monkeypatch.setattr(markup, "_text", refuse)
+    entry = '<div class="thing" data-fullname="t3_a"><a class="title">some words</a>'
+    html = entry * 2000 + '<span class="next-button"><a href="?after=t3_z">'
+    (page,) = page_yields(spark.createDataFrame([(200, html)], "status int, html string")).collect()
+    assert (page.saved, page.next_cursor) == (2000, "t3_z")

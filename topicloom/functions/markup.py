@@ -19,8 +19,6 @@ from pyspark.sql.pandas.types import from_arrow_type
 from topicloom.functions.batches import batch_function
 
 ENTRY_FIELDS = ("fullname", "title", "href", "author", "comments_href", "time_attr", "entry_text")
-_ENTRY = pa.struct([(name, pa.string()) for name in ENTRY_FIELDS])
-_LISTING = pa.struct([("entries", pa.list_(_ENTRY)), ("next_href", pa.string())])
 
 # The forum's CSS classes: of an entry, of the links inside it, and of the pager's forward button.
 ENTRY_CLASS = "thing"
@@ -47,13 +45,18 @@ _TAG = re.compile(r"<(/?)(?!script[\s/>]|style[\s/>])([a-z][^\s/>]*+)(.*)>", re.
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
-def scan_listing(html: Column) -> Column:
-    """A struct of a page's ``entries``, in document order, and its pager's ``next_href``."""
+def scan_listing(html: Column, fields: Sequence[str] = ENTRY_FIELDS) -> Column:
+    """A struct of a page's ``entries``, in document order, and its pager's ``next_href``.
 
-    @batch_function(from_arrow_type(_LISTING))
+    Only the entries' ``fields`` are built. The text of entries that are never closed is costly.
+    """
+    entry = pa.struct([(name, pa.string()) for name in fields])
+    listing = pa.struct([("entries", pa.list_(entry)), ("next_href", pa.string())])
+
+    @batch_function(from_arrow_type(listing))
     def scan_pages(pages: pa.Array) -> pa.Array:
         texts = (page.as_py().decode(errors="replace") for page in pages.fill_null(b""))
-        return pa.array(list(map(scan_page, texts)), _LISTING)
+        return pa.array([scan_page(text, fields) for text in texts], listing)
 
     # As bytes, a page that was cut off inside a character can still be read.
     return scan_pages(html.cast("binary"))
@@ -79,12 +82,12 @@ class _Element:
     parts: dict = field(default_factory=dict)
 
 
-def scan_page(html: str) -> tuple[list[tuple], str | None]:
-    """The values of ``ENTRY_FIELDS`` for each entry of one page, and the link to the next page."""
+def scan_page(html: str, fields: Sequence[str] = ENTRY_FIELDS) -> tuple[list[tuple], str | None]:
+    """The values of ``fields`` for each entry of one page, and the link to the next page."""
     pieces = _MARKUP.split(html)
     texts = [_decode(text) if "&" in text else text for text in pieces[::2]]
     containers = _containers(pieces[1::2])
-    entries = [_fields(entry, texts) for entry in containers if "entry" in entry.tag.roles]
+    entries = [_fields(own, texts, fields) for own in containers if "entry" in own.tag.roles]
     links = [pager.parts.get("link") for pager in containers if "pager" in pager.tag.roles]
     return entries, _attribute(next(filter(None, links), None), "href")
 
@@ -108,8 +111,9 @@ def _containers(markup: list[str]) -> list[_Element]:
                     containers.append(element)
                     enclosing.append(element)
                 else:
-                    for container in enclosing:
-                        container.parts.setdefault(role, element)
+                    for container in reversed(enclosing):
+                        if container.parts.setdefault(role, element) is not element:
+                            break
         while closes and depth[name]:
             ended, element = stack.pop()
             depth[ended] -= 1
@@ -162,14 +166,16 @@ def _text(element: _Element | None, texts: list[str], glue: str) -> str | None:
     return element and " ".join(glue.join(texts[element.start : element.end]).split())
 
 
-def _fields(entry: _Element, texts: list[str]) -> tuple:
-    title, author, comments = map(entry.parts.get, LINK_CLASSES)
-    return (
-        _attribute(entry, "data-fullname"),
-        _text(title, texts, ""),
-        _attribute(title, "href"),
-        _text(author, texts, ""),
-        _attribute(comments, "href"),
-        _attribute(entry.parts.get("time"), "datetime"),
-        _text(entry, texts, " "),
-    )
+def _fields(entry: _Element, texts: list[str], fields: Sequence[str]) -> tuple:
+    return tuple([_READERS[name](entry, texts) for name in fields])
+
+
+_READERS = {
+    "fullname": lambda entry, _: _attribute(entry, "data-fullname"),
+    "title": lambda entry, texts: _text(entry.parts.get("title"), texts, ""),
+    "href": lambda entry, _: _attribute(entry.parts.get("title"), "href"),
+    "author": lambda entry, texts: _text(entry.parts.get("author"), texts, ""),
+    "comments_href": lambda entry, _: _attribute(entry.parts.get("comments"), "href"),
+    "time_attr": lambda entry, _: _attribute(entry.parts.get("time"), "datetime"),
+    "entry_text": lambda entry, texts: _text(entry, texts, " "),
+}

@@ -4,6 +4,8 @@ A page may be archived twice. Copies are dropped after parsing, from the narrow
 HTML of a large archive is never shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from topicloom.functions.entries import (
     next_cursor,
     resolve_post_url,
 )
-from topicloom.functions.markup import scan_listing
+from topicloom.functions.markup import ENTRY_FIELDS, scan_listing
 from topicloom.functions.text import or_empty
 from topicloom.functions.times import parse_iso_timestamp
 from topicloom.operators.scaling import spread
@@ -27,6 +29,9 @@ PAGE = ["fetch_seq", "run_id", "board", "page_no"]
 # The order in which entries were seen, which also identifies one.
 SIGHTING_ORDER = ["fetch_seq", "position"]
 
+# The raw fields that a post's id comes from.
+ID_FIELDS = ("fullname", "comments_href")
+
 
 def fetched(pages: DataFrame) -> DataFrame:
     """The requests that were answered with a page."""
@@ -38,7 +43,7 @@ def page_yields(pages: DataFrame) -> DataFrame:
 
     An error page yields nothing, whatever it shows. Works on streams too.
     """
-    listing = scan_listing(F.when(F.col("status") == HTTP_OK, F.col("html")))
+    listing = scan_listing(F.when(F.col("status") == HTTP_OK, F.col("html")), ID_FIELDS)
     return _with_yield(spread(pages), listing).drop("entries")
 
 
@@ -47,9 +52,9 @@ def distinct_page_yields(pages: DataFrame) -> DataFrame:
     return page_yields(fetched(pages)).dropDuplicates(["fetch_seq"])
 
 
-def shown_entries(pages: DataFrame) -> DataFrame:
-    """The raw fields of every entry on the fetched pages, once for each copy of its page."""
-    return _pages_with_entries(pages).where(~is_page_row())
+def shown_entries(pages: DataFrame, fields: Sequence[str] = ENTRY_FIELDS) -> DataFrame:
+    """The raw ``fields`` of every entry on the fetched pages, once for each copy of its page."""
+    return _pages_with_entries(pages, fields).where(~is_page_row())
 
 
 def listing_entries(pages: DataFrame) -> DataFrame:
@@ -99,7 +104,7 @@ def ad_word_audit(pages: DataFrame, site: Site = Site()) -> DataFrame:
 
     # Entries with the same words collapse first: a board has only a handful of such combinations.
     combinations = (
-        shown_entries(pages)
+        shown_entries(pages, ["title", "entry_text"])
         .withColumns({"words": held_by("entry_text"), "title_words": held_by("title")})
         .dropDuplicates(SIGHTING_ORDER)
         .groupBy("board", "words", "title_words")
@@ -130,12 +135,13 @@ def _with_yield(pages: DataFrame, listing: Column) -> DataFrame:
     )
 
 
-def _pages_with_entries(pages: DataFrame) -> DataFrame:
+def _pages_with_entries(pages: DataFrame, fields: Sequence[str] = ENTRY_FIELDS) -> DataFrame:
     """Each page at ``position`` 0, followed by its entries."""
     page = [*PAGE, "saved", "next_cursor"]
+    fields = [name for name in ENTRY_FIELDS if name in (*ID_FIELDS, *fields)]
     rows = F.posexplode(F.concat(F.array(F.lit(None)), "entries")).alias("position", "entry")
     return (
-        _with_yield(spread(fetched(pages)), scan_listing(F.col("html")))
+        _with_yield(spread(fetched(pages)), scan_listing(F.col("html"), fields))
         .select(*page, rows)
         .select(*page, "position", "entry.*")
     )

@@ -1,5 +1,7 @@
 """Queries on the crawler's archive of listing pages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,31 +82,33 @@ def board_reach_approx(spark: SparkSession, source: Source) -> DataFrame:
 def extract_post_id(spark: SparkSession, source: Source) -> DataFrame:
     """Every entry's post id, or null, beside the two fields that it can come from."""
     post_id = entries.extract_post_id(F.col("fullname"), F.col("comments_href"))
-    return _per_entry(spark, source, "fullname", "comments_href", post_id.alias("post_id"))
+    return _per_entry(
+        spark, source, listings.ID_FIELDS, *listings.ID_FIELDS, post_id.alias("post_id")
+    )
 
 
 def mask_author(spark: SparkSession, source: Source) -> DataFrame:
     """Every entry's author as a stable pseudonym."""
     masked = entries.mask_author(F.col("author"), Site())
-    return _per_entry(spark, source, masked.alias("author_masked"))
+    return _per_entry(spark, source, ["author"], masked.alias("author_masked"))
 
 
 def parse_created_at(spark: SparkSession, source: Source) -> DataFrame:
     """Every entry's time as the page gives it and in UTC, null where it is invalid."""
     created_at = parse_iso_timestamp("time_attr")
-    return _per_entry(spark, source, "time_attr", created_at.alias("created_at"))
+    return _per_entry(spark, source, ["time_attr"], "time_attr", created_at.alias("created_at"))
 
 
 def resolve_post_url(spark: SparkSession, source: Source) -> DataFrame:
     """Every entry's link as the page gives it and as it is stored."""
     post_url = entries.resolve_post_url(F.col("href"), Site())
-    return _per_entry(spark, source, "href", post_url.alias("post_url"))
+    return _per_entry(spark, source, ["href"], "href", post_url.alias("post_url"))
 
 
 def flag_ads(spark: SparkSession, source: Source) -> DataFrame:
     """Every entry's title, and whether the entry counts as paid content."""
     is_ad = entries.flag_ad(F.col("entry_text"), Site())
-    return _per_entry(spark, source, "title", is_ad.alias("is_ad"))
+    return _per_entry(spark, source, ["title", "entry_text"], "title", is_ad.alias("is_ad"))
 
 
 def _pages(spark: SparkSession, source: Source) -> DataFrame:
@@ -115,6 +119,8 @@ def _yields(spark: SparkSession, source: Source) -> DataFrame:
     return listings.distinct_page_yields(_pages(spark, source))
 
 
-def _per_entry(spark: SparkSession, source: Source, *columns: Column | str) -> DataFrame:
-    shown = listings.shown_entries(_pages(spark, source))
+def _per_entry(
+    spark: SparkSession, source: Source, fields: Sequence[str], *columns: Column | str
+) -> DataFrame:
+    shown = listings.shown_entries(_pages(spark, source), fields)
     return shown.select(*listings.SIGHTING_ORDER, *columns).distinct()
