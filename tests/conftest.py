@@ -9,6 +9,8 @@ from tests import made_up
 from topicloom.session import build_session
 from topicloom.sources.store import Store
 from topicloom.sources.tables import ParquetTables
+from topicloom.streaming import posts as post_streams
+from topicloom.streaming import serving
 
 
 def pytest_addoption(parser):
@@ -52,6 +54,8 @@ def made_up_dir(tmp_path_factory):
 def data_dir(request, made_up_dir):
     if request.param == "made_up":
         return made_up_dir
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
@@ -73,3 +77,43 @@ def many_partitions(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def start_losing(spark, monkeypatch):
+    """From now on, drop every cached block and shuffle output before each action."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+
+    def after_a_loss(action):
+        def run(*args, **kwargs):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in context.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(cached, True)
+            return action(*args, **kwargs)
+
+        return run
+
+    def start() -> None:
+        frame = type(spark.range(0))
+        for name in ("checkpoint", "collect", "count", "toArrow"):
+            monkeypatch.setattr(frame, name, after_a_loss(getattr(frame, name)))
+
+    return start
+
+
+@pytest.fixture
+def refresh_waits_for_answers(monkeypatch):
+    """Hold every refresh of a service in mid-cycle until the questions at hand are answered."""
+    answering, answer, cycle = [], serving.answer_questions, post_streams.complete_cycle
+
+    def start_answering(*arguments):
+        answering.append(answer(*arguments))
+        return answering[-1]
+
+    def cycle_afterwards(*arguments):
+        answering[-1].awaitTermination()
+        return cycle(*arguments)
+
+    monkeypatch.setattr(serving, "answer_questions", start_answering)
+    monkeypatch.setattr(post_streams, "complete_cycle", cycle_afterwards)

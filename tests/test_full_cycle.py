@@ -97,7 +97,27 @@ def test_refresh_topics(fresh_store, data_dir, ingested):
     assert_same_rows(fresh_store.read(POSTS), labelled)
     assert fresh_store.read(REPRESENTATIVES).count() == 8 * 2 * 3
     assert fresh_store.latest().number == 1
-    assert outcome.report["posts"] == len(ingested) and outcome.report["eligible"] == len(posts)
+    counts = {"posts": len(ingested), "terms": len(idf), "keywords": 8, "representatives": 48}
+    counts |= dict.fromkeys(["eligible", "embedded", "labelled", "mapped"], len(posts))
+    assert counts.items() <= outcome.report.items()
+
+
+def test_refresh_from_crawls(fresh_store, data_dir):
+    outcome, pages = refresh.refresh_from_crawls(fresh_store), brute_force.taken_pages(data_dir)
+    posts = brute_force.backfilled(brute_force.merged_posts(data_dir, pages)[0])
+    in_order = sorted(pages, key=lambda page: page["fetch_seq"])
+    runs = {post["post_id"]: page["run_id"] for page in in_order for post in page["posts"]}
+    result, fixed = rows_of(outcome.rows), ("post_id", "run_id", "board", "clean_text", "is_ad")
+    expected = [post | {"run_id": runs.get(post["post_id"])} for post in posts]
+    assert_same_rows(only(result, *fixed), only(expected, *fixed))
+    assert all((row["pc1"] is not None) == is_eligible(row) for row in result)
+
+    fitted = [row for row in result if is_eligible(row)]
+    labels = np.array([row["cluster_id"] for row in fitted])
+    idf, weights = weigh(data_dir, [row["clean_text"] for row in fitted])
+    names = numerics.keywords(weights, list(idf), labels)
+    assert [row["top_terms"] for row in fitted] == [names[label] for label in labels]
+    assert outcome.report["saved"] == sum(page["saved"] for page in pages)
 
 
 def test_a_refresh_that_fails_in_its_last_stage_publishes_nothing(store, monkeypatch):
@@ -126,6 +146,7 @@ def test_stream_refresh(spark, data_dir, ingested):
     assert [row["top_terms"] for row in fitted] == [names[label] for label in labels]
 
 
+@pytest.mark.usefixtures("refresh_waits_for_answers")
 def test_serve_during_refresh(spark, data_dir):
     result = rows_of(streams.serve_during_refresh(spark, data_dir))
     stored = sql_rows(data_dir, ANSWER_QUESTIONS)

@@ -12,13 +12,15 @@ from tests.checks import assert_same_rows, rows_of
 from topicloom.errors import BadTable, TopicloomError, UnknownModel
 from topicloom.operators.centroids import Centroids
 from topicloom.operators.posts import eligible
+from topicloom.operators.stored_vectors import usable_vectors
 from topicloom.operators.text_models import of_version
-from topicloom.plans import clustering, embedding, imports, ingest, refresh, topics
-from topicloom.plans.loading import compute_centroids, load_router
+from topicloom.plans import clustering, embedding, imports, ingest, refresh, topics, updates
+from topicloom.plans.loading import compute_centroids, load_router, load_vectors
 from topicloom.plans.saving import save_centroids
 from topicloom.settings import MODEL_VERSION
 from topicloom.sources import results
-from topicloom.sources.store import Store
+from topicloom.sources import store as store_module
+from topicloom.sources.store import Release, Store
 from topicloom.sources.tables import (
     CLUSTER_LABELS,
     CLUSTER_TOPICS,
@@ -68,21 +70,16 @@ def test_running_an_ingest_again_changes_nothing(store, job):
 
 
 @pytest.mark.parametrize(
-    "job, count",
-    [
-        (ingest.upsert_posts, "sighted_posts"),
-        (ingest.backfill_clean_text, "backfilled"),
-        (clustering.assign_new_posts, "assigned"),
-    ],
+    "job", [ingest.upsert_posts, ingest.backfill_clean_text, clustering.assign_new_posts]
 )
-def test_a_small_change_to_stored_posts_writes_only_those_posts(spark, store, tmp_path, job, count):
+def test_a_change_to_stored_posts_writes_only_their_ranges(store, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(store_module, "RANGE_BITS", 7)
     rewritten = Store(store.inputs, tmp_path / "rewritten")
     job(rewritten)
     with store.update() as draft:
         draft.replace(POSTS, draft.read(POSTS))
-    report = job(store).report
-    (change,) = store.latest().tables["posts"].changes
-    assert spark.read.parquet(f"{store.root}/{change}").count() == report[count]
+    job(store)
+    assert store.latest().tables["posts"].whole == draft.tables["posts"].whole
     assert_same_rows(store.read(POSTS), rewritten.read(POSTS))
 
 
@@ -328,3 +325,90 @@ def test_word_vectors_are_a_version_like_any_other(spark, store):
         of_version(store.inputs.read(POST_EMBEDDINGS), MODEL_VERSION),
     )
     assert store.read(CLUSTER_TOPICS).count() == store.inputs.read(CLUSTER_TOPICS).count() + 9
+
+
+def test_centroids_of_an_old_basis_are_not_served_with_a_new_model(store, monkeypatch):
+    cluster = clustering._cluster
+
+    def overtaken_by_a_refit(*arguments):
+        embedding.embed_posts(store, dim=16)
+        return cluster(*arguments)
+
+    monkeypatch.setattr(clustering, "_cluster", overtaken_by_a_refit)
+    clustering.cluster_embeddings(store)
+    used, computed = routing_centroids(store), compute_centroids(store, MODEL_VERSION, 8, 16)
+    np.testing.assert_allclose(used.means, computed.means, atol=1e-12)
+
+
+def test_after_a_refresh_a_question_reads_neither_posts_nor_vectors(spark, store, monkeypatch):
+    refresh.refresh_topics(store)
+    asked = spark.createDataFrame([(1, "gh1 gh7")], "query_id long, text string")
+    from_scratch = Store(store.latest(), f"{store.root}-empty")
+    expected = rows_of(topics.answer_questions(from_scratch, asked).rows)
+    tables, read = set(), Release.read
+    monkeypatch.setattr(Release, "read", lambda own, table: tables.add(table) or read(own, table))
+    assert_same_rows(topics.answer_questions(store, asked).rows, expected)
+    assert tables == {MODEL_TERMS, CLUSTER_TOPICS, results.CENTROIDS, results.NEWEST_POSTS}
+
+
+def test_stored_arrays_stand_in_for_the_json_until_that_changes(store):
+    def reads_arrays() -> bool:
+        vectors = load_vectors(store.latest(), MODEL_VERSION, 16)
+        posts = store.read(POSTS).select("id", "cluster_id")
+        assert_same_rows(
+            vectors, usable_vectors(store.read(POST_EMBEDDINGS), posts, MODEL_VERSION, 16)
+        )
+        return not any("post_embeddings" in path for path in vectors.inputFiles())
+
+    embedding.embed_posts(store, dim=16)
+    assert reads_arrays()
+    with store.update() as draft:
+        draft.upsert(
+            POST_EMBEDDINGS, draft.read(POST_EMBEDDINGS).withColumn("vector_json", F.lit(""))
+        )
+    assert not reads_arrays()
+
+
+def test_an_update_stores_what_it_returns_and_a_second_changes_nothing(store):
+    first = updates.update_changed_posts(store)
+    members = first.rows.where("action <> 'excluded'").select("post_id", "cluster_id", "vector")
+    assert_same_rows(load_vectors(store, MODEL_VERSION, 128, "post_id").drop("id"), members)
+    assert store.read(POSTS).where("cluster_id IS NULL").count() == first.report["excluded"] > 0
+    vectors = store.read(POST_EMBEDDINGS)
+
+    second = updates.update_changed_posts(store)
+    assert second.report["embedded"] == 0 < min(first.report["embedded"], first.report["kept"])
+    assert_same_rows(second.rows.drop("action"), first.rows.drop("action"))
+    assert_same_rows(store.read(POST_EMBEDDINGS), vectors)
+
+
+def test_an_export_with_other_names_and_types_is_imported_exactly(spark, store, tmp_path):
+    given, export = store.read(POSTS), str(tmp_path / "export")
+    as_instant = F.expr("to_timestamp(concat(string(created_at), 'Z'))")
+    foreign = given.withColumns({"is_ad": F.col("is_ad").cast("int"), "created_at": as_instant})
+    foreign = foreign.select(sorted(given.columns)).withColumnRenamed("board", "forum")
+    foreign.write.parquet(export)
+    names = {"forum": "board"}
+    assert_same_rows(imports.import_posts_export(store, export, names).rows, given)
+    assert_same_rows(
+        ParquetTables(spark, paths={"posts": export}, column_names=names).read(POSTS), given
+    )
+
+    with pytest.raises(BadTable, match="lacks the column.*board"):
+        imports.import_posts_export(store, export)
+    foreign.limit(1).write.parquet(export, mode="append")
+    with pytest.raises(BadTable, match="repeats the key"):
+        imports.import_posts_export(store, export, names)
+    assert store.latest().number == 1
+
+
+def test_mixtures_and_word_vectors_keep_every_qualifying_term(store_with):
+    terms = [f"t{number}" for number in range(5400)]
+    texts = [" ".join(terms[at % 180 :: 180]) for at in range(900)]
+    store = store_with(
+        posts=[{"id": at, "post_id": str(at), "clean_text": text} for at, text in enumerate(texts)]
+    )
+    topics.learn_topic_mixtures(store, k=2)
+    embedding.embed_with_word_vectors(store, "words", dim=2)
+    for saved in (store.read(results.TOPIC_TERMS), of_version(store.read(MODEL_TERMS), "words")):
+        assert {row.term for row in saved.select("term").collect()} == set(terms)

@@ -6,29 +6,6 @@ from tests.checks import assert_same_rows, rows_of
 from topicloom.queries import clusters, posts, vectors
 
 
-@pytest.fixture
-def start_losing(spark, monkeypatch):
-    """From now on, drop every cached block and shuffle output before each action."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-
-    def after_a_loss(action):
-        def run(*args, **kwargs):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in context.getPersistentRDDs():
-                environment.blockManager().master().removeRdd(cached, True)
-            return action(*args, **kwargs)
-
-        return run
-
-    def start() -> None:
-        frame = type(spark.range(0))
-        for name in ("checkpoint", "collect", "count", "toArrow"):
-            monkeypatch.setattr(frame, name, after_a_loss(getattr(frame, name)))
-
-    return start
-
-
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(
     "query",

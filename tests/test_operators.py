@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from dataclasses import replace
+from functools import partial
 from itertools import accumulate, repeat
 
 import numpy as np
@@ -13,21 +14,24 @@ from pyspark.sql import functions as F
 
 from tests import numerics
 from tests.checks import assert_same_rows, rows_of, sql_rows
-from topicloom.errors import BadTable, TooLittleData
-from topicloom.operators import classifier, passes, sequences
-from topicloom.operators.fitting import fit_vocabulary
+from topicloom.errors import BadTable, NotSettled, TooLittleData
+from topicloom.operators import classifier, fitting, passes, scaling, sequences, svd
+from topicloom.operators.fitting import fit_table_vocabulary, fit_topics
 from topicloom.operators.kmeans import fit_kmeans, refine
 from topicloom.operators.matrices import SparseRows, to_lists
 from topicloom.operators.mixture import fit_mixture
 from topicloom.operators.neighbours import SearchSettings, related_posts
+from topicloom.operators.posts import latest_rows
 from topicloom.operators.scaling import join_hot_keys_apart, local_frame
 from topicloom.operators.svd import truncated_svd
 from topicloom.operators.terms import choose_terms, frequent_terms
 from topicloom.operators.text_models import InlineModel, JoinedModel, load_model
 from topicloom.operators.topic_mixtures import fit_topic_mixtures
+from topicloom.plans.loading import training_texts
 from topicloom.queries import crawls, crawls_sql, posts, posts_sql
-from topicloom.settings import MODEL_VERSION, VocabularyRule
-from topicloom.sources.tables import MODEL_TERMS, QUESTIONS, STOP_WORDS
+from topicloom.settings import MODEL_VERSION, TopicSettings, VocabularyRule
+from topicloom.sources.scratch import Staging
+from topicloom.sources.tables import MODEL_TERMS, POSTS, QUESTIONS, STOP_WORDS
 
 
 @pytest.fixture
@@ -35,6 +39,18 @@ def as_vectors(spark):
     return lambda matrix: local_frame(spark, id=np.arange(len(matrix)), vector=to_lists(matrix))
 
 
+@pytest.fixture
+def staging():
+    with Staging() as tables:
+        yield tables
+
+
+def largest_share(rows) -> float:
+    """The share of the rows that lies in the fullest partition."""
+    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def blobs(count: int, centres: int, dim: int = 12, noise: float = 0.15) -> np.ndarray:
     rng = np.random.default_rng(3)
     return np.eye(dim)[np.arange(count) % centres] + rng.normal(0, noise, (count, dim))
@@ -134,9 +150,9 @@ def test_frequent_terms_hold_their_bounds_when_the_sketch_overflows(spark):
     assert abs(found.estimate - 405) <= 0.00025 * found.all_terms
 
 
-@pytest.mark.parametrize("hot_terms", [100, 4, 1], ids=["broadcast", "split", "shuffled"])
-def test_a_classifier_of_any_size_keeps_every_term(spark, monkeypatch, hot_terms):
-    monkeypatch.setattr(classifier, "HOT_TERMS", hot_terms)
+@pytest.mark.parametrize("broadcast_rows", [100, 4], ids=["broadcast", "salted"])
+def test_a_classifier_of_any_size_keeps_every_term(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(scaling, "BROADCAST_ROWS", broadcast_rows)
     stop_words = spark.createDataFrame([("the",)], STOP_WORDS.schema)
     examples = spark.createDataFrame(
         [(3, "aa aa aa aa bb the once"), (7, "bb cc cc only")], "cluster_id int, clean_text string"
@@ -162,18 +178,19 @@ def test_rows_with_a_hot_key_stay_where_they_are(spark):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 100
 
 
-def test_word_topics_recover_planted_ones_however_texts_are_partitioned(spark):
+def test_word_topics_recover_planted_ones_however_texts_are_partitioned(spark, staging):
     rng = random.Random(2)
     themes = [[f"{stem}{number}" for number in range(6)] for stem in ("aa", "bb", "cc")]
     lines = [" ".join(rng.choices(themes[number % 3], k=8)) for number in range(150)]
     lines += [" ".join(themes[0] * 15 + themes[1] * 5), "unheard", None]
     texts = spark.createDataFrame(list(enumerate(lines)), ["id", "clean_text"])
-    corpus = fit_vocabulary(texts, STOP_WORDS.empty(spark), VocabularyRule())
+    corpus = fit_table_vocabulary(texts, STOP_WORDS.empty(spark), VocabularyRule(), staging)
     (topics, whole), (_, split) = (
-        fit_topic_mixtures(replace(corpus, texts=texts.repartition(n)), 3) for n in (1, 7)
+        fit_topic_mixtures(replace(corpus, texts=texts.repartition(n)), 3, staging) for n in (1, 7)
     )
     assert_same_rows(whole, split)
-    assert_allclose(np.sort(topics.probabilities.reshape(3, 3, 6).sum(axis=2), 0)[-1], 1, atol=0.01)
+    odds = np.array([row.probability for row in topics.orderBy("topic", "term").collect()])
+    assert_allclose(np.sort(odds.reshape(3, 3, 6).sum(axis=2), 0)[-1], 1, atol=0.01)
     blend, *unknown = whole.where("id >= 150").orderBy("id").collect()
     assert_allclose(sorted(blend.mixture), [0, 0.25, 0.75], atol=0.01)
     assert {row.topic for row in unknown} == {None}
@@ -229,11 +246,11 @@ def test_refining_leaves_a_centre_without_members_in_place(as_vectors):
 @pytest.mark.parametrize(
     "settings",
     [
-        SearchSettings(trial_queries=150, min_cell=24, tile=16),
-        SearchSettings(trial_queries=150, min_cell=1, max_cell=1, inline_leaders=30),
-        SearchSettings(trial_queries=70, min_cell=1, max_cell=1),
+        SearchSettings(trial_queries=150, tile=16),
+        SearchSettings(trial_queries=150, max_leaders=10),
+        SearchSettings(trial_queries=30),
     ],
-    ids=["split_cells", "leaders_of_leaders", "more_leaders_than_trials"],
+    ids=["split_cells", "bounded_leaders", "more_leaders_than_trials"],
 )
 def test_search_keeps_its_recall_with_crowded_cells_and_many_copies(as_vectors, settings):
     matrix = blobs(1800, 10, noise=0.3)
@@ -254,3 +271,61 @@ def test_search_returns_all_others_when_there_are_few(as_vectors):
     related = related_posts(as_vectors(np.array([[1.0, 0.0], [-2.0, 0.0]])), 5)
     assert sorted(related.collect()) == [(0, 1, 1, -1.0), (1, 1, 0, -1.0)]
     assert related_posts(as_vectors(np.ones((1, 2))), 5).isEmpty()
+
+
+def test_a_small_topic_among_very_many_rows_gets_its_own_cluster(as_vectors):
+    matrix = blobs(120_000, 3, noise=0.02)
+    matrix[::2000] += 1.5 * np.eye(12)[-1] - matrix[::2000].round()
+    vectors = as_vectors(matrix)
+    assert min(fit_kmeans(vectors, 4, 12).sizes) == 60
+    assert min(fit_mixture(vectors, 4, 12).shares) == pytest.approx(60 / 120_000)
+
+
+def test_a_decomposition_that_has_not_settled_says_so(spark, monkeypatch):
+    monkeypatch.setattr(svd, "MAX_PASSES", 1)
+    rows = local_frame(spark, vector=as_sparse(blobs(200, 40, dim=40)).to_arrow())
+    with pytest.raises(NotSettled):
+        truncated_svd(rows, np.ones(40), 3)
+
+
+def test_a_fit_too_large_to_travel_stays_a_table_and_is_as_good(store, staging, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_INLINE_NUMBERS", 100)
+    texts, settings = training_texts(store.read(POSTS)), TopicSettings(k=3, dim=12)
+    topics = fit_topics(texts, store.read(STOP_WORDS), settings, staging)
+    assert isinstance(topics.model, JoinedModel)
+
+    folder = store.inputs.folder
+    counts = numerics.term_counts(
+        folder, [row["clean_text"] for row in numerics.eligible_posts(folder)]
+    )
+    idf = numerics.fit_idf(counts)
+    weights, rows = numerics.tfidf(counts, idf), rows_of(topics.rows)
+    loadings = numerics.column(rows_of(topics.model.terms), "loadings", "term")
+    assert_allclose(loadings.T @ loadings, np.eye(12), atol=1e-9)
+    assert ((weights @ loadings) ** 2).sum() >= 0.98 * (np.linalg.svd(weights)[1][:12] ** 2).sum()
+    assert_allclose(numerics.column(rows, "vector"), numerics.unit(weights @ loadings), atol=1e-7)
+    names = numerics.keywords(weights, list(idf), numerics.column(rows, "cluster_id"))
+    assert [row.top_terms for row in sorted(topics.keywords.collect())] == names
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_an_untrained_word_in_every_predicted_text_is_no_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(scaling, "BROADCAST_ROWS", 0)
+    # As an outer join, the lookup shows where the uses of unknown words are sent.
+    monkeypatch.setattr(classifier, "join_lookup", partial(scaling.join_lookup, how="left"))
+    examples = spark.createDataFrame([(0, "aa"), (1, "bb")], "cluster_id int, clean_text string")
+    texts = spark.range(4000).selectExpr("id", "concat('trending w', id) AS clean_text")
+    model = classifier.fit_classifier(examples, STOP_WORDS.empty(spark))
+    assert largest_share(model._known_terms(texts, STOP_WORDS.empty(spark))) < 0.3
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_one_text_in_most_questions_is_no_hot_key(spark, store):
+    model = load_model(store.read(MODEL_TERMS), MODEL_VERSION, max_inline_numbers=1)
+    asked = spark.range(4000).selectExpr("id", "if(id % 5 = 0, concat('w', id), 'ab1') AS text")
+    assert largest_share(model.embed(asked, "text").where("known_terms >= 0")) < 0.35
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_latest_rows_are_shared_among_tasks(spark):
+    assert largest_share(latest_rows(spark.range(10_000), 4000)) < 0.2

@@ -6,9 +6,11 @@ import pytest
 
 from topicloom.operators import scaling
 from topicloom.operators.scaling import BROADCAST_ROWS, broadcast_if_small, spread
+from topicloom.plans import refresh
 from topicloom.plans.ingest import digest_pages
 from topicloom.queries import crawls, posts, terms, topics, vectors
 from topicloom.queries.inputs import Archive
+from topicloom.sources.files import Files
 from topicloom.sources.tables import LISTING_PAGES, QUESTIONS
 
 
@@ -95,3 +97,30 @@ def test_a_side_is_broadcast_only_within_the_bound(spark, plan):
     rows = spark.range(10_000)
     assert "Broadcast" in plan(rows.join(broadcast_if_small(rows, BROADCAST_ROWS), "id"))
     assert "Broadcast" not in plan(rows.join(broadcast_if_small(rows, BROADCAST_ROWS + 1), "id"))
+
+
+def test_each_stage_of_a_refresh_reads_only_its_columns_of_staging_that_is_then_freed(
+    spark, store, plan, monkeypatch
+):
+    schemas, files = {}, []
+
+    def look_at_plans(draft, staged_posts, fit, settings) -> dict:
+        stages = {
+            "texts": refresh.training_texts(staged_posts),
+            "labels": refresh.relabel(staged_posts, fit.rows),
+            "keywords": fit.keywords,
+        }
+        schemas.update(
+            {name: re.findall("ReadSchema: (.*)", plan(stages[name])) for name in stages}
+        )
+        files.extend(staged_posts.inputFiles() + fit.rows.inputFiles())
+        return {}
+
+    monkeypatch.setattr(refresh, "_save_topics", look_at_plans)
+    refresh.refresh_topics(store)
+    assert schemas["texts"] == ["struct<id:bigint,clean_text:string,is_ad:boolean>"]
+    assert schemas["labels"][1] == "struct<id:bigint,cluster_id:int>"
+    assert [
+        re.findall(r"\b(weights|vector|id):", own) for own in schemas["keywords"]
+    ] == [["weights"]]
+    assert files and not any(Files(spark, path).exists(path) for path in files)

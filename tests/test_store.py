@@ -10,10 +10,13 @@ from tests.checks import assert_same_rows
 from topicloom.errors import BadTable, ConcurrentUpdate, TopicloomError
 from topicloom.operators.text_models import of_version
 from topicloom.sources import store as store_module
-from topicloom.sources.scratch import shared_folder
+from topicloom.sources.files import Files
+from topicloom.sources.scratch import Staging, shared_folder, staged
 from topicloom.sources.tables import POSTS, Table
 
-SCORES = Table("scores", "model_version string, id int, score int", ("id",), derived=True)
+SCORES = Table(
+    "scores", "model_version string, id int, score int", ("id",), derived=True, ranged_by="id"
+)
 OTHER = Table("other", SCORES.schema, SCORES.key, derived=True)
 
 
@@ -71,17 +74,29 @@ def test_racing_publishers_each_get_a_release(store):
     assert store.latest().number == len(store.latest().notes) == 19
 
 
-def test_the_last_upsert_wins_before_and_after_a_rewrite(store, scores, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGES", 2)
-    expected, piles = {}, []
-    for step in range(5):
-        rows = [("a", 0, step if step % 2 else None), ("a", step + 1, step)]
+def test_an_upsert_rewrites_the_ranges_it_touches_unless_they_are_many(store, scores, monkeypatch):
+    monkeypatch.setattr(store_module, "RANGE_BITS", 2)
+    monkeypatch.setattr(store_module, "MAX_RANGES", 3)
+    expected, rewritten, before = {}, [], {}
+    for step, ids in enumerate([range(-4, 16), [3, 4], [-1, 4, 20], [], [1, 5, 9, 13]]):
+        rows = [("a", own, step if step % 2 else None) for own in ids]
         with store.update() as draft:
             draft.upsert(SCORES, scores(*rows))
         expected |= {row[1]: row for row in rows}
-        piles.append(len(draft.tables["scores"].changes))
+        ranges = draft.tables["scores"].ranges
+        rewritten.append({number for number, _ in ranges.items() - before.items()})
+        before = ranges
         assert_same_rows(store.read(SCORES), scores(*expected.values()))
-    assert piles == [1, 2, 0, 1, 2]
+    assert rewritten == [set(), {"0", "1"}, {"-1", "1", "5"}, set(), set()] and not before
+
+
+def test_staging_removes_its_own_tables_even_after_a_failure(spark, scores):
+    kept = staged(scores(("a", 1, 1)))
+    with pytest.raises(OSError, match="made-up"), Staging() as staging:
+        (written,) = staging.table(kept).inputFiles()
+        staging.free(kept)
+        raise OSError("made-up failure")
+    assert not Files(spark, written).exists(written) and kept.count() == 1
 
 
 def test_replacing_a_version_leaves_the_others_and_it_loads_alone(store, scores):

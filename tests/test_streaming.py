@@ -11,12 +11,16 @@ from pyspark.errors import StreamingQueryException
 from tests import made_up
 from tests.checks import assert_same_rows, rows_of, sql_rows
 from tests.numerics import column
-from topicloom.plans import loading, refresh
+from topicloom.functions.times import epoch_seconds
+from topicloom.operators.text_models import of_version
+from topicloom.plans import ingest, loading, refresh
+from topicloom.plans.freshness import is_current
 from topicloom.plans.loading import load_router
 from topicloom.plans.topics import extract_keywords
 from topicloom.queries import posts_sql, streams, streams_sql
 from topicloom.settings import MODEL_VERSION, K, TopicSettings
 from topicloom.sources import results
+from topicloom.sources import store as store_module
 from topicloom.sources.files import Files
 from topicloom.sources.store import Store
 from topicloom.sources.tables import (
@@ -28,7 +32,7 @@ from topicloom.sources.tables import (
     ParquetTables,
 )
 from topicloom.streaming import crawls, posts, questions, topics
-from topicloom.streaming.replay import replay
+from topicloom.streaming.replay import periods, replay
 from topicloom.streaming.runner import STATE_DEFAULTS, Feed
 from topicloom.streaming.serving import serve
 
@@ -58,10 +62,10 @@ def run_roughly(store, deliver, monkeypatch):
         publish(files, staged, target)
         raise OSError("made-up crash")
 
-    def run(start, table, resend: bool = True) -> None:
+    def run(start, table) -> None:
         rows = sorted(made_up.odd_tables()[table.name], key=lambda row: -row[table.key[0]])
         third = len(rows) // 3
-        batches = rows[:third], rows[third : 2 * third], rows[2 * third :] + rows[:9] * resend
+        batches = rows[:third], rows[third : 2 * third], rows[2 * third :] + rows[:9]
         for batch, crash in zip(batches, (crash_after, crash_before, None)):
             feed = deliver(table, batch)
             if crash:
@@ -94,16 +98,19 @@ def test_replayed_upserts_equal_one_batch(spark, data_dir):
     assert_same_rows(streams.stream_upsert_posts(spark, data_dir).drop("id"), expected)
 
 
-def test_a_table_of_many_files_is_replayed_in_place_in_several_batches(spark, store, deliver):
-    for number in range(5):
-        folder = deliver(QUESTIONS, [question(number)]).folder
-    feed = replay(ParquetTables(spark, paths={"questions": folder}), QUESTIONS)
-    stream = questions.answer_questions(store, replace(feed, state_partitions=3))
-    stream.awaitTermination()
-    assert feed.folder == folder
-    assert [batch.numInputRows for batch in stream.recentProgress] == [2, 2, 1]
-    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 3
-    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
+@pytest.mark.parametrize("files, sizes", [(1, [2, 1, 2]), (5, [2, 1, 2]), (1, [5])])
+def test_a_replay_is_cut_by_time_however_the_table_is_stored(spark, store, deliver, files, sizes):
+    for first in range(files):
+        folder = deliver(QUESTIONS, [question(n, days=n) for n in range(first, 5, files)]).folder
+    asked = ParquetTables(spark, paths={"questions": folder}).read(QUESTIONS)
+    stream = replay(
+        periods(asked, epoch_seconds(asked.asked_at), len(sizes)),
+        lambda feed: questions.answer_questions(store, replace(feed, state_partitions=3)),
+    )
+    batches = [batch for batch in stream.recentProgress if batch.numInputRows]
+    assert [batch.numInputRows for batch in batches] == sizes
+    assert batches[-1].stateOperators[0].numShufflePartitions == 3
+    assert "rocksdbPutCount" in batches[-1].stateOperators[0].customMetrics
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert not STATE_DEFAULTS.keys() & spark.conf.getAll.keys()
 
@@ -133,11 +140,33 @@ def test_assigned_topics(store, made_up_dir, run_roughly):
 
 
 def test_centroids(store, made_up_dir, run_roughly):
-    run_roughly(topics.centroids, POST_EMBEDDINGS, resend=False)
+    with store.update() as draft:
+        draft.clear(POST_EMBEDDINGS)
+    run_roughly(topics.centroids, POST_EMBEDDINGS)
     centroids = store.read(results.CENTROIDS).select("cluster_id", "size", "centroid")
     assert_same_rows(centroids, sql_rows(made_up_dir, streams_sql.STREAM_CENTROIDS))
 
 
+def test_a_few_arriving_vectors_join_the_stored_ones_and_each_post_counts_once(store, deliver):
+    stored = rows_of(of_version(store.read(POST_EMBEDDINGS), MODEL_VERSION).orderBy("post_row_id"))
+    held_back = [row["post_row_id"] for row in stored[:20]]
+    with store.update() as draft:
+        others = draft.read(POST_EMBEDDINGS).where(f"post_row_id NOT IN {tuple(held_back)}")
+        draft.replace(POST_EMBEDDINGS, others)
+    turned = [row | {"vector_json": str([1.0] * 128)} for row in stored[40:50]]
+    for rows in (stored[:10] * 2, stored[5:30] + turned):
+        topics.centroids(store, deliver(POST_EMBEDDINGS, rows)).awaitTermination()
+
+    assert is_current(store.latest(), results.CENTROIDS, MODEL_VERSION)
+    served = load_router(store.latest(), MODEL_VERSION, K).centroids
+    given, current = (
+        loading.compute_centroids(t, MODEL_VERSION, K, 128) for t in (store.inputs, store)
+    )
+    assert served.sizes.tolist() == given.sizes.tolist()
+    np.testing.assert_allclose(served.means, current.means, atol=1e-12)
+    assert not np.allclose(served.means, given.means)
+
+
 def test_crawl_health(spark, store, made_up_dir, run_roughly):
     run_roughly(crawls.crawl_health, LISTING_PAGES)
     undisturbed = streams.stream_crawl_health(spark, made_up_dir)
@@ -150,6 +179,30 @@ def sighting(update_seq: int, post_id: str, text: str, days: int = 0, is_ad: boo
     return {"update_seq": update_seq, "seen_at": seen_at} | content
 
 
+def test_a_batch_of_sightings_needs_no_state_no_highest_id_and_few_writes(
+    store, deliver, monkeypatch
+):
+    scans, highest_id = [], posts.highest_id
+    monkeypatch.setattr(store_module, "RANGE_BITS", 6)
+    monkeypatch.setattr(posts, "highest_id", lambda rows: scans.append(1) or highest_id(rows))
+
+    def run(number: int):
+        stream = posts.upsert_posts(
+            store, deliver(POST_UPDATES, [sighting(number, f"n{number}", "")])
+        )
+        stream.awaitTermination()
+        assert not stream.lastProgress.stateOperators
+        return store.latest().tables["posts"]
+
+    first, _, last = map(run, range(3))
+    assert len(scans) == 1 and last.whole == first.whole and len(last.ranges) == 1
+
+    ingest.upsert_posts(store)
+    run(3)
+    assert len(scans) == 2
+    assert store.read(POSTS).select("id").distinct().count() == store.read(POSTS).count()
+
+
 def test_a_label_is_withdrawn_and_no_late_row_brings_it_back(store, deliver):
     steps = [
         ([sighting(5, "a", "ab1"), sighting(6, "b", "ab1")], {"a", "b"}),
@@ -234,6 +287,7 @@ def test_a_running_answer_stream_picks_up_a_new_release(store, deliver):
     assert (new.release, new.top_terms.count(", ")) == (1, 9)
 
 
+@pytest.mark.usefixtures("refresh_waits_for_answers")
 def test_the_service_answers_through_a_failed_refresh_and_then_resumes(store, deliver, monkeypatch):
     def run(number: int, pages: list[dict]) -> None:
         serve(store, deliver(LISTING_PAGES, pages), deliver(QUESTIONS, [question(number)]))

@@ -14,7 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 from topicloom.errors import TopicloomError
 from topicloom.operators.scaling import local_frame
 from topicloom.options import add_options
-from topicloom.plans import clustering, documents, embedding, imports, ingest, refresh, topics
+from topicloom.plans import (
+    clustering,
+    documents,
+    embedding,
+    imports,
+    ingest,
+    refresh,
+    topics,
+    updates,
+)
 from topicloom.plans.outcome import Outcome
 from topicloom.queries.catalogue import all_queries
 from topicloom.queries.inputs import Archive
@@ -37,6 +46,11 @@ def ask(store: Store, text: str, model_version: str = MODEL_VERSION, k: int = K)
     answer.drop("query_id").orderBy("rank").show(truncate=False)
 
 
+def import_posts(store: Store, export: str, file_format: str = "parquet") -> Outcome:
+    """Take over another installation's posts from a file export, renaming each ``--column``."""
+    return imports.import_posts_export(store, export, store.inputs.column_names, file_format)
+
+
 def list_superseded(store: Store, keep_releases: int = 10) -> None:
     """Print the folders that none of the latest releases needs, for a retention tool to remove."""
     for folder in store.superseded(keep_releases):
@@ -47,6 +61,7 @@ def list_superseded(store: Store, keep_releases: int = 10) -> None:
 COMMANDS: dict[str, Callable] = {
     "init": imports.start_empty,
     "import-tables": imports.import_stored_tables,
+    "import-posts": import_posts,
     "import-vectors": imports.import_vectors,
     "import-models": imports.import_models,
     "ingest-listings": ingest.ingest_listings,
@@ -69,6 +84,8 @@ COMMANDS: dict[str, Callable] = {
     "mixtures": topics.learn_topic_mixtures,
     "documents": documents.fit_and_answer_documents,
     "refresh": refresh.refresh_topics,
+    "refresh-from-crawls": refresh.refresh_from_crawls,
+    "update": updates.update_changed_posts,
     "answer": topics.answer_questions,
     "ask": ask,
     "stream-refresh": posts.refresh,
@@ -140,7 +157,7 @@ def _add_locations(command: ArgumentParser, store_required: bool) -> None:
         "--table", metavar=("NAME", "PLACE"), help="a table's own path or database name", **pairs
     )
     locations.add_argument(
-        "--column", metavar=("THEIRS", "OURS"), help="a database column to rename", **pairs
+        "--column", metavar=("THEIRS", "OURS"), help="an input column to rename", **pairs
     )
     locations.add_argument("--store", required=store_required, help="folder that jobs publish into")
     locations.add_argument("--result", help="new folder to write the resulting rows to")
@@ -148,10 +165,11 @@ def _add_locations(command: ArgumentParser, store_required: bool) -> None:
 
 def open_inputs(spark: SparkSession, options: Namespace) -> Inputs:
     """The input tables that the options name."""
+    places, names = dict(options.table), dict(options.column)
     if options.database is None:
-        return ParquetTables(spark, options.input, dict(options.table), strict=True)
+        return ParquetTables(spark, options.input, places, strict=True, column_names=names)
     login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
-    return DatabaseTables(spark, options.database, login, dict(options.table), dict(options.column))
+    return DatabaseTables(spark, options.database, login, places, names)
 
 
 def _run(options: Namespace) -> DataFrame | None:

@@ -71,6 +71,11 @@ def l2_normalize(vector: Column | str, guard: float = NORM_GUARD) -> Column:
     return F.zip_with(vector, lengths, lambda x, length: x / length)
 
 
+def vector_sum(column: str, dim: int) -> Column:
+    """An aggregate that adds vectors axis by axis, before the shuffle as well as after it."""
+    return F.expr(f"array({', '.join(f'sum({column}[{axis}])' for axis in range(dim))})")
+
+
 def comparable(score: str) -> Column:
     """A sort key under which scores that agree to ``TIE_DECIMALS`` decimals are equal."""
     return F.rint(F.col(score) * 10.0**TIE_DECIMALS)

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,30 +32,26 @@ from topicloom.operators.posts import in_clusters
 from topicloom.operators.scaling import broadcast_if_small, local_frame, top_n
 
 
-def axis_sums(vectors: DataFrame, k: int, width: int, weight: Column | float = 1.0) -> DataFrame:
-    """The weighted ``total`` of each cluster's vectors along each ``axis``. Works on streams too.
-
-    One more axis, numbered ``width``, adds up the weights themselves.
-    """
+def cluster_sums(
+    vectors: DataFrame, k: int, width: int, weight: Column | float = 1.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each cluster's total ``weight``, and the weighted sum of its dense or sparse vectors."""
+    members = vectors.where(in_clusters(k)).select(
+        "cluster_id", F.lit(weight).alias("share"), "vector"
+    )
+    totals = np.zeros((k, width + 1))
     if is_sparse(vectors):
+        # One more axis adds up the weights themselves.
         one = F.struct(F.lit(width).alias("term_id"), F.lit(1.0).alias("weight"))
-        cells = F.inline(F.concat("vector", F.array(one)))
+        cells = members.select("cluster_id", "share", F.inline(F.concat("vector", F.array(one))))
+        sums = cells.groupBy("cluster_id", "term_id").agg(F.sum(F.col("share") * F.col("weight")))
+        cluster_id, axis, total = (column.to_numpy() for column in sums.toArrow().columns)
+        totals[cluster_id, axis] = total
     else:
-        cells = F.posexplode(F.concat("vector", F.array(F.lit(1.0))))
-    return (
-        vectors.where(in_clusters(k))
-        .select("cluster_id", F.lit(weight).alias("weight"), "vector")
-        .select("cluster_id", "weight", cells.alias("axis", "value"))
-        .groupBy("cluster_id", "axis")
-        .agg(F.sum(F.col("weight") * F.col("value")).alias("total"))
-    )
-
-
-def collect_sums(sums: DataFrame, k: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of :func:`axis_sums` as each cluster's total weight and summed vector."""
-    cluster_id, axis, total = (column.to_numpy() for column in sums.toArrow().columns)
-    totals = np.zeros((k, width + 1))
-    totals[cluster_id, axis] = total
+        summed = Summarizer.sum(array_to_vector("vector"), F.col("share"))
+        sums = members.where(F.col("share") > 0).groupBy("cluster_id").agg(summed, F.sum("share"))
+        for cluster_id, total, share in sums.collect():
+            totals[cluster_id] = np.append(total.toArray(), share)
     return totals[:, width], totals[:, :width]
 
 
@@ -67,12 +65,7 @@ class Centroids:
     @classmethod
     def of(cls, vectors: DataFrame, k: int, width: int) -> "Centroids":
         """The centroids of labelled vectors. Labels outside the k clusters are ignored."""
-        return cls.from_sums(axis_sums(vectors, k, width), k, width)
-
-    @classmethod
-    def from_sums(cls, sums: DataFrame, k: int, width: int) -> "Centroids":
-        """The centroids that the rows of :func:`axis_sums` stand for."""
-        sizes, totals = collect_sums(sums, k, width)
+        sizes, totals = cluster_sums(vectors, k, width)
         return cls(sizes.astype(np.int64), totals / np.maximum(sizes, 1)[:, None])
 
     @classmethod
@@ -81,6 +74,13 @@ class Centroids:
         table = rows.select("cluster_id", "size", "mean_vector").toArrow().sort_by("cluster_id")
         return cls(table["size"].to_numpy(), to_matrix(table["mean_vector"].combine_chunks()))
 
+    def exchanging(self, leaving: "Centroids", joining: "Centroids") -> "Centroids":
+        """The centroids after some members have left and others have joined."""
+        own, lost, gained = (part.sizes[:, None] * part.means for part in (self, leaving, joining))
+        sizes = self.sizes - leaving.sizes + joining.sizes
+        means = (own - lost + gained) / np.maximum(sizes, 1)[:, None]
+        return Centroids(sizes, means * (sizes > 0)[:, None])
+
     @property
     def k(self) -> int:
         return len(self.sizes)

@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.text import tokens
 from topicloom.operators.posts import in_clusters
-from topicloom.operators.scaling import join_hot_keys_apart, spread
+from topicloom.operators.scaling import join_lookup, spread
 from topicloom.operators.terms import without_stop_words
 from topicloom.sources.scratch import checkpoint
 
-# No more terms than this are broadcast. A larger model joins its rarer ones by a shuffle.
-HOT_TERMS = 100_000
-
 # Multiples of this add up without rounding, so equal texts score alike in any order of adding.
 _LOG_STEP = 2.0**-26
 
@@ -27,7 +24,7 @@ class Classifier:
     """A trained model as two tables.
 
     ``labels`` gives each ``cluster_id`` its ``log_prior``. ``terms`` gives each ``term`` its
-    ``share`` of the training text and its ``log_likelihoods`` under the labels in ascending order.
+    ``log_likelihoods`` under the labels in ascending order.
     """
 
     labels: DataFrame
@@ -60,12 +57,10 @@ class Classifier:
         )
 
     def _known_terms(self, texts: DataFrame, stop_words: DataFrame) -> DataFrame:
-        """One row per use of a term that the model lists."""
+        """One row per use of a term that the model lists. Even an unknown word may be hot."""
         uses = spread(texts).withColumn("term", F.explode(tokens("clean_text"))).drop("clean_text")
-        is_hot = F.lit(self.terms.count() <= HOT_TERMS) | (F.col("share") > 1 / HOT_TERMS)
-        return join_hot_keys_apart(
-            without_stop_words(uses, stop_words), self.terms, "term", is_hot, HOT_TERMS
-        )
+        uses = without_stop_words(uses, stop_words)
+        return join_lookup(uses, self.terms, ["term"], F.struct(*uses.columns))
 
 
 def role(k: int, test_from: date) -> Column:
@@ -86,19 +81,15 @@ def fit_classifier(examples: DataFrame, stop_words: DataFrame) -> Classifier:
         spread(examples.select("cluster_id", "clean_text"))
         .select("cluster_id", F.explode(tokens("clean_text")).alias("term"))
         .groupBy("term")
-        .agg(per_label.cast("array<bigint>").alias("smoothed"), F.count("*").alias("total"))
+        .agg(per_label.cast("array<bigint>").alias("smoothed"))
     )
     terms = checkpoint(without_stop_words(counted, stop_words))
     smoothed = [F.col("smoothed")[place] for place in range(len(labels))]
-    occurrences, *masses = terms.agg(F.sum("total"), *map(F.sum, smoothed)).first()
+    _, *masses = terms.agg(F.count("*"), *map(F.sum, smoothed)).first()
     logs = [_log(count / mass) for count, mass in zip(smoothed, masses)]
     return Classifier(
         sizes.select("cluster_id", _log(prior).alias("log_prior")),
-        terms.select(
-            "term",
-            (F.col("total") / occurrences).alias("share"),
-            F.array(logs).cast("array<double>").alias("log_likelihoods"),
-        ),
+        terms.select("term", F.array(logs).cast("array<double>").alias("log_likelihoods")),
     )
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.operators.centroids import Centroids, axis_sums, collect_sums
+from topicloom.operators.centroids import Centroids, cluster_sums
 from topicloom.operators.matrices import to_lists, to_matrix, unit_rows
 from topicloom.operators.scaling import local_frame
 from topicloom.sources.scratch import checkpoint
@@ -70,7 +70,7 @@ class MovingCentres:
         as_of = max(before, *last_days)
 
         weight = F.pow(0.5, F.datediff(F.lit(as_of), "day") / half_life_days)
-        added, sums = collect_sums(axis_sums(members, k, dim, weight), k, dim)
+        added, sums = cluster_sums(members, k, dim, weight)
         weights = self.weights * 0.5 ** ((as_of - before).days / half_life_days) + added
         pull = (sums - added[:, None] * self.centres) / np.where(weights > 0, weights, 1)[:, None]
         sightings = self.sightings + np.bincount(clusters, counts, k).astype(np.int64)

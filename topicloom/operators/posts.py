@@ -38,7 +38,8 @@ def cleaned_text() -> Column:
 
 def latest_rows(rows: DataFrame, n: int | None) -> DataFrame:
     """The ``n`` most recently stored rows, which are those with the highest id; None means all."""
-    return rows if n is None else rows.orderBy(F.desc("id")).limit(n)
+    # A limit leaves one partition, in which every later pass would run as a single task.
+    return rows if n is None else rows.orderBy(F.desc("id")).limit(n).repartition("id")
 
 
 def eligible(posts: DataFrame) -> DataFrame:

@@ -65,10 +65,10 @@ def recent_posts(posts: DataFrame, n: int) -> DataFrame:
     return newest.select("cluster_id", "rank", "id", "created_at", "title", "post_url")
 
 
-def topic_cards(posts: DataFrame, keywords: DataFrame, k: int, n: int) -> DataFrame:
+def topic_cards(recent: DataFrame, keywords: DataFrame, k: int, n: int) -> DataFrame:
     """What an answer shows of each topic: one row per recent post, or one of rank 0 without any."""
-    recent = recent_posts(posts.where(in_clusters(k)), n)
-    return keywords.join(broadcast_if_small(recent, k * n), "cluster_id", "left").fillna(0, "rank")
+    shown = broadcast_if_small(recent.where(in_clusters(k)), k * n)
+    return keywords.join(shown, "cluster_id", "left").fillna(0, "rank")
 
 
 @dataclass(frozen=True)

@@ -66,21 +66,22 @@ def term_statistics(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
     return without_stop_words(counted, stop_words)
 
 
-def choose_terms(statistics: DataFrame, text_count: int, rule: VocabularyRule) -> DataFrame:
-    """The terms that ``rule`` keeps, numbered in code point order, with their smoothed ``idf``."""
+def qualifying_terms(statistics: DataFrame, text_count: int, rule: VocabularyRule) -> DataFrame:
+    """All terms inside the rule's two bounds, however many, with their smoothed ``idf``."""
     # In floating point, 70% of 90 falls just short of 63.
     max_posts = floor(Fraction(str(rule.max_post_share)) * text_count)
+    idf = F.log((1 + text_count) / (1 + F.col("df"))) + 1
+    return statistics.where(F.col("df").between(rule.min_posts, max_posts)).withColumn("idf", idf)
+
+
+def choose_terms(statistics: DataFrame, text_count: int, rule: VocabularyRule) -> DataFrame:
+    """The rule's most frequent qualifying terms, numbered in code point order."""
+    term_id = F.row_number().over(Window.orderBy("term")) - 1
     return (
-        statistics.where(F.col("df").between(rule.min_posts, max_posts))
+        qualifying_terms(statistics, text_count, rule)
         .orderBy(F.desc("total"), "term")
         .limit(rule.max_terms)
-        .select(
-            "term",
-            (F.row_number().over(Window.orderBy("term")) - 1).alias("term_id"),
-            "df",
-            "total",
-            (F.log((1 + text_count) / (1 + F.col("df"))) + 1).alias("idf"),
-        )
+        .select("term", term_id.alias("term_id"), "df", "total", "idf")
     )
 
 

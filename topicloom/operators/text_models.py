@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from topicloom.errors import BadTable, UnknownModel
 from topicloom.functions.batches import batch_function
 from topicloom.functions.text import or_empty, tokens
-from topicloom.functions.vectors import NORM_GUARD, l2_normalize, zeros
+from topicloom.functions.vectors import NORM_GUARD, l2_normalize, vector_sum, zeros
 from topicloom.operators.matrices import (
     SPARSE_VECTOR,
     SparseRows,
@@ -24,14 +24,11 @@ from topicloom.operators.matrices import (
     to_rows,
     to_struct,
 )
-from topicloom.operators.scaling import broadcast_if_small, join_hot_keys_apart, local_frame
+from topicloom.operators.scaling import broadcast_if_small, join_salted, local_frame
 
 # The most loadings that travel with the tasks: 64 MB.
 MAX_INLINE_NUMBERS = 8_000_000
 
-# Of a larger model, only up to this many of the commonest terms are broadcast.
-HOT_TERMS = 1000
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -148,36 +145,41 @@ class InlineModel:
 class JoinedModel:
     """A model of any size that stays a table. Each distinct text is worked out once.
 
-    The terms with a weight below ``hot_idf`` are the commonest, and fewer than ``HOT_TERMS``.
+    Both joins are salted, since a term or a whole text may be in a large share of the rows.
     """
 
     terms: DataFrame
     dim: int
-    hot_idf: float
 
     def weigh(self, rows: DataFrame, text: str) -> DataFrame:
         """As :meth:`InlineModel.weigh`."""
         keyed = self._keyed(rows, text)
-        return keyed.join(self._weights(keyed, text), "_text").drop("_text", "loadings")
+        weights = self._weights(keyed, text).drop("loadings")
+        return join_salted(keyed, weights, ["_text"], F.struct(*rows.columns)).drop("_text")
 
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
         """As :meth:`InlineModel.embed`, for batch input."""
         keyed = self._keyed(rows, text)
-        in_order = F.sort_array(F.collect_list(F.struct("axis", "value")))
         embedded = (
             self._weights(keyed, text)
-            .select("_text", "weight", F.posexplode("loadings").alias("axis", "loading"))
-            .groupBy("_text", "axis")
-            .agg(F.sum(F.col("weight") * F.col("loading")).alias("value"), F.count("*").alias("n"))
+            .select(
+                "_text", F.transform("loadings", lambda own: own * F.col("weight")).alias("part")
+            )
             .groupBy("_text")
-            .agg(F.max("n").cast("int").alias("_known"), in_order["value"].alias("_sum"))
+            .agg(
+                F.count("*").cast("int").alias("_known"), vector_sum("part", self.dim).alias("_sum")
+            )
         )
-        return keyed.join(embedded, "_text", "left").select(
+        return join_salted(keyed, embedded, ["_text"], F.struct(*rows.columns), "left").select(
             *rows.columns,
             F.coalesce("_known", F.lit(0)).alias("known_terms"),
             F.coalesce(l2_normalize("_sum"), zeros(self.dim)).alias("vector"),
         )
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """As :meth:`InlineModel.to_frame`."""
+        return self.terms
+
     @staticmethod
     def _keyed(rows: DataFrame, text: str) -> DataFrame:
         return rows.withColumn("_text", F.unhex(F.sha2(or_empty(text), 256)))
@@ -191,8 +193,7 @@ class JoinedModel:
             .groupBy("_text", "term")
             .count()
         )
-        is_hot = F.col("idf") < self.hot_idf
-        known = join_hot_keys_apart(counts, self.terms, "term", is_hot, HOT_TERMS)
+        known = join_salted(counts, self.terms, ["term"], "_text")
         return known.select("_text", "term", (raw / length).alias("weight"), "loadings")
 
 
@@ -226,7 +227,6 @@ def load_model(
     count, dim = model_shape(model_terms, model_version)
     terms = of_version(model_terms, model_version).select("term", "idf", "loadings")
     if count * dim > max_inline_numbers:
-        (hot_idf,) = terms.orderBy("idf").limit(HOT_TERMS).agg(F.max("idf")).first()
-        return JoinedModel(terms, dim, hot_idf)
+        return JoinedModel(terms, dim)
     table = terms.toArrow().sort_by("term")
     return InlineModel(Vocabulary.from_arrow(table), to_matrix(table["loadings"].combine_chunks()))

@@ -1,26 +1,24 @@
 """Topics as word distributions and posts as mixes of them, by latent Dirichlet allocation.
 
-MLlib's online optimiser learns from a random sample, which changes with the partitioning. Here each
-expectation-maximisation step is one pass over all texts that returns a count per topic and term.
-See Asuncion et al., "On smoothing and inference for topic models" (2009).
+MLlib's online optimiser learns from a random sample and holds the whole model in one place. Here
+the model is a table with a row per term, and each expectation-maximisation step is one pass over
+all texts. See Asuncion et al., "On smoothing and inference for topic models" (2009).
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.errors import TooLittleData
-from topicloom.functions.batches import batch_function
-from topicloom.operators.fitting import Corpus
-from topicloom.operators.matrices import SparseRows, to_lists, to_rows, to_struct
-from topicloom.operators.passes import add_each, fold
-from topicloom.operators.scaling import local_frame, spread
-from topicloom.operators.text_models import Vocabulary
+from topicloom.errors import NotSettled, TooLittleData
+from topicloom.functions.vectors import vector_sum
+from topicloom.operators.fitting import TableCorpus
+from topicloom.operators.matrices import SparseRows
+from topicloom.operators.passes import lotteries
+from topicloom.operators.term_blocks import TermBlocks
 from topicloom.settings import SEED
-from topicloom.sources.scratch import checkpoint
+from topicloom.sources.scratch import Staging
 
 # Dirichlet priors, as counts added to each topic of a post and to each term of a topic.
 POST_SMOOTHING = 0.1
@@ -32,52 +30,68 @@ MIXTURE_STEPS = 8
 # Topics start out nearly alike and need a few passes to part. After those, a fit has settled when a
 # pass adds less than this to the log-likelihood of the mean word.
 MIN_PASSES = 6
-MAX_PASSES = 50
+MAX_PASSES = 500
 SETTLED_GAIN = 0.01
 
 
+def fit_topic_mixtures(
+    corpus: TableCorpus, k: int, staging: Staging, seed: int = SEED
+) -> tuple[DataFrame, DataFrame]:
+    """Fit ``k`` topics to all texts and terms.
+
+    Gives the ``probability`` of each ``term`` in each ``topic``, and each text's ``id``, main
+    ``topic`` and ``mixture``. A text without a known term has an even mixture and no main topic.
+    """
+    if corpus.width < 2:
+        raise TooLittleData("topics need at least two terms")
+    cells = corpus.counts().select("id", "term", F.col("n").cast("double").alias("weight"))
+    matrix = TermBlocks.of(staging.table(cells), staging)
+
+    # A term's factors are its count in each topic, and then its part in the log-likelihood.
+    jitter = lotteries("term", k + 1, "topics", seed)
+    start = F.transform(jitter, lambda draw: F.col("total") * (0.5 + draw))
+    model, before = corpus.terms.select("term", start.alias("factors")), -np.inf
+    for passes in range(MAX_PASSES):
+        *counts, likelihood = model.agg(vector_sum("factors", k + 1)).first()[0]
+        topics = _Topics(np.array(counts) + corpus.width * TOPIC_SMOOTHING)
+        if passes >= MIN_PASSES and likelihood - before < SETTLED_GAIN * sum(counts):
+            break
+        used, before = model, likelihood
+        model = staging.table(matrix.sum_by_term(model, topics.expected_counts, k + 1))
+        staging.free(used)
+    else:
+        raise NotSettled(f"the topics have not settled in {MAX_PASSES} passes")
+
+    odds = F.transform(
+        F.lit(topics.masses), lambda mass, topic: (F.col("factors")[topic] + TOPIC_SMOOTHING) / mass
+    )
+    main = F.array_position("factors", F.array_max("factors")).cast("int") - 1
+    mixture = F.coalesce("factors", F.array_repeat(F.lit(1 / k), k))
+    return (
+        model.select("term", F.posexplode(odds).alias("topic", "probability")),
+        corpus.texts.join(matrix.by_row(model, topics.mixtures), "id", "left").select(
+            "id", main.alias("topic"), mixture.alias("mixture")
+        ),
+    )
+
+
 @dataclass(frozen=True)
-class WordTopics:
-    """One row of ``probabilities`` per topic, over the terms of the vocabulary."""
-
-    vocabulary: Vocabulary
-    probabilities: np.ndarray
-
-    @classmethod
-    def from_counts(cls, vocabulary: Vocabulary, counts: np.ndarray) -> "WordTopics":
-        smoothed = counts + TOPIC_SMOOTHING
-        return cls(vocabulary, smoothed / smoothed.sum(axis=1, keepdims=True))
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per ``term`` and ``topic``, with its ``probability``."""
-        terms = local_frame(spark, term=self.vocabulary.terms, odds=to_lists(self.probabilities.T))
-        return terms.select("term", F.posexplode("odds").alias("topic", "probability"))
-
-    def mixture(self, term_counts: Column | str) -> Column:
-        """A struct of a text's main ``topic`` and its ``mixture`` of all topics.
-
-        A text without a known term gets an even mixture and no main topic.
-        """
-
-        @batch_function("topic int, mixture array<double>")
-        def infer_mixture(vectors: pa.Array) -> pa.Array:
-            counts = to_rows(vectors, len(self.vocabulary))
-            mixtures, _, _ = self._infer(counts)
-            main = pa.array(mixtures.argmax(axis=0), pa.int32(), mask=counts.lengths() == 0)
-            return to_struct(topic=main, mixture=to_lists(mixtures.T))
-
-        return infer_mixture(term_counts)
-
-    def expected_counts(self, batch: pa.RecordBatch) -> tuple[np.ndarray, float]:
-        """How often each topic accounts for each term in a batch, and its log-likelihood."""
-        counts = to_rows(batch["vector"], len(self.vocabulary))
-        _, shares, likelihood = self._infer(counts)
-        return _sums_by(counts.columns, shares, counts.width), likelihood
-
-    def _infer(self, counts: SparseRows) -> tuple[np.ndarray, np.ndarray, float]:
-        """Each topic's part in each text and in each cell's count, and the log-likelihood."""
-        k, texts = len(self.probabilities), counts.cell_rows()
-        by_cell = self.probabilities.take(counts.columns, axis=1)
+class _Topics:
+    """Each topic's smoothed count of all terms, which turns a term's counts into probabilities."""
+
+    masses: np.ndarray
+
+    def mixtures(self, counts: SparseRows, factors: np.ndarray) -> np.ndarray:
+        return self._infer(counts, factors)[0].T
+
+    def expected_counts(self, counts: SparseRows, factors: np.ndarray) -> np.ndarray:
+        _, shares, likelihoods = self._infer(counts, factors)
+        return _sums_by(counts.columns, np.vstack([shares, likelihoods]), counts.width).T
+
+    def _infer(self, counts: SparseRows, factors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each topic's part in each text and in each cell, and each cell's log-likelihood."""
+        k, texts = len(self.masses), counts.cell_rows()
+        by_cell = ((factors[:, :k] + TOPIC_SMOOTHING) / self.masses).T.take(counts.columns, axis=1)
         mixtures = np.full((k, len(counts)), 1 / k)
         for _ in range(MIXTURE_STEPS):
             joint = by_cell * mixtures.take(texts, axis=1)
@@ -85,26 +99,7 @@ class WordTopics:
             shares = joint * (counts.values / totals)
             mixtures = _sums_by(texts, shares, len(counts)) + POST_SMOOTHING
             mixtures /= mixtures.sum(axis=0)
-        return mixtures, shares, counts.values @ np.log(totals)
-
-
-def fit_topic_mixtures(corpus: Corpus, k: int, seed: int = SEED) -> tuple[WordTopics, DataFrame]:
-    """Fit ``k`` topics to all texts. Also gives each text's ``id``, ``topic`` and ``mixture``."""
-    vocabulary = corpus.vocabulary
-    if len(vocabulary) < 2:
-        raise TooLittleData("topics need at least two terms")
-    texts = spread(corpus.texts.select("id", "clean_text"))
-    rows = checkpoint(texts.select("id", vocabulary.counts("clean_text").alias("vector")))
-
-    jitter = np.random.default_rng(seed).gamma(20, size=(k, len(vocabulary)))
-    topics, before = WordTopics.from_counts(vocabulary, corpus.texts_per_term * jitter), -np.inf
-    for passes in range(1, MAX_PASSES + 1):
-        counts, likelihood = fold(rows.select("vector"), topics.expected_counts, add_each)
-        topics = WordTopics.from_counts(vocabulary, counts)
-        if passes >= MIN_PASSES and likelihood - before < SETTLED_GAIN * counts.sum():
-            break
-        before = likelihood
-    return topics, rows.select("id", topics.mixture("vector").alias("fit")).select("id", "fit.*")
+        return mixtures, shares, counts.values * np.log(totals)
 
 
 def _sums_by(groups: np.ndarray, shares: np.ndarray, size: int) -> np.ndarray:

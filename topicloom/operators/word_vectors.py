@@ -8,77 +8,80 @@ partitions.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.errors import TooLittleData
 from topicloom.functions.text import tokens
-from topicloom.operators.fitting import Corpus, usable_dim
-from topicloom.operators.matrices import unit_rows
-from topicloom.operators.scaling import broadcast_if_small, spread
-from topicloom.operators.svd import truncated_svd
-from topicloom.operators.text_models import InlineModel, Vocabulary
-from topicloom.sources.scratch import checkpoint
+from topicloom.functions.vectors import l2_normalize, vector_sum, zeros
+from topicloom.operators.fitting import TableCorpus
+from topicloom.operators.scaling import join_lookup, spread
+from topicloom.operators.svd import table_svd
+from topicloom.operators.term_blocks import TermBlocks
+from topicloom.sources.scratch import Staging
 
 WORD_MEAN = "ppmi+svd+mean"
 
-# Two known terms are neighbours if they stand at most this far apart.
-CONTEXT = 5
+# Two terms are neighbours if they stand at most this many tokens apart.
+CONTEXT = 8
 
 
-def fit_word_vectors(corpus: Corpus, dim: int) -> InlineModel:
-    """A model whose loadings are unit word vectors and whose weights are all 1.
+def fit_word_vectors(corpus: TableCorpus, dim: int, staging: Staging) -> DataFrame:
+    """A model with a row for every term: its unit word vector as ``loadings``, and an ``idf`` of 1.
 
-    Embedding a text under it gives the mean of its words' vectors at unit length.
+    Embedding a text under it gives the mean of its words' vectors at unit length. A term that
+    stands near no other has a zero vector.
     """
-    width = len(corpus.vocabulary)
-    dim = usable_dim(dim, width, width)
-    vocabulary = Vocabulary(corpus.vocabulary.terms, np.ones(width))
-    counts = checkpoint(neighbour_counts(corpus.texts, vocabulary))
-    rows = checkpoint(_association_rows(counts, width))
-    if rows.isEmpty():
+    cells = staging.table(_associations(staging.table(neighbour_counts(corpus, staging)), staging))
+    if cells.isEmpty():
         raise TooLittleData("no two known terms stand near each other")
-    basis = truncated_svd(rows, corpus.texts_per_term, dim)
-    vectors = unit_rows(basis.components.T * np.sqrt(basis.singular_values))
+    values, basis = table_svd(TermBlocks.of(cells, staging), corpus.terms, dim, staging)
+    scaled = F.zip_with("loadings", F.lit(np.sqrt(values)), lambda own, scale: own * scale)
+    vectors = staging.table(basis.select("term", l2_normalize(scaled).alias("vector")))
     # What all words share would make every post resemble every other.
-    return InlineModel(vocabulary, unit_rows(vectors - vectors.mean(axis=0)))
+    total, count = vectors.agg(vector_sum("vector", dim), F.count("*")).first()
+    centred = F.zip_with("vector", F.lit(np.array(total) / count), lambda own, mean: own - mean)
+    return corpus.terms.join(vectors, "term", "left").select(
+        "term",
+        F.lit(1.0).alias("idf"),
+        F.coalesce(l2_normalize(centred), zeros(dim)).alias("loadings"),
+    )
 
 
-def neighbour_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """How often, as ``n``, each ``term_id`` stands near each ``word``, in either direction."""
-    width = len(vocabulary)
+def neighbour_counts(corpus: TableCorpus, staging: Staging) -> DataFrame:
+    """How often, as ``n``, each known ``term`` stands near each known ``word``, on either side."""
 
     def count_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, terms = vocabulary.locate(batch["tokens"])
-        cells = []
+        encoded = batch["tokens"].flatten().dictionary_encode()
+        rows, terms = pc.list_parent_indices(batch["tokens"]).to_numpy(), encoded.indices.to_numpy()
+        width, cells = np.int64(max(len(encoded.dictionary), 1)), []
         for gap in range(1, CONTEXT + 1):
             same_text = rows[gap:] == rows[:-gap]
             left, right = terms[:-gap][same_text], terms[gap:][same_text]
             cells += [left * width + right, right * width + left]
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        return pa.record_batch({"word": cells // width, "term_id": cells % width, "n": counts})
+        word, term = map(encoded.dictionary.take, np.divmod(cells, width))
+        return pa.record_batch({"word": word, "term": term, "n": counts})
 
-    return (
-        spread(texts.select("clean_text"))
+    pairs = staging.table(
+        spread(corpus.texts.select("clean_text"))
         .select(tokens("clean_text").alias("tokens"))
-        .mapInArrow(lambda batches: map(count_batch, batches), "word long, term_id long, n long")
-        .groupBy("word", "term_id")
+        .mapInArrow(lambda batches: map(count_batch, batches), "word string, term string, n long")
+        .groupBy("word", "term")
         .agg(F.sum("n").cast("double").alias("n"))
     )
+    known = corpus.terms.select("term")
+    pairs = join_lookup(pairs, known, ["term"], "word", "left_semi")
+    return join_lookup(pairs, known.toDF("word"), ["word"], "term", "left_semi")
 
 
-def _association_rows(counts: DataFrame, width: int) -> DataFrame:
-    """Each word's positive mutual information with the others, as a sparse ``vector``."""
-    totals = counts.groupBy("word").agg(F.sum("n").alias("word_total"))
-    shares = totals.select(
-        F.col("word").alias("term_id"),
-        (F.col("word_total") / F.sum("word_total").over(Window.partitionBy())).alias("share"),
-    )
-    return (
-        counts.join(broadcast_if_small(totals, width), "word")
-        .join(broadcast_if_small(shares, width), "term_id")
-        .withColumn("weight", F.log(F.col("n") / F.col("word_total") / F.col("share")))
-        .where(F.col("weight") > 0)
-        .groupBy("word")
-        .agg(F.sort_array(F.collect_list(F.struct("term_id", "weight"))).alias("vector"))
-    )
+def _associations(counts: DataFrame, staging: Staging) -> DataFrame:
+    """The positive mutual information of words and terms, as the cells of a matrix."""
+    totals = staging.table(counts.groupBy("word").agg(F.sum("n").alias("word_total")))
+    everything = F.lit(totals.agg(F.sum("word_total")).first()[0])
+    counts = join_lookup(counts, totals, ["word"], "term")
+    counts = join_lookup(counts, totals.toDF("term", "term_total"), ["term"], "word")
+    weight = F.log(F.col("n") * everything / F.col("word_total") / F.col("term_total"))
+    cells = counts.select(F.xxhash64("word").alias("id"), "term", weight.alias("weight"))
+    return cells.where(F.col("weight") > 0)

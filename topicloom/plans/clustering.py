@@ -13,7 +13,7 @@ from topicloom.operators.text_models import of_version
 from topicloom.plans.concurrency import side_by_side
 from topicloom.plans.loading import checked_vectors, load_corpus, load_router
 from topicloom.plans.outcome import Outcome, job
-from topicloom.plans.saving import save_centroids, save_labels
+from topicloom.plans.saving import save_centroids, save_labels, save_newest_posts
 from topicloom.settings import MODEL_VERSION, REPRESENTATIVES, SPARSE_VOCABULARY, K
 from topicloom.sources import results
 from topicloom.sources.scratch import checkpoint
@@ -44,6 +44,7 @@ def cluster_embeddings(
             lambda: save_labels(draft, relabel(posts, labels)),
             lambda: draft.replace_version(results.REPRESENTATIVES, model_version, nearest),
         )
+        save_newest_posts(draft)
         # After a fit on only the latest posts, the labels that older ones keep count too.
         if latest is None:
             save_centroids(draft, model_version, centroids)
@@ -89,7 +90,7 @@ def assign_new_posts(store: Store, model_version: str = MODEL_VERSION, k: int =
         unlabelled = spread(posts.where(is_new).drop("cluster_id"))
         routed = checkpoint(load_router(draft, model_version, k).route(unlabelled, "clean_text"))
         labelled, count = POSTS.conform(routed), routed.count()
-        draft.amend(POSTS, posts.where(~is_new).union(labelled), labelled, count)
+        draft.upsert(POSTS, labelled, whole=posts.where(~is_new).union(labelled))
         draft.clear(results.CENTROIDS)
     labels = routed.select("id", "cluster_id", "distance", "known_terms")
     return Outcome(labels, {"assigned": count})

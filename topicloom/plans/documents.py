@@ -9,6 +9,7 @@ from topicloom.operators.text_models import of_version
 from topicloom.plans.outcome import Outcome, job
 from topicloom.settings import TopicSettings
 from topicloom.sources.results import DOCUMENT_MODELS, DOCUMENT_TOPICS
+from topicloom.sources.scratch import Staging, staged
 from topicloom.sources.store import Store
 from topicloom.sources.tables import BENCHMARK, DOCUMENTS, STOP_WORDS
 
@@ -25,25 +26,24 @@ def fit_and_answer_documents(store: Store, settings: TopicSettings = DOCUMENT_SE
     The result has one row per document and per question, with the cosine distance to its topic.
     """
     version = settings.model_version
-    with store.update() as draft:
+    with store.update() as draft, Staging() as staging:
         texts = draft.read(DOCUMENTS).where(F.col("text") != "").toDF("id", "clean_text")
-        topics = fit_topics(texts, draft.read(STOP_WORDS), settings)
+        topics = fit_topics(texts, draft.read(STOP_WORDS), settings, staging)
         described = topics.centroids.to_frame(store.spark).join(topics.keywords, "cluster_id")
         draft.replace_version(DOCUMENT_MODELS, version, topics.model.to_frame(store.spark))
         draft.replace_version(DOCUMENT_TOPICS, version, described)
-
-    documents = topics.rows.select(
-        F.lit("document").alias("kind"),
-        "id",
-        F.size("weights").alias("known_terms"),
-        "cluster_id",
-        topics.centroids.distance_to("cluster_id", "vector").alias("distance"),
-        topics.centroids.size_of("cluster_id").alias("size"),
-    )
-    asked = draft.read(BENCHMARK).toDF("id", "text").withColumn("kind", F.lit("question"))
-    questions = Router(topics.model, topics.centroids).route(asked, "text").drop("text")
+        documents = topics.rows.select(
+            F.lit("document").alias("kind"),
+            "id",
+            F.size("weights").alias("known_terms"),
+            "cluster_id",
+            topics.centroids.distance_to("cluster_id", "vector").alias("distance"),
+            topics.centroids.size_of("cluster_id").alias("size"),
+        )
+        asked = draft.read(BENCHMARK).toDF("id", "text").withColumn("kind", F.lit("question"))
+        questions = Router(topics.model, topics.centroids).route(asked, "text").drop("text")
+        routed = staged(documents.unionByName(questions))
     names = of_version(draft.read(DOCUMENT_TOPICS), version).select("cluster_id", "top_terms")
-    routed = documents.unionByName(questions)
     named = routed.join(broadcast_if_small(names, settings.k), "cluster_id")
     report = {"documents": int(topics.centroids.sizes.sum()), "dim": topics.model.dim}
     return Outcome(named.select(*documents.columns, "top_terms"), report)

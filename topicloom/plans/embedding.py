@@ -3,17 +3,18 @@
 from pyspark.sql import functions as F
 
 from topicloom.functions.vectors import parse_vector
-from topicloom.operators.fitting import fit_embedding
+from topicloom.operators.fitting import fit_embedding, usable_dim
 from topicloom.operators.scaling import spread
 from topicloom.operators.stored_vectors import TFIDF_SVD, as_embeddings
-from topicloom.operators.text_models import load_model, of_version
+from topicloom.operators.text_models import JoinedModel, load_model, of_version
 from topicloom.operators.word_vectors import WORD_MEAN, fit_word_vectors
-from topicloom.plans.loading import load_corpus, training_texts
+from topicloom.plans.loading import load_whole_corpus, training_texts
 from topicloom.plans.outcome import Outcome, job
 from topicloom.plans.saving import save_model
 from topicloom.settings import DIM, MODEL_VERSION, VocabularyRule
+from topicloom.sources.scratch import Staging, staged
 from topicloom.sources.store import Store
-from topicloom.sources.tables import MODEL_TERMS, POST_EMBEDDINGS, POSTS
+from topicloom.sources.tables import MODEL_TERMS, POST_EMBEDDINGS, POSTS, STOP_WORDS
 
 EMBEDDED = ["post_row_id", "model_version", "method", "dim", "vector"]
 EMBEDDED_SCHEMA = (
@@ -30,10 +31,11 @@ def embed_posts(
     latest: int | None = None,
 ) -> Outcome:
     """Fit TF-IDF and SVD on the eligible posts, and save the model with a unit vector per post."""
-    with store.update() as draft:
-        fit = fit_embedding(load_corpus(draft, VocabularyRule(max_terms), latest), dim)
+    with store.update() as draft, Staging() as staging:
+        texts, rule = training_texts(draft.read(POSTS), latest), VocabularyRule(max_terms)
+        fit = fit_embedding(texts, draft.read(STOP_WORDS), rule, dim, staging)
         embeddings = save_model(draft, model_version, fit.model, fit.rows, TFIDF_SVD)
-    report = {"terms": len(fit.model.vocabulary), "dim": fit.model.dim}
+    report = {"terms": fit.width, "dim": fit.model.dim}
     return Outcome(embeddings.select(EMBEDDED), report)
 
 
@@ -42,18 +44,20 @@ def embed_with_word_vectors(
     store: Store,
     model_version: str = "word_vectors_v1",
     dim: int = 64,
-    max_terms: int = VocabularyRule.max_terms,
+    min_posts: int = VocabularyRule.min_posts,
 ) -> Outcome:
     """Train word vectors and store each post's averaged unit vector as a version of its own.
 
-    The word vectors are saved as an ordinary model, so every other job can work with that version.
+    Every term that is in ``min_posts`` posts, but not in most, gets a vector, however many there
+    are. They are saved as an ordinary model, so every other job can work with that version.
     """
-    with store.update() as draft:
-        corpus = load_corpus(draft, VocabularyRule(max_terms))
-        model = fit_word_vectors(corpus, dim)
+    with store.update() as draft, Staging() as staging:
+        corpus = load_whole_corpus(draft, staging, min_posts)
+        dim = usable_dim(dim, corpus.width, corpus.width)
+        model = JoinedModel(staging.table(fit_word_vectors(corpus, dim, staging)), dim)
         vectors = model.embed(spread(corpus.texts), "clean_text")
         embeddings = save_model(draft, model_version, model, vectors, WORD_MEAN)
-    return Outcome(embeddings.select(EMBEDDED), {"terms": len(model.vocabulary), "dim": model.dim})
+    return Outcome(embeddings.select(EMBEDDED), {"terms": corpus.width, "dim": dim})
 
 
 @job()
@@ -65,7 +69,7 @@ def upsert_embeddings(store: Store, model_version: str = MODEL_VERSION) -> Outco
     with store.update() as draft:
         model = load_model(draft.read(MODEL_TERMS), model_version)
         texts, stored = training_texts(draft.read(POSTS)), draft.read(POST_EMBEDDINGS)
-        vectors = model.embed(spread(texts), "clean_text")
+        vectors = staged(model.embed(spread(texts), "clean_text").select("id", "vector"))
         fresh = as_embeddings(vectors, model_version, model.dim, TFIDF_SVD)
         renewed = texts.select(F.col("id").alias("post_row_id"))
         kept = of_version(stored, model_version).join(renewed, "post_row_id", "left_anti")

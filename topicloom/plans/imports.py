@@ -1,19 +1,22 @@
 """Jobs that set up a store, from nothing or from existing tables, vectors and models."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.errors import TopicloomError
+from topicloom.errors import BadTable, TopicloomError
 from topicloom.operators.profiling import column_profile, require_unique
 from topicloom.operators.scaling import local_frame
+from topicloom.operators.sequences import with_row_number
 from topicloom.operators.stored_vectors import check_vectors
 from topicloom.operators.text_models import model_shape, of_version
 from topicloom.plans.concurrency import side_by_side
 from topicloom.plans.outcome import Outcome, job
-from topicloom.sources.results import QUARANTINED_VECTORS, VECTORS
+from topicloom.sources.results import CENTROIDS, QUARANTINED_VECTORS, VECTORS
 from topicloom.sources.scratch import checkpoint
 from topicloom.sources.store import Draft, Store
 from topicloom.sources.tables import (
@@ -59,6 +62,30 @@ def import_stored_tables(store: Store) -> Outcome:
     return Outcome(reduce(DataFrame.union, profiles))
 
 
+@job()
+def import_posts_export(
+    store: Store,
+    export: str,
+    column_names: Mapping[str, str] | None = None,
+    file_format: str = "parquet",
+) -> Outcome:
+    """Take over the posts of another installation from files in a format that names its columns.
+
+    ``column_names`` gives our name for a column that the export calls otherwise. Columns are
+    matched by name and cast to our types, so a flag may be 1 or 0; no value is cleaned or
+    renumbered. If a column is missing, or an id or post id is repeated, the job fails and the old
+    posts stay.
+    """
+    try:
+        exported = store.spark.read.load(export, format=file_format)
+    except AnalysisException as error:
+        raise BadTable(f"the export cannot be read: {error}") from error
+    with store.update() as draft:
+        _write_checked(draft, POSTS, POSTS.adopt(exported, column_names or {}))
+        draft.clear(CENTROIDS)
+    return Outcome(draft.read(POSTS), {"posts": draft.read(POSTS).count()})
+
+
 @job()
 def import_vectors(store: Store) -> Outcome:
     """Turn stored JSON vectors into unit arrays, and quarantine those that would break a fit."""
@@ -96,15 +123,18 @@ def read_model(tables: Tables, model_version: str) -> DataFrame:
 def _copy(draft: Draft, table: Table) -> None:
     source = draft.store.inputs
     table.require_columns(source.stored_columns(table))
-    draft.replace(table, source.read(table))
+    _write_checked(draft, table, source.read(table))
+
+
+def _write_checked(draft: Draft, table: Table, rows: DataFrame) -> None:
+    draft.replace(table, rows)
     require_unique(draft.read(table), table.name, table.key)
     if "id" in table.columns:
         require_unique(draft.read(table), table.name, ("id",))
 
 
 def _numbered(terms: DataFrame) -> DataFrame:
-    term_id = F.row_number().over(Window.partitionBy("model_version").orderBy("term")) - 1
-    dim = F.size("loadings")
-    return terms.select(
+    term_id, dim = (F.col("number") - 1).cast("int"), F.size("loadings")
+    return with_row_number(terms, "number", ["term"]).select(
         "model_version", "term", term_id.alias("term_id"), dim.alias("dim"), "idf", "loadings"
     )

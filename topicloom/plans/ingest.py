@@ -1,18 +1,20 @@
 """Jobs that fill and clean the posts table."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.crawls import taken_pages
 from topicloom.operators.listings import PAGE, SIGHTING_ORDER, is_page_row, shown_posts, sightings
-from topicloom.operators.merging import Merge, digest, merge
+from topicloom.operators.merging import Merge, digest, highest_id, merge
 from topicloom.operators.posts import backfill
 from topicloom.plans.concurrency import side_by_side
 from topicloom.plans.outcome import Outcome, job
 from topicloom.settings import Site
-from topicloom.sources.scratch import checkpoint
+from topicloom.sources.scratch import Staging, checkpoint
 from topicloom.sources.store import Draft, Store
-from topicloom.sources.tables import CRAWL_RUNS, LISTING_PAGES, POST_UPDATES, POSTS
+from topicloom.sources.tables import CRAWL_RUNS, LISTING_PAGES, POST_UPDATES, POSTS, Tables
 
 
 def digest_pages(pages: DataFrame, site: Site = Site()) -> DataFrame:
@@ -29,12 +31,50 @@ def merge_pages(posts: DataFrame, pages: DataFrame, site: Site) -> tuple[Merge,
     digests = checkpoint(digest_pages(pages, site))
     merged, (saved,) = side_by_side(
         posts.sparkSession,
-        lambda: merge(posts, sightings(digests).drop("page")),
+        lambda: merge(posts, sightings(digests).drop("page"), highest_id(posts)),
         digests.agg(F.sum("page.saved")).first,
     )
     return merged, saved or 0
 
 
+@dataclass(frozen=True)
+class ReplayedCrawls:
+    """The merge of what the crawls took, the ``digests`` behind it, and a report ``per_run``."""
+
+    merged: Merge
+    digests: DataFrame
+    per_run: DataFrame
+
+
+def merge_crawls(tables: Tables, site: Site) -> ReplayedCrawls:
+    """Merge into the posts only the pages that each crawl takes under its own arguments."""
+    runs, posts = tables.read(CRAWL_RUNS), tables.read(POSTS)
+    with Staging() as staging:
+        shown = staging.table(shown_posts(tables.read(LISTING_PAGES), site))
+        yields = shown.where(is_page_row()).select(*PAGE, "saved", "next_cursor").distinct()
+        taken = checkpoint(taken_pages(yields, runs))
+        saved = sightings(shown).join(taken.select("fetch_seq"), "fetch_seq", "left_semi")
+        digests = checkpoint(digest(saved, [*SIGHTING_ORDER, "run_id"]))
+    merged = merge(posts, digests, highest_id(posts))
+    totals = taken.groupBy("run_id").agg(F.count("*").alias("pages"), F.sum("saved").alias("saved"))
+    inserts = merged.inserted.groupBy("first.run_id").agg(F.count("*").alias("inserted"))
+    per_run = (
+        runs.select("run_id")
+        .join(totals, "run_id", "left")
+        .join(inserts, "run_id", "left")
+        .fillna(0)
+        .withColumn("updated", F.col("saved") - F.col("inserted"))
+    )
+    return ReplayedCrawls(merged, digests, per_run)
+
+
+def merge_updates(tables: Tables) -> Merge:
+    """Merge the parsed sightings in ``post_updates`` into the posts."""
+    posts = tables.read(POSTS)
+    digests = checkpoint(digest(tables.read(POST_UPDATES), ["update_seq"]))
+    return merge(posts, digests, highest_id(posts))
+
+
 @job()
 def ingest_listings(store: Store, site: Site = Site()) -> Outcome:
     """Turn all archived listing pages into posts and merge them into the posts table."""
@@ -51,32 +91,17 @@ def ingest_runs(store: Store, site: Site = Site()) -> Outcome:
     The result has one row per crawl: its pages, and its rows saved, inserted and updated.
     """
     with store.update() as draft:
-        runs = draft.read(CRAWL_RUNS)
-        shown = checkpoint(shown_posts(draft.read(LISTING_PAGES), site))
-        yields = shown.where(is_page_row()).select(*PAGE, "saved", "next_cursor").distinct()
-        taken = checkpoint(taken_pages(yields, runs))
-        saved = sightings(shown).join(taken.select("fetch_seq"), "fetch_seq", "left_semi")
-        merged = merge(draft.read(POSTS), checkpoint(digest(saved, [*SIGHTING_ORDER, "run_id"])))
-        _save(draft, merged)
-
-    totals = taken.groupBy("run_id").agg(F.count("*").alias("pages"), F.sum("saved").alias("saved"))
-    inserts = merged.inserted.groupBy("first.run_id").agg(F.count("*").alias("inserted"))
-    per_run = (
-        runs.select("run_id")
-        .join(totals, "run_id", "left")
-        .join(inserts, "run_id", "left")
-        .fillna(0)
-        .withColumn("updated", F.col("saved") - F.col("inserted"))
-    )
-    return Outcome(per_run, {"pages": taken.count(), "sighted_posts": merged.sighted})
+        crawls = merge_crawls(draft, site)
+        _save(draft, crawls.merged)
+    pages = crawls.per_run.agg(F.sum("pages")).first()[0] or 0
+    return Outcome(crawls.per_run, {"pages": pages, "sighted_posts": crawls.merged.sighted})
 
 
 @job()
 def upsert_posts(store: Store) -> Outcome:
     """Merge the parsed sightings in ``post_updates`` into the posts table."""
     with store.update() as draft:
-        digests = checkpoint(digest(draft.read(POST_UPDATES), ["update_seq"]))
-        merged = merge(draft.read(POSTS), digests)
+        merged = merge_updates(draft)
         _save(draft, merged)
     return Outcome(draft.read(POSTS), {"sighted_posts": merged.sighted})
 
@@ -88,9 +113,9 @@ def backfill_clean_text(store: Store, latest: int | None = None) -> Outcome:
         posts = backfill(draft.read(POSTS), latest)
         filled = posts.where("backfilled")
         count = filled.count()
-        draft.amend(POSTS, posts, filled, count)
+        draft.upsert(POSTS, filled, whole=posts)
     return Outcome(posts, {"backfilled": count})
 
 
 def _save(draft: Draft, merged: Merge) -> None:
-    draft.amend(POSTS, merged.posts, merged.changed, merged.sighted)
+    draft.upsert(POSTS, merged.changed, whole=merged.posts)

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.centroids import Centroids
-from topicloom.operators.fitting import Corpus, fit_vocabulary
+from topicloom.operators.fitting import Corpus, TableCorpus, fit_table_vocabulary, fit_vocabulary
 from topicloom.operators.keywords import stored_keywords
 from topicloom.operators.posts import eligible, latest_rows
-from topicloom.operators.routing import Answerer, Router, topic_cards
+from topicloom.operators.routing import Answerer, Router, recent_posts, topic_cards
 from topicloom.operators.stored_vectors import usable_vectors
 from topicloom.operators.text_models import load_model, model_shape, of_version
 from topicloom.plans.concurrency import side_by_side
+from topicloom.plans.freshness import is_current
 from topicloom.settings import RECENT_POSTS, VocabularyRule
-from topicloom.sources.results import CENTROIDS
-from topicloom.sources.scratch import checkpoint
+from topicloom.sources.results import CENTROIDS, NEWEST_POSTS, VECTOR_ARRAYS
+from topicloom.sources.scratch import Staging, checkpoint
 from topicloom.sources.store import Release
 from topicloom.sources.tables import (
     CLUSTER_TOPICS,
@@ -37,9 +38,20 @@ def load_corpus(
     return fit_vocabulary(training_texts(tables.read(POSTS), latest), tables.read(STOP_WORDS), rule)
 
 
+def load_whole_corpus(tables: Tables, staging: Staging, min_posts: int) -> TableCorpus:
+    """The eligible posts, with every term that is in ``min_posts`` of them but not in most."""
+    texts, rule = training_texts(tables.read(POSTS)), VocabularyRule(min_posts=min_posts)
+    return fit_table_vocabulary(texts, tables.read(STOP_WORDS), rule, staging)
+
+
 def load_vectors(tables: Tables, model_version: str, dim: int, *post_columns: str) -> DataFrame:
     """A version's usable vectors with their posts' ``id``, ``post_columns`` and label."""
     posts = tables.read(POSTS).select("id", *post_columns, "cluster_id")
+    if is_current(tables, VECTOR_ARRAYS, model_version):
+        arrays = of_version(tables.read(VECTOR_ARRAYS), model_version).where(
+            F.size("vector") == dim
+        )
+        return posts.join(arrays.selectExpr("post_row_id AS id", "vector").hint("merge"), "id")
     return usable_vectors(tables.read(POST_EMBEDDINGS), posts, model_version, dim)
 
 
@@ -66,12 +78,8 @@ def compute_centroids(tables: Tables, model_version: str, k: int, dim: int) -> C
 
 
 def load_centroids(release: Release, model_version: str, k: int, dim: int) -> Centroids:
-    """The published centroids if no vector has changed since, else computed ones.
-
-    A job that changes labels withdraws the centroids itself, so an ingest leaves them in force.
-    """
-    vectors_changed_in = release.changed_in(POST_EMBEDDINGS, MODEL_TERMS)
-    if release.has(CENTROIDS) and release.changed_in(CENTROIDS) >= vectors_changed_in:
+    """The published centroids if they were made from the present vectors, else computed ones."""
+    if is_current(release, CENTROIDS, model_version):
         saved = of_version(release.read(CENTROIDS), model_version).where(F.col("k") == k)
         if not saved.isEmpty():
             return Centroids.from_frame(saved)
@@ -87,9 +95,13 @@ def load_router(release: Release, model_version: str, k: int) -> Router:
 def load_answerer(release: Release, model_version: str, k: int) -> Answerer:
     """A router with each topic's keywords and newest posts, ready for any number of batches."""
     keywords = stored_keywords(release.read(CLUSTER_TOPICS), model_version, k)
+    if is_current(release, NEWEST_POSTS):
+        recent = release.read(NEWEST_POSTS)
+    else:
+        recent = recent_posts(release.read(POSTS), RECENT_POSTS)
     router, cards = side_by_side(
         release.spark,
         lambda: load_router(release, model_version, k),
-        lambda: checkpoint(topic_cards(release.read(POSTS), keywords, k, RECENT_POSTS)),
+        lambda: checkpoint(topic_cards(recent, keywords, k, RECENT_POSTS)),
     )
     return Answerer(router, cards, RECENT_POSTS)

@@ -13,10 +13,15 @@ from topicloom.operators.routing import asked_questions
 from topicloom.operators.scaling import broadcast_if_small
 from topicloom.operators.text_models import load_model, model_shape, of_version
 from topicloom.operators.topic_mixtures import fit_topic_mixtures
-from topicloom.plans.loading import checked_vectors, compute_centroids, load_answerer, load_corpus
+from topicloom.plans.loading import (
+    checked_vectors,
+    compute_centroids,
+    load_answerer,
+    load_whole_corpus,
+)
 from topicloom.plans.outcome import Outcome, job
-from topicloom.plans.saving import save_centroids, save_keywords
-from topicloom.settings import KEYWORDS, MODEL_VERSION, K
+from topicloom.plans.saving import save_centroids, save_keywords, save_newest_posts
+from topicloom.settings import KEYWORDS, MODEL_VERSION, K, VocabularyRule
 from topicloom.sources.results import (
     CLASSIFIER_LABELS,
     CLASSIFIER_TERMS,
@@ -24,7 +29,7 @@ from topicloom.sources.results import (
     TOPIC_MAP,
     TOPIC_TERMS,
 )
-from topicloom.sources.scratch import checkpoint
+from topicloom.sources.scratch import Staging, checkpoint
 from topicloom.sources.store import Release, Store
 from topicloom.sources.tables import (
     CLUSTER_TOPICS,
@@ -65,11 +70,12 @@ def map_topics(store: Store, model_version: str = MODEL_VERSION, dim: int | None
 
 @job()
 def publish_centroids(store: Store, model_version: str = MODEL_VERSION, k: int = K) -> Outcome:
-    """Store the centroids of the present labels, so that no question has to read all vectors."""
+    """Store the topics' centroids and newest posts, so that no question reads vectors or posts."""
     with store.update() as draft:
         _, dim = model_shape(draft.read(MODEL_TERMS), model_version)
         centroids = compute_centroids(draft, model_version, k, dim)
         save_centroids(draft, model_version, centroids)
+        save_newest_posts(draft)
     return Outcome(centroids.to_frame(store.spark), {"cluster_sizes": centroids.sizes.tolist()})
 
 
@@ -118,14 +124,19 @@ def load_classifier(release: Release) -> Classifier:
 
 
 @job("id bigint, topic int, top_terms string, mixture array<double>")
-def learn_topic_mixtures(store: Store, k: int = K, n_terms: int = KEYWORDS) -> Outcome:
+def learn_topic_mixtures(
+    store: Store, k: int = K, n_terms: int = KEYWORDS, min_posts: int = VocabularyRule.min_posts
+) -> Outcome:
     """Learn topics as word distributions and each eligible post as a mix of them.
 
-    The result gives each post's ``mixture``, its main ``topic`` and that topic's likeliest terms.
+    The topics cover every term that is in ``min_posts`` posts, but not in most, however many there
+    are. The result gives each post's ``mixture``, its main ``topic`` and that topic's likeliest
+    terms.
     """
-    with store.update() as draft:
-        topics, mixtures = fit_topic_mixtures(load_corpus(draft), k)
-        draft.replace(TOPIC_TERMS, topics.to_frame(store.spark))
+    with store.update() as draft, Staging() as staging:
+        corpus = load_whole_corpus(draft, staging, min_posts)
+        topics, mixtures = fit_topic_mixtures(corpus, k, staging)
+        draft.replace(TOPIC_TERMS, topics)
         draft.replace(POST_MIXTURES, mixtures)
     weights = draft.read(TOPIC_TERMS).toDF("cluster_id", "term", "mean_weight")
     names = broadcast_if_small(keyword_strings(weights, k, n_terms).toDF("topic", "top_terms"), k)

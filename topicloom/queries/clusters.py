@@ -11,7 +11,7 @@ from topicloom.operators.centroids import distances_to_means, representatives
 from topicloom.operators.mixture import fit_mixture
 from topicloom.operators.posts import in_clusters, titles
 from topicloom.operators.projection import density_grid, with_coordinates
-from topicloom.plans import clustering, documents, refresh, topics
+from topicloom.plans import clustering, documents, refresh, topics, updates
 from topicloom.queries.inputs import NEWEST_VERSION, Archive, Source, empty_without_data
 from topicloom.settings import REPRESENTATIVES
 from topicloom.sources.scratch import checkpoint
@@ -29,6 +29,18 @@ def refresh_topics(spark: SparkSession, source: Source) -> DataFrame:
     return refresh.refresh_topics(archive.new_store(), archive.settings).rows
 
 
+def refresh_from_crawls(spark: SparkSession, source: Source) -> DataFrame:
+    """Every post, with its last crawl and new topic, after a cycle on what the crawls take."""
+    archive = Archive.at(spark, source)
+    return refresh.refresh_from_crawls(archive.new_store(), archive.settings).rows
+
+
+def update_changed_posts(spark: SparkSession, source: Source) -> DataFrame:
+    """Every post's vector and topic after only the new and changed ones have been embedded."""
+    archive = Archive.at(spark, source)
+    return updates.update_changed_posts(archive.new_store(), archive.model_version, archive.k).rows
+
+
 def fit_and_answer_documents(spark: SparkSession, source: Source) -> DataFrame:
     """The topics of long documents, and of questions under the same new model."""
     return documents.fit_and_answer_documents(Archive.at(spark, source).new_store()).rows

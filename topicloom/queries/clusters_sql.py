@@ -3,11 +3,15 @@
 from topicloom.queries.inputs_sql import (
     CENTROIDS,
     ELIGIBLE,
+    SAVED_TERMS,
     USABLE_VECTORS,
     embedded,
     norm,
     ranked_clusters,
+    stripped,
+    weights,
 )
+from topicloom.queries.posts_sql import PENDING, RAW_TEXT, UPSERT_POSTS
 
 ASSIGN_NEW_POSTS = f"""
     SELECT id, cluster_id, distance, known_terms
@@ -50,3 +54,32 @@ _LABELLED = f"""
 STALE_LABELS = f"""
     SELECT id, label AS cluster_id, r.cluster_id AS nearest_cluster_id, distance
     FROM ({ranked_clusters(_LABELLED)}) r WHERE rank = 1 AND label <> r.cluster_id"""
+
+UPDATE_CHANGED_POSTS = f"""
+    WITH merged AS (
+        SELECT id, post_id, is_ad,
+               CASE WHEN {PENDING} THEN {stripped(RAW_TEXT)} ELSE clean_text END AS clean_text
+        FROM ({UPSERT_POSTS})),
+    fit AS (SELECT id, clean_text FROM merged WHERE clean_text <> '' AND is_ad IS NOT TRUE),
+    kept AS (
+        SELECT id, 'kept' AS action, vector, label AS cluster_id
+        FROM ({USABLE_VECTORS}) JOIN fit USING (id, clean_text) WHERE label BETWEEN 0 AND 7),
+    fresh AS ({embedded("FROM fit ANTI JOIN kept USING (id)")}),
+    members AS (
+        FROM kept
+        UNION ALL
+        SELECT id, 'embedded', vector, cluster_id
+        FROM fresh JOIN ({ranked_clusters("FROM fresh")}) USING (id) WHERE rank = 1),
+    sizes AS (SELECT cluster_id, count(*) AS size FROM members GROUP BY 1),
+    heaviest AS (
+        SELECT cluster_id, term, round(sum(weight) / size, 9) AS mean
+        FROM ({weights("FROM fit", SAVED_TERMS)})
+        JOIN members USING (id) JOIN sizes USING (cluster_id)
+        GROUP BY cluster_id, term, size
+        QUALIFY row_number() OVER (PARTITION BY cluster_id ORDER BY mean DESC, term) <= 10),
+    named AS (
+        SELECT cluster_id, size,
+               coalesce(string_agg(term, ', ' ORDER BY mean DESC, term), '') AS top_terms
+        FROM sizes LEFT JOIN heaviest USING (cluster_id) GROUP BY cluster_id, size)
+    SELECT post_id, coalesce(action, 'excluded') AS action, vector, cluster_id, size, top_terms
+    FROM merged LEFT JOIN members USING (id) LEFT JOIN named USING (cluster_id)"""

@@ -2,8 +2,8 @@
 
 from topicloom.queries.inputs_sql import ELIGIBLE, USABLE_VECTORS, stripped, tidy
 
-_RAW_TEXT = "coalesce(title, '') || ' ' || coalesce(body, '')"
-_PENDING = "coalesce(clean_text, '') = '' AND is_ad IS NOT TRUE"
+RAW_TEXT = "coalesce(title, '') || ' ' || coalesce(body, '')"
+PENDING = "coalesce(clean_text, '') = '' AND is_ad IS NOT TRUE"
 
 UPSERT_POSTS = """
     WITH last AS (
@@ -35,12 +35,12 @@ POST_EDIT_HISTORY = """
     FROM numbered GROUP BY post_id, n, title, post_url, is_ad"""
 
 BACKFILL_CLEAN_TEXT = f"""
-    SELECT id, CASE WHEN {_PENDING} THEN {stripped(_RAW_TEXT)} ELSE clean_text END AS clean_text,
-           {_PENDING} AS backfilled
+    SELECT id, CASE WHEN {PENDING} THEN {stripped(RAW_TEXT)} ELSE clean_text END AS clean_text,
+           {PENDING} AS backfilled
     FROM posts"""
 
 RECLEAN_POSTS = f"""
-    SELECT id, clean_text AS old_text, {stripped(_RAW_TEXT)} AS new_text
+    SELECT id, clean_text AS old_text, {stripped(RAW_TEXT)} AS new_text
     FROM ({ELIGIBLE}) WHERE new_text <> old_text"""
 
 ELIGIBLE_POSTS = f"SELECT id, clean_text FROM ({ELIGIBLE})"
@@ -52,7 +52,7 @@ LATEST_POSTS = f"""
 
 STAGE_COVERAGE = f"""
     SELECT board, count(*) AS posts, count(*) FILTER (is_ad) AS ads,
-           count(*) FILTER ({_PENDING}) AS pending, count(*) FILTER (fit) AS eligible,
+           count(*) FILTER ({PENDING}) AS pending, count(*) FILTER (fit) AS eligible,
            count(*) FILTER (fit AND has_vector) AS embedded,
            count(*) FILTER (fit AND has_vector AND cluster_id BETWEEN 0 AND 7) AS labelled
     FROM (SELECT *, id IN (SELECT id FROM ({ELIGIBLE})) AS fit,
@@ -83,7 +83,7 @@ IMPORT_STORED_TABLES = " UNION ALL ".join(
     for column in columns.split()
 )
 
-COMPOSE_TEXT = f"SELECT id, {_RAW_TEXT} AS text FROM posts"
+COMPOSE_TEXT = f"SELECT id, {RAW_TEXT} AS text FROM posts"
 
 NORMALIZE_WHITESPACE = f"SELECT id, {tidy('title')} AS title FROM posts"
 

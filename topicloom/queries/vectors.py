@@ -6,22 +6,26 @@ from pyspark.sql import functions as F
 
 from topicloom.functions import vectors
 from topicloom.operators import neighbours, stored_vectors
-from topicloom.operators.fitting import fit_embedding
+from topicloom.operators.fitting import usable_dim
 from topicloom.operators.matrices import to_lists
 from topicloom.operators.runs import labels_of
 from topicloom.operators.scaling import local_frame
+from topicloom.operators.svd import truncated_svd
 from topicloom.plans import embedding, imports
 from topicloom.plans.loading import load_corpus
 from topicloom.queries.inputs import Archive, Source, empty_without_data
 from topicloom.settings import DIM, SIMILAR_POSTS
-from topicloom.sources.scratch import checkpoint
+from topicloom.sources.scratch import Staging, checkpoint
 from topicloom.sources.tables import CLUSTER_LABELS, POST_EMBEDDINGS
 
 
 @empty_without_data("component int, singular_value double, loadings array<double>")
 def svd_fit(spark: SparkSession, source: Source) -> DataFrame:
     """The truncated SVD basis that turns TF-IDF weights into dense vectors."""
-    basis = fit_embedding(load_corpus(Archive.at(spark, source)), DIM).basis
+    corpus = load_corpus(Archive.at(spark, source))
+    with Staging() as staging:
+        dim = usable_dim(DIM, corpus.size, len(corpus.vocabulary))
+        basis = truncated_svd(staging.table(corpus.weighed()), corpus.texts_per_term, dim)
     return local_frame(
         spark,
         component=np.arange(len(basis.components), dtype=np.int32),

@@ -3,11 +3,16 @@
 from topicloom.sources.tables import MODEL_TERMS, POST_EMBEDDINGS, Table
 
 
-def _result(name: str, key: str, values: str) -> Table:
+def _result(name: str, key: str, values: str, **layout: str) -> Table:
     key_columns = tuple(column.split()[0] for column in key.split(","))
-    return Table(name, f"{key}, {values}", key_columns, derived=True)
+    return Table(name, f"{key}, {values}", key_columns, derived=True, **layout)
 
 
+# The vectors of each fit as arrays, which later jobs read in place of the JSON text.
+VECTOR_ARRAYS = _result(
+    "vector_arrays", "post_row_id bigint, model_version string", "vector array<double>"
+)
+
 # Checked copies of the stored vectors.
 VECTORS = Table(
     "vectors",
@@ -29,6 +34,7 @@ CENTROIDS = _result(
     "model_version string, k int, cluster_id int",
     "size bigint, mean_vector array<double>, centroid array<double>",
 )
+NEWEST_POSTS = _result("newest_posts", "cluster_id int, rank int", "title string, post_url string")
 REPRESENTATIVES = _result(
     "representatives",
     "model_version string, cluster_id int, scope string, rank int",
@@ -51,15 +57,29 @@ DOCUMENT_TOPICS = _result(
     "size bigint, mean_vector array<double>, centroid array<double>, top_terms string",
 )
 CLASSIFIER_LABELS = _result("classifier_labels", "cluster_id int", "log_prior double")
-CLASSIFIER_TERMS = _result(
-    "classifier_terms", "term string", "share double, log_likelihoods array<double>"
-)
+CLASSIFIER_TERMS = _result("classifier_terms", "term string", "log_likelihoods array<double>")
 TOPIC_TERMS = _result("topic_terms", "topic int, term string", "probability double")
 POST_MIXTURES = _result("post_mixtures", "id bigint", "topic int, mixture array<double>")
 
-# What the streams keep current.
+CRAWL_REPORTS = _result(
+    "crawl_reports", "run_id bigint", "pages bigint, saved bigint, inserted bigint, updated bigint"
+)
+
+# Where in its order of sightings each stream has seen a post first and last.
+UPDATE_MARKS, PAGE_MARKS = (
+    _result(
+        name, "post_id string", "id bigint, first array<bigint>, last array<bigint>", ranged_by="id"
+    )
+    for name in ("update_marks", "page_marks")
+)
+
+# What the streams keep current. A forum counts its ids up, so recent posts share all but the
+# ending.
 POST_TOPICS = _result(
-    "post_topics", "post_id string", "update_seq bigint, cluster_id int, distance double"
+    "post_topics",
+    "post_id string",
+    "update_seq bigint, cluster_id int, distance double",
+    ranged_by="pmod(hash(left(post_id, length(post_id) - 4)), shiftleft(1, 26))",
 )
 MOVING_CENTRES = _result(
     "moving_centres",

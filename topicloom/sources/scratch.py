@@ -1,5 +1,7 @@
 """Intermediate results that outlive the loss of an executor."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,6 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise TopicloomError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
         folder = tempfile.mkdtemp(prefix="topicloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if current is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

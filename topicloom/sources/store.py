@@ -17,21 +17,19 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.errors import ConcurrentUpdate, TopicloomError
 from topicloom.sources.files import Files
 from topicloom.sources.tables import Inputs, Table
 
-# Upserts pile up beside a table until there are this many; the next one rewrites it whole.
-MAX_CHANGES = 16
-
-# A batch job that changes more rows than this rewrites the table, to spare every reader a big join.
-FEW_ROWS = 200_000
+# An upsert rewrites the ranges of 2 ** RANGE_BITS values that it touches, or, if those are more
+# than MAX_RANGES, the table.
+RANGE_BITS = 18
+MAX_RANGES = 512
 
 # A local disk has no rename that refuses to overwrite, so threads of one process take turns.
 _publishing = threading.Lock()
@@ -39,16 +37,16 @@ _publishing = threading.Lock()
 
 @dataclass(frozen=True)
 class Folders:
-    """Where a table's rows are: a full copy, model versions replaced since, and later upserts."""
+    """Where a table's rows are: a full copy, and model versions and ranges replaced since."""
 
     whole: str | None = None
     versions: dict[str, str] = field(default_factory=dict)
-    changes: list[str] = field(default_factory=list)
+    ranges: dict[str, str] = field(default_factory=dict)
     published_in: int = 0
 
     @property
     def paths(self) -> list[str]:
-        return [path for path in (self.whole, *self.versions.values(), *self.changes) if path]
+        return list(filter(None, (self.whole, *self.versions.values(), *self.ranges.values())))
 
 
 def upsert(rows: DataFrame, changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
@@ -164,8 +162,9 @@ class Release:
             # As a literal, the version lets the optimiser skip the folders of all other versions.
             fresh = self._scan(table, folder).withColumn("model_version", F.lit(version))
             rows = rows.where(F.col("model_version") != version).unionByName(fresh)
-        if folders.changes:
-            rows = upsert(rows, self._newest(table, folders.changes), table.key)
+        if folders.ranges:
+            is_replaced = _range(table).isin([int(number) for number in folders.ranges])
+            rows = rows.where(~is_replaced).unionByName(self._scan(table, *folders.ranges.values()))
         return rows.select(table.columns)
 
     def stored_columns(self, table: Table) -> list[str]:
@@ -177,19 +176,9 @@ class Release:
     def _folders(self, table: Table) -> Folders:
         return self.tables.get(table.name, Folders())
 
-    def _scan(self, table: Table, folder: str) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(f"{self.store.root}/{folder}")
-
-    def _newest(self, table: Table, changes: list[str]) -> DataFrame:
-        """For each key, its row in the last of the folders that has one."""
-        if len(changes) == 1:
-            return self._scan(table, changes[0])
-        layers = (
-            self._scan(table, folder).withColumn("layer", F.lit(layer))
-            for layer, folder in enumerate(changes)
-        )
-        newest = F.max_by(F.struct(*table.columns), "layer").alias("row")
-        return reduce(DataFrame.union, layers).groupBy(*table.key).agg(newest).select("row.*")
+    def _scan(self, table: Table, *folders: str) -> DataFrame:
+        paths = (f"{self.store.root}/{folder}" for folder in folders)
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
 
 class Draft(Release):
@@ -201,35 +190,42 @@ class Draft(Release):
 
     def replace_version(self, table: Table, model_version: str, rows: DataFrame) -> None:
         """Make ``rows`` all that the table holds of one model version, leaving the others be."""
-        if self._is_input(table) or self._folders(table).changes:
+        if self._is_input(table) or self._folders(table).ranges:
             self.replace(table, self.read(table).where(F.col("model_version") != model_version))
         folders = self._folders(table)
         written = self._write(table, rows.withColumn("model_version", F.lit(model_version)))
         versions = folders.versions | {model_version: written}
         self.tables[table.name] = Folders(folders.whole, versions)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or replace ``rows`` by key. Usually only they are written, not the table."""
-        folders = self._folders(table)
-        if self._is_input(table) or len(folders.changes) >= MAX_CHANGES:
-            self.replace(table, upsert(self.read(table), table.conform(rows), table.key))
-        else:
-            changes = [*folders.changes, self._write(table, rows)]
-            self.tables[table.name] = Folders(folders.whole, folders.versions, changes)
-
-    def amend(self, table: Table, whole: DataFrame, changed: DataFrame, count: int) -> None:
-        """Make ``whole`` the table. If only a few rows have ``changed``, just they are written."""
-        if self.has(table) and count <= FEW_ROWS:
-            self.upsert(table, changed)
-        else:
-            self.replace(table, whole)
+    def upsert(self, table: Table, rows: DataFrame, whole: DataFrame | None = None) -> None:
+        """Insert or replace ``rows`` by key. A caller that has the ``whole`` result may give it."""
+        touched = table.conform(rows).select(_range(table)).distinct().limit(MAX_RANGES + 1)
+        numbers = None if self._is_input(table) else [number for (number,) in touched.collect()]
+        if numbers is None or len(numbers) > MAX_RANGES:
+            self.replace(table, whole or upsert(self.read(table), table.conform(rows), table.key))
+        elif numbers:
+            # Plain bounds, unlike the range's number, let the scan skip everything else.
+            bounds = (f"{n << RANGE_BITS} AND {(n + 1 << RANGE_BITS) - 1}" for n in numbers)
+            inside = " OR ".join(f"{table.ranged_by} BETWEEN {own}" for own in bounds)
+            merged = upsert(self.read(table).where(inside), table.conform(rows), table.key)
+            folder, folders = self._write(table, merged, by_range=True), self._folders(table)
+            ranges = folders.ranges | {
+                str(number): f"{folder}/range={number}" for number in numbers
+            }
+            self.tables[table.name] = Folders(folders.whole, folders.versions, ranges)
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows."""
         self.tables[table.name] = Folders()
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{table.name}/{uuid4().hex}"
-        writer = table.conform(rows).write
-        writer.parquet(f"{self.store.root}/{folder}", partitionBy=table.partitioned_by)
+    def _write(self, table: Table, rows: DataFrame, by_range: bool = False) -> str:
+        folder, rows = f"{table.name}/{uuid4().hex}", table.conform(rows)
+        if by_range:
+            rows = rows.withColumn("range", _range(table)).hint("rebalance", "range")
+        partitioning = "range" if by_range else table.partitioned_by
+        rows.write.parquet(f"{self.store.root}/{folder}", partitionBy=partitioning)
         return folder
+
+
+def _range(table: Table) -> Column:
+    return F.shiftright(F.expr(table.ranged_by).cast("long"), RANGE_BITS)

@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicloom.errors import BadTable
 
@@ -14,7 +15,9 @@ from topicloom.errors import BadTable
 class Table:
     """A table's name, its columns as DDL, and the columns that identify a row.
 
-    A ``derived`` table is never an input: it is empty until a job writes it.
+    A ``derived`` table is never an input: it is empty until a job writes it. ``ranged_by`` is an
+    integer expression that never changes for a key, and under which rows that change together lie
+    close; an upsert rewrites only the ranges of it that it touches.
     """
 
     name: str
@@ -22,6 +25,7 @@ class Table:
     key: tuple[str, ...]
     derived: bool = False
     partitioned_by: str | None = None
+    ranged_by: str = "0"
 
     @property
     def columns(self) -> list[str]:
@@ -39,6 +43,14 @@ class Table:
         declared = (column.split() for column in self.schema.split(","))
         return rows.selectExpr([f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in declared])
 
+    def adopt(self, rows: DataFrame, column_names: Mapping[str, str]) -> DataFrame:
+        """:meth:`conform` for another system's rows, with our names for some of its columns."""
+        rows = rows.withColumnsRenamed(dict(column_names))
+        # A cast would give an instant the wall-clock time of the session's zone.
+        in_utc = "timestampadd(MICROSECOND, unix_micros(`{}`), TIMESTAMP_NTZ '1970-01-01')"
+        instants = [name for name, kind in rows.dtypes if kind == "timestamp"]
+        return self.conform(rows.withColumns({own: F.expr(in_utc.format(own)) for own in instants}))
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without any row."""
         nulls = [f"NULL AS `{name}`" for name in self.columns]
@@ -79,12 +91,14 @@ POSTS = Table(
     "posts",
     f"id bigint, post_id string, board string, {_POST_CONTENT}, cluster_id int",
     key=("post_id",),
+    ranged_by="id",
 )
 POST_EMBEDDINGS = Table(
     "post_embeddings",
     "post_row_id bigint, method string, dim int, vector_json string, model_version string,"
     " created_at timestamp_ntz",
     key=("post_row_id", "model_version"),
+    ranged_by="post_row_id",
 )
 MODEL_TERMS = Table(
     "model_terms",
@@ -122,12 +136,14 @@ class ParquetTables:
     """Tables kept as ``NAME.parquet`` in one folder, or each at a path of its own.
 
     Spark reads a column that the files lack as nulls. A ``strict`` read rules that out first.
+    ``column_names`` gives our name for a column that the files call otherwise.
     """
 
     spark: SparkSession
     folder: str | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
     strict: bool = False
+    column_names: Mapping[str, str] = field(default_factory=dict)
 
     def location(self, table: Table) -> str:
         if table.name in self.paths:
@@ -137,12 +153,17 @@ class ParquetTables:
         return f"{self.folder}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
+        if self.column_names:
+            return table.adopt(self._as_stored(table), self.column_names)
         if self.strict:
             table.require_columns(self.stored_columns(table))
         return self.spark.read.schema(table.schema).parquet(self.location(table))
 
     def stored_columns(self, table: Table) -> list[str]:
+        return [self.column_names.get(name, name) for name in self._as_stored(table).columns]
+
+    def _as_stored(self, table: Table) -> DataFrame:
         try:
-            return self.spark.read.parquet(self.location(table)).columns
+            return self.spark.read.parquet(self.location(table))
         except AnalysisException as error:
             raise BadTable(f"table {table.name} cannot be read: {error}") from error

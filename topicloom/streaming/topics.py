@@ -1,20 +1,24 @@
 """Streams that keep labels and centres current between refits.
 
-Each reads the model and the stored labels once, when it starts.
+Those that embed text read the model and the topics once, when they start.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topicloom.operators.centroids import Centroids, axis_sums
+from topicloom.operators.centroids import Centroids
 from topicloom.operators.moving_centres import MovingCentres
-from topicloom.operators.posts import eligible, in_clusters, is_eligible
+from topicloom.operators.posts import eligible, is_eligible
+from topicloom.operators.scaling import broadcast_if_small
 from topicloom.operators.stored_vectors import usable_vectors
-from topicloom.plans.loading import load_router
+from topicloom.operators.text_models import of_version
+from topicloom.plans.concurrency import side_by_side
+from topicloom.plans.loading import load_centroids, load_router
 from topicloom.plans.saving import save_centroids
 from topicloom.settings import DIM, MODEL_VERSION, K
 from topicloom.sources.results import MOVING_CENTRES, POST_TOPICS
+from topicloom.sources.scratch import checkpoint
 from topicloom.sources.store import Draft, Store
 from topicloom.sources.tables import POST_EMBEDDINGS, POST_UPDATES, POSTS
 from topicloom.streaming.runner import Feed, once_each, publish_batches
@@ -51,15 +55,34 @@ def current_topics(store: Store) -> DataFrame:
 def centroids(
     store: Store, vectors: Feed, model_version: str = MODEL_VERSION, k: int = K, dim: int = DIM
 ) -> StreamingQuery:
-    """Publish the routing centroids after each batch of vectors. The state is k by dim sums."""
+    """Store arriving vectors, and publish with each batch the centroids of all current ones.
 
-    def write(draft: Draft, sums: DataFrame) -> None:
-        save_centroids(draft, model_version, Centroids.from_sums(sums, k, dim))
+    The centroids start from the vectors already stored. A post counts once: its arriving vector
+    takes the place of its stored one, and of several in one batch the newest is taken.
+    """
 
-    labels = store.read(POSTS).where(in_clusters(k)).select("id", "cluster_id")
-    members = usable_vectors(vectors.read(store.spark, POST_EMBEDDINGS), labels, model_version, dim)
-    running_sums = axis_sums(members, k, dim)
-    return publish_batches(running_sums, vectors, store, "centroids", write, "complete")
+    def write(draft: Draft, batch: DataFrame) -> None:
+        newest = F.max_by(F.struct("*"), F.struct("created_at", "vector_json")).alias("row")
+        arrived = checkpoint(batch.groupBy("post_row_id").agg(newest).select("row.*"))
+        count, lowest = arrived.agg(F.count("*"), F.min("post_row_id")).first()
+
+        def of_arrivals(rows: DataFrame, key: str) -> DataFrame:
+            keys = broadcast_if_small(arrived.select(F.col("post_row_id").alias(key)), count)
+            return rows.where(F.col(key) >= lowest).join(keys, key, "left_semi")
+
+        labels = of_arrivals(draft.read(POSTS).select("id", "cluster_id"), "id")
+        replaced = of_arrivals(draft.read(POST_EMBEDDINGS), "post_row_id")
+        before, leaving, joining = side_by_side(
+            store.spark,
+            lambda: load_centroids(draft, model_version, k, dim),
+            lambda: Centroids.of(usable_vectors(replaced, labels, model_version, dim), k, dim),
+            lambda: Centroids.of(usable_vectors(arrived, labels, model_version, dim), k, dim),
+        )
+        draft.upsert(POST_EMBEDDINGS, arrived)
+        save_centroids(draft, model_version, before.exchanging(leaving, joining))
+
+    arriving = of_version(vectors.read(store.spark, POST_EMBEDDINGS), model_version)
+    return publish_batches(arriving, vectors, store, "centroids", write, "append")
 
 
 def online_clusters(
