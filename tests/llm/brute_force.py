@@ -7,7 +7,9 @@ from fractions import Fraction
 from hashlib import sha256
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+BASE_PHRASES = {
+    "cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"
+}
 
 
 def digest(data):
@@ -116,7 +118,7 @@ PERSONAL_DATA = {
 
 def personal_data(text):
     spans = [
-        [f"{kind}:{own.start()}:{own.end()}" for own in re.finditer(pattern, text or "") if ok(own[0])]
+        [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if ok(m[0])]
         for kind, (pattern, ok) in PERSONAL_DATA.items()
     ]
     return *map(len, spans), digest(",".join(sum(spans, [])))
@@ -137,6 +139,14 @@ def source_targets(sizes, weights=(5, 2, 1), max_repeats=3):
     return targets
 
 
+def least_miss(sizes, budget):
+    """How near to the budget the sum of any subset of the sizes comes."""
+    reachable = 1
+    for size in sizes:
+        reachable |= reachable << size
+    return min(abs(at - budget) for at, bit in enumerate(f"{reachable:b}"[::-1]) if bit == "1")
+
+
 def quality_base(text):
     words = spaced_words(text)
     lines = [line for line in (text or "").split("\n") if spaced_words(line)]
