@@ -1,7 +1,8 @@
 """Cut texts at places that depend on their content alone, so that equal passages are cut alike.
 
 The anchor of a window is the least hash among its substrings of about half its length (Schleimer et
-al., "Winnowing", 2003). Equal windows have equal anchors, and neighbouring windows mostly share one.
+al., "Winnowing", 2003). Equal windows have equal anchors, and neighbouring windows mostly share
+one.
 """
 
 from typing import NamedTuple
@@ -18,7 +19,7 @@ _BYTES_AT_ONCE = 1 << 15
 
 
 class Runs(NamedTuple):
-    """Runs of windows with one anchor: the text's row, the first window's offset, and their number."""
+    """Runs of windows with one anchor: the text's row, the first offset, and their number."""
 
     row: np.ndarray
     start: np.ndarray

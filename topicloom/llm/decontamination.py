@@ -1,8 +1,8 @@
 """Find the passages of test sets that have leaked into a corpus.
 
-Every window of every test item goes into one Aho-Corasick automaton, which reads each document once.
-Texts are compared as words, without ASCII case and punctuation, and hits are mapped back to offsets
-in the original text.
+Every window of every test item goes into one Aho-Corasick automaton, which reads each document
+once. Texts are compared as words, without ASCII case and punctuation, and hits are mapped back to
+offsets in the original text.
 """
 
 import re
@@ -54,10 +54,10 @@ def find_leaks(
     """Add to each document what it shares with the test ``items``, without shuffling it.
 
     ``fields`` names the items' texts, such as a question and an answer. Each gives all its runs of
-    ``window`` words, or itself if it has fewer words but some. The result adds ``n_words``, ``n_hit``
-    (words inside an occurrence of a window), ``item_ids`` (the items that occur, as sorted strings),
-    ``leaks`` (maximal runs of hit words as code-point ``start`` and exclusive ``end``) and
-    ``contaminated``.
+    ``window`` words, or itself if it has fewer words but some. The result adds ``n_words``,
+    ``n_hit`` (words inside an occurrence of a window), ``item_ids`` (the items that occur, as
+    sorted strings), ``leaks`` (maximal runs of hit words as code-point ``start`` and exclusive
+    ``end``) and ``contaminated``.
 
     Null and empty texts have no words, on either side, and long ones are read whole. A null
     ``item_id`` is reported as ``''``. Repeated items count once, items that share a window are all

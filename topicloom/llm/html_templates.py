@@ -63,7 +63,9 @@ def deduce_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> D
             chars.append(own_chars)
         return pa.StructArray.from_arrays([kinds, roles, chars], ["kinds", "roles", "chars"])
 
-    @batch_function("array<struct<role: long, class_id: long, order: long, slot: long, share: double>>")
+    @batch_function(
+        "array<struct<role: long, class_id: long, order: long, slot: long, share: double>>"
+    )
     def placed(kinds: pa.Array, roles: pa.Array, chars: pa.Array, classes: pa.Array) -> pa.Array:
         return pa.array(
             (
@@ -90,6 +92,7 @@ def deduce_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> D
             .groupBy("host", "role", "class_id", "order", "slot")
             .agg(F.count("*").alias("pages"), F.sum("share").alias("share"))
         )
+        token = F.struct("role", "share", "class_id", "usual.slot")
         return staged(
             layouts.groupBy("host", "role", "class_id")
             .agg(
@@ -100,7 +103,7 @@ def deduce_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> D
             .where(F.col("usual.order").isNotNull())
             .where(F.col("usual.pages") >= rule.min_agreement * F.col("pages"))
             .groupBy("host")
-            .agg(F.collect_list(F.struct("role", "share", "class_id", "usual.slot")).alias("template"))
+            .agg(F.collect_list(token).alias("template"))
         )
 
 
@@ -126,7 +129,7 @@ def extract_articles(pages: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 _PLACED = pa.struct(
-    [*((name, pa.int64()) for name in ("role", "class_id", "order", "slot")), ("share", pa.float64())]
+    dict.fromkeys(["role", "class_id", "order", "slot"], pa.int64()) | {"share": pa.float64()}
 )
 
 
@@ -170,7 +173,7 @@ def _equivalence_classes(sequences: DataFrame, rule: TemplateRule) -> DataFrame:
 
 @dataclass
 class _Occurrence:
-    """One run through the tokens of a class, which began after token ``slot`` of the class around."""
+    """One run through the tokens of a class, begun after token ``slot`` of the class around."""
 
     class_id: int
     slot: int | None
@@ -203,14 +206,15 @@ def _place_classes(
     inside = Counter()
     for first, (_, own) in _extents(kinds, slot_chars).items():
         inside[roles[first]] += own
+    whole = inside[_ROOT] or 1
     return [
-        (role, classes[role], *layouts.get(classes[role], broken), inside[role] / (inside[_ROOT] or 1))
+        (role, classes[role], *layouts.get(classes[role], broken), inside[role] / whole)
         for role in classes.keys() & roles
     ]
 
 
 def _extents(kinds: Sequence[int], amounts: Sequence[int]) -> dict[int, tuple[int, int]]:
-    """For each opening token: the place of its closing token, and the sum of ``amounts`` between."""
+    """For each opening token: the place of its closing one, and the sum of ``amounts`` between."""
     extents, opened, so_far = {}, [], 0
     for at, (kind, amount) in enumerate(zip(kinds, amounts)):
         if kind == OPEN:

@@ -55,6 +55,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Eight digits already lie beyond Unicode, and Python refuses to read thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -109,7 +111,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if raw and not self._muted:
-            self._parts.append(unescape(raw))
+            self._parts.append(unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw)
             self._chars += 0 if self._in_link else len(raw.strip())
 
     def start(self, tag: str, attributes: str) -> None:

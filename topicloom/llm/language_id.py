@@ -72,9 +72,8 @@ def fit_languages(labelled: DataFrame, sampling: Sampling = Sampling()) -> Langu
 
     def build(sample: pa.Table) -> pa.Table:
         text = b"".join(_normalised(sample.sort_by("rank")["passage"].combine_chunks()))
-        return pa.table(
-            {"lang": sample["lang"][:1], "automaton": [pickle.dumps(vars(SuffixAutomaton.of(text)))]}
-        )
+        automaton = pickle.dumps(vars(SuffixAutomaton.of(text)))
+        return pa.table({"lang": sample["lang"][:1], "automaton": [automaton]})
 
     with Staging() as staging:
         samples = staging.table(top_n(passages, sampling.passages, ["lang"], ["turn", *shuffled]))

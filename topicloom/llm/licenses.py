@@ -97,7 +97,9 @@ def _detect(words: Column, rules: Sequence[Rule]) -> Column:
     def of_gated_rules(present: Column) -> Column:
         gated = F.filter(table, lambda rule: F.arrays_overlap(rule["keywords"], present))
         line = F.concat_ws(" ", F.lit(""), words, F.lit(""))
-        found = let(line, lambda line: F.flatten(F.transform(gated, lambda own: of_rule(line, own))))
+        found = let(
+            line, lambda line: F.flatten(F.transform(gated, lambda own: of_rule(line, own)))
+        )
         return F.when(F.size(present) > 0, found).otherwise(F.array())
 
     return let(F.array_intersect(words, keywords), of_gated_rules)

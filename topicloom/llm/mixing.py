@@ -94,7 +94,7 @@ def repeat_rows(mixed: DataFrame) -> DataFrame:
 
 
 def fit_budget(sizes: Sequence[int], counts: Sequence[int], budget: int) -> list[int]:
-    """How many documents to take of each positive size, so that their words come nearest ``budget``.
+    """How many documents to take of each positive size, to come nearest ``budget`` words.
 
     The bulk of a large budget takes the same share of every size, which keeps the distribution of
     lengths and the knapsack's table small. The knapsack then fills the rest.
@@ -147,7 +147,9 @@ def _targets(
 ) -> DataFrame:
     """Each source's size and target. The level of words per weight rises until no more are full."""
     sources = with_row_number(
-        lengths.groupBy("source_key").agg(F.sum(F.col("size") * F.col("docs")).alias("source_size")),
+        lengths.groupBy("source_key").agg(
+            F.sum(F.col("size") * F.col("docs")).alias("source_size")
+        ),
         "number",
         ["source_key"],
     )

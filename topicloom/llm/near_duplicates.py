@@ -138,7 +138,9 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(named, "doc_id", "left").withColumn("component_id", own_or_found)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, min_percent: int, hasher: MinHasher) -> DataFrame:
+def _confirmed(
+    pairs: DataFrame, texts: DataFrame, min_percent: int, hasher: MinHasher
+) -> DataFrame:
     """The pairs whose full sets of shingles, compared word for word, are similar enough."""
 
     @batch_function("boolean")

@@ -18,7 +18,7 @@ UNIT = 1e-4
 
 @dataclass(frozen=True)
 class NgramRatio:
-    """``log(p_trusted / p_raw)`` of each bucket of unigrams and bigrams, in multiples of ``UNIT``."""
+    """``log(p_trusted / p_raw)`` of each bucket of 1- and 2-grams, in multiples of ``UNIT``."""
 
     log_ratios: tuple[int, ...]
 
@@ -43,7 +43,7 @@ class NgramRatio:
 def fit_ngram_ratio(
     docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS, smoothing: float = 5.0
 ) -> NgramRatio:
-    """Count the n-grams of all ``docs`` (raw) and of those whose ``doc_id`` is trusted, in one scan.
+    """Count the n-grams of all ``docs`` (raw) and of the trusted ones, in one scan.
 
     Both multinomials are mixed with the same share of the uniform one, worth ``smoothing`` trusted
     occurrences a bucket, so a bucket with little evidence has a ratio near 1. Without trusted text

@@ -2,8 +2,8 @@
 
 Patterns find the protected entities. The corpus then tells how much each term reveals about each
 entity, as in Sánchez and Batet, "C-sanitized: a privacy model for document redaction and
-sanitization" (2016). An entity ``e`` carries ``IC(e) = -log2 p(e)`` bits, and a term ``t`` beside it
-discloses ``PMI(e; t)`` of them, which leaves ``IC - PMI = -log2 p(e | t)`` bits to guess.
+sanitization" (2016). An entity ``e`` carries ``IC(e) = -log2 p(e)`` bits, and a term ``t`` beside
+it discloses ``PMI(e; t)`` of them, which leaves ``IC - PMI = -log2 p(e | t)`` bits to guess.
 
 Everything here is built from Spark's own functions; no Python runs on the executors.
 """
@@ -131,7 +131,9 @@ def _entity_spans(text: Column) -> Column:
     def of_kind(kind: str, pattern: str, is_valid: Callable[[Column], Column]) -> Column:
         valid = F.filter(match_spans(text, pattern), lambda match: is_valid(match["value"]))
         tag = F.lit(f"[{kind.upper()}]")
-        return F.transform(valid, lambda own: _span(kind, own, tag).withField("value", own["value"]))
+        return F.transform(
+            valid, lambda own: _span(kind, own, tag).withField("value", own["value"])
+        )
 
     spans = F.concat(*(of_kind(kind, *finder) for kind, finder in ENTITIES.items()))
     return F.when(text.rlike("[0-9@]"), spans).otherwise(F.array())
@@ -151,8 +153,10 @@ def _clues(text: Column, rule: DisclosureRule) -> Column:
     )
 
 
-def _disclosing_terms(holders: DataFrame, corpus_clues: DataFrame, rule: DisclosureRule) -> DataFrame:
-    """For each ``text_key``, the terms and stems that disclose one of its entities, as ``risky``."""
+def _disclosing_terms(
+    holders: DataFrame, corpus_clues: DataFrame, rule: DisclosureRule
+) -> DataFrame:
+    """For each ``text_key``, the ``risky`` terms and stems that disclose one of its entities."""
     with Staging() as staging:
         texts = staging.table(
             holders.groupBy("text_key").agg(
@@ -211,7 +215,9 @@ def _term_spans(text: Column, entity_spans: Column, rule: DisclosureRule) -> Col
 
     def is_outside(match: Column) -> Column:
         return ~F.exists(
-            entity_spans, lambda own: (own["start"] <= match["start"]) & (match["end"] <= own["end"])
+            entity_spans, lambda own: (own["start"] <= match["start"]) & (
+                match["end"] <= own["end"]
+            )
         )
 
     def generalised_or_removed(match: Column) -> Column:

@@ -1,7 +1,7 @@
 """Each corpus operator on its whole table with production settings, as a report of one row each.
 
-Every query takes ``(spark, folder)``. Where an operator returns texts or spans, the report has their
-counts and digests.
+Every query takes ``(spark, folder)``. Where an operator returns texts or spans, the report has
+their counts and digests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +26,7 @@ FOLDS = 5
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
-    """How many bytes of each document repeat 50 or more of an earlier one, and a digest of the rest."""
+    """How much of each document repeats an earlier one over 50 bytes, and a digest of the rest."""
     return remove_repeats(read_texts(spark, folder)).select(
         "doc_id",
         "n_bytes",
