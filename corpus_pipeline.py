@@ -1,8 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, sanitise and mix.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and
-``benchmark`` tables. It learns what it needs from the documents that it is given. All stages but the
-last return the columns that they got, whatever their names, and no rows if they got none.
+``benchmark`` tables. It learns what it needs from the documents that it is given. All stages but
+the last return the columns that they got, whatever their names, and no rows if they got none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its text sanitised and ``n_chars`` to match. Clean rows do not change."""
+    """Keep every row, with its text sanitised and ``n_chars`` to match. Clean rows stay as is."""
     given = Carried(shared_out(docs))
     text, is_changed = F.col("sanitised_text"), F.size("entity_spans") > 0
     changes = {"text": text}
@@ -67,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each written as Parquet to the shared folder and reread."""
+    """Apply all stages to ``documents``, each written to the shared folder and read back."""
     *cleaning, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with Staging() as staging:
