@@ -1,12 +1,18 @@
 """Templates are deduced from occurrence vectors, and articles come out whole and alone."""
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.made_up import page, prose
+from topicloom.llm.html_slots import article_text
 from topicloom.llm.html_templates import _place_classes, deduce_templates, extract_articles
 from topicloom.llm.html_tokens import TEXT, tokenise
 from topicloom.operators import scaling
 
+TAGS = "div p h1 ul li table td article section nav form a br script".split()
+FRAGMENTS = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + [*"abcde <&>", "<!--"]
+
 
 @pytest.fixture
 def articles(spark):
@@ -68,6 +74,40 @@ def test_lone_pages(articles):
     assert articles(list(cases), urls) == list(cases.values())
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "{menu}<div><div>{side}</div><div><h1>T</h1>{story}</div><div>{replies}</div></div>",
+        "<div class=a><h1>T</h1></div><div class=b>{side}</div><div class=c>{story}</div>{replies}",
+        "<div>{menu}<h1>T</h1>{story}{menu}<div class=z><h3>Replies</h3>{replies}</div></div>",
+        "<table><tr><td>{menu}{side}<td><h1>T</h1>{lines}<td>{replies}</table>",
+        "<div class=a><h1>T</h1><div class=b>{boxes}</div></div><div class=c>{side}</div>",
+        "<div class=a><h1>T</h1>{sections}</div><div class=c>{side}</div>",
+        "<article><h1>T</h1>{story}{menu}</article><div><article>{side}</article></div>",
+    ],
+)
+def test_layouts_that_name_none_of_their_parts(layout):
+    story = paragraphs(2)
+    parts = {
+        "menu": "<ul><li><a href=/>Home</a><li><a href=/b>About this site</a></ul>",
+        "side": f"<p>{prose(7, 60)}</p><p>{prose(8, 60)}</p>",
+        "replies": "".join(f"<div class=r><b>u{at}</b><p>{prose(at, 50)}</div>" for at in range(9)),
+        "story": "".join(f"<p>{own}</p>" for own in story),
+        "lines": "<br><br>".join(story),
+        "boxes": "".join(f"<div>{own}</div>" for own in story),
+        "sections": "<section><p>{}<p>{}</section><section><p>{}<p>{}</section>".format(*story),
+    }
+    assert article_text(tokenise(layout.format(**parts)), {}).split("\n") == ["T", *story]
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
+def test_any_markup_gives_some_of_its_blocks_in_order(fragments):
+    tokens = tokenise("".join(fragments))
+    blocks = (own.value for own in tokens if own.kind == TEXT)
+    assert sum(own.kind for own in tokens) == 0
+    assert all(line in blocks for line in article_text(tokens, {}).splitlines())
+
+
 def test_equal_text_in_different_places_has_different_roles():
     roles = [own.role for own in tokenise("<p>a</p><div><p>a</div><p>a") if own.kind == TEXT]
     assert roles[0] == roles[2] != roles[1]

@@ -20,18 +20,21 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from topicloom.functions.batches import batch_function
 from topicloom.llm.columns import Carried
-from topicloom.llm.html_tokens import CLOSE, OPEN, PARAGRAPHS, TEXT, Token, tokenise
+from topicloom.llm.html_slots import article_text
+from topicloom.llm.html_tokens import OPEN, TEXT, tokenise
 from topicloom.operators.scaling import join_lookup
 from topicloom.sources.scratch import Staging, staged
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_ROOT = 0
-# An element is the article if it holds this share of its parent's text; a smaller share will do
-# if the markup calls it, or something in it, an article.
-_DOMINANT, _DOMINANT_IF_MARKED = 0.7, 0.1
+_PLACED = pa.list_(
+    pa.struct(
+        dict.fromkeys(["role", "class_id", "order", "slot"], pa.int64()) | {"share": pa.float64()}
+    )
+)
 
 
 @dataclass(frozen=True)
@@ -63,16 +66,14 @@ def deduce_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> D
             chars.append(own_chars)
         return pa.StructArray.from_arrays([kinds, roles, chars], ["kinds", "roles", "chars"])
 
-    @batch_function(
-        "array<struct<role: long, class_id: long, order: long, slot: long, share: double>>"
-    )
+    @batch_function(from_arrow_type(_PLACED))
     def placed(kinds: pa.Array, roles: pa.Array, chars: pa.Array, classes: pa.Array) -> pa.Array:
         return pa.array(
             (
                 _place_classes(*(own.values.to_numpy().tolist() for own in page), _as_dict(known))
                 for *page, known in zip(kinds, roles, chars, classes)
             ),
-            pa.list_(_PLACED),
+            _PLACED,
         )
 
     known = pages.select(_host(F.col("url")).alias("host"), "url", "html").where(
@@ -84,7 +85,7 @@ def deduce_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> D
                 "host", F.xxhash64("url", "html").alias("page"), sequences_of("html").alias("own")
             ).select("host", "page", "own.*")
         )
-        classes = staging.table(_equivalence_classes(sequences, rule))
+        classes = staging.table(_equivalence_classes(sequences, rule, staging))
         layouts = (
             join_lookup(sequences, classes, ["host"], "page")
             .select("host", placed("kinds", "roles", "chars", "classes").alias("placed"))
@@ -113,13 +114,13 @@ def extract_articles(pages: DataFrame, templates: DataFrame) -> DataFrame:
     Template text is left out, and so are scripts, forms and whatever the markup itself calls a
     menu, advert, comment or the like. Where a page has elements that no template knows, as on a
     host with few pages or with a null url, it is its own only sample. Null or empty html gives
-    ``''``. Of two equally heavy elements neither is preferred. Repeated rows agree.
+    ``''``. Of two equally heavy containers the first wins. Repeated rows agree.
     """
 
     @batch_function("string")
     def article(htmls: pa.Array, templates: pa.Array) -> pa.Array:
         pages = zip(htmls, templates)
-        texts = (_article(tokenise(html.as_py()), _as_dict(template)) for html, template in pages)
+        texts = (article_text(tokenise(html.as_py()), _as_dict(known)) for html, known in pages)
         return pa.array(texts, pa.string())
 
     given = Carried(pages)
@@ -128,11 +129,6 @@ def extract_articles(pages: DataFrame, templates: DataFrame) -> DataFrame:
     return given.restore(joined, text=article(given.text("html"), "template"))
 
 
-_PLACED = pa.struct(
-    dict.fromkeys(["role", "class_id", "order", "slot"], pa.int64()) | {"share": pa.float64()}
-)
-
-
 def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
 
@@ -144,7 +140,7 @@ def _as_dict(entries: pa.ListScalar) -> dict:
     return dict(zip(*(entries.values.field(at).to_numpy().tolist() for at in (0, 1))))
 
 
-def _equivalence_classes(sequences: DataFrame, rule: TemplateRule) -> DataFrame:
+def _equivalence_classes(sequences: DataFrame, rule: TemplateRule, staging: Staging) -> DataFrame:
     """Each host's frequent tokens with their class. Text counts only in a class with markup."""
     # A page adds its own number once for each occurrence, so equal vectors give equal sums.
     number = F.shiftrightunsigned("page", 24).cast("decimal(18, 0)")
@@ -158,7 +154,7 @@ def _equivalence_classes(sequences: DataFrame, rule: TemplateRule) -> DataFrame:
         .agg(F.sum("number").alias("vector"), F.count_if(is_first).alias("pages"))
         .where(F.col("pages") >= rule.min_pages)
     )
-    hosts = staged(sequences.groupBy("host").agg(F.count("*").alias("host_pages")))
+    hosts = staging.table(sequences.groupBy("host").agg(F.count("*").alias("host_pages")))
     has_markup = F.max(F.col("kind") != TEXT).over(Window.partitionBy("host", "class_id"))
     return (
         join_lookup(tokens, hosts, ["host"], "role")
@@ -202,64 +198,13 @@ def _place_classes(
             done = nest.pop()
             layout = (hash(tuple(done.roles)), done.slot)
             layouts[class_id] = layout if layouts.get(class_id, layout) == layout else broken
-    slot_chars = [0 if role in classes else own for role, own in zip(roles, chars)]
-    inside = Counter()
-    for first, (_, own) in _extents(kinds, slot_chars).items():
-        inside[roles[first]] += own
-    whole = inside[_ROOT] or 1
+    inside, so_far = Counter(), 0
+    for kind, role, own in zip(kinds, roles, chars):
+        if kind != TEXT:
+            inside[role if kind == OPEN else ~role] += -so_far if kind == OPEN else so_far
+        elif role not in classes:
+            so_far += own
     return [
-        (role, classes[role], *layouts.get(classes[role], broken), inside[role] / whole)
+        (role, classes[role], *layouts.get(classes[role], broken), inside[role] / (so_far or 1))
         for role in classes.keys() & roles
     ]
-
-
-def _extents(kinds: Sequence[int], amounts: Sequence[int]) -> dict[int, tuple[int, int]]:
-    """For each opening token: the place of its closing one, and the sum of ``amounts`` between."""
-    extents, opened, so_far = {}, [], 0
-    for at, (kind, amount) in enumerate(zip(kinds, amounts)):
-        if kind == OPEN:
-            opened.append((at, so_far))
-        so_far += amount
-        if kind == CLOSE:
-            first, before = opened.pop()
-            extents[first] = at, so_far - before
-    return extents
-
-
-def _article(tokens: list[Token], shares: dict[int, float]) -> str:
-    """Descend from the root for as long as one element holds the title and the bulk of the text."""
-    # If a host's pages all say the same, nothing tells its template from its content.
-    shares = shares if shares.get(_ROOT) else {}
-    tokens = [own for own in tokens if own.kind != TEXT or own.role not in shares]
-    kinds = [own.kind for own in tokens]
-    opens = [own.value if own.kind == OPEN else None for own in tokens]
-    text = _extents(kinds, [own.chars for own in tokens])
-    marks = _extents(kinds, [tag in ("article", "main") for tag in opens])
-    titles = _extents(kinds, [0, *(a == "h1" and b == TEXT for a, b in zip(opens, kinds[1:]))])
-
-    def share(at: int) -> float:
-        own = text[at][1] / (text[0][1] or 1)
-        return own and shares.get(tokens[at].role, own)
-
-    top = 0
-    while opens[top] != "article":
-        children, at = [], top + 1
-        while at < text[top][0]:
-            children += [at] if at in text and opens[at] not in PARAGRAPHS else []
-            at = text[at][0] + 1 if at in text else at + 1
-        # Siblings with one role are told apart by the text on this page alone.
-        alike = Counter()
-        for child in children:
-            alike[tokens[child].role] += text[child][1]
-        weights = {at: share(at) * text[at][1] / (alike[tokens[at].role] or 1) for at in children}
-        marked = [at for at in children if marks[at][1]]
-        heavy = [at for at in marked if weights[at] > _DOMINANT_IF_MARKED * share(top)] or [
-            at
-            for at in children
-            if weights[at] > (_DOMINANT_IF_MARKED if titles[at][1] else _DOMINANT) * share(top)
-            and (weights[at] > _DOMINANT * share(top) or "p" in opens[at : text[at][0]])
-        ]
-        if len(heavy) != 1 or (titles[top][1] and not titles[heavy[0]][1]):
-            break
-        top = heavy[0]
-    return "\n".join(own.value for own in tokens[top : text[top][0]] if own.kind == TEXT)

@@ -13,6 +13,8 @@ from typing import NamedTuple
 import xxhash
 
 OPEN, TEXT, CLOSE = 1, 0, -1
+# The role of the element that stands for the whole page.
+ROOT = 0
 
 # Elements that hold running text, and those that hold other blocks.
 PARAGRAPHS = frozenset(
@@ -100,8 +102,8 @@ def _role(parent: int, name: str) -> int:
 
 class _Reader:
     def __init__(self):
-        self.tokens = [Token(OPEN, 0, "")]
-        self._stack = [_Element("", 0, 0, False, 0)]
+        self.tokens = [Token(OPEN, ROOT, "")]
+        self._stack = [_Element("", ROOT, 0, False, 0)]
         self._open = Counter([""])
         self._parts: list[str] = []
         self._chars = self._titles = 0
