@@ -2,7 +2,6 @@
 
 import pytest
 
-from topicloom.errors import TopicloomError
 from topicloom.llm.decontamination import find_leaks
 
 
@@ -30,6 +29,10 @@ def test_without_items_nothing_is_contaminated(as_docs, items):
     assert (row.n_words, row.contaminated) == (2, False)
 
 
-def test_an_automaton_beyond_its_bound_is_refused_before_it_is_built(as_docs, items):
-    with pytest.raises(TopicloomError, match="max_window_bytes"):
-        find_leaks(as_docs(["a"]), items, ["question"], max_window_bytes=100)
+def test_windows_beyond_the_bound_are_scanned_in_turns_with_the_same_result(as_docs, items):
+    docs = as_docs(["so what is the É of red fish, or the É of red ink?", "blue whale", None])
+    once, in_turns = (
+        sorted(find_leaks(docs, items, ["question", "answer"], 3, bound).collect())
+        for bound in (1000, 50)
+    )
+    assert in_turns == once and [row.n_hit for row in once] == [12, 2, 0]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A word as a run of anything but ASCII white space, and as a run of anything but ASCII white space,
 # punctuation and control characters.
+SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 BARE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 

@@ -7,40 +7,33 @@ offsets in the original text.
 
 import re
 import string
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate
+from math import ceil
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from topicloom.errors import TopicloomError
 from topicloom.functions.batches import batch_function
-from topicloom.llm.columns import BARE_WORD, Carried
-from topicloom.sources.scratch import Staging
+from topicloom.llm.columns import BARE_WORD, SEPARATORS, Carried, total
+from topicloom.sources.scratch import Staging, staged
 
 WINDOW = 10
-# The automaton has up to one node of about 40 bytes for each byte of its windows.
-MAX_WINDOW_BYTES = 64 << 20
+# An automaton has at most one node of about 40 bytes for each byte of its windows.
+MAX_WINDOW_BYTES = 16 << 20
 
 _WORD = re.compile(BARE_WORD)
-_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _NORMALISE = bytes.maketrans(
-    string.ascii_uppercase.encode() + _SEPARATORS,
-    string.ascii_lowercase.encode() + b" " * len(_SEPARATORS),
+    string.ascii_uppercase.encode() + SEPARATORS,
+    string.ascii_lowercase.encode() + b" " * len(SEPARATORS),
 )
-_SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _FINDINGS = pa.struct(
-    [
-        ("n_words", pa.int64()),
-        ("n_hit", pa.int64()),
-        ("item_ids", pa.list_(pa.string())),
-        ("leaks", pa.list_(_SPAN)),
-    ]
-)
-_FINDINGS_DDL = (
-    "n_words long, n_hit long, item_ids array<string>, leaks array<struct<start: int, end: int>>"
+    {"n_words": pa.int64(), "item_ids": pa.list_(pa.string()), "runs": _SPANS, "leaks": _SPANS}
 )
 
 
@@ -61,20 +54,33 @@ def find_leaks(
 
     Null and empty texts have no words, on either side, and long ones are read whole. A null
     ``item_id`` is reported as ``''``. Repeated items count once, items that share a window are all
-    reported, and repeated documents agree. Without items nothing is contaminated. The automaton is
-    broadcast, so its windows are measured first; above ``max_window_bytes`` the call fails, and the
-    test sets must be checked in several calls.
-    """
-    automaton = _build_automaton(items, fields, window, max_window_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast(automaton if len(automaton) else None)
-
-    @batch_function(_FINDINGS_DDL)
-    def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([_scan(text.as_py(), shared.value) for text in texts], _FINDINGS)
+    reported, and repeated documents agree. Without items nothing is contaminated.
 
+    The automaton is broadcast, so its windows are measured first. Beyond ``max_window_bytes`` they
+    are dealt out to several automata of about that size, and the corpus is read once for each.
+    """
     given = Carried(docs)
-    found = given.rows.withColumn("found", scan(given.text())).select("*", "found.*")
-    return given.restore(found, *_FINDINGS.names, contaminated=F.col("n_hit") > 0)
+    rows = given.rows.withColumn("found", F.lit(None).cast(from_arrow_type(_FINDINGS)))
+    with Staging() as staging:
+        windows = staging.table(_windows(items, fields, window))
+        size = windows.agg(F.sum(F.octet_length(F.concat("line", "item_id")))).first()[0] or 1
+        turns = ceil(size / max_window_bytes)
+        for turn in range(turns):
+            if turn:
+                before, rows = rows, staging.table(rows) if turn < turns - 1 else staged(rows)
+                staging.free(before)
+            own = windows.where(F.pmod(F.xxhash64("line", "item_id"), F.lit(turns)) == turn)
+            scan = _scanner(docs.sparkSession, own.collect())
+            rows = rows.withColumn("found", scan(given.text(), "found.item_ids", "found.runs"))
+    n_hit = total(F.transform("found.runs", lambda run: run["end"] - run["start"]))
+    return given.restore(
+        rows.select("*", "found.*", n_hit.alias("n_hit")),
+        "n_words",
+        "n_hit",
+        "item_ids",
+        "leaks",
+        contaminated=F.size("leaks") > 0,
+    )
 
 
 def _words(text: str) -> list[bytes]:
@@ -86,55 +92,68 @@ def _line(words: Iterable[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-def _build_automaton(
-    items: DataFrame, fields: Sequence[str], window: int, max_window_bytes: int
-) -> ahocorasick.Automaton:
-    """The automaton that maps each window to its number of words and the items that hold it."""
-    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
-    with Staging() as staging:
-        texts = staging.table(
-            items.select(item_id, F.explode(F.array(*fields)).alias("text"))
-            .where(F.col("text").rlike(BARE_WORD))
-            .distinct()
-        )
-        # No byte of a text lies in more than ``window`` windows.
-        size = window * F.octet_length("text").cast("long") + F.octet_length("item_id")
-        measured = texts.agg(F.sum(size)).first()[0] or 0
-        if measured > max_window_bytes:
-            raise TopicloomError(
-                f"the test items give up to {measured} bytes of windows, above max_window_bytes"
-            )
-        rows = texts.collect()
-    holders: dict[str, set[str]] = {}
-    for item, text in rows:
+def _windows(items: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
+    """Each distinct window, as a normalised ``line``, with each ``item_id`` that holds it."""
+
+    def lines_of(text: str) -> list[str]:
         words = _words(text)
-        for start in range(max(1, len(words) - window + 1)):
-            holders.setdefault(_line(words[start : start + window]), set()).add(item)
+        return [_line(words[at : at + window]) for at in range(max(1, len(words) - window + 1))]
+
+    @batch_function("array<string>")
+    def lines(texts: pa.Array) -> pa.Array:
+        return pa.array(map(lines_of, texts.to_pylist()), pa.list_(pa.string()))
+
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
+    return (
+        items.select(item_id, F.explode(F.array(*fields)).alias("text"))
+        .where(F.col("text").rlike(BARE_WORD))
+        .select(lines("text").alias("lines"), "item_id")
+        .select(F.explode("lines").alias("line"), "item_id")
+        .distinct()
+    )
+
+
+def _scanner(spark: SparkSession, windows: Iterable[tuple[str, str]]) -> Callable[..., Column]:
+    """A column function that adds what one automaton finds to the item ids and runs so far."""
+    holders = defaultdict(list)
+    for line, item_id in windows:
+        holders[line].append(item_id)
     automaton = ahocorasick.Automaton()
-    for line, held_by in holders.items():
-        automaton.add_word(line, (line.count(" ") - 1, tuple(held_by)))
+    for line, item_ids in holders.items():
+        automaton.add_word(line, (line.count(" ") - 1, frozenset(item_ids)))
     automaton.make_automaton()
-    return automaton
+    shared = spark.sparkContext.broadcast(automaton if holders else None)
+
+    @batch_function(from_arrow_type(_FINDINGS))
+    def scan(texts: pa.Array, item_ids: pa.Array, runs: pa.Array) -> pa.Array:
+        earlier = zip(item_ids.to_pylist(), runs.to_pylist())
+        found = (_scan(text.as_py(), shared.value, *own) for text, own in zip(texts, earlier))
+        return pa.array(found, _FINDINGS)
+
+    return scan
 
 
-def _scan(text: str, automaton: ahocorasick.Automaton | None) -> tuple:
+def _scan(
+    text: str, automaton: ahocorasick.Automaton | None, item_ids: list | None, runs: list | None
+) -> tuple:
     words = _words(text)
     hits = [] if automaton is None else list(automaton.iter(_line(words)))
-    if not hits:
-        return len(words), 0, [], []
+    if not hits and not runs:
+        return len(words), [], [], []
     # A hit is reported at the space that follows its last word.
     spaces = accumulate(len(word) + 1 for word in words)
     words_before = {space: count for count, space in enumerate(spaces, 1)}
-    runs: list[list[int]] = []
-    for start, end in sorted((words_before[at] - n, words_before[at]) for at, (n, _) in hits):
-        if runs and start <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], end)
+    spans = [(words_before[at] - length, words_before[at]) for at, (length, _) in hits]
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans + [(run["start"], run["end"]) for run in runs or ()]):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
         else:
-            runs.append([start, end])
+            merged.append((start, end))
     places = [word.span() for word in _WORD.finditer(text)]
     return (
         len(words),
-        sum(end - start for start, end in runs),
-        sorted({item for _, (_, held_by) in hits for item in held_by}),
-        [(places[start][0], places[end - 1][1]) for start, end in runs],
+        sorted(set(item_ids or ()).union(*{held_by for _, (_, held_by) in hits})),
+        merged,
+        [(places[start][0], places[end - 1][1]) for start, end in merged],
     )
