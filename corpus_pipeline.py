@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 the last return the columns that they got, whatever their names, and no rows if they got none.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from topicloom.llm.ngrams import fit_ngram_ratio
 from topicloom.llm.pii import sanitise
 from topicloom.llm.quality_rules import judge_quality
 from topicloom.llm.queries import SOURCE_WEIGHTS
+from topicloom.session import build_session
 from topicloom.sources.scratch import Staging, staged
 
 
@@ -75,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             before, docs = docs, staging.table(stage(spark, docs, sf_dir))
             staging.free(before)
         return staged(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("input", help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("output", help="new folder to write the mix to")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
