@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
@@ -351,16 +352,19 @@ def test_after_a_refresh_a_question_reads_neither_posts_nor_vectors(spark, store
     assert tables == {MODEL_TERMS, CLUSTER_TOPICS, results.CENTROIDS, results.NEWEST_POSTS}
 
 
-def test_stored_arrays_stand_in_for_the_json_until_that_changes(store):
+@pytest.mark.parametrize(
+    "job, dim", [(partial(embedding.embed_posts, dim=16), 16), (imports.import_vectors, 128)]
+)
+def test_stored_arrays_stand_in_for_the_json_until_that_changes(store, job, dim):
     def reads_arrays() -> bool:
-        vectors = load_vectors(store.latest(), MODEL_VERSION, 16)
+        vectors = load_vectors(store.latest(), MODEL_VERSION, dim)
         posts = store.read(POSTS).select("id", "cluster_id")
         assert_same_rows(
-            vectors, usable_vectors(store.read(POST_EMBEDDINGS), posts, MODEL_VERSION, 16)
+            vectors, usable_vectors(store.read(POST_EMBEDDINGS), posts, MODEL_VERSION, dim)
         )
         return not any("post_embeddings" in path for path in vectors.inputFiles())
 
-    embedding.embed_posts(store, dim=16)
+    job(store)
     assert reads_arrays()
     with store.update() as draft:
         draft.upsert(

@@ -55,7 +55,8 @@ def as_embeddings(vectors: DataFrame, model_version: str, dim: int, method: str)
 def check_vectors(embeddings: DataFrame, model_terms: DataFrame, posts: DataFrame) -> DataFrame:
     """Add each stored vector's ``status``, length and norm, and its unit ``vector`` if it is ok.
 
-    Only rows that are not ok keep their text.
+    ``numbers`` is the vector as stored, if it is readable. Only rows that are not ok keep their
+    text.
     """
     widths = model_terms.groupBy("model_version").agg(F.max(F.size("loadings")).alias("width"))
     existing = posts.select(F.col("id").alias("post_row_id"), F.lit(True).alias("has_post"))
@@ -75,7 +76,7 @@ def check_vectors(embeddings: DataFrame, model_terms: DataFrame, posts: DataFram
         .withColumn("status", status)
         .withColumn("vector", F.when(F.col("status") == "ok", unit))
         .withColumn("vector_json", F.when(F.col("status") != "ok", F.col("vector_json")))
-        .drop("numbers", "width", "has_post")
+        .drop("width", "has_post")
     )
 
 

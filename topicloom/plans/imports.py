@@ -15,8 +15,9 @@ from topicloom.operators.sequences import with_row_number
 from topicloom.operators.stored_vectors import check_vectors
 from topicloom.operators.text_models import model_shape, of_version
 from topicloom.plans.concurrency import side_by_side
+from topicloom.plans.freshness import mark_current
 from topicloom.plans.outcome import Outcome, job
-from topicloom.sources.results import CENTROIDS, QUARANTINED_VECTORS, VECTORS
+from topicloom.sources.results import CENTROIDS, QUARANTINED_VECTORS, VECTOR_ARRAYS, VECTORS
 from topicloom.sources.scratch import checkpoint
 from topicloom.sources.store import Draft, Store
 from topicloom.sources.tables import (
@@ -88,7 +89,11 @@ def import_posts_export(
 
 @job()
 def import_vectors(store: Store) -> Outcome:
-    """Turn stored JSON vectors into unit arrays, and quarantine those that would break a fit."""
+    """Turn stored JSON vectors into unit arrays, and quarantine those that would break a fit.
+
+    Each saved model's vectors are also kept as plain arrays, so that no later job parses their
+    text.
+    """
     with store.update() as draft:
         checked = checkpoint(
             check_vectors(draft.read(POST_EMBEDDINGS), draft.read(MODEL_TERMS), draft.read(POSTS))
@@ -96,6 +101,10 @@ def import_vectors(store: Store) -> Outcome:
         is_ok = F.col("status") == "ok"
         draft.replace(VECTORS, checked.where(is_ok))
         draft.replace(QUARANTINED_VECTORS, checked.where(~is_ok))
+        arrays = checked.withColumn("vector", F.col("numbers")).dropna(subset="vector")
+        for version in _versions(draft.read(MODEL_TERMS)):
+            draft.replace_version(VECTOR_ARRAYS, version, of_version(arrays, version))
+            mark_current(draft, VECTOR_ARRAYS, version)
     return Outcome(checked, dict(checked.groupBy("status").count().collect()))
 
 
@@ -103,7 +112,7 @@ def import_vectors(store: Store) -> Outcome:
 def import_models(store: Store) -> Outcome:
     """Save every model of the store's inputs under its version. The result is what loads back."""
     source = store.inputs.read(MODEL_TERMS)
-    versions = sorted(version for (version,) in source.select("model_version").distinct().collect())
+    versions = _versions(source)
     with store.update() as draft:
         if not draft.has(MODEL_TERMS):
             draft.clear(MODEL_TERMS)
@@ -120,6 +129,10 @@ def read_model(tables: Tables, model_version: str) -> DataFrame:
     return _numbered(of_version(model_terms, model_version))
 
 
+def _versions(model_terms: DataFrame) -> list[str]:
+    return sorted(own for (own,) in model_terms.select("model_version").distinct().collect())
+
+
 def _copy(draft: Draft, table: Table) -> None:
     source = draft.store.inputs
     table.require_columns(source.stored_columns(table))

@@ -9,6 +9,7 @@ from topicloom.operators.crawls import taken_pages
 from topicloom.operators.listings import PAGE, SIGHTING_ORDER, is_page_row, shown_posts, sightings
 from topicloom.operators.merging import Merge, digest, highest_id, merge
 from topicloom.operators.posts import backfill
+from topicloom.operators.scaling import join_lookup
 from topicloom.plans.concurrency import side_by_side
 from topicloom.plans.outcome import Outcome, job
 from topicloom.settings import Site
@@ -53,7 +54,8 @@ def merge_crawls(tables: Tables, site: Site) -> ReplayedCrawls:
         shown = staging.table(shown_posts(tables.read(LISTING_PAGES), site))
         yields = shown.where(is_page_row()).select(*PAGE, "saved", "next_cursor").distinct()
         taken = checkpoint(taken_pages(yields, runs))
-        saved = sightings(shown).join(taken.select("fetch_seq"), "fetch_seq", "left_semi")
+        keys = taken.select("fetch_seq")
+        saved = join_lookup(sightings(shown), keys, ["fetch_seq"], "position", "left_semi")
         digests = checkpoint(digest(saved, [*SIGHTING_ORDER, "run_id"]))
     merged = merge(posts, digests, highest_id(posts))
     totals = taken.groupBy("run_id").agg(F.count("*").alias("pages"), F.sum("saved").alias("saved"))

@@ -8,7 +8,7 @@ def _result(name: str, key: str, values: str, **layout: str) -> Table:
     return Table(name, f"{key}, {values}", key_columns, derived=True, **layout)
 
 
-# The vectors of each fit as arrays, which later jobs read in place of the JSON text.
+# The vectors of a fit or an import as arrays, which later jobs read in place of the JSON text.
 VECTOR_ARRAYS = _result(
     "vector_arrays", "post_row_id bigint, model_version string", "vector array<double>"
 )
