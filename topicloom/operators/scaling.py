@@ -5,11 +5,12 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 16 << 20
-# A key is hot from this many rows on. Beyond the hottest keys, none holds a ten-thousandth of them.
+# A key is hot above this many rows. Beyond the hottest keys, none holds a ten-thousandth of them.
 HOT_KEY_ROWS = 500
 HOT_KEYS = 10_000
 SMALL_SCAN_BYTES_PER_CORE = 32 << 20
@@ -37,6 +38,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a stored table is small enough to broadcast, in rows and in bytes."""
     if table.count() > BROADCAST_ROWS:
         return False
+    if all(isinstance(column.dataType, NumericType | BooleanType) for column in table.schema):
+        return True
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= BROADCAST_BYTES
 
@@ -54,17 +57,21 @@ def join_salted(
     how: str = "inner",
     counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join with a lookup of any size, dealing the rows of each hot key over all partitions.
+    """Join with a lookup of any size, dealing the rows of each hot key over several partitions.
 
     ``spread_by`` tells the rows of one key apart. ``how`` is an inner or a left join of any kind.
     Hot keys are found by a pass over ``rows``, unless ``counts`` already has each key's ``count``.
     """
     counts = rows.groupBy(*keys).count() if counts is None else counts
+    # Every salt costs a copy of the key's lookup rows, so a key gets only as many as it needs.
+    needed = F.least(
+        F.ceil(F.col("count") / HOT_KEY_ROWS), F.lit(shuffle_partitions(rows.sparkSession))
+    )
     hot = F.broadcast(
-        counts.where(F.col("count") >= HOT_KEY_ROWS)
+        counts.where(F.col("count") > HOT_KEY_ROWS)
         .orderBy(F.desc("count"), *keys)
         .limit(HOT_KEYS)
-        .select(*keys, F.lit(shuffle_partitions(rows.sparkSession)).alias("_salts"))
+        .select(*keys, needed.cast("int").alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
     dealt = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
