@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.scaling import fits_broadcast, join_salted
+from topicloom.operators import scaling
 from topicloom.sources.scratch import Staging
 
 
@@ -24,20 +24,18 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
         F.least(parent, beyond).alias("low"),
         (~is_hook | (beyond != low)).alias("changed"),
     ]
-    previous = None
-    while True:
-        parents = staging.table(links.groupBy("high").agg(F.min("low").alias("low")))
-        is_small = fits_broadcast(parents)
+    previous, count, changed = None, links.count(), True
+    while changed:
+        parents = links.groupBy("high").agg(F.min("low"))
         for end, other in (("high", "low"), ("low", "high")):
             named = parents.toDF(end, f"{end}_parent")
-            if is_small:
+            # There are no more parents than links.
+            if count <= scaling.BROADCAST_ROWS:
                 links = links.join(F.broadcast(named), end, "left")
             else:
-                links = join_salted(links, named, [end], other, "left")
+                links = scaling.join_salted(links, named, [end], other, "left")
         links = staging.table(links.select(moved).where(high != low).distinct())
         staging.free(previous)
-        if links.where("changed").isEmpty():
-            staging.free(links)
-            return parents
-        staging.free(parents)
         previous = links
+        count, changed = links.agg(F.count("*"), F.count_if("changed")).first()
+    return links.drop("changed")
