@@ -202,7 +202,9 @@ class Draft(Release):
         touched = table.conform(rows).select(_range(table)).distinct().limit(MAX_RANGES + 1)
         numbers = None if self._is_input(table) else [number for (number,) in touched.collect()]
         if numbers is None or len(numbers) > MAX_RANGES:
-            self.replace(table, whole or upsert(self.read(table), table.conform(rows), table.key))
+            if whole is None:
+                whole = upsert(self.read(table), table.conform(rows), table.key)
+            self.replace(table, whole)
         elif numbers:
             # Plain bounds, unlike the range's number, let the scan skip everything else.
             bounds = (f"{n << RANGE_BITS} AND {(n + 1 << RANGE_BITS) - 1}" for n in numbers)
