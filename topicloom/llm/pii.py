@@ -213,22 +213,39 @@ def _term_spans(text: Column, entity_spans: Column, rule: DisclosureRule) -> Col
         F.lit(f")(?!{_TERM_CHARACTER})"),
     )
 
-    def is_outside(match: Column) -> Column:
-        return ~F.exists(
-            entity_spans, lambda own: (own["start"] <= match["start"]) & (
-                match["end"] <= own["end"]
-            )
-        )
-
     def generalised_or_removed(match: Column) -> Column:
         stem = _stem(match["value"], rule)
         is_safe = (F.length(match["value"]) > rule.stem_length) & ~F.array_contains(risky, stem)
         return _span("term", match, F.when(is_safe, stem).otherwise("[TERM]"))
 
-    spans = F.transform(F.filter(match_spans(text, pattern), is_outside), generalised_or_removed)
+    spans = F.transform(_outside(match_spans(text, pattern), entity_spans), generalised_or_removed)
     return F.when(F.size(terms) > 0, spans).otherwise(F.array())
 
 
+def _outside(terms: Column, entities: Column) -> Column:
+    """The matches of terms that lie in no entity, by one sweep over both in text order."""
+
+    def tagged(spans: Column, is_term: bool) -> Column:
+        return F.transform(
+            spans,
+            lambda own: F.struct(
+                own["start"].alias("start"),
+                F.lit(is_term).alias("is_term"),
+                own["end"].alias("end"),
+                own["value"].alias("value"),
+            ),
+        )
+
+    def uncovered(ordered: Column, reach: Column) -> Column:
+        return F.filter(ordered, lambda own, at: reach[at] < own["end"])
+
+    def swept(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda own: F.when(own["is_term"], 0).otherwise(own["end"]))
+        return let(running(ends, F.greatest), lambda reach: uncovered(ordered, reach))
+
+    return let(F.sort_array(F.concat(tagged(entities, False), tagged(terms, True))), swept)
+
+
 def _replaced(text: Column, spans: Column) -> Column:
     """The text with each span replaced. One that starts inside an earlier span only extends it."""
 
