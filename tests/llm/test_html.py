@@ -65,8 +65,10 @@ def test_lone_pages(articles):
         page(4, "<p>a<!-- <p>no --><style>p{}</style>b &#" + "9" * 5000 + ";"): "ab �",
         page(5, ""): "",
         page(6, f"<p>{long}"): long,
-        "<form><div class=with-sidebar><h1>T</h1><p>a<p>b</div><div id=sideBar></div>": "T\na\nb",
+        "<form><div class=sidebar-left><h1>T</h1><p>a<p>b</div><div id=sideBar></div>": "T\na\nb",
         "<article><p>cut off <a href='": "cut off",
+        "<div class=has-ads><div id=main-header>no</div><div class=post><header><h2>T</h2></header>"
+        "<p>a b<p hidden>no<p style='display: none'>no": "T\na b",
         "just text": "just text",
         "<div>" * 20_000 + "deep": "deep",
     }

@@ -107,7 +107,7 @@ def _article(elements: list[_Node], shares: dict[int, float]) -> list[_Node]:
         parts = [node.token.role == body.token.role for node in body.parent.children]
         body = body.parent
     else:
-        parts = [node.tag == "table" and body is not root for node in body.children]
+        parts = [node.tag in ("header", "table") and body is not root for node in body.children]
     # Boxes before the first paragraph and after the last belong to the page, not to the article.
     places = [at for at, node in enumerate(body.children) if parts[at] or node.is_paragraph]
     chosen = body.children[places[0] : places[-1] + 1]

@@ -48,6 +48,8 @@ _FURNITURE_WORDS = frozenset(
     " contentinfo masthead cookie cookies consent notice newsletter subscribe signup popup modal"
     " share social comment comments reply replies".split()
 )
+# Words of a tag or name inside which a header belongs to the article and not to the page.
+_ARTICLE_WORDS = frozenset("article main post entry story".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -59,7 +61,9 @@ _MARKUP = re.compile(
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 # Eight digits already lie beyond Unicode, and Python refuses to read thousands.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name like ``has-sidebar`` is one word: it describes the layout, and names no sidebar.
+_NAME_WORD = re.compile(r"(?:has|with|no)[-_][a-z]+|[A-Z]?[a-z]+|[A-Z]+")
+_HIDDEN = re.compile(r"""display\s*:\s*none|\shidden(?:=|\s*$|\s+[\w-]+=)""", re.IGNORECASE)
 
 
 class Token(NamedTuple):
@@ -77,6 +81,7 @@ class _Element:
     role: int
     first_token: int
     is_furniture: bool
+    in_article: bool
     titles_before: int
 
 
@@ -103,7 +108,7 @@ def _role(parent: int, name: str) -> int:
 class _Reader:
     def __init__(self):
         self.tokens = [Token(OPEN, ROOT, "")]
-        self._stack = [_Element("", ROOT, 0, False, 0)]
+        self._stack = [_Element("", ROOT, 0, False, False, 0)]
         self._open = Counter([""])
         self._parts: list[str] = []
         self._chars = self._titles = 0
@@ -124,6 +129,7 @@ class _Reader:
         names = _NAME_WORD.findall(" ".join(_NAMING.findall(attributes))) if attributes else []
         names = [name.lower() for name in names]
         is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(names)
+        is_furniture |= bool(attributes and _HIDDEN.search(attributes))
         if tag not in _BLOCKS:
             self._in_link |= tag == "a"
             if (tag in self._muted if self._muted else is_furniture) and attributes[-1:] != "/":
@@ -133,10 +139,15 @@ class _Reader:
         self._muted.clear()
         while self._stack[-1].tag == "p" or self._stack[-1].tag in _ENDED_BY.get(tag, ()):
             self.close(self._stack[-1].tag)
-        is_header = (tag == "header" or "header" in names) and not self._in_article
-        role = _role(self._stack[-1].role, " ".join(["<", tag, *names]))
-        is_furniture |= is_header or tag == "form"
-        self._stack.append(_Element(tag, role, len(self.tokens), is_furniture, self._titles))
+        parent, words = self._stack[-1], {tag, *names}
+        is_header = "header" in words
+        in_article = parent.in_article or bool(
+            _ARTICLE_WORDS & (words - {"main"} if is_header else words)
+        )
+        is_furniture |= tag == "form" or (is_header and not in_article)
+        role = _role(parent.role, " ".join(["<", tag, *names]))
+        place = len(self.tokens)
+        self._stack.append(_Element(tag, role, place, is_furniture, in_article, self._titles))
         self._open[tag] += 1
         self._titles += tag == "h1"
         self.tokens.append(Token(OPEN, role, tag))
@@ -165,12 +176,8 @@ class _Reader:
             if element.tag == tag:
                 return
 
-    @property
-    def _in_article(self) -> bool:
-        return bool(self._open["article"] or self._open["main"])
-
     def _wraps_the_article(self, element: _Element) -> bool:
-        """Some sites put the title and all text in a form, or in a class like ``with-sidebar``."""
+        """Some sites put the title and all text in a form, or in a class like ``sidebar-left``."""
         if element.tag in _FURNITURE_TAGS or self._titles == element.titles_before:
             return False
         inside = self.tokens[element.first_token :]
