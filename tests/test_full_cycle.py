@@ -99,7 +99,7 @@ def test_refresh_topics(fresh_store, data_dir, ingested):
     assert fresh_store.latest().number == 1
     counts = {"posts": len(ingested), "terms": len(idf), "keywords": 8, "representatives": 48}
     counts |= dict.fromkeys(["eligible", "embedded", "labelled", "mapped"], len(posts))
-    assert counts.items() <= outcome.report.items()
+    assert {stage: outcome.report[stage] for stage in counts} == counts
 
 
 def test_refresh_from_crawls(fresh_store, data_dir):

@@ -160,15 +160,13 @@ class JoinedModel:
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
         """As :meth:`InlineModel.embed`, for batch input."""
         keyed = self._keyed(rows, text)
+        part = F.transform("loadings", lambda own: own * F.col("weight"))
+        known = F.count("*").cast("int")
         embedded = (
             self._weights(keyed, text)
-            .select(
-                "_text", F.transform("loadings", lambda own: own * F.col("weight")).alias("part")
-            )
+            .select("_text", part.alias("part"))
             .groupBy("_text")
-            .agg(
-                F.count("*").cast("int").alias("_known"), vector_sum("part", self.dim).alias("_sum")
-            )
+            .agg(known.alias("_known"), vector_sum("part", self.dim).alias("_sum"))
         )
         return join_salted(keyed, embedded, ["_text"], F.struct(*rows.columns), "left").select(
             *rows.columns,

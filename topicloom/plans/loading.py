@@ -48,10 +48,9 @@ def load_vectors(tables: Tables, model_version: str, dim: int, *post_columns: st
     """A version's usable vectors with their posts' ``id``, ``post_columns`` and label."""
     posts = tables.read(POSTS).select("id", *post_columns, "cluster_id")
     if is_current(tables, VECTOR_ARRAYS, model_version):
-        arrays = of_version(tables.read(VECTOR_ARRAYS), model_version).where(
-            F.size("vector") == dim
-        )
-        return posts.join(arrays.selectExpr("post_row_id AS id", "vector").hint("merge"), "id")
+        arrays = of_version(tables.read(VECTOR_ARRAYS), model_version)
+        fitting = arrays.where(F.size("vector") == dim).selectExpr("post_row_id AS id", "vector")
+        return posts.join(fitting.hint("merge"), "id")
     return usable_vectors(tables.read(POST_EMBEDDINGS), posts, model_version, dim)
 
 

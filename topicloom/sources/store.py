@@ -211,9 +211,7 @@ class Draft(Release):
             inside = " OR ".join(f"{table.ranged_by} BETWEEN {own}" for own in bounds)
             merged = upsert(self.read(table).where(inside), table.conform(rows), table.key)
             folder, folders = self._write(table, merged, by_range=True), self._folders(table)
-            ranges = folders.ranges | {
-                str(number): f"{folder}/range={number}" for number in numbers
-            }
+            ranges = folders.ranges | {str(own): f"{folder}/range={own}" for own in numbers}
             self.tables[table.name] = Folders(folders.whole, folders.versions, ranges)
 
     def clear(self, table: Table) -> None:
