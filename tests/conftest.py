@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import made_up
 from topicloom.session import build_session
@@ -98,6 +99,7 @@ def start_losing(spark, monkeypatch):
         frame = type(spark.range(0))
         for name in ("checkpoint", "collect", "count", "toArrow"):
             monkeypatch.setattr(frame, name, after_a_loss(getattr(frame, name)))
+        monkeypatch.setattr(DataFrameWriter, "parquet", after_a_loss(DataFrameWriter.parquet))
 
     return start
 
