@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word as a run of anything but ASCII white space, and as a run of anything but ASCII white space,
-# punctuation and control characters.
+# punctuation and control characters. Java looks listed characters up in a table, whereas it tries
+# ranges one by one.
 SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-BARE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SPACED_WORD = r"[^ \t\n\x0B\f\r]+"
+BARE_WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in SEPARATORS))
 
 
 class Carried:

@@ -70,5 +70,5 @@ def fit_ngram_ratio(
 
 def _buckets(previous: Column, token: Column, buckets: int) -> tuple[Column, Column]:
     """The buckets of a token and of the bigram that it ends; the first follows the text's start."""
-    unigram, bigram = F.xxhash64(token), F.xxhash64(F.lit(2), previous, token)
-    return F.pmod(unigram, F.lit(buckets)).cast("int"), F.pmod(bigram, F.lit(buckets)).cast("int")
+    unigram, bigram = F.hash(token), F.hash(F.coalesce(previous, F.lit(" ")), token)
+    return F.pmod(unigram, F.lit(buckets)), F.pmod(bigram, F.lit(buckets))

@@ -76,17 +76,16 @@ def _repeated_lines(text: Column) -> Column:
 
 def _repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a window of ``width`` words that occurs twice or more."""
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(words) - width + 1),
-        lambda start: F.concat_ws(" ", F.slice(words, start, width)),
-    )
+    # One pattern that looks ahead from every space is faster than joining a slice for every word.
+    ahead = " (?=({}))".format(" ".join(["[^ ]++"] * width))
+    windows = F.regexp_extract_all(F.concat_ws(" ", F.lit(""), words), F.lit(ahead), 1)
 
     def counted(windows: Column) -> Column:
         any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
         covered = let(_repeated_starts(windows), lambda starts: _covered(starts, width))
         return F.when(any_repeat, covered).otherwise(0)
 
-    return F.when(F.size(words) > width, let(windows, counted)).otherwise(0)
+    return let(windows, counted)
 
 
 def _repeated_starts(windows: Column) -> Column:
