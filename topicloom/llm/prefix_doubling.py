@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from topicloom.functions.batches import batch_function
 from topicloom.llm.arrays import GOLDEN, changes, mix, ranges, run_starts
 from topicloom.llm.packets import PACKETS, pack, per_bucket
-from topicloom.operators.scaling import shuffle_partitions
 
 WORD = 8
 RECORDS_PER_BUCKET = 400_000
@@ -103,7 +102,10 @@ def tied_positions(
 
 
 def _buckets(rows: DataFrame, positions: int) -> int:
-    return max(shuffle_partitions(rows.sparkSession), ceil(positions / RECORDS_PER_BUCKET))
+    """As few as memory allows, since every bucket sends a packet to every other."""
+    return max(
+        rows.sparkSession.sparkContext.defaultParallelism, ceil(positions / RECORDS_PER_BUCKET)
+    )
 
 
 def _first_pairs(
