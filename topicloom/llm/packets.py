@@ -22,7 +22,8 @@ def pack(records: np.ndarray, keys: np.ndarray, buckets: int) -> pa.Table:
     targets = targets[order]
     starts = run_starts(targets).tolist()
     planes = records.take(order).view(np.uint8).reshape(-1, records.itemsize).T
-    packets = [planes[:, start:end].tobytes() for start, end in zip(starts, [*starts[1:], None])]
+    # Copying a strided view first is several times faster than serialising it directly.
+    packets = [planes[:, a:b].copy().tobytes() for a, b in zip(starts, [*starts[1:], None])]
     return pa.table(
         {"bucket": targets[starts].astype(np.int32), "packet": pa.array(packets, pa.binary())}
     )

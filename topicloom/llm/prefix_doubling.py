@@ -2,9 +2,9 @@
 
 A suffix starts with its first 8 bytes as its rank. Each round pairs the rank at a position with the
 rank a growing offset further on, sorts the pairs across the cluster, and reranks: equal pairs get
-equal ranks, which now stand for a prefix twice as long. A suffix leaves as soon as no other document
-shares its rank. Those still tied past the threshold begin with the same string. See Manber and Myers
-(1993), and Dementiev et al., "Better external memory suffix array construction" (2008).
+equal ranks, which now stand for a prefix twice as long. A suffix leaves as soon as no other
+document shares its rank. Those still tied past the threshold begin with the same string. See Manber
+and Myers (1993), and Dementiev et al., "Better external memory suffix array construction" (2008).
 
 Only ties matter here, so pairs are sorted by their hash and not alphabetically, which balances the
 buckets without sampling. Ranks are still given by comparing the pairs themselves.
@@ -12,6 +12,7 @@ buckets without sampling. Ranks are still given by comparing the pairs themselve
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -30,6 +31,9 @@ RECORDS_PER_BUCKET = 400_000
 HOT_PAIR = 8
 ALONE, LEADER, FOLLOWER = 0, 1, 2
 
+# The documents, offsets and 64-bit keys of some positions.
+Positions = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _POSITION = [("doc", np.int64), ("at", np.int32)]
 _PAIR = np.dtype([*_POSITION, ("left", np.int64), ("right", np.int64), ("role", np.int8)])
 _RANKED = np.dtype([*_POSITION, ("rank", np.int64), ("leader_at", np.int32)])
@@ -76,19 +80,17 @@ def repeated_spans(pieces: DataFrame, length: int, positions: int) -> DataFrame:
 
 
 def tied_positions(
-    rows: DataFrame,
-    keyed: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]],
-    positions: int,
+    rows: DataFrame, keyed: Callable[[pa.RecordBatch], Iterable[Positions]], positions: int
 ) -> DataFrame:
     """One round on given keys: each ``doc_id`` and the ``starts`` whose key another may share.
 
-    ``keyed`` gives the documents, offsets and 64-bit keys of a batch of rows, about ``positions``
-    in all. Only offsets whose key occurs in no other document are ever left out.
+    ``keyed`` gives those of a batch of rows, in parts that fit in memory and about ``positions`` in
+    all. Only offsets whose key occurs in no other document are ever left out.
     """
     buckets = _buckets(rows, positions)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, at, key in map(keyed, batches):
+        for doc, at, key in chain.from_iterable(map(keyed, batches)):
             yield from _send_pairs(doc, at, key, np.zeros_like(key), buckets).to_batches()
 
     def listed(_: int, ranked: np.ndarray) -> pa.Table:
@@ -112,6 +114,7 @@ def _first_pairs(
     pieces: pa.Table, length: int, offset: int, later_offsets: list[int], buckets: int
 ) -> pa.Table:
     """Pair the words at the positions on which the ranks of the pieces' windows will rest."""
+    pieces = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     sizes = pc.binary_length(pieces["bytes"]).to_numpy().astype(np.int64)
     begins = np.cumsum(sizes) - sizes
     needed = np.zeros(sizes.sum(), bool)
@@ -129,7 +132,7 @@ def _first_pairs(
 
 
 def _next_pairs(_: int, ranked: np.ndarray, offset: int, buckets: int) -> pa.Table:
-    """Pair each rank with the one ``offset`` further on. If that has left, this suffix is unique."""
+    """Pair each rank with the one ``offset`` further on. Without one, a suffix is unique."""
     ranked, addresses = _in_text_order(ranked)
     partner = np.minimum(np.searchsorted(addresses, addresses + offset), len(ranked) - 1)
     paired = np.flatnonzero(addresses[partner] == addresses + offset)
@@ -162,19 +165,21 @@ def _rerank(bucket: int, pairs: np.ndarray, buckets: int, is_last: bool = False)
     The last rank is the smallest id among the documents that share it.
     """
     follows = pairs["role"] == FOLLOWER
-    followers, pairs = pairs.compress(follows), pairs.compress(~follows)
+    followers = pairs.compress(follows)
+    pairs = pairs.compress(~follows) if len(followers) else pairs
     order, starts, sizes = _sort_pairs(pairs["left"].copy(), pairs["right"].copy())
-    doc = pairs["doc"][order]
+    doc = pairs["doc"].copy().take(order)
     first_doc = np.minimum.reduceat(doc, starts)
-    is_tied = first_doc < np.maximum.reduceat(doc, starts)
-    is_tied |= np.maximum.reduceat(pairs["role"][order], starts) == LEADER
+    run = np.repeat(np.arange(len(starts)), sizes)
+    is_tied = np.zeros(len(starts), bool)
+    is_tied[run[(doc != first_doc[run]) | (pairs["role"] == LEADER)[order]]] = True
     ranks = first_doc if is_last else (bucket << 32) + starts
-    tied = order[np.repeat(is_tied, sizes)]
+    tied = np.flatnonzero(is_tied[run])
 
     ranked = np.empty(len(tied) + len(followers), _RANKED)
-    for name in ("doc", "at"):
-        ranked[name] = np.concatenate([pairs[name][tied], followers[name]])
-    ranked["rank"] = np.concatenate([np.repeat(ranks[is_tied], sizes[is_tied]), followers["left"]])
+    ranked["doc"] = np.concatenate([doc[tied], followers["doc"]])
+    ranked["at"] = np.concatenate([pairs["at"].copy().take(order[tied]), followers["at"]])
+    ranked["rank"] = np.concatenate([ranks[run[tied]], followers["left"]])
     ranked["leader_at"] = np.concatenate([np.full(len(tied), -1), followers["right"]])
     return pack(ranked, ranked["doc"].copy(), buckets)
 
@@ -211,7 +216,7 @@ def _addresses(docs: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _in_text_order(ranked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The records by document and offset, followers with their leader's rank, and their addresses."""
+    """The sorted records, followers with their leader's rank, and their addresses."""
     docs = np.unique(ranked["doc"])
     addresses = _addresses(docs, ranked["doc"], ranked["at"])
     order = np.argsort(addresses)

@@ -4,9 +4,9 @@ Suffixes are ranked by prefix doubling until they are unique or tied over ``min_
 lossless steps keep the suffix array far smaller than the corpus:
 
 - A suffix whose anchor no other document has is unique already, and is discarded before the rounds.
-- What remains is cut into pieces at anchors. Byte-equal pieces would tie in every round, so only the
-  earliest is ranked and the later ones are repeats of it. This is done with long pieces first, which
-  is cheap, and again with pieces of one anchor each.
+- What remains is cut into pieces at anchors. Byte-equal pieces would tie in every round, so only
+  the earliest is ranked and the later ones are repeats of it. This is done with long pieces first,
+  which is cheap, and again with pieces of one anchor each.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,15 +22,16 @@ from topicloom.functions.batches import batch_function
 from topicloom.llm.anchors import Runs, anchored_runs
 from topicloom.llm.arrays import changes, mix, slices_of
 from topicloom.llm.columns import Carried
-from topicloom.llm.prefix_doubling import WORD, repeated_spans, tied_positions
+from topicloom.llm.prefix_doubling import WORD, Positions, repeated_spans, tied_positions
 from topicloom.sources.scratch import Staging, prompt_shuffle_cleanup, staged
 
 MIN_LENGTH = 50
 # A long piece ends at one anchor in this many.
 ANCHORS_PER_LONG_PIECE = 16
 # Suffixes with different anchors never tie, so they are ranked in waves. A wave has this share of
-# the corpus's bytes as positions, or the minimum, which keeps its shuffles about as large as the text.
-WAVE_SHARE, MIN_WAVE_POSITIONS = 1 / 32, 1 << 23
+# the corpus's bytes as positions, or the minimum, which keeps its shuffles about as large as the
+# text.
+WAVE_SHARE, MIN_WAVE_POSITIONS = 1 / 16, 1 << 24
 
 _PIECES = "doc_id long, start int, end int, anchor long, bytes binary"
 _BYTES_AT_ONCE = 2 << 20
@@ -80,12 +81,13 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
 def _find_repeats(texts: DataFrame, length: int) -> DataFrame:
     """The ``spans`` to remove, which may overlap, for each ``doc_id`` and ``text_key`` with any."""
 
-    def anchors_of_texts(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        runs = anchored_runs(batch["bytes"], length)
-        return batch["doc_id"].to_numpy()[runs.row], runs.start, runs.anchor
+    def anchors_of_texts(batch: pa.RecordBatch) -> Iterator[Positions]:
+        for part in slices_of(batch["bytes"], 4 * _BYTES_AT_ONCE):
+            runs = anchored_runs(batch["bytes"][part], length)
+            yield batch["doc_id"][part].to_numpy()[runs.row], runs.start, runs.anchor
 
-    def anchors_of_pieces(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        return tuple(column.to_numpy() for column in batch.columns)
+    def anchors_of_pieces(batch: pa.RecordBatch) -> Iterator[Positions]:
+        yield tuple(column.to_numpy() for column in batch.columns)
 
     with prompt_shuffle_cleanup(texts.sparkSession), Staging() as staging:
         documents = staging.table(
