@@ -42,7 +42,7 @@ def test_the_threshold_is_exact_and_only_later_documents_lose(as_docs):
     assert (rows[9].removed, rows[9].kept_bytes) == ([(1, 51)], b"()")
 
 
-@pytest.mark.parametrize("length", [16, 50, 77])
+@pytest.mark.parametrize("length", [16, 27, 50, 77])
 def test_overlapping_matches(as_docs, length):
     assert_exact(as_docs(patchwork(length, 60)), length)
 
@@ -66,7 +66,7 @@ def test_the_rounds_alone_find_every_repeat(as_docs):
 
 def test_a_hot_pair_is_spread_over_the_buckets():
     doc, same = np.arange(8000), np.ones(8000, np.int64)
-    packets = prefix_doubling._send_pairs(doc, same, same, same, 8)["packet"].to_pylist()
+    packets = prefix_doubling._send_pairs(doc, same, [same, same], 8)["packet"].to_pylist()
     assert len(packets) == 8 and max(map(len, packets)) < 1.3 * min(map(len, packets))
 
 

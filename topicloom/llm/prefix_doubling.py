@@ -1,8 +1,8 @@
 """Rank suffixes by prefix doubling with discarding, across a cluster.
 
-A suffix starts with its first 8 bytes as its rank. Each round pairs the rank at a position with the
-rank a growing offset further on, sorts the pairs across the cluster, and reranks: equal pairs get
-equal ranks, which now stand for a prefix twice as long. A suffix leaves as soon as no other
+A suffix starts with its first 16 bytes as its rank. Each round pairs the rank at a position with
+the rank a growing offset further on, sorts the pairs across the cluster, and reranks: equal pairs
+get equal ranks, which now stand for a prefix twice as long. A suffix leaves as soon as no other
 document shares its rank. Those still tied past the threshold begin with the same string. See Manber
 and Myers (1993), and Dementiev et al., "Better external memory suffix array construction" (2008).
 
@@ -10,8 +10,8 @@ Only ties matter here, so pairs are sorted by their hash and not alphabetically,
 buckets without sampling. Ranks are still given by comparing the pairs themselves.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import chain
 from math import ceil
 
@@ -25,6 +25,8 @@ from topicloom.llm.arrays import GOLDEN, changes, mix, ranges, run_starts
 from topicloom.llm.packets import PACKETS, pack, per_bucket
 
 WORD = 8
+# The first pair is the text itself, two words for each rank. Later ranks fit in one word.
+FIRST_PAIR_BYTES = 4 * WORD
 RECORDS_PER_BUCKET = 400_000
 # A task that has a pair this often sends only its first position, the leader, to be ranked. The
 # followers carry the leader's position instead of the pair, and copy its rank on their return.
@@ -35,7 +37,6 @@ ALONE, LEADER, FOLLOWER = 0, 1, 2
 Positions = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _POSITION = [("doc", np.int64), ("at", np.int32)]
-_PAIR = np.dtype([*_POSITION, ("left", np.int64), ("right", np.int64), ("role", np.int8)])
 _RANKED = np.dtype([*_POSITION, ("rank", np.int64), ("leader_at", np.int32)])
 
 
@@ -45,8 +46,8 @@ def words_at(data: bytes) -> np.ndarray:
 
 
 def doubling_offsets(length: int) -> list[int]:
-    """The offset of each round. The last pair overlaps, so that it covers exactly ``length``."""
-    offsets, ranked = [], WORD
+    """The offset of each round after the first. The last pair overlaps to cover just ``length``."""
+    offsets, ranked = [], FIRST_PAIR_BYTES
     while ranked < length:
         offsets.append(min(ranked, length - ranked))
         ranked += offsets[-1]
@@ -58,8 +59,7 @@ def repeated_spans(pieces: DataFrame, length: int, positions: int) -> DataFrame:
 
     ``pieces`` are parts of documents, as ``doc_id, start, bytes``, with about ``positions`` bytes.
     """
-    buckets = _buckets(pieces, positions)
-    first, *later = doubling_offsets(length)
+    buckets = bucket_count(pieces, positions)
 
     @batch_function("int")
     def home(doc: pa.Array) -> pa.Array:
@@ -68,12 +68,14 @@ def repeated_spans(pieces: DataFrame, length: int, positions: int) -> DataFrame:
     pairs = (
         pieces.select("doc_id", "start", "bytes", home("doc_id").alias("bucket"))
         .groupBy("bucket")
-        .applyInArrow(lambda own: _first_pairs(own, length, first, later, buckets), PACKETS)
+        .applyInArrow(lambda own: _first_pairs(own, length, buckets), PACKETS)
     )
-    for offset in later:
-        ranks = per_bucket(pairs, _PAIR, partial(_rerank, buckets=buckets))
+    layout = _pair_layout(len(_first_words(length)))
+    for offset in doubling_offsets(length):
+        ranks = per_bucket(pairs, layout, partial(_rerank, buckets=buckets))
         pairs = per_bucket(ranks, _RANKED, partial(_next_pairs, offset=offset, buckets=buckets))
-    owners = per_bucket(pairs, _PAIR, partial(_rerank, buckets=buckets, is_last=True))
+        layout = _pair_layout()
+    owners = per_bucket(pairs, layout, partial(_rerank, buckets=buckets, is_last=True))
     return per_bucket(
         owners, _RANKED, partial(_spans, length=length), "doc_id long, start int, end int"
     )
@@ -87,11 +89,11 @@ def tied_positions(
     ``keyed`` gives those of a batch of rows, in parts that fit in memory and about ``positions`` in
     all. Only offsets whose key occurs in no other document are ever left out.
     """
-    buckets = _buckets(rows, positions)
+    buckets = bucket_count(rows, positions)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, at, key in chain.from_iterable(map(keyed, batches)):
-            yield from _send_pairs(doc, at, key, np.zeros_like(key), buckets).to_batches()
+            yield from _send_pairs(doc, at, [key, np.zeros_like(key)], buckets).to_batches()
 
     def listed(_: int, ranked: np.ndarray) -> pa.Table:
         ranked = ranked.take(np.argsort(ranked["doc"]))
@@ -99,27 +101,36 @@ def tied_positions(
         starts = pa.ListArray.from_arrays(np.append(firsts, len(ranked)), ranked["at"].copy())
         return pa.table({"doc_id": ranked["doc"][firsts], "starts": starts})
 
-    ranks = per_bucket(rows.mapInArrow(send, PACKETS), _PAIR, partial(_rerank, buckets=buckets))
+    pairs = rows.mapInArrow(send, PACKETS)
+    ranks = per_bucket(pairs, _pair_layout(), partial(_rerank, buckets=buckets))
     return per_bucket(ranks, _RANKED, listed, "doc_id long, starts array<int>")
 
 
-def _buckets(rows: DataFrame, positions: int) -> int:
+def bucket_count(rows: DataFrame, positions: int) -> int:
     """As few as memory allows, since every bucket sends a packet to every other."""
     return max(
         rows.sparkSession.sparkContext.defaultParallelism, ceil(positions / RECORDS_PER_BUCKET)
     )
 
 
-def _first_pairs(
-    pieces: pa.Table, length: int, offset: int, later_offsets: list[int], buckets: int
-) -> pa.Table:
+def _pair_layout(words: int = 2) -> np.dtype:
+    return np.dtype([*_POSITION, ("words", np.int64, (words,)), ("role", np.int8)])
+
+
+def _first_words(length: int) -> list[int]:
+    """The offsets of the words that make up a suffix's first pair."""
+    last = min(length, FIRST_PAIR_BYTES) - WORD
+    return [*range(0, last, WORD), last]
+
+
+def _first_pairs(pieces: pa.Table, length: int, buckets: int) -> pa.Table:
     """Pair the words at the positions on which the ranks of the pieces' windows will rest."""
     pieces = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     sizes = pc.binary_length(pieces["bytes"]).to_numpy().astype(np.int64)
     begins = np.cumsum(sizes) - sizes
     needed = np.zeros(sizes.sum(), bool)
     needed[ranges(begins, sizes - length + 1)] = True
-    for later in later_offsets:
+    for later in doubling_offsets(length):
         needed[later:] |= needed[:-later]
     places = np.flatnonzero(needed)
     piece = np.repeat(np.arange(len(sizes)), sizes)[places]
@@ -128,7 +139,8 @@ def _first_pairs(
     # Neighbouring pieces overlap.
     _, once = np.unique(_addresses(np.unique(pieces["doc_id"]), doc, at), return_index=True)
     words, places = words_at(b"".join(pieces["bytes"].to_pylist())), places[once]
-    return _send_pairs(doc[once], at[once], words[places], words[places + offset], buckets)
+    pair = [words[places + offset] for offset in _first_words(length)]
+    return _send_pairs(doc[once], at[once], pair, buckets)
 
 
 def _next_pairs(_: int, ranked: np.ndarray, offset: int, buckets: int) -> pa.Table:
@@ -137,24 +149,26 @@ def _next_pairs(_: int, ranked: np.ndarray, offset: int, buckets: int) -> pa.Tab
     partner = np.minimum(np.searchsorted(addresses, addresses + offset), len(ranked) - 1)
     paired = np.flatnonzero(addresses[partner] == addresses + offset)
     own, rank = ranked.take(paired), ranked["rank"]
-    return _send_pairs(own["doc"], own["at"], rank[paired], rank[partner[paired]], buckets)
+    return _send_pairs(own["doc"], own["at"], [rank[paired], rank[partner[paired]]], buckets)
 
 
 def _send_pairs(
-    doc: np.ndarray, at: np.ndarray, left: np.ndarray, right: np.ndarray, buckets: int
+    doc: np.ndarray, at: np.ndarray, words: Sequence[np.ndarray], buckets: int
 ) -> pa.Table:
     """Send equal pairs to one bucket, and the followers of a hot pair to any."""
-    pairs = np.zeros(len(doc), _PAIR)
-    pairs["doc"], pairs["at"], pairs["left"], pairs["right"] = doc, at, left, right
-    keys = _pair_hashes(left, right)
+    pairs = np.zeros(len(doc), _pair_layout(len(words)))
+    pairs["doc"], pairs["at"] = doc, at
+    for place, word in enumerate(words):
+        pairs["words"][:, place] = word
+    keys = _pair_hashes(*words)
     slots = (keys >> 44).astype(np.intp)
     crowded = np.flatnonzero(np.bincount(slots)[slots] >= HOT_PAIR)
-    order, starts, sizes = _sort_pairs(left[crowded], right[crowded])
+    order, starts, sizes = _sort_pairs(*(word[crowded] for word in words))
     members = crowded[order]
     leaders = np.repeat(np.minimum.reduceat(members, starts), sizes)
     followers, leaders = members[members != leaders], leaders[members != leaders]
     pairs["role"][leaders], pairs["role"][followers] = LEADER, FOLLOWER
-    pairs["left"][followers], pairs["right"][followers] = doc[leaders], at[leaders]
+    pairs["words"][followers, 0], pairs["words"][followers, 1] = doc[leaders], at[leaders]
     keys[followers] += followers.astype(np.uint64)
     return pack(pairs, keys, buckets)
 
@@ -167,7 +181,7 @@ def _rerank(bucket: int, pairs: np.ndarray, buckets: int, is_last: bool = False)
     follows = pairs["role"] == FOLLOWER
     followers = pairs.compress(follows)
     pairs = pairs.compress(~follows) if len(followers) else pairs
-    order, starts, sizes = _sort_pairs(pairs["left"].copy(), pairs["right"].copy())
+    order, starts, sizes = _sort_pairs(*(word.copy() for word in pairs["words"].T))
     doc = pairs["doc"].copy().take(order)
     first_doc = np.minimum.reduceat(doc, starts)
     run = np.repeat(np.arange(len(starts)), sizes)
@@ -179,8 +193,8 @@ def _rerank(bucket: int, pairs: np.ndarray, buckets: int, is_last: bool = False)
     ranked = np.empty(len(tied) + len(followers), _RANKED)
     ranked["doc"] = np.concatenate([doc[tied], followers["doc"]])
     ranked["at"] = np.concatenate([pairs["at"].copy().take(order[tied]), followers["at"]])
-    ranked["rank"] = np.concatenate([ranks[run[tied]], followers["left"]])
-    ranked["leader_at"] = np.concatenate([np.full(len(tied), -1), followers["right"]])
+    ranked["rank"] = np.concatenate([ranks[run[tied]], followers["words"][:, 0]])
+    ranked["leader_at"] = np.concatenate([np.full(len(tied), -1), followers["words"][:, 1]])
     return pack(ranked, ranked["doc"].copy(), buckets)
 
 
@@ -194,18 +208,18 @@ def _spans(_: int, owned: np.ndarray, length: int) -> pa.Table:
     return pa.table({"doc_id": owned["doc"][late[firsts]], "start": starts, "end": ends})
 
 
-def _pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (mix(left) + right.view(np.uint64)) * GOLDEN
+def _pair_hashes(*words: np.ndarray) -> np.ndarray:
+    return reduce(lambda so_far, word: (mix(so_far) + word.view(np.uint64)) * GOLDEN, words)
 
 
-def _sort_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sort_pairs(*words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that puts equal pairs together, and the start and size of each such run."""
-    hashes = _pair_hashes(left, right)
+    hashes = _pair_hashes(*words)
     order = np.argsort(hashes)
-    is_new = changes(left[order], right[order])
+    is_new = changes(*(word[order] for word in words))
     if not np.array_equal(is_new, changes(hashes[order])):
-        order = np.lexsort((right, left))
-        is_new = changes(left[order], right[order])
+        order = np.lexsort(words)
+        is_new = changes(*(word[order] for word in words))
     starts = np.flatnonzero(is_new)
     return order, starts, np.diff(starts, append=len(order))
 
