@@ -54,6 +54,29 @@ def test_several_waves_and_a_passage_in_most_documents(as_docs, monkeypatch):
     assert_exact(as_docs([f"{prose(at, 9)} {shared} {prose(-at - 500, 9)}" for at in range(300)]))
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_hot_anchor_in_ever_different_surroundings(as_docs):
+    rng, phrase = random.Random(3), prose(0)[:44]
+
+    def noise() -> str:
+        return "".join(rng.choices("xyz", k=30))
+
+    texts = [noise() + phrase + noise() for _ in range(400)]
+    assert_exact(as_docs(texts))
+
+
+def test_a_hot_anchor_sends_one_leader_that_keeps_a_lone_piece_in_the_rounds():
+    def pieces(docs, anchors, **more):
+        texts = [str(doc).encode() for doc in docs]
+        return pa.record_batch({"doc_id": docs, "anchor": anchors, "bytes": texts} | more)
+
+    alone, leader = prefix_doubling.ALONE, prefix_doubling.LEADER
+    roles = substring_dedup._roles(pieces(list(range(21)), [7] * 20 + [8]))
+    assert roles.tolist() == [leader, *[prefix_doubling.FOLLOWER] * 19, alone]
+    met = pieces([1, 1, 2], [7, 7, 8], role=[alone, leader, alone], bucket=[0, 0, 0])
+    assert substring_dedup._contested(pa.table(met))["anchor"].to_pylist() == [7, 7]
+
+
 def test_the_rounds_alone_find_every_repeat(as_docs):
     texts = dict(enumerate(patchwork(1, 20) * 12))
     pieces = as_docs(texts).selectExpr("doc_id", "0 AS start", "binary(text) AS bytes")

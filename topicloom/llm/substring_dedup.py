@@ -6,7 +6,7 @@ lossless steps keep the suffix array far smaller than the corpus:
 - A suffix whose anchor no other document has is unique already, and is discarded before the rounds.
 - What remains is cut into pieces at anchors. Byte-equal pieces would tie in every round, so only
   the earliest is ranked and the later ones are repeats of it. This is done with long pieces first,
-  which is cheap, and again with pieces of one anchor each.
+  which is cheap, and again with pieces of one anchor each, which may leave an anchor unshared.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,7 +22,17 @@ from topicloom.functions.batches import batch_function
 from topicloom.llm.anchors import Runs, anchored_runs
 from topicloom.llm.arrays import changes, mix, slices_of
 from topicloom.llm.columns import Carried
-from topicloom.llm.prefix_doubling import WORD, Positions, repeated_spans, tied_positions
+from topicloom.llm.prefix_doubling import (
+    ALONE,
+    FOLLOWER,
+    HOT_PAIR,
+    LEADER,
+    WORD,
+    Positions,
+    bucket_count,
+    repeated_spans,
+    tied_positions,
+)
 from topicloom.sources.scratch import Staging, prompt_shuffle_cleanup, staged
 
 MIN_LENGTH = 50
@@ -86,9 +96,6 @@ def _find_repeats(texts: DataFrame, length: int) -> DataFrame:
             runs = anchored_runs(batch["bytes"][part], length)
             yield batch["doc_id"][part].to_numpy()[runs.row], runs.start, runs.anchor
 
-    def anchors_of_pieces(batch: pa.RecordBatch) -> Iterator[Positions]:
-        yield tuple(column.to_numpy() for column in batch.columns)
-
     with prompt_shuffle_cleanup(texts.sparkSession), Staging() as staging:
         documents = staging.table(
             texts.groupBy("doc_id").agg(
@@ -97,23 +104,16 @@ def _find_repeats(texts: DataFrame, length: int) -> DataFrame:
         )
         corpus_bytes = documents.agg(F.sum("size")).first()[0] or 0
         # A run has about a quarter as many windows as a window has bytes.
-        shared = staging.table(
-            tied_positions(texts.drop("text_key"), anchors_of_texts, 4 * corpus_bytes // length)
-        )
+        n_runs = 4 * corpus_bytes // length
+        shared = staging.table(tied_positions(texts.drop("text_key"), anchors_of_texts, n_runs))
         suspects = texts.join(shared.join(documents, "doc_id"), ["doc_id", "text_key"])
         suspects = suspects.select("doc_id", F.lit(0).alias("start"), "bytes", "starts")
-        long = staging.table(_earliest_pieces(suspects, length, ANCHORS_PER_LONG_PIECE))
-        short = staging.table(_earliest_pieces(long.dropna(), length, 1))
-        later = long.union(short).where(F.col("bytes").isNull())
-        spans = [staging.table(later.select("doc_id", "start", "end"))]
+        long = staging.table(_long_pieces(suspects, length))
+        short = staging.table(_short_pieces(long.dropna(), length, bucket_count(texts, n_runs)))
+        spans = [staging.table(_folded_spans(long)), _folded_spans(short)]
         staging.free(shared, long)
 
-        placed = short.dropna().select("doc_id", "start", "anchor")
-        tied = tied_positions(placed, anchors_of_pieces, short.count())
-        tied = tied.select("doc_id", F.explode("starts").alias("start"))
-        pieces = staging.table(short.dropna().join(tied, ["doc_id", "start"], "left_semi"))
-        staging.free(short)
-
+        pieces = short.where(F.col("bytes").isNotNull())
         positions = pieces.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
         waves = ceil(positions / max(corpus_bytes * WAVE_SHARE, MIN_WAVE_POSITIONS))
         for wave in range(waves):
@@ -127,19 +127,13 @@ def _find_repeats(texts: DataFrame, length: int) -> DataFrame:
         )
 
 
-def _earliest_pieces(texts: DataFrame, length: int, anchors_per_piece: int) -> DataFrame:
-    """Cut texts into pieces. A piece that a smaller id has too keeps its place, but not its bytes.
-
-    If the texts list ``starts``, only the runs that begin there are used.
-    """
+def _long_pieces(texts: DataFrame, length: int) -> DataFrame:
+    """Join the runs at the texts' ``starts`` into long pieces, and fold equal ones."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_of(batch["bytes"], _BYTES_AT_ONCE):
-                runs = anchored_runs(batch["bytes"][part], length)
-                if "starts" in batch.schema.names:
-                    runs = _listed_runs(runs, batch["starts"][part])
-                yield _pieces(batch[part], runs, length, anchors_per_piece)
+        for part, runs in _with_runs(batches, length):
+            listed = _listed_runs(runs, part["starts"])
+            yield _folded(_pieces(part, listed, length, ANCHORS_PER_LONG_PIECE))
 
     # Each batch has folded its own copies, and these spread by document: no piece is a hot key.
     equal_bytes = Window.partitionBy("bytes", "folded")
@@ -152,6 +146,89 @@ def _earliest_pieces(texts: DataFrame, length: int, anchors_per_piece: int) -> D
     )
 
 
+def _short_pieces(long: DataFrame, length: int, buckets: int) -> DataFrame:
+    """Cut pieces of one anchor each, fold equal ones, and drop those that nothing can tie with.
+
+    Pieces meet in their anchor's bucket. Of an anchor that is hot in a batch, only a leader goes
+    there to tell that it is shared, and the followers spread by their bytes.
+    """
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, runs in _with_runs(batches, length):
+            pieces = _folded(_pieces(part, runs, length, 1))
+            yield pieces.append_column("role", pa.array(_roles(pieces)))
+
+    key = (
+        F.when(F.col("bytes").isNull(), F.col("doc_id"))
+        .when(F.col("role") == FOLLOWER, F.xxhash64("bytes"))
+        .otherwise(F.col("anchor"))
+    )
+    return (
+        long.mapInArrow(cut, f"{_PIECES}, role byte")
+        .withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+        .groupBy("bucket")
+        .applyInArrow(_contested, _PIECES)
+    )
+
+
+def _roles(pieces: pa.RecordBatch) -> np.ndarray:
+    """Name a leader and followers among the unfolded pieces of each hot anchor."""
+    unfolded = np.flatnonzero(_has_bytes(pieces))
+    anchor = _numbered(pieces["anchor"])[unfolded]
+    is_hot = np.bincount(anchor)[anchor] >= HOT_PAIR
+    _, firsts = np.unique(anchor[is_hot], return_index=True)
+    roles = np.full(len(pieces), ALONE, np.int8)
+    roles[unfolded[is_hot]] = FOLLOWER
+    roles[unfolded[is_hot][firsts]] = LEADER
+    return roles
+
+
+def _contested(bucket: pa.Table) -> pa.Table:
+    """A bucket's folded pieces, and the others whose anchor is hot or left to several documents."""
+    pieces = _folded(pa.concat_batches(bucket.to_batches()))
+    doc, anchor = pieces["doc_id"].to_numpy(), _numbered(pieces["anchor"])
+    has_bytes, is_hot = _has_bytes(pieces), pieces["role"].to_numpy() != ALONE
+    is_shared = np.zeros(len(pieces), bool)
+    is_shared[anchor[is_hot | (has_bytes & _is_later(doc, anchor))]] = True
+    wanted = pieces.filter(is_shared[anchor] | ~has_bytes)
+    return pa.Table.from_batches([wanted.drop_columns(["role", "bucket"])])
+
+
+def _folded(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """A piece that a smaller id has too keeps its place, but not its bytes."""
+    is_repeat = _is_later(pieces["doc_id"].to_numpy(), _numbered(pieces["bytes"]))
+    remaining = pieces["bytes"].take(pa.array(np.arange(len(pieces)), mask=is_repeat))
+    return pieces.set_column(pieces.schema.get_field_index("bytes"), "bytes", remaining)
+
+
+def _folded_spans(pieces: DataFrame) -> DataFrame:
+    return pieces.where(F.col("bytes").isNull()).select("doc_id", "start", "end")
+
+
+def _has_bytes(pieces: pa.RecordBatch) -> np.ndarray:
+    return pieces["bytes"].is_valid().to_numpy(zero_copy_only=False)
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
+    """The same small number for equal values."""
+    return values.dictionary_encode(null_encoding="encode").indices.to_numpy()
+
+
+def _is_later(doc: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Whether each row's group holds a smaller id than the row's own."""
+    earliest = np.full(len(doc), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, group, doc)
+    return doc > earliest[group]
+
+
+def _with_runs(
+    batches: Iterable[pa.RecordBatch], length: int
+) -> Iterator[tuple[pa.RecordBatch, Runs]]:
+    for batch in batches:
+        for part in slices_of(batch["bytes"], _BYTES_AT_ONCE):
+            yield batch[part], anchored_runs(batch["bytes"][part], length)
+
+
 def _listed_runs(runs: Runs, starts: pa.ListArray) -> Runs:
     rows = np.repeat(np.arange(len(starts)), starts.value_lengths().to_numpy())
     listed = (rows << 32) + starts.flatten().to_numpy()
@@ -161,7 +238,7 @@ def _listed_runs(runs: Runs, starts: pa.ListArray) -> Runs:
 def _pieces(
     texts: pa.RecordBatch, runs: Runs, length: int, anchors_per_piece: int
 ) -> pa.RecordBatch:
-    """Join adjacent runs into pieces that hold all their windows, and fold equal ones."""
+    """Join adjacent runs into pieces that hold all their windows."""
     is_first = changes(runs.row) | (mix(runs.anchor) % np.uint64(anchors_per_piece) == 0)
     is_first[1:] |= runs.start[1:] != (runs.start + runs.windows)[:-1]
     firsts = runs.take(is_first)
@@ -171,16 +248,13 @@ def _pieces(
     places = zip(firsts.row.tolist(), firsts.start.tolist(), ends.tolist())
     pieces = [whole[row][start:end] for row, start, end in places]
     doc, shift = (texts[name].to_numpy()[firsts.row] for name in ("doc_id", "start"))
-    kind = pa.array(pieces, pa.binary()).dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(pieces), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, kind, doc)
     return pa.record_batch(
         {
             "doc_id": doc,
             "start": firsts.start + shift,
             "end": ends + shift,
             "anchor": firsts.anchor,
-            "bytes": pa.array(pieces, pa.binary(), mask=doc > earliest[kind]),
+            "bytes": pa.array(pieces, pa.binary()),
         }
     )
 
