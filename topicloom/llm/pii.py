@@ -5,6 +5,10 @@ entity, as in Sánchez and Batet, "C-sanitized: a privacy model for document red
 sanitization" (2016). An entity ``e`` carries ``IC(e) = -log2 p(e)`` bits, and a term ``t`` beside
 it discloses ``PMI(e; t)`` of them, which leaves ``IC - PMI = -log2 p(e | t)`` bits to guess.
 
+Most entities occur in a text or two, where plain counts would blame every rare word. Such pairs get
+a smoothed ``p(e | t)`` that asks for more evidence the farther the term stands from personal data.
+A rare entity also backs off to its kind, whose counts come from all documents.
+
 Everything here is built from Spark's own functions; no Python runs on the executors.
 """
 
@@ -64,10 +68,17 @@ class DisclosureRule:
     # A term discloses an entity if it leaves at most this many bits to guess. With one bit, at
     # least every second document that has the term has the entity too.
     residual_bits: float = 1.0
-    # Different texts that must hold both. In fewer, any rare word would look like evidence.
+    # Different texts that must hold both for plain counts to be trusted. Rarer pairs are smoothed,
+    # and rarer entities are judged by their kind as well.
     min_texts: int = 3
     # A term is generalised to this many leading characters, unless those still disclose too much.
     stem_length: int = 3
+    # Smoothing assumes one more document that has the term alone for every so many terms of
+    # distance, and at least one. Five is the usual window for word association.
+    near_terms: int = 5
+    # A smoothed or backed-off estimate must also show a PMI above this many bits. Otherwise common
+    # words would disclose whatever is common itself, like addresses in a corpus of letters.
+    min_pmi: float = 1.0
 
 
 def sanitise(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFrame:
@@ -80,21 +91,16 @@ def sanitise(docs: DataFrame, rule: DisclosureRule = DisclosureRule()) -> DataFr
     Overlapping spans are replaced as one. A document without entities is never changed.
 
     Null and empty texts have no spans and stay as they are; long ones are read whole. Counts cover
-    all rows, repeated ones included, and equal texts get equal results. A term exactly at the
-    threshold discloses. No other column is read, so nulls in them do not matter.
+    all rows, repeated ones included, and equal texts get equal results. A term that leaves exactly
+    ``residual_bits`` discloses. No other column is read, so nulls in them do not matter.
     """
     given = Carried(docs)
     text, entities = given.text(), F.col("entity_spans")
     scanned = computed_once(given.rows, entity_spans=_entity_spans(text))
     holders = scanned.where(F.size(entities) > 0).withColumn("text_key", F.unhex(F.sha2(text, 256)))
-    named = F.transform(entities, lambda span: F.concat_ws(":", span["kind"], span["value"]))
     risks = _disclosing_terms(
-        holders.select(
-            "text_key",
-            F.array_distinct(named).alias("entities"),
-            _clues(text, rule).alias("clues"),
-        ),
-        given.rows.select(F.explode(_clues(text, rule)).alias("clue")),
+        holders.select("text_key", text.alias("text"), entities),
+        given.rows.select(text.alias("text")).where(F.col("text") != ""),
         rule,
     )
     marked = computed_once(
@@ -153,54 +159,144 @@ def _clues(text: Column, rule: DisclosureRule) -> Column:
     )
 
 
-def _disclosing_terms(
-    holders: DataFrame, corpus_clues: DataFrame, rule: DisclosureRule
-) -> DataFrame:
+def _clue(clue: Column, distance: Column | int) -> Column:
+    return F.struct(clue.alias("clue"), F.lit(distance).alias("distance"))
+
+
+def _placed_terms(text: Column, entity_spans: Column) -> Column:
+    """Every term with its ``distance`` in terms from the nearest entity, which is 0 inside one."""
+
+    def of_gap(terms: Column, gap: Column) -> Column:
+        def placed(term: Column, at: Column) -> Column:
+            to_next = F.when(gap < F.size(entity_spans), F.size(terms) - at)
+            return _clue(term, F.least(F.when(gap > 0, at + 1), to_next))
+
+        return F.transform(terms, placed)
+
+    gaps = let(F.sort_array(entity_spans), lambda spans: _gaps(text, spans))
+    between = F.transform(F.transform(gaps, lambda gap: matches(gap, TERM)), of_gap)
+    inside = matches(F.array_join(entity_spans["value"], " "), TERM)
+    return F.concat(F.flatten(between), F.transform(inside, lambda term: _clue(term, 0)))
+
+
+def _placed_clues(text: Column, entity_spans: Column, rule: DisclosureRule) -> Column:
+    """Each ``clue`` of a text with the least ``distance`` at which it occurs."""
+
+    def with_stems(terms: Column) -> Column:
+        stems = F.transform(terms, lambda own: _clue(_stem(own["clue"], rule), own["distance"]))
+        return F.concat(terms, stems)
+
+    def nearest(ordered: Column) -> Column:
+        def of_heading(own: Column, at: Column) -> Column:
+            first = F.get(ordered, at + 1)
+            # Only a term that crosses the edge of an entity has no occurrence listed.
+            distance = F.when(first["clue"] == own["clue"], first["distance"]).otherwise(0)
+            return F.when(own["distance"] < 0, _clue(own["clue"], distance))
+
+        return F.filter(F.transform(ordered, of_heading), lambda own: own.isNotNull())
+
+    # Sorting puts each clue's heading right before its nearest occurrence.
+    headings = F.transform(_clues(text, rule), lambda clue: _clue(clue, -1))
+    occurrences = let(_placed_terms(text, entity_spans), with_stems)
+    return let(F.sort_array(F.concat(headings, occurrences)), nearest)
+
+
+def _disclosing_terms(holders: DataFrame, corpus: DataFrame, rule: DisclosureRule) -> DataFrame:
     """For each ``text_key``, the ``risky`` terms and stems that disclose one of its entities."""
+    text, spans = F.col("text"), F.col("entity_spans")
+    named = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["value"]))
+    is_trusted, is_kind = F.col("texts") >= rule.min_texts, F.col("is_kind")
+    unseen = F.when(is_trusted, 0).otherwise(
+        F.greatest(F.col("distance") / rule.near_terms, F.lit(1))
+    )
+
+    def leaves_little(anywhere: Column) -> Column:
+        return F.log2((anywhere + unseen) / F.col("together")) <= rule.residual_bits
+
     with Staging() as staging:
         texts = staging.table(
-            holders.groupBy("text_key").agg(
+            holders.groupBy("text_key")
+            .agg(
                 F.count("*").alias("copies"),
-                F.first("entities").alias("entities"),
-                F.first("clues").alias("clues"),
+                F.first(text).alias("text"),
+                F.first(spans).alias("entity_spans"),
+            )
+            .select(
+                "text_key",
+                "copies",
+                F.array_distinct(named).alias("entities"),
+                _placed_clues(text, spans, rule).alias("clues"),
             )
         )
-        circles = staging.table(_circles(texts, rule))
+        circles = staging.table(_circles(texts, corpus.count(), rule, staging))
         beside = texts.join(circles, "text_key").select(
-            "text_key", "copies", "circle", F.explode("clues").alias("clue")
+            *circles.columns, "copies", F.inline("clues")
         )
         together = staging.table(
-            beside.groupBy("circle", "clue")
-            .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-            .where(F.col("texts") >= rule.min_texts)
+            beside.groupBy("circle", "is_kind", "clue")
+            .agg(
+                F.sum("copies").alias("together"),
+                F.count("*").alias("texts"),
+                F.min("distance").alias("distance"),
+                F.first("prior").alias("prior"),
+            )
+            .where(is_trusted | ~is_kind)
+            # A pair that would be safe even if its term occurred nowhere else needs no join.
+            .where(leaves_little(F.col("together")))
+        )
+        anywhere = (
+            corpus.select(F.explode(_clues(text, rule)).alias("clue"))
+            .groupBy("clue")
+            .agg(F.count("*").alias("anywhere"))
         )
-        anywhere = corpus_clues.groupBy("clue").agg(F.count("*").alias("anywhere"))
+        pmi = F.log2(_share(F.col("texts"), F.col("together"), F.col("anywhere")) / F.col("prior"))
         disclosing = staging.table(
             join_salted(together, anywhere, ["clue"], "circle")
-            .where(F.log2(F.col("anywhere") / F.col("together")) <= rule.residual_bits)
+            .where(leaves_little(F.col("anywhere")))
+            .where((is_trusted & ~is_kind) | (pmi > rule.min_pmi))
             .select("circle", "clue")
         )
         return staged(
-            join_lookup(beside, disclosing, ["circle", "clue"], "text_key")
+            join_lookup(beside.where("applies"), disclosing, ["circle", "clue"], "text_key")
             .groupBy("text_key")
             .agg(F.collect_set("clue").alias("risky"))
         )
 
 
-def _circles(texts: DataFrame, rule: DisclosureRule) -> DataFrame:
-    """Each text's entities that occur often enough to be disclosed, as ``(text_key, circle)``.
+def _share(texts: Column, copies: Column, among: Column | int) -> Column:
+    """The share of some texts ``among`` so many documents, with all their ``copies`` folded."""
+    return texts / (among - copies + texts)
+
+
+def _circles(texts: DataFrame, documents: int, rule: DisclosureRule, staging: Staging) -> DataFrame:
+    """Each text's entities and their kinds as ``(text_key, circle)``, with the circle's ``prior``.
 
     A circle stands for all entities that occur in exactly the same texts and so have the same
     statistics. An address list is then paired with its terms once, not once for each address.
+    A circle that ``is_kind`` counts every text with that kind of entity, but only ``applies`` to
+    those with a rare one.
     """
-    mentions = texts.select("text_key", F.explode("entities").alias("entity"))
-    entities = (
-        mentions.groupBy("entity")
-        .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("text_key")).alias("circle"))
-        .where(F.col("count") >= rule.min_texts)
+    prior = _share(F.count("*"), F.sum("copies"), documents).alias("prior")
+    mentions = texts.select("text_key", "copies", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(
+        F.bit_xor(F.xxhash64("text_key")).alias("circle"),
+        (F.count("*") < rule.min_texts).alias("is_rare"),
+        prior,
     )
-    named = join_salted(mentions, entities, ["entity"], "text_key")
-    return named.select("text_key", "circle").distinct()
+    named = staging.table(
+        join_salted(mentions, entities, ["entity"], "text_key")
+        .withColumn("kind", F.substring_index("entity", ":", 1))
+        .drop("entity")
+        .distinct()
+    )
+    own = named.select(
+        "text_key", "circle", "prior", F.lit(False).alias("is_kind"), F.lit(True).alias("applies")
+    )
+    kinds = named.groupBy("text_key", "copies", "kind").agg(F.max("is_rare").alias("applies"))
+    pooled = kinds.join(F.broadcast(kinds.groupBy("kind").agg(prior)), "kind").withColumns(
+        {"circle": F.xxhash64("kind"), "is_kind": F.lit(True)}
+    )
+    return own.distinct().union(pooled.select(own.columns))
 
 
 def _term_spans(text: Column, entity_spans: Column, rule: DisclosureRule) -> Column:
@@ -223,7 +319,10 @@ def _term_spans(text: Column, entity_spans: Column, rule: DisclosureRule) -> Col
 
 
 def _outside(terms: Column, entities: Column) -> Column:
-    """The matches of terms that lie in no entity, by one sweep over both in text order."""
+    """The matches of terms that lie in no entity, by one sweep over both in text order.
+
+    A term that runs into an entity ends there, so that its stem shows nothing of the entity.
+    """
 
     def tagged(spans: Column, is_term: bool) -> Column:
         return F.transform(
@@ -237,7 +336,13 @@ def _outside(terms: Column, entities: Column) -> Column:
         )
 
     def uncovered(ordered: Column, reach: Column) -> Column:
-        return F.filter(ordered, lambda own, at: reach[at] < own["end"])
+        def clipped(own: Column, at: Column) -> Column:
+            end = F.least(own["end"], F.get(ordered, at + 1)["start"])
+            value = F.substring(own["value"], 1, end - own["start"])
+            shorter = own.withField("end", end).withField("value", value)
+            return F.when(reach[at] < own["end"], shorter)
+
+        return F.filter(F.transform(ordered, clipped), lambda own: own.isNotNull())
 
     def swept(ordered: Column) -> Column:
         ends = F.transform(ordered, lambda own: F.when(own["is_term"], 0).otherwise(own["end"]))
@@ -246,6 +351,19 @@ def _outside(terms: Column, entities: Column) -> Column:
     return let(F.sort_array(F.concat(tagged(entities, False), tagged(terms, True))), swept)
 
 
+def _gaps(text: Column, spans: Column) -> Column:
+    """The text before each of the sorted spans that no earlier one covers, and after them all."""
+
+    def cut(reach: Column) -> Column:
+        def lead(span: Column, at: Column) -> Column:
+            done = F.coalesce(F.get(reach, at - 1), F.lit(0))
+            return F.substring(text, done + 1, span["start"] - done)
+
+        return F.concat(F.transform(spans, lead), F.array(F.substr(text, F.array_max(reach) + 1)))
+
+    return let(running(spans["end"], F.greatest), cut)
+
+
 def _replaced(text: Column, spans: Column) -> Column:
     """The text with each span replaced. One that starts inside an earlier span only extends it."""
 
