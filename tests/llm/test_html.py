@@ -52,6 +52,19 @@ def test_a_host_whose_pages_all_say_the_same_keeps_its_article(articles):
     assert articles([page(at, "<h1>Same</h1><p>story") for at in range(6)]) == ["Same\nstory"] * 6
 
 
+@pytest.mark.parametrize("teaser", ["", "<div class=c>Seen {} times</div>"], ids=["exact", "near"])
+def test_an_article_copied_to_a_third_of_its_host_is_kept(articles, teaser):
+    story = paragraphs(99)
+    copy = (
+        f"<div class=a>Welcome here</div>{teaser}<article class='post category-foo'>"
+        f"<h1>Copied</h1>{''.join(f'<p>{own}</p>' for own in story)}</article>"
+    )
+    others = [nameless_page(at, paragraphs(at)) for at in range(8)]
+    found = articles([*map(copy.format, range(4)), *others])
+    assert found[:4] == ["\n".join(["Copied", *story])] * 4
+    assert found[4:] == ["\n".join([f"Story {at}", *paragraphs(at)]) for at in range(8)]
+
+
 def test_lone_pages(articles):
     long = prose(1, 50_000)
     cases = {

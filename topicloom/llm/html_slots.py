@@ -6,7 +6,7 @@ and reader comments lose because each sits in a container of its own.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
 
 from topicloom.llm.html_tokens import CLOSE, OPEN, PARAGRAPHS, ROOT, TEXT, Token
@@ -46,12 +46,42 @@ class _Node:
         return self.blocks > 1 and self.unlinked < MENU_SHARE * self.length
 
 
-def article_text(tokens: list[Token], shares: dict[int, float]) -> str:
-    """The article's blocks, one per line. ``shares`` has the tokens of the host's template."""
+def article_text(
+    tokens: list[Token], shares: dict[int, float], sitewide: Container[int] = ()
+) -> str:
+    """The article's blocks, one per line. ``shares`` has the tokens of the host's template.
+
+    An article that many pages repeat amid changing text passes for template. A page that would lose
+    its article that way loses only the ``sitewide`` text, which all pages of the host have.
+    """
     # If a host's pages all say the same, nothing tells its template from its content.
     shares = shares if shares.get(ROOT) else {}
-    elements = _filled_elements(own for own in tokens if own.kind != TEXT or own.role not in shares)
-    return "\n".join(_blocks(_article(elements, shares))) if elements else ""
+    article = _article_without(tokens, shares, shares)
+    doubtful = {
+        own.value
+        for own in tokens
+        if own.kind == TEXT and own.role in shares and own.role not in sitewide
+    }
+    if doubtful:
+        spared = _article_without(tokens, sitewide, {})
+        blocks = list(_blocks(spared))
+        lost = sum(len(block) for block in blocks if block in doubtful)
+        if 2 * lost > sum(map(len, blocks)) and _signs(article) < _signs(spared):
+            article = spared
+    return "\n".join(_blocks(article))
+
+
+def _article_without(
+    tokens: list[Token], roles: Container[int], shares: dict[int, float]
+) -> list[_Node]:
+    elements = _filled_elements(own for own in tokens if own.kind != TEXT or own.role not in roles)
+    return _article(elements, shares) if elements else []
+
+
+def _signs(nodes: list[_Node]) -> set[str]:
+    """Which signs of an article the nodes show: a title, prose, and markup that calls them one."""
+    signs = {"title" if node.has_title else "prose" for node in nodes if not node.is_menu}
+    return signs | {"markup" for node in nodes if node.parent.tag == "article"}
 
 
 def _filled_elements(tokens: Iterable[Token]) -> list[_Node]:

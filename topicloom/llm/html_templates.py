@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from topicloom.functions.batches import batch_function
 from topicloom.llm.columns import Carried
 from topicloom.llm.html_slots import article_text
-from topicloom.llm.html_tokens import OPEN, TEXT, tokenise
+from topicloom.llm.html_tokens import OPEN, ROOT, TEXT, tokenise
 from topicloom.operators.scaling import join_lookup
 from topicloom.sources.scratch import Staging, staged
 
@@ -53,7 +53,8 @@ def deduce_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> D
 
     Each token has its ``role``, its ``class_id``, the token of the enclosing class after which that
     class sits (``slot``), and for an element the mean ``share`` of a page's slot text inside it.
-    Pages without a host or html teach nothing; repeated pages count each time.
+    Pages without a host or html teach nothing. Pages with the same tokens count once, whatever
+    their urls, menus and adverts, since copies of an article are no evidence of a template.
     """
 
     @batch_function("kinds array<byte>, roles array<long>, chars array<int>")
@@ -76,14 +77,14 @@ def deduce_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> D
             _PLACED,
         )
 
-    known = pages.select(_host(F.col("url")).alias("host"), "url", "html").where(
+    known = pages.select(_host(F.col("url")).alias("host"), "html").where(
         (F.col("host") != "") & (F.col("html") != "")
     )
     with Staging() as staging:
         sequences = staging.table(
-            known.select(
-                "host", F.xxhash64("url", "html").alias("page"), sequences_of("html").alias("own")
-            ).select("host", "page", "own.*")
+            known.select("host", sequences_of("html").alias("own"))
+            .select("host", F.xxhash64("own.roles").alias("page"), "own.*")
+            .dropDuplicates(["host", "page"])
         )
         classes = staging.table(_equivalence_classes(sequences, rule, staging))
         layouts = (
@@ -120,7 +121,10 @@ def extract_articles(pages: DataFrame, templates: DataFrame) -> DataFrame:
     @batch_function("string")
     def article(htmls: pa.Array, templates: pa.Array) -> pa.Array:
         pages = zip(htmls, templates)
-        texts = (article_text(tokenise(html.as_py()), _as_dict(known)) for html, known in pages)
+        texts = (
+            article_text(tokenise(html.as_py()), _as_dict(known), _sitewide(known))
+            for html, known in pages
+        )
         return pa.array(texts, pa.string())
 
     given = Carried(pages)
@@ -133,11 +137,17 @@ def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
 
 
-def _as_dict(entries: pa.ListScalar) -> dict:
-    """A list of structs as a mapping from their first field to their second."""
+def _as_dict(entries: pa.ListScalar, value: int | str = 1) -> dict:
+    """A list of structs as a mapping from their first field to another."""
     if not entries.is_valid:
         return {}
-    return dict(zip(*(entries.values.field(at).to_numpy().tolist() for at in (0, 1))))
+    return dict(zip(*(entries.values.field(at).to_numpy().tolist() for at in (0, value))))
+
+
+def _sitewide(template: pa.ListScalar) -> set[int]:
+    """The tokens in the root's class, which every page of the host has."""
+    classes = _as_dict(template, "class_id")
+    return {role for role, class_id in classes.items() if class_id == classes.get(ROOT)}
 
 
 def _equivalence_classes(sequences: DataFrame, rule: TemplateRule, staging: Staging) -> DataFrame:
