@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests import made_up
+from topicloom.errors import TopicloomError
 from topicloom.settings import TopicSettings
-from topicloom.sources.tables import LISTING_PAGES, QUESTIONS
+from topicloom.sources.tables import LISTING_PAGES, POSTS, QUESTIONS
+from topicloom.streaming import posts
 from topicloom.streaming.runner import Feed
 from topicloom.streaming.serving import serve
 
@@ -49,3 +51,22 @@ def test_a_service_writes_each_vector_once_and_compactly(store, tmp_path, writte
     serve(store, pages, asked, TopicSettings(dim=8))
     assert codecs_of(written, "vector") == set()
     assert codecs_of(written, "vector_json") == {".zstd"}
+
+
+def test_a_refresh_stream_discards_only_its_own_superseded_cycles(store, tmp_path, monkeypatch):
+    def write_posts(draft, merged, settings) -> dict:
+        draft.replace(POSTS, merged.posts)
+        return {}
+
+    monkeypatch.setattr(posts, "complete_cycle", write_posts)
+    with store.update() as foreign:
+        foreign.replace(POSTS, foreign.read(POSTS))
+    posts.refresh(store, feed_of_pages(tmp_path / "pages", 3), keep_releases=1).awaitTermination()
+
+    folders = [store.release(number).tables["posts"].whole for number in range(1, 5)]
+    assert [Path(store.root, own).exists() for own in folders] == [True, False, True, True]
+    needed = [path for table in store.release(3).tables.values() for path in table.paths]
+    assert all(Path(store.root, path).exists() for path in needed)
+    assert store.read(POSTS).count() == foreign.read(POSTS).count() + 3
+    with pytest.raises(TopicloomError, match="must be kept"):
+        foreign.discard_superseded(0)
