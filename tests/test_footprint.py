@@ -1,5 +1,6 @@
 """Jobs keep bulky values out of their staging, their shuffles and their Python workers."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,13 +8,20 @@ from pyspark.sql import DataFrameWriter
 
 from tests import made_up
 from topicloom.errors import TopicloomError
+from topicloom.plans import ingest
+from topicloom.queries import clusters
 from topicloom.settings import TopicSettings
+from topicloom.sources.scratch import Staging
 from topicloom.sources.tables import LISTING_PAGES, POSTS, QUESTIONS
 from topicloom.streaming import posts
 from topicloom.streaming.runner import Feed
 from topicloom.streaming.serving import serve
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture
 def written(monkeypatch):
     """The columns and the codecs of every Parquet table that is written from now on."""
@@ -70,3 +78,21 @@ def test_a_refresh_stream_discards_only_its_own_superseded_cycles(store, tmp_pat
     assert store.read(POSTS).count() == foreign.read(POSTS).count() + 3
     with pytest.raises(TopicloomError, match="must be kept"):
         foreign.discard_superseded(0)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        clusters.refresh_topics,
+    ],
+)
+def test_pages_reach_python_in_rows_not_in_arrow_batches(spark, made_up_dir, monkeypatch, query):
+    def stop_at_scan(rows):
+        if scans := re.findall(r"(\w+) \[scan_pages\(", plan_of(rows)):
+            raise InterruptedError(*scans)
+        return rows
+
+    monkeypatch.setattr(ingest, "checkpoint", stop_at_scan)
+    monkeypatch.setattr(Staging, "table", lambda _, rows: stop_at_scan(rows))
+    with pytest.raises(InterruptedError, match="^BatchEvalPython$"):
+        stop_at_scan(query(spark, made_up_dir))
