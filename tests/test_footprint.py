@@ -7,12 +7,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests import made_up
+from tests.checks import assert_same_rows, rows_of
 from topicloom.errors import TopicloomError
-from topicloom.plans import ingest
-from topicloom.queries import clusters
+from topicloom.operators import scaling, term_blocks
+from topicloom.operators.fitting import TableCorpus
+from topicloom.operators.text_models import JoinedModel
+from topicloom.operators.word_vectors import neighbour_counts
+from topicloom.plans import embedding, ingest
+from topicloom.queries import clusters, vectors
 from topicloom.settings import TopicSettings
 from topicloom.sources.scratch import Staging
-from topicloom.sources.tables import LISTING_PAGES, POSTS, QUESTIONS
+from topicloom.sources.tables import LISTING_PAGES, POSTS, QUESTIONS, STOP_WORDS
 from topicloom.streaming import posts
 from topicloom.streaming.runner import Feed
 from topicloom.streaming.serving import serve
@@ -96,3 +101,21 @@ def test_pages_reach_python_in_rows_not_in_arrow_batches(spark, made_up_dir, mon
     monkeypatch.setattr(Staging, "table", lambda _, rows: stop_at_scan(rows))
     with pytest.raises(InterruptedError, match="^BatchEvalPython$"):
         stop_at_scan(query(spark, made_up_dir))
+
+
+@pytest.mark.parametrize("broadcast_rows", [100, 0], ids=["broadcast", "salted"])
+def test_neighbouring_words_are_staged_in_one_order(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(scaling, "BROADCAST_ROWS", broadcast_rows)
+    texts = scaling.local_frame(spark, id=[1, 2], clean_text=["aa bb aa rare", "bb aa"])
+    terms = scaling.local_frame(spark, term=["aa", "bb"])
+    with Staging() as staging:
+        counts = neighbour_counts(TableCorpus(texts, STOP_WORDS.empty(spark), 2, terms, 2), staging)
+        assert sorted(counts.collect()) == [("aa", "aa", 2), ("aa", "bb", 3), ("bb", "aa", 3)]
+        assert spark.read.parquet(*counts.inputFiles()).count() == 2
+
+
+def test_word_vectors_too_many_to_travel_give_the_same_posts(spark, made_up_dir, monkeypatch):
+    travelling = rows_of(vectors.word_vector_embeddings(spark, made_up_dir))
+    monkeypatch.setattr(term_blocks, "MAX_INLINE_NUMBERS", 0)
+    monkeypatch.setattr(embedding, "model_of", lambda terms, _, dim: JoinedModel(terms, dim))
+    assert_same_rows(vectors.word_vector_embeddings(spark, made_up_dir), travelling)

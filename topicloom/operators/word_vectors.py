@@ -16,7 +16,7 @@ from topicloom.errors import TooLittleData
 from topicloom.functions.text import tokens
 from topicloom.functions.vectors import l2_normalize, vector_sum, zeros
 from topicloom.operators.fitting import TableCorpus
-from topicloom.operators.scaling import join_lookup, spread
+from topicloom.operators.scaling import fits_broadcast, join_lookup, spread
 from topicloom.operators.svd import table_svd
 from topicloom.operators.term_blocks import TermBlocks
 from topicloom.sources.scratch import Staging
@@ -33,7 +33,7 @@ def fit_word_vectors(corpus: TableCorpus, dim: int, staging: Staging) -> DataFra
     Embedding a text under it gives the mean of its words' vectors at unit length. A term that
     stands near no other has a zero vector.
     """
-    cells = staging.table(_associations(staging.table(neighbour_counts(corpus, staging)), staging))
+    cells = staging.table(_associations(neighbour_counts(corpus, staging), staging))
     if cells.isEmpty():
         raise TooLittleData("no two known terms stand near each other")
     values, basis = table_svd(TermBlocks.of(cells, staging), corpus.terms, dim, staging)
@@ -50,7 +50,10 @@ def fit_word_vectors(corpus: TableCorpus, dim: int, staging: Staging) -> DataFra
 
 
 def neighbour_counts(corpus: TableCorpus, staging: Staging) -> DataFrame:
-    """How often, as ``n``, each known ``term`` stands near each known ``word``, on either side."""
+    """How often, as ``n``, each known ``term`` stands near each known ``word``, on either side.
+
+    The counts are symmetric, so each pair is shuffled and staged in one order only.
+    """
 
     def count_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         encoded = batch["tokens"].flatten().dictionary_encode()
@@ -59,21 +62,34 @@ def neighbour_counts(corpus: TableCorpus, staging: Staging) -> DataFrame:
         for gap in range(1, CONTEXT + 1):
             same_text = rows[gap:] == rows[:-gap]
             left, right = terms[:-gap][same_text], terms[gap:][same_text]
-            cells += [left * width + right, right * width + left]
+            cells.append(np.minimum(left, right) * width + np.maximum(left, right))
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         word, term = map(encoded.dictionary.take, np.divmod(cells, width))
         return pa.record_batch({"word": word, "term": term, "n": counts})
 
-    pairs = staging.table(
+    def summed(pairs: DataFrame) -> DataFrame:
+        ordered = F.least("word", "term").alias("word"), F.greatest("word", "term").alias("term")
+        total = F.sum("n").cast("double").alias("n")
+        return pairs.select(*ordered, "n").groupBy("word", "term").agg(total)
+
+    def known_only(pairs: DataFrame) -> DataFrame:
+        pairs = join_lookup(pairs, known, ["term"], "word", "left_semi")
+        return join_lookup(pairs, known.toDF("word"), ["word"], "term", "left_semi")
+
+    known = corpus.terms.select("term")
+    seen = (
         spread(corpus.texts.select("clean_text"))
         .select(tokens("clean_text").alias("tokens"))
         .mapInArrow(lambda batches: map(count_batch, batches), "word string, term string, n long")
-        .groupBy("word", "term")
-        .agg(F.sum("n").cast("double").alias("n"))
     )
-    known = corpus.terms.select("term")
-    pairs = join_lookup(pairs, known, ["term"], "word", "left_semi")
-    return join_lookup(pairs, known.toDF("word"), ["word"], "term", "left_semi")
+    if fits_broadcast(known):
+        pairs = staging.table(summed(known_only(seen)))
+    else:
+        pairs = staging.table(known_only(staging.table(summed(seen))))
+    # A term that stands near itself does so on both sides.
+    forward = pairs.selectExpr("word", "term", "if(word = term, 2 * n, n) AS n")
+    backward = pairs.where("word <> term").selectExpr("term AS word", "word AS term", "n")
+    return forward.union(backward)
 
 
 def _associations(counts: DataFrame, staging: Staging) -> DataFrame:

@@ -6,7 +6,7 @@ from topicloom.functions.vectors import parse_vector
 from topicloom.operators.fitting import fit_embedding, usable_dim
 from topicloom.operators.scaling import spread
 from topicloom.operators.stored_vectors import TFIDF_SVD, as_embeddings
-from topicloom.operators.text_models import JoinedModel, load_model, of_version
+from topicloom.operators.text_models import load_model, model_of, of_version
 from topicloom.operators.word_vectors import WORD_MEAN, fit_word_vectors
 from topicloom.plans.loading import load_whole_corpus, training_texts
 from topicloom.plans.outcome import Outcome, job
@@ -51,11 +51,11 @@ def embed_with_word_vectors(
     Every term that is in ``min_posts`` posts, but not in most, gets a vector, however many there
     are. They are saved as an ordinary model, so every other job can work with that version.
     """
-    with store.update() as draft, Staging() as staging:
+    with store.update() as draft, Staging(compact=True) as staging:
         corpus = load_whole_corpus(draft, staging, min_posts)
         dim = usable_dim(dim, corpus.width, corpus.width)
-        model = JoinedModel(staging.table(fit_word_vectors(corpus, dim, staging)), dim)
-        vectors = model.embed(spread(corpus.texts), "clean_text")
+        model = model_of(staging.table(fit_word_vectors(corpus, dim, staging)), corpus.width, dim)
+        vectors = model.embed_for_saving(spread(corpus.texts), "clean_text")
         embeddings = save_model(draft, model_version, model, vectors, WORD_MEAN)
     return Outcome(embeddings.select(EMBEDDED), {"terms": corpus.width, "dim": dim})
 
