@@ -27,6 +27,19 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows) -> set[str]:
+    """The columns that pass through any shuffle of a plan that has not run yet."""
+    pending, names = [rows._jdf.queryExecution().executedPlan()], set()
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        if node.nodeName() == "Exchange":
+            names.update(node.schema().fieldNames())
+        pending += map(node.children().apply, range(node.children().size()))
+    return names
+
+
 @pytest.fixture
 def written(monkeypatch):
     """The columns and the codecs of every Parquet table that is written from now on."""
@@ -119,3 +132,9 @@ def test_word_vectors_too_many_to_travel_give_the_same_posts(spark, made_up_dir,
     monkeypatch.setattr(term_blocks, "MAX_INLINE_NUMBERS", 0)
     monkeypatch.setattr(embedding, "model_of", lambda terms, _, dim: JoinedModel(terms, dim))
     assert_same_rows(vectors.word_vector_embeddings(spark, made_up_dir), travelling)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_an_update_shuffles_no_vector_for_its_result(spark, made_up_dir, written):
+    assert "vector" not in shuffled_columns(clusters.update_changed_posts(spark, made_up_dir))
+    assert sum("vector" in columns for columns, _ in written) == 1

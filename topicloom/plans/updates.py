@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from topicloom.operators.centroids import Centroids
 from topicloom.operators.keywords import keyword_strings, mean_term_weights, stored_keywords
 from topicloom.operators.posts import backfill, in_clusters, is_eligible
-from topicloom.operators.scaling import broadcast_if_small, spread
+from topicloom.operators.scaling import broadcast_if_small
 from topicloom.operators.stored_vectors import TFIDF_SVD, as_embeddings
-from topicloom.operators.text_models import load_model, of_version
+from topicloom.operators.text_models import TextModel, load_model, of_version
 from topicloom.plans.concurrency import side_by_side
 from topicloom.plans.ingest import merge_updates
 from topicloom.plans.loading import load_vectors
 from topicloom.plans.outcome import Outcome, job
 from topicloom.plans.saving import save_centroids, save_keywords, save_newest_posts
 from topicloom.settings import KEYWORDS, MODEL_VERSION, K
-from topicloom.sources.scratch import Staging, staged
+from topicloom.sources.scratch import staged
 from topicloom.sources.store import Store
 from topicloom.sources.tables import CLUSTER_TOPICS, MODEL_TERMS, POST_EMBEDDINGS, POSTS
 
@@ -32,39 +32,34 @@ def update_changed_posts(
     has not changed. Other eligible posts are 'embedded' under the saved model and given the nearest
     of the topics as they stood before. The rest are 'excluded' and lose their vector and label.
     Posts, vectors, centroids and keywords are published together, so a stop never leaves a new text
-    with its old vector.
+    with its old vector. New vectors are many times the size of their texts, so they are worked out
+    where they are needed instead of being staged or shuffled.
     """
     action = F.col("action")
-    with store.update() as draft, Staging() as staging:
-        model = load_model(draft.read(MODEL_TERMS), model_version)
-        merged, stored = side_by_side(
-            store.spark,
-            lambda: merge_updates(draft),
-            lambda: staging.table(
-                load_vectors(draft, model_version, model.dim, "clean_text").where(in_clusters(k))
-            ),
-        )
-        posts = staging.table(_with_action(backfill(merged.posts), stored))
-
-        changed = spread(posts.where(action == EMBEDDED).select("id", "clean_text", "action"))
-        nearest = Centroids.of(stored, k, model.dim).nearest("vector")
-        embedded = model.embed(changed, "clean_text").withColumn("cluster_id", nearest.cluster_id)
-        kept = stored.join(posts.where(action == KEPT).select("id", "action"), "id")
-        members = staged(kept.unionByName(embedded.drop("known_terms")))
+    with store.update() as draft:
+        model, merged = load_model(draft.read(MODEL_TERMS), model_version), merge_updates(draft)
+        stored = load_vectors(draft, model_version, model.dim, "post_id", "clean_text", "is_ad")
+        stored = staged(_with_standing(stored.where(in_clusters(k)), merged.updated), compact=True)
+        kept = stored.where("stands").drop("stands").withColumn("action", F.lit(KEPT))
+
+        # Found by id, the untouched posts need no second shuffle to meet the kept ones.
+        untouched = draft.read(POSTS).join(merged.updated.select("id"), "id", "left_anti")
+        posts = _with_action(merged.changed, kept).unionByName(_with_action(untouched, kept))
+        posts = staged(_labelled(posts, model, Centroids.of(stored, k, model.dim)), compact=True)
+        changed = posts.where(action == EMBEDDED).select(kept.drop("vector").columns)
+        embedded = model.embed(changed, "clean_text").drop("known_terms")
+        members = kept.unionByName(embedded)
         centroids = Centroids.of(members, k, model.dim)
         sizes = centroids.to_frame(store.spark).select("cluster_id", "size")
 
         def save_posts() -> None:
-            labels = members.select("id", "cluster_id")
-            draft.replace(POSTS, posts.drop("cluster_id").join(labels, "id", "left"))
+            draft.replace(POSTS, posts)
             save_newest_posts(draft)
 
         def save_vectors() -> None:
             outdated = posts.where(action != KEPT).select(F.col("id").alias("post_row_id"))
             old = of_version(draft.read(POST_EMBEDDINGS), model_version)
-            new = as_embeddings(
-                members.where(action == EMBEDDED), model_version, model.dim, TFIDF_SVD
-            )
+            new = as_embeddings(embedded, model_version, model.dim, TFIDF_SVD)
             current = old.join(outdated, "post_row_id", "left_anti").unionByName(new.drop("vector"))
             draft.replace_version(POST_EMBEDDINGS, model_version, current)
             save_centroids(draft, model_version, centroids)
@@ -79,17 +74,34 @@ def update_changed_posts(
 
     topics = stored_keywords(draft.read(CLUSTER_TOPICS), model_version, k).join(sizes, "cluster_id")
     return Outcome(
-        draft.read(POSTS)
-        .select("id", "post_id")
-        .join(members.join(broadcast_if_small(topics, k), "cluster_id"), "id", "left")
-        .fillna(EXCLUDED, "action")
+        members.join(broadcast_if_small(topics, k), "cluster_id")
+        .unionByName(posts.where(action == EXCLUDED), allowMissingColumns=True)
         .select("post_id", "action", "vector", "cluster_id", "size", "top_terms"),
         report,
     )
 
 
-def _with_action(posts: DataFrame, stored: DataFrame) -> DataFrame:
-    before = stored.select("id", F.col("clean_text").alias("embedded_text"))
-    if_eligible = F.when(F.col("clean_text") == F.col("embedded_text"), KEPT).otherwise(EMBEDDED)
-    action = F.when(is_eligible(), if_eligible).otherwise(EXCLUDED)
-    return posts.join(before, "id", "left").withColumn("action", action).drop("embedded_text")
+def _with_standing(stored: DataFrame, updated: DataFrame) -> DataFrame:
+    """Add whether each stored vector still ``stands``: its post is eligible, with the same text."""
+    now = backfill(updated).select(
+        "id", F.col("clean_text").alias("new_text"), is_eligible().alias("fit")
+    )
+    if_updated = F.col("fit") & (F.col("clean_text") == F.col("new_text"))
+    stands = F.when(F.col("fit").isNull(), is_eligible()).otherwise(if_updated)
+    joined = stored.join(now, "id", "left")
+    return joined.withColumn("stands", stands).drop("new_text", "fit", "is_ad")
+
+
+def _with_action(posts: DataFrame, kept: DataFrame) -> DataFrame:
+    action = F.coalesce("action", F.when(is_eligible(), EMBEDDED).otherwise(EXCLUDED))
+    joined = backfill(posts).join(kept.select("id", "action"), "id", "left")
+    return joined.withColumn("action", action)
+
+
+def _labelled(posts: DataFrame, model: TextModel, centroids: Centroids) -> DataFrame:
+    """Leave kept posts their label, give embedded ones the nearest, and the rest none."""
+    is_kept, is_new = F.col("action") == KEPT, F.col("action") == EMBEDDED
+    texts = posts.withColumn("new_text", F.when(is_new, F.col("clean_text")))
+    routed = model.embed(texts, "new_text").withColumn("nearest", centroids.nearest("vector"))
+    label = F.when(is_kept, F.col("cluster_id")).when(is_new, F.col("nearest.cluster_id"))
+    return routed.withColumn("cluster_id", label).select(posts.columns)
