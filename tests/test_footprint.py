@@ -138,3 +138,8 @@ def test_word_vectors_too_many_to_travel_give_the_same_posts(spark, made_up_dir,
 def test_an_update_shuffles_no_vector_for_its_result(spark, made_up_dir, written):
     assert "vector" not in shuffled_columns(clusters.update_changed_posts(spark, made_up_dir))
     assert sum("vector" in columns for columns, _ in written) == 1
+
+
+def test_a_refresh_from_crawls_stages_compact_posts_and_no_vector(spark, made_up_dir, written):
+    clusters.refresh_from_crawls(spark, made_up_dir)
+    assert codecs_of(written, "vector") == set() and codecs_of(written, "clean_text") == {".zstd"}
