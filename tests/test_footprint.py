@@ -14,7 +14,7 @@ from topicloom.operators.fitting import TableCorpus
 from topicloom.operators.text_models import JoinedModel
 from topicloom.operators.word_vectors import neighbour_counts
 from topicloom.plans import embedding, ingest
-from topicloom.queries import clusters, vectors
+from topicloom.queries import clusters, crawls, vectors
 from topicloom.settings import TopicSettings
 from topicloom.sources.scratch import Staging
 from topicloom.sources.tables import LISTING_PAGES, POSTS, QUESTIONS, STOP_WORDS
@@ -102,6 +102,7 @@ def test_a_refresh_stream_discards_only_its_own_superseded_cycles(store, tmp_pat
     "query",
     [
         clusters.refresh_topics,
+        crawls.ingest_runs,
     ],
 )
 def test_pages_reach_python_in_rows_not_in_arrow_batches(spark, made_up_dir, monkeypatch, query):
