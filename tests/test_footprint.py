@@ -3,14 +3,16 @@
 import re
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests import made_up
 from tests.checks import assert_same_rows, rows_of
 from topicloom.errors import TopicloomError
-from topicloom.operators import scaling, term_blocks
+from topicloom.operators import neighbours, scaling, term_blocks
 from topicloom.operators.fitting import TableCorpus
+from topicloom.operators.matrices import to_lists
 from topicloom.operators.text_models import JoinedModel
 from topicloom.operators.word_vectors import neighbour_counts
 from topicloom.plans import embedding, ingest
@@ -144,3 +146,29 @@ def test_an_update_shuffles_no_vector_for_its_result(spark, made_up_dir, written
 def test_a_refresh_from_crawls_stages_compact_posts_and_no_vector(spark, made_up_dir, written):
     clusters.refresh_from_crawls(spark, made_up_dir)
     assert codecs_of(written, "vector") == set() and codecs_of(written, "clean_text") == {".zstd"}
+
+
+@pytest.fixture
+def most_matches(monkeypatch):
+    """The most matches that one query brings back from its cells, for each search from now on."""
+    counts, compare = [], neighbours._compare_in_tiles
+
+    def record(*arguments):
+        matches = compare(*arguments)
+        counts.append(max(row["count"] for row in matches.groupBy("key").count().collect()))
+        return matches
+
+    monkeypatch.setattr(neighbours, "_compare_in_tiles", record)
+    return counts
+
+
+def test_a_post_travels_once_per_district_and_finds_the_same_however_they_are_cut(
+    spark, most_matches
+):
+    matrix = np.random.default_rng(0).normal(size=(90, 12))
+    rows = scaling.local_frame(spark, id=np.arange(len(matrix)), vector=to_lists(matrix))
+    whole, cut = (
+        neighbours.related_posts(rows, 5, neighbours.SearchSettings(tile=tile)) for tile in (90, 4)
+    )
+    assert_same_rows(whole, cut)
+    assert most_matches[0] == 6 < most_matches[1]

@@ -4,22 +4,25 @@ Few queries travel with one scan of the candidates. Many queries use cluster pru
 et al., "Finding near neighbors through cluster pruning", 2007): some candidates are drawn as
 leaders, each candidate joins the cell of its nearest leader, and a query is compared only with the
 cells of its few nearest leaders. How few is measured on the data to meet a target recall.
+Cells that lie close together form a district, and a query is sent once to each district it needs.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from math import isqrt
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.batches import batch_function
 from topicloom.functions.vectors import TIE_DECIMALS, comparable
 from topicloom.operators.matrices import to_lists, to_matrix, unit_rows
 from topicloom.operators.passes import lottery
-from topicloom.operators.scaling import broadcast_if_small, join_hot_keys_apart, top_n
+from topicloom.operators.scaling import broadcast_if_small, join_hot_keys_apart, local_frame, top_n
 from topicloom.settings import SEED
 from topicloom.sources.scratch import checkpoint
 
@@ -28,6 +31,11 @@ _MATCHES = "key bigint, id bigint, similarity double"
 # Similarities are worked out this many at a time.
 _SCORES = 1 << 18
 
+# A task holds up to this many tiles of candidates, and so many queries for each stream past them.
+_DISTRICT_TILES = 8
+_VISITORS_PER_MEMBER = 8
+_SPLITTING_ROUNDS = 5
+
 
 @dataclass(frozen=True)
 class SearchSettings:
@@ -41,7 +49,7 @@ class SearchSettings:
     # There are about as many cells as a cell has candidates. Their leaders travel with the tasks,
     # so beyond this many the cells grow instead.
     max_leaders: int = 65_536
-    # One comparison holds about this many rows of either side at most, however crowded its cell.
+    # A task holds a few tiles of this many candidates at most, however crowded its cells.
     tile: int = 8192
 
 
@@ -119,8 +127,7 @@ def _search(
     cells = cells.among(sizes.where(F.col("count") >= min(n, pool_size)).toArrow()["cell"])
     members = checkpoint(cells.members(pool))
     probes = cells.probes_needed(trials, exact, members, n, settings.recall)
-    visitors = checkpoint(cells.assign(rest, probes))
-    approximate = _compare_in_tiles(visitors, members, len(cells.leaders), n, settings.tile)
+    approximate = _compare_in_tiles(cells.assign(rest, probes), members, cells, n, settings.tile)
     return _ranked(approximate, "key", n).unionByName(exact)
 
 
@@ -159,39 +166,133 @@ class _Cells:
         nearer = [(cosines[own] > cosines[own, cell]).sum() for own, cell in zip(trial, home)]
         return 1 + int(np.quantile(nearer, recall, method="higher"))
 
+    def districts(self, sizes: np.ndarray, capacity: int) -> np.ndarray:
+        """Each cell's district: nearby cells of ``capacity`` members in all, or one larger cell."""
+        directions, districts = _units(self.leaders), np.zeros(len(sizes), np.int32)
+        pending, district, filled = [np.arange(len(sizes))], 0, 0
+        while pending:
+            group = pending.pop()
+            size = sizes[group].sum()
+            if size > capacity and len(group) > 1:
+                side = _sides(directions[group])
+                pending += [group[side], group[~side]]
+                continue
+            if filled and filled + size > capacity:
+                district, filled = district + 1, 0
+            districts[group], filled = district, filled + size
+        return districts
+
+
+def _sides(points: np.ndarray) -> np.ndarray:
+    """Split points in two, neither side empty, by 2-means from a cut across their main axis."""
+    centred = points - points.mean(axis=0)
+    along = centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1]
+    side = along.argsort().argsort() < len(points) // 2
+    for _ in range(_SPLITTING_ROUNDS):
+        near, far = points[side].mean(axis=0), points[~side].mean(axis=0)
+        nearer = (points - (near + far) / 2) @ (near - far) > 0
+        if nearer.any() and not nearer.all():
+            side = nearer
+    return side
+
 
 def _compare_in_tiles(
-    visitors: DataFrame, members: DataFrame, cell_count: int, n: int, tile: int
+    visitors: DataFrame, members: DataFrame, cells: _Cells, n: int, tile: int
 ) -> DataFrame:
-    """Each visitor's best matches in each of its cells. A crowded cell is split on both sides."""
-    visits = visitors.select("key", "vector", F.explode("cells").alias("cell"))
-    sizes, parts = members.groupBy("cell").count(), F.ceil(F.col("count") / tile)
-    tiling = checkpoint(
-        visits.groupBy("cell")
-        .count()
-        .select("cell", parts.alias("visitor_parts"))
-        .join(sizes.select("cell", parts.alias("member_parts")), "cell")
+    """Each visitor's best matches in each of its districts. Crowded ones split on both sides."""
+    spark, ids = members.sparkSession, cells.leaders["id"].to_numpy()
+    sizes = _counts(members, "cell", ids)
+    # Smaller districts keep every core busy on a small pool.
+    share = ceil(sizes.sum() / spark.sparkContext.defaultParallelism)
+    capacity = min(max(share, tile), _DISTRICT_TILES * tile)
+    districts = cells.districts(sizes, capacity)
+
+    @batch_function("array<int>")
+    def districts_of(cell_lists: pa.Array) -> pa.Array:
+        return to_lists(districts[np.searchsorted(ids, to_matrix(cell_lists))])
+
+    inside = F.filter("cells", lambda _, place: F.col("districts")[place] == F.col("district"))
+    visits = (
+        checkpoint(visitors.withColumn("districts", districts_of("cells")))
+        .withColumn("district", F.explode(F.array_distinct("districts")))
+        .withColumns({"cells": inside, "id": F.col("key")})
     )
-
-    def tiles(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
+    residents = members.withColumn("district", districts_of("cells")[0])
+
+    numbers = np.arange(districts.max() + 1)
+    member_parts = np.ceil(np.bincount(districts, sizes) / capacity).astype(int)
+    crowds = _counts(visits, "district", numbers)
+    visitor_parts = np.ceil(crowds / (_VISITORS_PER_MEMBER * capacity)).astype(int)
+    tasks = member_parts * visitor_parts
+    tiling = local_frame(
+        spark,
+        district=numbers,
+        member_parts=member_parts,
+        visitor_parts=visitor_parts,
+        first_task=tasks.cumsum() - tasks,
+    ).where("member_parts * visitor_parts > 0")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        task = F.expr("int(first_task + visitor_part * member_parts + member_part)").alias("task")
         return (
-            rows.join(broadcast_if_small(tiling, cell_count), "cell")
-            .withColumn(f"{own}_part", F.pmod(F.xxhash64(key), f"{own}_parts"))
+            rows.join(broadcast_if_small(tiling, len(numbers)), "district")
+            .withColumn(f"{own}_part", F.pmod(F.xxhash64("id"), f"{own}_parts"))
             .withColumn(f"{other}_part", F.explode(F.expr(f"sequence(0, {other}_parts - 1)")))
-            .select("cell", "visitor_part", "member_part", key, "vector")
-            .groupBy("cell", "visitor_part", "member_part")
+            .select(task, F.lit(own == "visitor").alias("is_visitor"), "id", "cells", "vector")
         )
 
-    def compare(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return pa.table(_matches(asked, offered, n) if len(asked) and len(offered) else {})
-
     return (
-        tiles(visits, "key", "visitor", "member")
-        .cogroup(tiles(members, "id", "member", "visitor"))
-        .applyInArrow(compare, _MATCHES)
+        dealt(residents, "member", "visitor")
+        .union(dealt(visits, "visitor", "member"))
+        .repartitionById(int(tasks.sum()), "task")
+        .sortWithinPartitions("is_visitor")
+        .mapInArrow(lambda batches: _compare(batches, n), _MATCHES)
     )
 
 
+def _counts(rows: DataFrame, column: str, values: np.ndarray) -> np.ndarray:
+    """How many rows have each of ``values``, the only ones that occur in ``column``."""
+    counts = dict(rows.groupBy(column).count().collect())
+    return np.array([counts.get(value, 0) for value in values.tolist()])
+
+
+def _compare(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """Hold the members, which come first, and give each visitor its best ``n`` in its ``cells``."""
+    arriving, homes = defaultdict(list), {}
+    for batch in batches:
+        members = batch.filter(pc.invert(batch["is_visitor"]))
+        for cell, places in _by_cell(members["cells"]):
+            arriving[cell].append(members.take(places))
+        visitors = batch.filter(batch["is_visitor"])
+        if not len(visitors):
+            continue
+        while arriving:
+            cell, parts = arriving.popitem()
+            own = pa.Table.from_batches(parts).sort_by("id")
+            homes[cell] = own["id"].to_numpy(), _units(own)
+        asked, found = _units(pa.table(visitors)), []
+        for cell, places in _by_cell(visitors["cells"]):
+            if cell in homes:
+                ids, offered = homes[cell]
+                best, cosines = _best(asked[places], offered, n)
+                found.append((places.repeat(best.shape[1]), ids[best].ravel(), cosines.ravel()))
+        if found:
+            places, ids, cosines = map(np.concatenate, zip(*found))
+            order = np.lexsort((ids, -np.rint(cosines * 10.0**TIE_DECIMALS), places))
+            grouped = places[order]
+            best = order[np.arange(len(order)) - np.searchsorted(grouped, grouped) < n]
+            keys = visitors["id"].take(places[best])
+            yield pa.record_batch({"key": keys, "id": ids[best], "similarity": cosines[best]})
+
+
+def _by_cell(cell_lists: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each cell with the places of the lists that name it."""
+    cells, places = cell_lists.flatten().to_numpy(), pc.list_parent_indices(cell_lists).to_numpy()
+    order = cells.argsort(kind="stable")
+    distinct, starts = np.unique(cells[order], return_index=True)
+    return zip(distinct.tolist(), np.split(places[order], starts[1:]))
+
+
 def _with_fingerprint(rows: DataFrame) -> DataFrame:
     """Add 128 bits of hash that stand in for the vector as a key."""
     halves = F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low")
