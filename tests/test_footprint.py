@@ -172,3 +172,10 @@ def test_a_post_travels_once_per_district_and_finds_the_same_however_they_are_cu
     )
     assert_same_rows(whole, cut)
     assert most_matches[0] == 6 < most_matches[1]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_upserted_vectors_are_neither_staged_nor_shuffled(spark, made_up_dir, written):
+    result = vectors.upsert_embeddings(spark, made_up_dir)
+    assert not shuffled_columns(result) & {"vector", "vector_json"}
+    assert codecs_of(written, "vector") == set()

@@ -39,7 +39,9 @@ def readable_vectors(embeddings: DataFrame, dim: int | None = None) -> DataFrame
     return spread(embeddings.select(*key, "vector_json")).select(*key, vector.alias("vector"))
 
 
-def as_embeddings(vectors: DataFrame, model_version: str, dim: int, method: str) -> DataFrame:
+def as_embeddings(
+    vectors: DataFrame, model_version: str, dim: int, method: str, *keep: str
+) -> DataFrame:
     """Rows of the vector table for fresh vectors, stamped now. ``vector`` stays beside its text."""
     return vectors.select(
         F.col("id").alias("post_row_id"),
@@ -49,6 +51,7 @@ def as_embeddings(vectors: DataFrame, model_version: str, dim: int, method: str)
         "vector",
         F.to_json("vector").alias("vector_json"),
         utc_now().alias("created_at"),
+        *keep,
     )
 
 

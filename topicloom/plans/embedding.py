@@ -64,20 +64,23 @@ def embed_with_word_vectors(
 def upsert_embeddings(store: Store, model_version: str = MODEL_VERSION) -> Outcome:
     """Embed all eligible posts under a saved model, without refitting, and upsert the vectors.
 
-    The result is the merged table, with each row's ``action``: replaced, inserted or kept.
+    The result is the merged table, with each row's ``action``: replaced, inserted or kept. A vector
+    is many times the size of its text, so texts are joined first and embedded only on the way out.
     """
     with store.update() as draft:
         model = load_model(draft.read(MODEL_TERMS), model_version)
         texts, stored = training_texts(draft.read(POSTS)), draft.read(POST_EMBEDDINGS)
-        vectors = staged(model.embed(spread(texts), "clean_text").select("id", "vector"))
+        vectors = model.embed(spread(texts), "clean_text")
         fresh = as_embeddings(vectors, model_version, model.dim, TFIDF_SVD)
         renewed = texts.select(F.col("id").alias("post_row_id"))
         kept = of_version(stored, model_version).join(renewed, "post_row_id", "left_anti")
+        kept = staged(kept, compact=True)
         merged = kept.unionByName(fresh.drop("vector"))
         draft.replace_version(POST_EMBEDDINGS, model_version, merged)
 
-    had_vector = of_version(stored, model_version).select("post_row_id", F.lit(True).alias("had"))
-    written = fresh.join(had_vector, "post_row_id", "left").select(
+    had_vector = of_version(stored, model_version).selectExpr("post_row_id AS id", "true AS had")
+    marked = model.embed(texts.join(had_vector, "id", "left"), "clean_text")
+    written = as_embeddings(marked, model_version, model.dim, TFIDF_SVD, "had").select(
         *EMBEDDED, F.when(F.col("had"), "replaced").otherwise("inserted").alias("action")
     )
     untouched = (
