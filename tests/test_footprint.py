@@ -16,7 +16,7 @@ from topicloom.operators.matrices import to_lists
 from topicloom.operators.text_models import JoinedModel
 from topicloom.operators.word_vectors import neighbour_counts
 from topicloom.plans import embedding, ingest
-from topicloom.queries import clusters, crawls, vectors
+from topicloom.queries import clusters, crawls, questions, vectors
 from topicloom.settings import TopicSettings
 from topicloom.sources.scratch import Staging
 from topicloom.sources.tables import LISTING_PAGES, POSTS, QUESTIONS, STOP_WORDS
@@ -182,3 +182,8 @@ def test_upserted_vectors_are_neither_staged_nor_shuffled(spark, made_up_dir, wr
     result = vectors.upsert_embeddings(spark, made_up_dir)
     assert not shuffled_columns(result) & {"vector", "vector_json"}
     assert codecs_of(written, "vector") == set()
+
+
+def test_a_question_travels_once_to_all_cells_of_a_district(spark, made_up_dir, most_matches):
+    questions.search_posts_approx(spark, made_up_dir)
+    assert most_matches == [5]
