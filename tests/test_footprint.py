@@ -108,6 +108,7 @@ def test_a_refresh_stream_discards_only_its_own_superseded_cycles(store, tmp_pat
         crawls.resolve_post_url,
         crawls.ingest_listings,
         crawls.listing_entries,
+        crawls.listing_posts,
     ],
 )
 def test_pages_reach_python_in_rows_not_in_arrow_batches(spark, made_up_dir, monkeypatch, query):
