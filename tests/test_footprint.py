@@ -19,7 +19,7 @@ from topicloom.plans import embedding, ingest
 from topicloom.queries import clusters, crawls, questions, vectors
 from topicloom.settings import TopicSettings
 from topicloom.sources.scratch import Staging
-from topicloom.sources.tables import LISTING_PAGES, POSTS, QUESTIONS, STOP_WORDS
+from topicloom.sources.tables import LISTING_PAGES, POST_EMBEDDINGS, POSTS, QUESTIONS, STOP_WORDS
 from topicloom.streaming import posts
 from topicloom.streaming.runner import Feed
 from topicloom.streaming.serving import serve
@@ -188,3 +188,10 @@ def test_upserted_vectors_are_neither_staged_nor_shuffled(spark, made_up_dir, wr
 def test_a_question_travels_once_to_all_cells_of_a_district(spark, made_up_dir, most_matches):
     questions.search_posts_approx(spark, made_up_dir)
     assert most_matches == [5]
+
+
+def test_a_fit_stores_weights_beside_the_json_instead_of_the_vectors_again(store, written):
+    fitted = embedding.embed_posts(store, dim=8).rows.count()
+    assert store.read(POST_EMBEDDINGS).where("dim = 8").count() == fitted
+    assert codecs_of(written, "vector") == set()
+    assert codecs_of(written, "weights") == codecs_of(written, "vector_json") == {".zstd"}
