@@ -4,19 +4,21 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests import made_up
 from tests.checks import assert_same_rows, rows_of
 from topicloom.errors import TopicloomError
-from topicloom.operators import neighbours, scaling, term_blocks
+from topicloom.operators import neighbours, scaling, search, term_blocks
 from topicloom.operators.fitting import TableCorpus
 from topicloom.operators.matrices import to_lists
-from topicloom.operators.text_models import JoinedModel
+from topicloom.operators.text_models import InlineModel, JoinedModel, Vocabulary
 from topicloom.operators.word_vectors import neighbour_counts
 from topicloom.plans import embedding, ingest
 from topicloom.queries import clusters, crawls, questions, vectors
+from topicloom.queries.inputs import Archive
 from topicloom.settings import TopicSettings
 from topicloom.sources.scratch import Staging
 from topicloom.sources.tables import LISTING_PAGES, POST_EMBEDDINGS, POSTS, QUESTIONS, STOP_WORDS
@@ -42,6 +44,12 @@ def shuffled_columns(rows) -> set[str]:
     return names
 
 
+def bytes_shuffled_so_far(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary(context.env().executorId()).totalShuffleWrite()
+
+
 @pytest.fixture
 def written(monkeypatch):
     """The columns and the codecs of every Parquet table that is written from now on."""
@@ -190,6 +198,30 @@ def test_a_question_travels_once_to_all_cells_of_a_district(spark, made_up_dir,
     assert most_matches == [5]
 
 
+def test_a_whole_search_shuffles_less_than_one_vector_per_question(spark):
+    rng, count, dim = np.random.default_rng(0), 1000, 256
+    terms = [f"w{number}" for number in range(200)]
+    model = InlineModel(Vocabulary(pa.array(terms), np.ones(200)), rng.normal(size=(200, dim)))
+    texts = [" ".join(words) for words in rng.choice(terms, (count, 3))]
+    asked = scaling.local_frame(spark, query_id=np.arange(count), text=texts)
+    offered = scaling.local_frame(spark, id=np.arange(50), vector=to_lists(model.loadings[:50]))
+
+    before = bytes_shuffled_so_far(spark)
+    assert len(rows_of(search.close_posts(asked, model, offered, 5))) == 5 * count
+    assert 0 < bytes_shuffled_so_far(spark) - before < count * dim * 8
+
+
+def test_questions_find_the_same_posts_by_weights_as_by_vectors(spark, made_up_dir):
+    archive = Archive.at(spark, made_up_dir)
+    asked, model, offered = archive.questions(), archive.model(), archive.vectors()
+    by_weights, by_vectors = (
+        search.close_posts(asked, own, offered, 5)
+        for own in (model, JoinedModel(model.to_frame(spark), model.dim))
+    )
+    assert_same_rows(by_weights, by_vectors)
+    assert search.close_posts(asked.limit(0), model, offered, 5).isEmpty()
+
+
 def test_a_fit_stores_weights_beside_the_json_instead_of_the_vectors_again(store, written):
     fitted = embedding.embed_posts(store, dim=8).rows.count()
     assert store.read(POST_EMBEDDINGS).where("dim = 8").count() == fitted

@@ -5,17 +5,18 @@ et al., "Finding near neighbors through cluster pruning", 2007): some candidates
 leaders, each candidate joins the cell of its nearest leader, and a query is compared only with the
 cells of its few nearest leaders. How few is measured on the data to meet a target recall.
 Cells that lie close together form a district, and a query is sent once to each district it needs.
+If it has a short form, such as a question's few term weights, only that is sent.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.batches import batch_function
@@ -53,6 +54,17 @@ class SearchSettings:
     tile: int = 8192
 
 
+@dataclass(frozen=True)
+class QueryForm:
+    """The ``column`` that is stored and shuffled for a query, by default its vector itself.
+
+    Inside a task, ``expand`` turns a batch of that column into exactly the queries' vectors.
+    """
+
+    column: str = "vector"
+    expand: Callable[[pa.Array], pa.ListArray] = lambda vectors: vectors
+
+
 def exact_neighbours(queries: pa.Table, candidates: DataFrame, n: int) -> DataFrame:
     """The ``n`` most similar candidates for each of a few ``key`` and ``vector`` rows."""
     matches = candidates.select("id", "vector").mapInArrow(
@@ -68,17 +80,22 @@ def approximate_neighbours(
     n: int,
     settings: SearchSettings = SearchSettings(),
     seed: int = SEED,
+    form: QueryForm = QueryForm(),
 ) -> DataFrame:
     """For each ``query_id``, ``n`` similar candidates with their ``rank`` and true ``similarity``.
 
-    Checkpoint ``queries`` first. Equal queries are searched once, and of equal candidates only the
-    ``n`` lowest ids can ever rank, so copies cost nothing however many there are.
+    Checkpoint ``queries`` first, unless they have a short ``form``. Equal queries are searched
+    once, and of equal candidates only the ``n`` lowest ids can ever rank, so copies cost nothing
+    however many there are.
     """
-    marked = _with_fingerprint(queries)
+    sent = F.col(form.column).alias("query")
+    marked = _with_fingerprint(queries).select("query_id", "fingerprint", sent)
+    if form.column != "vector":
+        marked = checkpoint(marked)
     distinct = checkpoint(
         marked.groupBy("fingerprint").agg(
             F.min("query_id").alias("key"),
-            F.first("vector").alias("vector"),
+            F.first("query").alias("query"),
             F.count("*").alias("copies"),
         )
     )
@@ -87,7 +104,8 @@ def approximate_neighbours(
     asked = distinct.agg(F.sum("copies")).first()[0] or 1
     trials = min(settings.trial_queries, settings.trial_share * asked)
     weighed = distinct.withColumn("chance", F.col("copies") * (trials / asked))
-    found = _search(weighed.select("key", "vector", "chance"), checkpoint(pool), n, settings, seed)
+    wanted = weighed.select("key", "query", "chance")
+    found = _search(wanted, checkpoint(pool), n, settings, seed, form)
     answers = checkpoint(found.join(weighed.select("key", "fingerprint", "chance"), "key"))
     is_hot, hot_answers = F.col("chance") > 1, n * settings.trial_queries
     answered = join_hot_keys_apart(marked, answers, "fingerprint", is_hot, hot_answers)
@@ -106,13 +124,19 @@ def related_posts(
 
 
 def _search(
-    queries: DataFrame, pool: DataFrame, n: int, settings: SearchSettings, seed: int
+    queries: DataFrame,
+    pool: DataFrame,
+    n: int,
+    settings: SearchSettings,
+    seed: int,
+    form: QueryForm,
 ) -> DataFrame:
     """Ranked matches for distinct queries, each with its ``chance`` of being answered exactly."""
     pool_size, first_id = pool.agg(F.count("*"), F.min("id")).first()
     (first_key,) = queries.agg(F.min("key")).first()
     is_trial = (lottery("key", "trial", seed) < F.col("chance")) | (F.col("key") == first_key)
     trials, rest = queries.where(is_trial).toArrow(), queries.where(~is_trial)
+    trials = trials.append_column("vector", form.expand(trials["query"].combine_chunks()))
     exact = checkpoint(exact_neighbours(trials, pool, n))
     if pool_size == 0 or rest.isEmpty():
         return exact
@@ -127,7 +151,8 @@ def _search(
     cells = cells.among(sizes.where(F.col("count") >= min(n, pool_size)).toArrow()["cell"])
     members = checkpoint(cells.members(pool))
     probes = cells.probes_needed(trials, exact, members, n, settings.recall)
-    approximate = _compare_in_tiles(cells.assign(rest, probes), members, cells, n, settings.tile)
+    visitors = rest.withColumn("cells", cells.nearest("query", probes, form))
+    approximate = _compare_in_tiles(visitors, members, cells, n, settings.tile, form)
     return _ranked(approximate, "key", n).unionByName(exact)
 
 
@@ -142,17 +167,19 @@ class _Cells:
 
     def members(self, pool: DataFrame) -> DataFrame:
         """Add to each candidate the ``cell`` of its nearest leader."""
-        return self.assign(pool, 1).withColumn("cell", F.col("cells")[0])
+        placed = pool.withColumn("cells", self.nearest("vector", 1))
+        return placed.withColumn("cell", F.col("cells")[0])
 
-    def assign(self, rows: DataFrame, probes: int) -> DataFrame:
-        """Add to each row its ``probes`` nearest ``cells``."""
+    def nearest(self, column: str, probes: int, form: QueryForm = QueryForm()) -> Column:
+        """The ``probes`` nearest cells of the vector that ``column`` holds in the given form."""
         ids, directions = self.leaders["id"].to_numpy(), _units(self.leaders)
 
         @batch_function("array<bigint>")
-        def nearest_cells(vectors: pa.Array) -> pa.Array:
-            return to_lists(ids[_best(unit_rows(to_matrix(vectors)), directions, probes)[0]])
+        def nearest_cells(values: pa.Array) -> pa.Array:
+            units = unit_rows(to_matrix(form.expand(values)))
+            return to_lists(ids[_best(units, directions, probes)[0]])
 
-        return rows.withColumn("cells", nearest_cells("vector"))
+        return nearest_cells(column)
 
     def probes_needed(
         self, trials: pa.Table, exact: DataFrame, members: DataFrame, n: int, recall: float
@@ -197,7 +224,7 @@ def _sides(points: np.ndarray) -> np.ndarray:
 
 
 def _compare_in_tiles(
-    visitors: DataFrame, members: DataFrame, cells: _Cells, n: int, tile: int
+    visitors: DataFrame, members: DataFrame, cells: _Cells, n: int, tile: int, form: QueryForm
 ) -> DataFrame:
     """Each visitor's best matches in each of its districts. Crowded ones split on both sides."""
     spark, ids = members.sparkSession, cells.leaders["id"].to_numpy()
@@ -232,21 +259,21 @@ def _compare_in_tiles(
         first_task=tasks.cumsum() - tasks,
     ).where("member_parts * visitor_parts > 0")
 
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def dealt(rows: DataFrame, own: str, other: str, content: str) -> DataFrame:
         task = F.expr("int(first_task + visitor_part * member_parts + member_part)").alias("task")
         return (
             rows.join(broadcast_if_small(tiling, len(numbers)), "district")
             .withColumn(f"{own}_part", F.pmod(F.xxhash64("id"), f"{own}_parts"))
             .withColumn(f"{other}_part", F.explode(F.expr(f"sequence(0, {other}_parts - 1)")))
-            .select(task, F.lit(own == "visitor").alias("is_visitor"), "id", "cells", "vector")
+            .select(task, F.lit(own == "visitor").alias("is_visitor"), "id", "cells", content)
         )
 
     return (
-        dealt(residents, "member", "visitor")
-        .union(dealt(visits, "visitor", "member"))
+        dealt(residents, "member", "visitor", "vector")
+        .unionByName(dealt(visits, "visitor", "member", "query"), allowMissingColumns=True)
         .repartitionById(int(tasks.sum()), "task")
         .sortWithinPartitions("is_visitor")
-        .mapInArrow(lambda batches: _compare(batches, n), _MATCHES)
+        .mapInArrow(lambda batches: _compare(batches, n, form), _MATCHES)
     )
 
 
@@ -256,7 +283,9 @@ def _counts(rows: DataFrame, column: str, values: np.ndarray) -> np.ndarray:
     return np.array([counts.get(value, 0) for value in values.tolist()])
 
 
-def _compare(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+def _compare(
+    batches: Iterable[pa.RecordBatch], n: int, form: QueryForm
+) -> Iterator[pa.RecordBatch]:
     """Hold the members, which come first, and give each visitor its best ``n`` in its ``cells``."""
     arriving, homes = defaultdict(list), {}
     for batch in batches:
@@ -270,7 +299,7 @@ def _compare(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBat
             cell, parts = arriving.popitem()
             own = pa.Table.from_batches(parts).sort_by("id")
             homes[cell] = own["id"].to_numpy(), _units(own)
-        asked, found = _units(pa.table(visitors)), []
+        asked, found = unit_rows(to_matrix(form.expand(visitors["query"]))), []
         for cell, places in _by_cell(visitors["cells"]):
             if cell in homes:
                 ids, offered = homes[cell]

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.text import normalize_whitespace
 from topicloom.functions.vectors import is_zero
-from topicloom.operators.neighbours import approximate_neighbours, exact_neighbours
+from topicloom.operators.neighbours import QueryForm, approximate_neighbours, exact_neighbours
 from topicloom.operators.scaling import broadcast_if_small, local_frame
-from topicloom.operators.text_models import TextModel
+from topicloom.operators.text_models import InlineModel, TextModel
 from topicloom.sources.scratch import checkpoint
 
 
@@ -36,7 +36,14 @@ def best_posts(popular: pa.Table, vectors: DataFrame, posts: DataFrame, n: int)
 
 def close_posts(questions: DataFrame, model: TextModel, vectors: DataFrame, n: int) -> DataFrame:
     """For every question, ``n`` posts of which nearly all are among its ``n`` most similar."""
-    embedded = checkpoint(model.embed(questions, "text").select("query_id", "vector"))
+    asked = questions.select("query_id", "text")
+    if isinstance(model, InlineModel):
+        # A question has few terms, so its weights are a small fraction of its vector.
+        embedded = model.embed_for_saving(asked, "text")
+        form = QueryForm("weights", model.project_batch)
+    else:
+        embedded = checkpoint(model.embed(asked, "text").select("query_id", "vector"))
+        form = QueryForm()
     return approximate_neighbours(
-        embedded.where(~is_zero("vector")), vectors.where(~is_zero("vector")), n
+        embedded.where(~is_zero("vector")), vectors.where(~is_zero("vector")), n, form=form
     )

@@ -146,10 +146,14 @@ class InlineModel:
 
         @batch_function("array<double>")
         def project_weights(vectors: pa.Array) -> pa.Array:
-            return self._unit_vectors(to_rows(vectors, len(self.vocabulary)))
+            return self.project_batch(vectors)
 
         return project_weights(weights)
 
+    def project_batch(self, weights: pa.ListArray) -> pa.ListArray:
+        """What :meth:`project` gives, for one batch inside a task."""
+        return self._unit_vectors(to_rows(weights, len(self.vocabulary)))
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per ``term``, with its ``idf`` and ``loadings``."""
         terms, idf = self.vocabulary.terms, self.vocabulary.idf
