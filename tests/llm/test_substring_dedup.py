@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.made_up import prose
+from tests.test_footprint import bytes_shuffled_so_far
 from topicloom.llm import prefix_doubling, substring_dedup
 from topicloom.llm.anchors import anchored_runs
 from topicloom.llm.substring_dedup import remove_repeats
@@ -77,6 +78,33 @@ def test_a_hot_anchor_sends_one_leader_that_keeps_a_lone_piece_in_the_rounds():
     assert substring_dedup._contested(pa.table(met))["anchor"].to_pylist() == [7, 7]
 
 
+def test_an_anchor_with_many_pieces_is_hot_even_without_a_leader():
+    count = substring_dedup.MAX_PIECES_TOGETHER + 1
+    anchors = [7] * count + [8, 8, 9, 9]
+    docs = list(range(len(anchors)))
+    roles = [prefix_doubling.ALONE] * (len(docs) - 1) + [prefix_doubling.LEADER]
+    met = {"doc_id": docs, "anchor": anchors, "bytes": [str(doc).encode() for doc in docs]}
+    flagged = substring_dedup._contested(pa.table(met | {"role": roles, "bucket": [0] * len(docs)}))
+    assert flagged["is_hot"].to_pylist() == [True] * count + [False, False, True, True]
+
+
+def test_edited_copies_are_not_shuffled_once_for_each_position(spark, as_docs):
+    originals = [prose(at, 200) for at in range(100)]
+    edited = ["#".join(own[at : at + 59] for at in range(0, len(own), 60)) for own in originals]
+    before = bytes_shuffled_so_far(spark)
+    assert_exact(as_docs(originals + edited))
+    assert bytes_shuffled_so_far(spark) - before < 25 * sum(map(len, originals + edited))
+
+
+def test_edited_copies_among_null_empty_and_repeated_rows(spark):
+    text = prose(1, 40)[:120]
+    edited = f"{text[:55]}#{text[56:]}"
+    rows = [(1, text), (1, text), (2, edited), (2, edited), (3, None), (4, ""), (None, edited)]
+    result = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(result) == len(rows)
+    assert [(row.doc_id, row.kept_bytes) for row in result if row.removed] == [(2, b"#")] * 2
+
+
 def test_the_rounds_alone_find_every_repeat(as_docs):
     texts = dict(enumerate(patchwork(1, 20) * 12))
     pieces = as_docs(texts).selectExpr("doc_id", "0 AS start", "binary(text) AS bytes")

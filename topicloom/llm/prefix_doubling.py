repeated_substrings (op1): give first ranks where an anchor's pieces meet

Symptom: remove_repeats shuffled 17 times its input, 8,720 MB for 0.51 GB of documents.
Evidence: In each of six waves about 660 MB were first pairs, 32 bytes of text for every position, made from only 34 MB of pieces.
Fix: Suffixes tie only within an anchor, so an anchor's pieces are shuffled once and get their first ranks there; the last rank pairs are still sorted across the cluster, and hot anchors or those with over 256 pieces are spread as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1428 -> 1018 s, shuffle 15.45 -> 8.38 GB, spill 0.00 -> 0.00 GB, read 8.52 -> 9.03 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 12121 -> 8989 s, shuffle 201.35 -> 116.08 GB, spill 0.00 -> 0.00 GB, read 118.14 -> 118.39 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 526 -> 478 s, shuffle 2.79 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.39 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -8,6 +8,10 @@ and Myers (1993), and Dementiev et al., "Better external memory suffix array con
 
 Only ties matter here, so pairs are sorted by their hash and not alphabetically, which balances the
 buckets without sampling. Ranks are still given by comparing the pairs themselves.
+
+The first pairs are the text itself, up to 32 bytes for each position. If the caller knows small
+groups outside which nothing ties, each group's text is shuffled once instead and ranked where it
+meets, so that only the last pairs of ranks cross the cluster.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -19,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topicloom.functions.batches import batch_function
 from topicloom.llm.arrays import GOLDEN, changes, mix, ranges, run_starts
@@ -35,6 +40,8 @@ ALONE, LEADER, FOLLOWER = 0, 1, 2
 
 # The documents, offsets and 64-bit keys of some positions.
 Positions = tuple[np.ndarray, np.ndarray, np.ndarray]
+# The documents and offsets of some positions, and the words of their pairs.
+Pairs = tuple[np.ndarray, np.ndarray, Sequence[np.ndarray]]
 
 _POSITION = [("doc", np.int64), ("at", np.int32)]
 _RANKED = np.dtype([*_POSITION, ("rank", np.int64), ("leader_at", np.int32)])
@@ -54,27 +61,21 @@ def doubling_offsets(length: int) -> list[int]:
     return offsets
 
 
-def repeated_spans(pieces: DataFrame, length: int, positions: int) -> DataFrame:
+def repeated_spans(
+    pieces: DataFrame, length: int, positions: int, group: str | None = None
+) -> DataFrame:
     """The ``doc_id, start, end`` covered by strings of ``length`` that a smaller id has too.
 
     ``pieces`` are parts of documents, as ``doc_id, start, bytes``, with about ``positions`` bytes.
+    ``group`` may name a column in which pieces with a common string are equal. Each of its values
+    must then have far fewer bytes than a bucket has records.
     """
     buckets = bucket_count(pieces, positions)
-
-    @batch_function("int")
-    def home(doc: pa.Array) -> pa.Array:
-        return pa.array((mix(doc.to_numpy()) % np.uint64(buckets)).astype(np.int32))
-
-    pairs = (
-        pieces.select("doc_id", "start", "bytes", home("doc_id").alias("bucket"))
-        .groupBy("bucket")
-        .applyInArrow(lambda own: _first_pairs(own, length, buckets), PACKETS)
-    )
-    layout = _pair_layout(len(_first_words(length)))
-    for offset in doubling_offsets(length):
-        ranks = per_bucket(pairs, layout, partial(_rerank, buckets=buckets))
-        pairs = per_bucket(ranks, _RANKED, partial(_next_pairs, offset=offset, buckets=buckets))
-        layout = _pair_layout()
+    if group is None:
+        pairs = _last_pairs(pieces, length, buckets)
+    else:
+        pairs = _last_pairs_of_groups(pieces, group, length, buckets)
+    layout = _pair_layout() if doubling_offsets(length) else _pair_layout(len(_first_words(length)))
     owners = per_bucket(pairs, layout, partial(_rerank, buckets=buckets, is_last=True))
     return per_bucket(
         owners, _RANKED, partial(_spans, length=length), "doc_id long, start int, end int"
@@ -113,17 +114,67 @@ def bucket_count(rows: DataFrame, positions: int) -> int:
     )
 
 
+def _last_pairs(pieces: DataFrame, length: int, buckets: int) -> DataFrame:
+    """The packets for the last round. Before it, ranks return to their documents to be paired."""
+
+    @batch_function("int")
+    def home(doc: pa.Array) -> pa.Array:
+        return pa.array((mix(doc.to_numpy()) % np.uint64(buckets)).astype(np.int32))
+
+    def send_next(_: int, ranked: np.ndarray, offset: int) -> pa.Table:
+        return _send_pairs(*_next_pairs(ranked, offset), buckets)
+
+    pairs = (
+        pieces.select("doc_id", "start", "bytes", home("doc_id").alias("bucket"))
+        .groupBy("bucket")
+        .applyInArrow(lambda own: _send_pairs(*_first_pairs(own, length), buckets), PACKETS)
+    )
+    layout = _pair_layout(len(_first_words(length)))
+    for offset in doubling_offsets(length):
+        ranks = per_bucket(pairs, layout, partial(_rerank, buckets=buckets))
+        pairs = per_bucket(ranks, _RANKED, partial(send_next, offset=offset))
+        layout = _pair_layout()
+    return pairs
+
+
+def _last_pairs_of_groups(pieces: DataFrame, group: str, length: int, buckets: int) -> DataFrame:
+    """As :func:`_last_pairs`, with the ranks given in the bucket where a group's pieces meet."""
+
+    def ranked_together(own: pa.Table) -> pa.Table:
+        bucket = own["bucket"][0].as_py()
+        doc, at, words = _first_pairs(own, length)
+        for offset in doubling_offsets(length):
+            doc, at, words = _next_pairs(_tied_ranks(bucket, _records(doc, at, words)), offset)
+        # Groups are small, so no pair is hot and none needs a leader.
+        return pack(_records(doc, at, words), _pair_hashes(*words), buckets)
+
+    meeting = F.pmod(F.xxhash64(group), F.lit(buckets)).alias("bucket")
+    return (
+        pieces.select("doc_id", "start", "bytes", meeting)
+        .groupBy("bucket")
+        .applyInArrow(ranked_together, PACKETS)
+    )
+
+
 def _pair_layout(words: int = 2) -> np.dtype:
     return np.dtype([*_POSITION, ("words", np.int64, (words,)), ("role", np.int8)])
 
 
+def _records(doc: np.ndarray, at: np.ndarray, words: Sequence[np.ndarray]) -> np.ndarray:
+    pairs = np.zeros(len(doc), _pair_layout(len(words)))
+    pairs["doc"], pairs["at"] = doc, at
+    for place, word in enumerate(words):
+        pairs["words"][:, place] = word
+    return pairs
+
+
 def _first_words(length: int) -> list[int]:
     """The offsets of the words that make up a suffix's first pair."""
     last = min(length, FIRST_PAIR_BYTES) - WORD
     return [*range(0, last, WORD), last]
 
 
-def _first_pairs(pieces: pa.Table, length: int, buckets: int) -> pa.Table:
+def _first_pairs(pieces: pa.Table, length: int) -> Pairs:
     """Pair the words at the positions on which the ranks of the pieces' windows will rest."""
     pieces = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     sizes = pc.binary_length(pieces["bytes"]).to_numpy().astype(np.int64)
@@ -139,28 +190,23 @@ def _first_pairs(pieces: pa.Table, length: int, buckets: int) -> pa.Table:
     # Neighbouring pieces overlap.
     _, once = np.unique(_addresses(np.unique(pieces["doc_id"]), doc, at), return_index=True)
     words, places = words_at(b"".join(pieces["bytes"].to_pylist())), places[once]
-    pair = [words[places + offset] for offset in _first_words(length)]
-    return _send_pairs(doc[once], at[once], pair, buckets)
+    return doc[once], at[once], [words[places + offset] for offset in _first_words(length)]
 
 
-def _next_pairs(_: int, ranked: np.ndarray, offset: int, buckets: int) -> pa.Table:
+def _next_pairs(ranked: np.ndarray, offset: int) -> Pairs:
     """Pair each rank with the one ``offset`` further on. Without one, a suffix is unique."""
     ranked, addresses = _in_text_order(ranked)
     partner = np.minimum(np.searchsorted(addresses, addresses + offset), len(ranked) - 1)
     paired = np.flatnonzero(addresses[partner] == addresses + offset)
     own, rank = ranked.take(paired), ranked["rank"]
-    return _send_pairs(own["doc"], own["at"], [rank[paired], rank[partner[paired]]], buckets)
+    return own["doc"], own["at"], [rank[paired], rank[partner[paired]]]
 
 
 def _send_pairs(
     doc: np.ndarray, at: np.ndarray, words: Sequence[np.ndarray], buckets: int
 ) -> pa.Table:
     """Send equal pairs to one bucket, and the followers of a hot pair to any."""
-    pairs = np.zeros(len(doc), _pair_layout(len(words)))
-    pairs["doc"], pairs["at"] = doc, at
-    for place, word in enumerate(words):
-        pairs["words"][:, place] = word
-    keys = _pair_hashes(*words)
+    pairs, keys = _records(doc, at, words), _pair_hashes(*words)
     slots = (keys >> 44).astype(np.intp)
     crowded = np.flatnonzero(np.bincount(slots)[slots] >= HOT_PAIR)
     order, starts, sizes = _sort_pairs(*(word[crowded] for word in words))
@@ -174,7 +220,13 @@ def _send_pairs(
 
 
 def _rerank(bucket: int, pairs: np.ndarray, buckets: int, is_last: bool = False) -> pa.Table:
-    """Sort a bucket's pairs, and send the new ranks of the tied ones back to their documents.
+    """Send the new ranks of a bucket's tied pairs back to their documents."""
+    ranked = _tied_ranks(bucket, pairs, is_last)
+    return pack(ranked, ranked["doc"].copy(), buckets)
+
+
+def _tied_ranks(bucket: int, pairs: np.ndarray, is_last: bool = False) -> np.ndarray:
+    """Sort a bucket's pairs, and give new ranks to the tied ones.
 
     The last rank is the smallest id among the documents that share it.
     """
@@ -195,7 +247,7 @@ def _rerank(bucket: int, pairs: np.ndarray, buckets: int, is_last: bool = False)
     ranked["at"] = np.concatenate([pairs["at"].copy().take(order[tied]), followers["at"]])
     ranked["rank"] = np.concatenate([ranks[run[tied]], followers["words"][:, 0]])
     ranked["leader_at"] = np.concatenate([np.full(len(tied), -1), followers["words"][:, 1]])
-    return pack(ranked, ranked["doc"].copy(), buckets)
+    return ranked
 
 
 def _spans(_: int, owned: np.ndarray, length: int) -> pa.Table:

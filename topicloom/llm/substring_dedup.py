@@ -7,6 +7,9 @@ lossless steps keep the suffix array far smaller than the corpus:
 - What remains is cut into pieces at anchors. Byte-equal pieces would tie in every round, so only
   the earliest is ranked and the later ones are repeats of it. This is done with long pieces first,
   which is cheap, and again with pieces of one anchor each, which may leave an anchor unshared.
+
+Only suffixes with one anchor can tie, so they get their first ranks where that anchor's pieces
+meet. Those of a hot anchor would crowd a task, and are spread by their first pairs instead.
 """
 
 from collections.abc import Iterable, Iterator
@@ -39,9 +42,11 @@ MIN_LENGTH = 50
 # A long piece ends at one anchor in this many.
 ANCHORS_PER_LONG_PIECE = 16
 # Suffixes with different anchors never tie, so they are ranked in waves. A wave has this share of
-# the corpus's bytes as positions, or the minimum, which keeps its shuffles about as large as the
-# text.
+# the corpus's bytes as positions, or the minimum, which keeps its shuffles at most about as large
+# as the text.
 WAVE_SHARE, MIN_WAVE_POSITIONS = 1 / 16, 1 << 24
+# An anchor with more pieces than this counts as hot, even if no single batch has many of them.
+MAX_PIECES_TOGETHER = 256
 
 _PIECES = "doc_id long, start int, end int, anchor long, bytes binary"
 _BYTES_AT_ONCE = 2 << 20
@@ -114,11 +119,13 @@ def _find_repeats(texts: DataFrame, length: int) -> DataFrame:
         staging.free(shared, long)
 
         pieces = short.where(F.col("bytes").isNotNull())
-        positions = pieces.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
-        waves = ceil(positions / max(corpus_bytes * WAVE_SHARE, MIN_WAVE_POSITIONS))
-        for wave in range(waves):
-            own = pieces.where(F.pmod(F.hash("anchor"), F.lit(waves)) == wave)
-            spans.append(staging.table(repeated_spans(own, length, positions // waves)))
+        sizes = pieces.groupBy("is_hot").agg(F.sum(F.col("end") - F.col("start")))
+        for is_hot, positions in sizes.collect():
+            alike, group = pieces.where(F.col("is_hot") == is_hot), None if is_hot else "anchor"
+            waves = ceil(positions / max(corpus_bytes * WAVE_SHARE, MIN_WAVE_POSITIONS))
+            for wave in range(waves):
+                own = alike.where(F.pmod(F.hash("anchor"), F.lit(waves)) == wave)
+                spans.append(staging.table(repeated_spans(own, length, positions // waves, group)))
         return staged(
             reduce(DataFrame.union, spans)
             .groupBy("doc_id")
@@ -150,7 +157,8 @@ def _short_pieces(long: DataFrame, length: int, buckets: int) -> DataFrame:
     """Cut pieces of one anchor each, fold equal ones, and drop those that nothing can tie with.
 
     Pieces meet in their anchor's bucket. Of an anchor that is hot in a batch, only a leader goes
-    there to tell that it is shared, and the followers spread by their bytes.
+    there to tell that it is shared, and the followers spread by their bytes. So all pieces of an
+    anchor that keep their bytes agree on ``is_hot``.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +175,7 @@ def _short_pieces(long: DataFrame, length: int, buckets: int) -> DataFrame:
         long.mapInArrow(cut, f"{_PIECES}, role byte")
         .withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
         .groupBy("bucket")
-        .applyInArrow(_contested, _PIECES)
+        .applyInArrow(_contested, f"{_PIECES}, is_hot boolean")
     )
 
 
@@ -187,10 +195,13 @@ def _contested(bucket: pa.Table) -> pa.Table:
     """A bucket's folded pieces, and the others whose anchor is hot or left to several documents."""
     pieces = _folded(pa.concat_batches(bucket.to_batches()))
     doc, anchor = pieces["doc_id"].to_numpy(), _numbered(pieces["anchor"])
-    has_bytes, is_hot = _has_bytes(pieces), pieces["role"].to_numpy() != ALONE
+    has_bytes, has_role = _has_bytes(pieces), pieces["role"].to_numpy() != ALONE
     is_shared = np.zeros(len(pieces), bool)
-    is_shared[anchor[is_hot | (has_bytes & _is_later(doc, anchor))]] = True
-    wanted = pieces.filter(is_shared[anchor] | ~has_bytes)
+    is_shared[anchor[has_role | (has_bytes & _is_later(doc, anchor))]] = True
+    is_hot = np.bincount(anchor[has_bytes], minlength=len(pieces)) > MAX_PIECES_TOGETHER
+    is_hot[anchor[has_role]] = True
+    flagged = pieces.append_column("is_hot", pa.array(is_hot[anchor]))
+    wanted = flagged.filter(is_shared[anchor] | ~has_bytes)
     return pa.Table.from_batches([wanted.drop_columns(["role", "bucket"])])
 
 
