@@ -206,12 +206,13 @@ def _disclosing_terms(holders: DataFrame, corpus: DataFrame, rule: DisclosureRul
     text, spans = F.col("text"), F.col("entity_spans")
     named = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["value"]))
     is_trusted, is_kind = F.col("texts") >= rule.min_texts, F.col("is_kind")
-    unseen = F.when(is_trusted, 0).otherwise(
-        F.greatest(F.col("distance") / rule.near_terms, F.lit(1))
-    )
+    trusts_one = F.lit(rule.min_texts <= 1)
 
-    def leaves_little(anywhere: Column) -> Column:
-        return F.log2((anywhere + unseen) / F.col("together")) <= rule.residual_bits
+    def leaves_little(anywhere: str, together: str, trusted: Column) -> Column:
+        unseen = F.when(trusted, 0).otherwise(
+            F.greatest(F.col("distance") / rule.near_terms, F.lit(1))
+        )
+        return F.log2((F.col(anywhere) + unseen) / F.col(together)) <= rule.residual_bits
 
     with Staging() as staging:
         texts = staging.table(
@@ -229,8 +230,11 @@ def _disclosing_terms(holders: DataFrame, corpus: DataFrame, rule: DisclosureRul
             )
         )
         circles = staging.table(_circles(texts, corpus.count(), rule, staging))
-        beside = texts.join(circles, "text_key").select(
-            *circles.columns, "copies", F.inline("clues")
+        beside = (
+            texts.join(circles, "text_key")
+            .select(*circles.columns, "copies", F.inline("clues"))
+            # A pair in a circle of one text has its counts already, so a safe one is not shuffled.
+            .where(~F.col("is_lone") | leaves_little("copies", "copies", trusts_one))
         )
         together = staging.table(
             beside.groupBy("circle", "is_kind", "clue")
@@ -242,17 +246,19 @@ def _disclosing_terms(holders: DataFrame, corpus: DataFrame, rule: DisclosureRul
             )
             .where(is_trusted | ~is_kind)
             # A pair that would be safe even if its term occurred nowhere else needs no join.
-            .where(leaves_little(F.col("together")))
+            .where(leaves_little("together", "together", is_trusted))
         )
         anywhere = (
             corpus.select(F.explode(_clues(text, rule)).alias("clue"))
             .groupBy("clue")
             .agg(F.count("*").alias("anywhere"))
         )
+        # Both counts end up partitioned by clue, so the clues without a pair go no further.
+        paired = staging.table(together.groupBy("clue").count().join(anywhere, "clue"))
         pmi = F.log2(_share(F.col("texts"), F.col("together"), F.col("anywhere")) / F.col("prior"))
         disclosing = staging.table(
-            join_salted(together, anywhere, ["clue"], "circle")
-            .where(leaves_little(F.col("anywhere")))
+            join_salted(together, paired.drop("count"), ["clue"], "circle", counts=paired)
+            .where(leaves_little("anywhere", "together", is_trusted))
             .where((is_trusted & ~is_kind) | (pmi > rule.min_pmi))
             .select("circle", "clue")
         )
@@ -274,13 +280,14 @@ def _circles(texts: DataFrame, documents: int, rule: DisclosureRule, staging: St
     A circle stands for all entities that occur in exactly the same texts and so have the same
     statistics. An address list is then paired with its terms once, not once for each address.
     A circle that ``is_kind`` counts every text with that kind of entity, but only ``applies`` to
-    those with a rare one.
+    those with a rare one. One that ``is_lone`` stands for entities that only a single text has.
     """
     prior = _share(F.count("*"), F.sum("copies"), documents).alias("prior")
     mentions = texts.select("text_key", "copies", F.explode("entities").alias("entity"))
     entities = mentions.groupBy("entity").agg(
         F.bit_xor(F.xxhash64("text_key")).alias("circle"),
         (F.count("*") < rule.min_texts).alias("is_rare"),
+        (F.count("*") == 1).alias("is_lone"),
         prior,
     )
     named = staging.table(
@@ -289,12 +296,12 @@ def _circles(texts: DataFrame, documents: int, rule: DisclosureRule, staging: St
         .drop("entity")
         .distinct()
     )
-    own = named.select(
-        "text_key", "circle", "prior", F.lit(False).alias("is_kind"), F.lit(True).alias("applies")
+    own = named.select("text_key", "circle", "prior", "is_lone").withColumns(
+        {"is_kind": F.lit(False), "applies": F.lit(True)}
     )
     kinds = named.groupBy("text_key", "copies", "kind").agg(F.max("is_rare").alias("applies"))
     pooled = kinds.join(F.broadcast(kinds.groupBy("kind").agg(prior)), "kind").withColumns(
-        {"circle": F.xxhash64("kind"), "is_kind": F.lit(True)}
+        {"circle": F.xxhash64("kind"), "is_lone": F.lit(False), "is_kind": F.lit(True)}
     )
     return own.distinct().union(pooled.select(own.columns))
 
