@@ -155,6 +155,11 @@ def test_an_update_shuffles_no_vector_for_its_result(spark, made_up_dir, written
     assert sum("vector" in columns for columns, _ in written) == 1
 
 
+def test_an_update_scans_its_staged_posts_once_for_its_result(spark, made_up_dir):
+    plan = plan_of(clusters.update_changed_posts(spark, made_up_dir))
+    assert len(re.findall(r"FileScan parquet \[[^]]*action#", plan)) == 1
+
+
 def test_a_refresh_from_crawls_stages_compact_posts_and_no_vector(spark, made_up_dir, written):
     clusters.refresh_from_crawls(spark, made_up_dir)
     assert codecs_of(written, "vector") == set() and codecs_of(written, "clean_text") == {".zstd"}

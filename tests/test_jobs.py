@@ -27,6 +27,7 @@ from topicloom.sources.tables import (
     CLUSTER_TOPICS,
     MODEL_TERMS,
     POST_EMBEDDINGS,
+    POST_UPDATES,
     POSTS,
     STOP_WORDS,
     ParquetTables,
@@ -386,6 +387,21 @@ def test_an_update_stores_what_it_returns_and_a_second_changes_nothing(store):
     assert_same_rows(store.read(POST_EMBEDDINGS), vectors)
 
 
+@pytest.mark.parametrize("copies", [0, 2], ids=["no posts", "repeated sightings"])
+def test_an_update_reports_its_actions_and_leaves_excluded_posts_bare(store, copies):
+    with store.update() as draft:
+        sightings = draft.read(POST_UPDATES).crossJoin(store.spark.range(copies))
+        draft.replace(POST_UPDATES, sightings)
+        draft.replace(POSTS, draft.read(POSTS).where(F.lit(copies > 0)))
+    outcome = updates.update_changed_posts(store)
+    rows = outcome.rows.collect()
+    assert len(rows) == len({row.post_id for row in rows}) == store.read(POSTS).count()
+    for action in updates.ACTIONS:
+        own = [row[2:] for row in rows if row.action == action]
+        assert outcome.report[action] == len(own) and bool(own) == bool(copies)
+        assert all((value is None) == (action == "excluded") for row in own for value in row)
+
+
 def test_an_export_with_other_names_and_types_is_imported_exactly(spark, store, tmp_path):
     given, export = store.read(POSTS), str(tmp_path / "export")
     as_instant = F.expr("to_timestamp(concat(string(created_at), 'Z'))")

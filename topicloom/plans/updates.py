@@ -1,6 +1,6 @@
 """Keeping vectors, labels, centroids and keywords current between two refits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from topicloom.operators.centroids import Centroids
@@ -45,9 +45,13 @@ def update_changed_posts(
         # Found by id, the untouched posts need no second shuffle to meet the kept ones.
         untouched = draft.read(POSTS).join(merged.updated.select("id"), "id", "left_anti")
         posts = _with_action(merged.changed, kept).unionByName(_with_action(untouched, kept))
-        posts = staged(_labelled(posts, model, Centroids.of(stored, k, model.dim)), compact=True)
-        changed = posts.where(action == EMBEDDED).select(kept.drop("vector").columns)
-        embedded = model.embed(changed, "clean_text").drop("known_terms")
+        posts = _labelled(posts, model, Centroids.of(stored, k, model.dim))
+        # Counted in the stage that writes them, posts need no pass of their own for the report.
+        tally, counts = Observation(), [F.count_if(action == own).alias(own) for own in ACTIONS]
+        posts = staged(posts.observe(tally, *counts), compact=True)
+        report = dict(tally.get)
+        changed = posts.where(action != KEPT).select(kept.drop("vector").columns)
+        embedded = model.embed(changed.where(action == EMBEDDED), "clean_text").drop("known_terms")
         members = kept.unionByName(embedded)
         centroids = Centroids.of(members, k, model.dim)
         sizes = centroids.to_frame(store.spark).select("cluster_id", "size")
@@ -57,7 +61,7 @@ def update_changed_posts(
             save_newest_posts(draft)
 
         def save_vectors() -> None:
-            outdated = posts.where(action != KEPT).select(F.col("id").alias("post_row_id"))
+            outdated = changed.select(F.col("id").alias("post_row_id"))
             old = of_version(draft.read(POST_EMBEDDINGS), model_version)
             new = as_embeddings(embedded, model_version, model.dim, TFIDF_SVD)
             current = old.join(outdated, "post_row_id", "left_anti").unionByName(new.drop("vector"))
@@ -70,12 +74,15 @@ def update_changed_posts(
             save_keywords(draft, model_version, k, names)
 
         side_by_side(store.spark, save_posts, save_vectors, name_topics)
-        report = dict.fromkeys(ACTIONS, 0) | dict(posts.groupBy("action").count().collect())
 
     topics = stored_keywords(draft.read(CLUSTER_TOPICS), model_version, k).join(sizes, "cluster_id")
+    # Embedded and excluded posts come from one scan; the latter have no label and meet no topic.
+    others = _with_new_vectors(changed, model).withColumn(
+        "vector", F.when(action == EMBEDDED, F.col("vector"))
+    )
     return Outcome(
-        members.join(broadcast_if_small(topics, k), "cluster_id")
-        .unionByName(posts.where(action == EXCLUDED), allowMissingColumns=True)
+        kept.unionByName(others)
+        .join(broadcast_if_small(topics, k), "cluster_id", "left")
         .select("post_id", "action", "vector", "cluster_id", "size", "top_terms"),
         report,
     )
@@ -98,10 +105,15 @@ def _with_action(posts: DataFrame, kept: DataFrame) -> DataFrame:
     return joined.withColumn("action", action)
 
 
+def _with_new_vectors(posts: DataFrame, model: TextModel) -> DataFrame:
+    """Add the ``vector`` of embedded posts. The others get zeros, and their text is not read."""
+    texts = posts.withColumn("new_text", F.when(F.col("action") == EMBEDDED, F.col("clean_text")))
+    return model.embed(texts, "new_text").drop("new_text", "known_terms")
+
+
 def _labelled(posts: DataFrame, model: TextModel, centroids: Centroids) -> DataFrame:
     """Leave kept posts their label, give embedded ones the nearest, and the rest none."""
     is_kept, is_new = F.col("action") == KEPT, F.col("action") == EMBEDDED
-    texts = posts.withColumn("new_text", F.when(is_new, F.col("clean_text")))
-    routed = model.embed(texts, "new_text").withColumn("nearest", centroids.nearest("vector"))
+    routed = _with_new_vectors(posts, model).withColumn("nearest", centroids.nearest("vector"))
     label = F.when(is_kept, F.col("cluster_id")).when(is_new, F.col("nearest.cluster_id"))
     return routed.withColumn("cluster_id", label).select(posts.columns)
